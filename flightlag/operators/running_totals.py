@@ -1,0 +1,57 @@
+"""Exact running totals over groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from flightlag.operators.lookups import join_lookup
+from flightlag.storage.scratch import SizedTable, checkpoint
+
+_SLICE = "_slice"
+_SLICE_BYTES = 128 * 2**20
+
+
+def with_running_totals(
+    table: SizedTable, keys: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
+) -> DataFrame:
+    """Add ``<weight>_before``, the sum over the group's earlier rows, and ``<weight>_total``, over all.
+
+    A plain window puts each group into one task, so it is used only for a small table. A large one
+    is cut into slices of equal size along the order. Each slice is summed by itself, and the sums
+    of the slices before it are added as an offset.
+    """
+    if table.is_small:
+        return table.rows.withColumns(_sums_before(keys, order, weights) | _totals(keys, weights))
+
+    slices = max(table.byte_size // _SLICE_BYTES, table.rows.sparkSession.sparkContext.defaultParallelism)
+    # Slice boundaries come from a sample, so they are pinned down before being used twice.
+    sliced = checkpoint(table.rows.repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    slice_keys = [*keys, _SLICE]
+    offsets = (
+        sliced.groupBy(*slice_keys)
+        .agg(*(F.sum(weight).alias(weight) for weight in weights))
+        .withColumns(_sums_before(keys, [_SLICE], weights) | _totals(keys, weights))
+        .drop(*weights)
+    )
+    within_slice = _sums_before(slice_keys, order, weights)
+    return (
+        join_lookup(sliced, SizedTable.store(offsets), slice_keys, "inner")
+        .withColumns({name: F.col(name) + own_sum for name, own_sum in within_slice.items()})
+        .drop(_SLICE)
+    )
+
+
+def with_row_index(table: SizedTable, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number each group's rows from 0, without gaps, along an order that has no ties."""
+    counted = with_running_totals(table.bounding(table.rows.withColumn("_one", F.lit(1))), keys, order, ["_one"])
+    return counted.select(*table.rows.columns, F.col("_one_before").alias(name))
+
+
+def _sums_before(keys: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]) -> dict[str, Column]:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return {f"{weight}_before": F.coalesce(F.sum(weight).over(earlier), F.lit(0)) for weight in weights}
+
+
+def _totals(keys: Sequence[str], weights: Sequence[str]) -> dict[str, Column]:
+    return {f"{weight}_total": F.sum(weight).over(Window.partitionBy(*keys)) for weight in weights}

@@ -1,0 +1,41 @@
+"""A result table for streaming aggregates with too many keys to rewrite after every batch."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from flightlag.streaming.runtime import results_of, start_versioned
+
+
+@dataclass(frozen=True)
+class KeyedResults:
+    """Each batch commits only the rows it changed. A full copy now and then keeps reading cheap."""
+
+    schema: str
+    keys: tuple[str, ...]
+    batches_per_full_copy: int = 50
+
+    def start(self, aggregate: DataFrame, output_dir: str, every: str | None) -> StreamingQuery:
+        """Keep the table in ``output_dir`` current with a streaming aggregate."""
+
+        def tables(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+            changes = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            if (batch_id + 1) % self.batches_per_full_copy:
+                return {"changes": changes}
+            return {"full": self._newest(changes.unionByName(self._stored(batch.sparkSession, output_dir)))}
+
+        return start_versioned(aggregate, "update", tables, output_dir, every)
+
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """Each key's row as of the last complete batch."""
+        return self._newest(self._stored(spark, output_dir)).drop("batch_id")
+
+    def _stored(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        results, schema = results_of(spark, output_dir), f"{self.schema}, batch_id bigint"
+        return results.history("changes", schema, after="full").unionByName(results.latest("full", schema))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in rows.columns if name not in self.keys))
+        return rows.groupBy(*self.keys).agg(F.max_by(values, "batch_id").alias("row")).select(*self.keys, "row.*")
