@@ -49,15 +49,20 @@ def field_count() -> Column:
 
 
 def first_bad_field() -> Column:
-    """Name and text of the leftmost numeric field that is missing or breaks its format; else null."""
-    cases = []
-    for index, (name, kind) in enumerate(_TYPES.items()):
-        if kind in _FORMATS:
-            text = f"get({_SPLIT_LINE}, {index})"
-            well_written = rf"{text} RLIKE r'^{_FORMATS[kind]}\z'"
-            fits = f"abs(double(try_cast({text} AS {kind}))) < double('infinity')"
-            cases.append(f"WHEN ({well_written} AND {fits}) IS NOT TRUE THEN struct('{name}' AS name, {text} AS text)")
-    return F.expr(f"CASE {' '.join(cases)} END")
+    """``name`` and ``text`` of the leftmost numeric field that is missing or breaks its format; else null.
+
+    This loops over the fields. Spelled out field by field, the generated method would be too long
+    for the JVM to compile, and every line would be parsed three times slower.
+    """
+    layout = ", ".join(f"struct('{name}' AS name, '{kind}' AS kind)" for name, kind in _TYPES.items())
+    fields = f"""zip_with(
+        array({layout}), {_SPLIT_LINE}, (field, text) -> struct(field.name AS name, field.kind AS kind, text AS text))"""
+    is_valid = " ".join(
+        rf"""WHEN '{kind}' THEN field.text RLIKE r'^{pattern}\z'
+                            AND abs(double(try_cast(field.text AS {kind}))) < double('infinity')"""
+        for kind, pattern in _FORMATS.items()
+    )
+    return F.expr(f"get(filter({fields}, field -> CASE field.kind {is_valid} ELSE true END IS NOT TRUE), 0)")
 
 
 def is_well_formed() -> Column:

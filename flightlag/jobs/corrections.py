@@ -32,19 +32,15 @@ class FlightStore:
         store._folder.commit(0, full=unrevised.select(*_COLUMNS))
         return store
 
-    def merge(self, messages: DataFrame) -> int:
-        """Apply a batch of feed messages and return the number of flights it added or changed.
+    def merge(self, messages: DataFrame) -> None:
+        """Apply a batch of feed messages, adding new flights and replacing the whole record of known ones.
 
-        A message replaces the whole record, but only if it beats the stored one. So neither late
-        messages nor a repeated batch do any harm.
+        A message takes effect only if it beats the stored one, so late messages and repeated batches do no harm.
         """
         version = self._folder.next_version()
         applied = self._full().where(F.col("revision").isNotNull()).unionByName(self._changes())
         changes = superseding(messages, applied.select("flight_id", *PRECEDENCE), RECORD_FIELDS)
-        changes = SizedTable.store(changes.select(*_COLUMNS))
-        if changes.row_count:
-            self._folder.commit(version, changes=changes.rows.sortWithinPartitions("flight_id"))
-        return changes.row_count
+        self._folder.commit(version, changes=changes.select(*_COLUMNS).sortWithinPartitions("flight_id"))
 
     def read(self) -> DataFrame:
         """The current table. ``revision`` and ``message_id`` are null for a flight without messages."""

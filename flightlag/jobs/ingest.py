@@ -25,8 +25,12 @@ from flightlag.sources.extracts import folder_header, read_lines
 from flightlag.storage.files import publish_once
 from flightlag.storage.scratch import SizedTable
 
-# With a file open for each area, a task need not sort its lines by area before it writes them.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+LOAD_SETTINGS = {
+    # With a file open for each area, a task need not sort its lines by area before it writes them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Parsing costs far more than opening a file, so tasks should be balanced by bytes and not by files.
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 _LOAD_SCHEMA = StructType(
     [*schema.FLIGHTS.fields, *(StructField(name, StringType()) for name in ("file_name", "line", AREA))]
@@ -73,7 +77,7 @@ class Load:
 def write_load(spark: SparkSession, input_dir: str, path: str, strict: bool = False) -> None:
     """Read the extracts once and write the three areas of a ``Load``. Nothing is shuffled."""
     lines = read_lines(spark, input_dir)
-    with preferring(spark, UNSORTED_WRITES):
+    with preferring(spark, LOAD_SETTINGS):
         _numbered(sort_lines(lines, folder_header(lines), strict)).write.partitionBy(AREA).parquet(path)
 
 
@@ -109,7 +113,8 @@ def load_whole_files(spark: SparkSession, input_dir: str, output_dir: str) -> Da
         report.withColumn("status", F.expr("if(bad_lines > 0, 'failed', 'loaded')")).write.parquet(f"{staging}/report")
 
     path = f"{output_dir}/whole_files"
-    publish_once(spark, path, write, {"input_dir": input_dir})
+    with preferring(spark, LOAD_SETTINGS):
+        publish_once(spark, path, write, {"input_dir": input_dir})
     return spark.read.schema(_FILE_REPORT_SCHEMA).parquet(f"{path}/report")
 
 
@@ -121,7 +126,8 @@ def list_rejects(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
         diagnose(malformed_lines(lines, folder_header(lines))).write.parquet(staging)
 
     path = f"{output_dir}/rejects"
-    publish_once(spark, path, write, {"input_dir": input_dir})
+    with preferring(spark, LOAD_SETTINGS):
+        publish_once(spark, path, write, {"input_dir": input_dir})
     return spark.read.schema(REJECTS_SCHEMA).parquet(path)
 
 

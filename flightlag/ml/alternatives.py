@@ -1,46 +1,50 @@
 """Other models on the tree's eight features: rival classifiers, and a regression on minutes."""
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlag.functions.measures import clock_hour, percent
+from flightlag.functions.measures import percent
 from flightlag.ml.dictionaries import Dictionaries
-from flightlag.ml.features import arities, category, examples_of, feature_vector, spread_for_training, with_features
+from flightlag.ml.features import arities, examples_of, feature_vector, with_features
 from flightlag.ml.metrics import label_counts, ranking_quality
 from flightlag.ml.sampling import TEST, Sampling
-from flightlag.ml.tree import DelayTree, TreeSettings, tree_input, widest_category
-from flightlag.session import map_concurrently
+from flightlag.ml.training_set import TrainingSet, prepared
+from flightlag.ml.tree import DelayTree, TreeSettings
+from flightlag.session import map_concurrently, small_table
 
-# A fitted classifier: takes examples, returns their (label, probability).
+# A fitted classifier: it adds the ``probability`` of a long delay to the rows of a ``TrainingSet``.
 Scorer = Callable[[DataFrame], DataFrame]
 
 FOREST_SHAPE = {"numTrees": 16, "maxDepth": 6, "minInstancesPerNode": 20}
 LOGISTIC_FIT = {"regParam": 0.01, "maxIter": 50, "tol": 1e-4}
 REGRESSION_SHAPE = {"maxDepth": 6, "minInstancesPerNode": 100}
 
-_IMPOSSIBLE_HOUR = 24
+# Delay is not linear in a time, so logistic regression sees whole hours. This is one hour of each feature.
+_ONE_HOUR = {"dep_clock": 100, "arr_clock": 100, "sched_elapsed": 60}
+_LAST_HOUR = 24
 
 
 def compare_classifiers(flights: DataFrame, sampling: Sampling = Sampling()) -> DataFrame:
     """Accuracy and AUC of a majority vote, the tree, a random forest and logistic regression on one test set."""
-    examples, dictionaries = examples_of(flights), Dictionaries.build(flights)
-    training, test = sampling.split(examples)
+    spark, examples = flights.sparkSession, examples_of(flights)
     learners = {"majority": _fit_majority, "tree": _fit_tree, "forest": _fit_forest, "logistic": _fit_logistic}
 
-    def test_scores(name: str) -> DataFrame:
-        scorer = learners[name](training, dictionaries, sampling.seed)
-        return scorer(test).select(F.lit(name).alias("model"), "label", "probability")
+    with prepared(sampling.rebalance(examples), Dictionaries.build(flights)) as kept:
+        training, test = kept.where(sampling.is_for_training()), kept.where(~sampling.is_for_training())
+
+        def evaluate(name: str) -> tuple:
+            scorer = learners[name](training, sampling.seed)
+            return name, *ranking_quality(scorer(test.rows)).collect()[0]
+
+        results = map_concurrently(spark, evaluate, list(learners))
 
-    scores = reduce(DataFrame.unionByName, map_concurrently(flights.sparkSession, test_scores, list(learners)))
-    return ranking_quality(scores, "model").select(
+    return small_table(spark, results, "model string, test_rows bigint, correct bigint, auc double").select(
         "model",
         F.lit(examples.count()).cast("bigint").alias("examples"),
         "test_rows",
@@ -57,11 +61,9 @@ def predict_minutes(flights: DataFrame, sampling: Sampling = Sampling(keep_rate=
     otherwise decide a leaf's mean.
     """
     examples, dictionaries = examples_of(flights), Dictionaries.build(flights)
-    training, _ = sampling.split(examples)
-    learner = DecisionTreeRegressor(
-        **REGRESSION_SHAPE, maxBins=widest_category(dictionaries)[1], labelCol="dep_delay", weightCol="weight"
-    )
-    model = learner.setSeed(sampling.seed).fit(tree_input(training, dictionaries))
+    learner = DecisionTreeRegressor(**REGRESSION_SHAPE, labelCol="dep_delay", weightCol="weight", seed=sampling.seed)
+    with prepared(sampling.split(examples)[0], dictionaries) as training:
+        model = learner.setMaxBins(training.bins_needed()).fit(training.weighted())
     inputs = with_features(examples, dictionaries).select(
         "flight_id", "dep_delay", sampling.side().alias("side"), feature_vector(dictionaries)
     )
@@ -69,46 +71,45 @@ def predict_minutes(flights: DataFrame, sampling: Sampling = Sampling(keep_rate=
     return model.transform(inputs).select("flight_id", "dep_delay", "side", minutes.alias("predicted_minutes"))
 
 
-def _fit_majority(training: DataFrame, dictionaries: Dictionaries, seed: int) -> Scorer:
-    [(delayed, punctual)] = training.agg(*label_counts()).collect()
-    return lambda examples: examples.withColumn("probability", F.lit(float(delayed > punctual)))
-
-
-def _fit_tree(training: DataFrame, dictionaries: Dictionaries, seed: int) -> Scorer:
-    return DelayTree.fit(training, dictionaries, TreeSettings(seed=seed)).score
+def _fit_majority(training: TrainingSet, seed: int) -> Scorer:
+    [(delayed, punctual)] = training.rows.agg(*label_counts()).collect()
+    return lambda rows: rows.withColumn("probability", F.lit(float(delayed > punctual)))
 
 
-def _fit_forest(training: DataFrame, dictionaries: Dictionaries, seed: int) -> Scorer:
-    learner = RandomForestClassifier(**FOREST_SHAPE, maxBins=widest_category(dictionaries)[1], weightCol="weight")
-    model = learner.setSeed(seed).fit(tree_input(training, dictionaries))
+def _fit_tree(training: TrainingSet, seed: int) -> Scorer:
+    return DelayTree.grow(training, TreeSettings(seed=seed)).verdicts
 
-    def score(examples: DataFrame) -> DataFrame:
-        inputs = with_features(examples, dictionaries).select("label", feature_vector(dictionaries))
-        return _delay_probability(model.transform(inputs))
 
-    return score
+def _fit_forest(training: TrainingSet, seed: int) -> Scorer:
+    learner = RandomForestClassifier(**FOREST_SHAPE, maxBins=training.bins_needed(), weightCol="weight", seed=seed)
+    model = learner.fit(training.weighted())
+    return lambda rows: _with_probability(model, rows)
 
 
-def _fit_logistic(training: DataFrame, dictionaries: Dictionaries, seed: int) -> Scorer:
-    """Delay is not linear in the clock time, so the hours become categories too."""
-    hours = {
-        f"{end}_hour": F.coalesce(clock_hour(f"{end}_clock"), F.lit(_IMPOSSIBLE_HOUR)) for end in ("dep", "arr")
-    }
-    categories = arities(dictionaries.sizes) | dict.fromkeys(hours, _IMPOSSIBLE_HOUR + 1)
-    indicators = [f"{name}_indicators" for name in categories]
+def _fit_logistic(training: TrainingSet, seed: int) -> Scorer:
+    if training.rows.isEmpty():
+        return _fit_majority(training, seed)
+    model = LogisticRegression(**LOGISTIC_FIT, featuresCol="indicators").fit(_with_indicators(training, training.rows))
+    return lambda rows: _with_probability(model, _with_indicators(training, rows))
 
-    def inputs(examples: DataFrame) -> DataFrame:
-        columns = [category(name, max(arity, 2)) for name, arity in {"label": 2, **categories}.items()]
-        return with_features(examples, dictionaries).withColumns(hours).select("sched_elapsed", *columns)
 
-    stages = [
-        OneHotEncoder(inputCols=list(categories), outputCols=indicators, dropLast=False),
-        VectorAssembler(inputCols=[*indicators, "sched_elapsed"], outputCol="features"),
-        LogisticRegression(**LOGISTIC_FIT),
-    ]
-    model = Pipeline(stages=stages).fit(inputs(spread_for_training(training, training.count())))
-    return lambda examples: _delay_probability(model.transform(inputs(examples)))
+def _with_indicators(training: TrainingSet, rows: DataFrame) -> DataFrame:
+    """One-hot encode all slots in a single step, several times faster than an encoder for each."""
+    categories = arities(training.dictionaries.sizes)
+    positions, width = [], 0
+    for slot, feature in enumerate(training.features):
+        if feature.categorical:
+            level, levels = f"slots[{slot}]", categories[feature.name]
+        else:
+            level = f"greatest(0, least({_LAST_HOUR}, slots[{slot}] / {_ONE_HOUR[feature.name]}))"
+            levels = _LAST_HOUR + 1
+        positions.append(f"string({width} + int({level}))")
+        width += levels
+    rows = rows.withColumn("slots", vector_to_array("features"))
+    rows = rows.withColumn("positions", F.expr(f"array({', '.join(positions)})"))
+    vocabulary = [str(position) for position in range(width)]
+    return CountVectorizerModel.from_vocabulary(vocabulary, "positions", "indicators").transform(rows)
 
 
-def _delay_probability(transformed: DataFrame) -> DataFrame:
-    return transformed.select("label", vector_to_array("probability")[1].alias("probability"))
+def _with_probability(model: ProbabilisticClassificationModel, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).withColumn("probability", vector_to_array("probability")[1])

@@ -11,9 +11,6 @@ from flightlag.functions.measures import DAYS_IN_MONTH, DAYS_IN_WEEK, LONG_DELAY
 from flightlag.ml.dictionaries import CODED_COLUMNS, Dictionaries, distinct_values
 from flightlag.session import small_table
 
-# Below this many rows per task, more tasks cost a learner more than they save.
-_ROWS_PER_TRAINING_TASK = 15_000
-
 
 @dataclass(frozen=True)
 class Feature:
@@ -106,14 +103,3 @@ def feature_vector(dictionaries: Dictionaries, features: Sequence[Feature] = FEA
     attributes = {"attrs": {kind: group for kind, group in slots.items() if group}, "num_attrs": len(features)}
     values = F.expr(f"array({', '.join(f'coalesce({feature.name}, 0)' for feature in features)})")
     return array_to_vector(values).alias("features", metadata={"ml_attr": attributes})
-
-
-def category(name: str, arity: int) -> Column:
-    """A column marked as having ``arity`` categories, which spares a learner the pass to count them."""
-    return F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": arity}})
-
-
-def spread_for_training(examples: DataFrame, row_count: int) -> DataFrame:
-    """Give every core a share of examples that come from only a few files. Large input is not shuffled."""
-    tasks = min(row_count // _ROWS_PER_TRAINING_TASK, examples.sparkSession.sparkContext.defaultParallelism)
-    return examples.repartition(tasks, "flight_id") if tasks > max(examples.rdd.getNumPartitions(), 1) else examples

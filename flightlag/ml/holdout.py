@@ -1,12 +1,10 @@
 """Judging the delay tree on examples that it was not fitted on."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.ml.dictionaries import Dictionaries
-from flightlag.ml.features import examples_of
+from flightlag.ml.features import FEATURES, examples_of
 from flightlag.ml.metrics import accuracy, confusion
 from flightlag.ml.sampling import TEST, TRAIN, Sampling
 from flightlag.ml.tree import DelayTree, TreeSettings
@@ -57,6 +55,6 @@ def predict_later_days(
     """
     examples = examples_of(flights)
     is_past = F.col("day_of_month") <= last_training_day
-    undated = tuple(feature for feature in settings.features if feature.source != "day_of_month")
-    tree = DelayTree.fit(examples.where(is_past), Dictionaries.build(flights), replace(settings, features=undated))
+    undated = tuple(feature for feature in FEATURES if feature.source != "day_of_month")
+    tree = DelayTree.fit(examples.where(is_past), Dictionaries.build(flights), settings, undated)
     return tree.score(examples.where(~is_past))

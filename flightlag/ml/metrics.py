@@ -33,22 +33,17 @@ def label_counts() -> list[Column]:
     return [F.expr("count_if(label = 1) AS delayed"), F.expr("count_if(label = 0) AS punctual")]
 
 
-def ranking_quality(scored: DataFrame, key: str) -> DataFrame:
-    """Per ``key``: rows, right predictions at a cut-off of 0.5, and the exact area under the ROC curve.
+def ranking_quality(scored: DataFrame) -> DataFrame:
+    """One row: ``test_rows``, ``correct`` predictions at a cut-off of 0.5, and the exact ``auc``.
 
-    The area is the chance that a delayed example has a higher ``probability`` than a punctual one,
-    ties counting half. It is null if either label is absent.
+    The area under the ROC curve is the chance that a delayed example has a higher ``probability``
+    than a punctual one, ties counting half. It is null if either label is absent.
     """
-    counts = SizedTable.store(scored.groupBy(key, "probability").agg(*label_counts()))
-    wins = "sum(delayed * (punctual_before + punctual / 2))"
-    return (
-        with_running_totals(counts, [key], ["probability"], ["punctual"])
-        .groupBy(key)
-        .agg(
-            F.expr("sum(delayed + punctual) AS test_rows"),
-            F.expr("sum(if(probability > 0.5, delayed, punctual)) AS correct"),
-            F.expr(f"try_divide({wins}, double(sum(delayed)) * sum(punctual)) AS auc"),
-        )
+    counts = SizedTable.store(scored.groupBy("probability").agg(*label_counts()))
+    return with_running_totals(counts, [], ["probability"], ["punctual"]).selectExpr(
+        "coalesce(sum(delayed + punctual), 0) AS test_rows",
+        "coalesce(sum(if(probability > 0.5, delayed, punctual)), 0) AS correct",
+        "try_divide(sum(delayed * (punctual_before + punctual / 2)), double(sum(delayed)) * sum(punctual)) AS auc",
     )
 
 

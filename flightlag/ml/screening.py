@@ -19,14 +19,15 @@ def best_split_gains(flights: DataFrame) -> DataFrame:
     clocks = scheduled_clocks()
     observations = []
     for slot, feature in enumerate(FEATURES):
-        value, absent = clocks.get(feature.name, F.col(feature.source)), F.lit(None)
-        text, number = (value, absent) if feature.source in CODED_COLUMNS else (absent, value)
-        observations.append(F.struct(F.lit(slot), text, number).cast("struct<slot: int, text: string, number: double>"))
+        value = feature.name if feature.name in clocks else feature.source
+        is_text = feature.source in CODED_COLUMNS
+        observations.append(f"{slot}, {value}, NULL" if is_text else f"{slot}, NULL, double({value})")
 
     is_category = F.col("slot").isin([slot for slot, feature in enumerate(FEATURES) if feature.categorical])
     counts = (
         examples_of(flights)
-        .select("label", F.inline(F.array(*observations)))
+        .withColumns(clocks)
+        .selectExpr("label", f"stack({len(FEATURES)}, {', '.join(observations)}) AS (slot, text, number)")
         .groupBy("slot", "text", "number")
         .agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("delayed"))
         .withColumn("place", F.when(is_category, F.col("delayed") / F.col("n")).otherwise(F.col("number")))

@@ -9,17 +9,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flightlag.ml.dictionaries import CODED_COLUMNS, Dictionaries
-from flightlag.ml.features import (
-    FEATURES,
-    Feature,
-    arities,
-    category,
-    feature_vector,
-    has_features,
-    spread_for_training,
-    with_features,
-)
+from flightlag.ml.features import FEATURES, Feature, feature_vector, has_features, with_features
 from flightlag.ml.sampling import DEFAULT_SEED
+from flightlag.ml.training_set import TrainingSet, prepared
 from flightlag.session import map_concurrently, small_table
 from flightlag.storage.files import publish, receipt
 from flightlag.storage.scratch import temporary_folder
@@ -34,13 +26,12 @@ _NODE_SCHEMA = (
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How a tree is grown, and from which features."""
+    """How a tree is grown."""
 
     impurity: str = "gini"
     max_depth: int = 9
     max_bins: int = 7000
     seed: int = DEFAULT_SEED
-    features: tuple[Feature, ...] = FEATURES
 
 
 class Node(NamedTuple):
@@ -69,12 +60,21 @@ class DelayTree:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, dictionaries: Dictionaries, settings: TreeSettings = TreeSettings()
+        cls,
+        examples: DataFrame,
+        dictionaries: Dictionaries,
+        settings: TreeSettings = TreeSettings(),
+        features: tuple[Feature, ...] = FEATURES,
     ) -> "DelayTree":
-        """Grow a tree from rows of ``examples_of`` whose codes are all in the dictionaries."""
-        name, arity = widest_category(dictionaries, settings.features)
-        if arity > settings.max_bins:
-            raise ValueError(f"{name} has {arity} categories, more than max_bins = {settings.max_bins}")
+        """Fit a tree on rows of ``examples_of`` whose codes are all in the dictionaries."""
+        with prepared(examples, dictionaries, features) as training:
+            return cls.grow(training, settings)
+
+    @classmethod
+    def grow(cls, training: TrainingSet, settings: TreeSettings = TreeSettings()) -> "DelayTree":
+        """Fit a tree on examples that are already ``prepared``."""
+        if training.bins_needed() > settings.max_bins:
+            raise ValueError(f"{settings.max_bins} bins do not cover a feature of {training.bins_needed()} categories")
         learner = DecisionTreeClassifier(
             impurity=settings.impurity,
             maxDepth=settings.max_depth,
@@ -86,7 +86,7 @@ class DelayTree:
             probabilityCol="",
             predictionCol="",
         )
-        return cls(learner.fit(tree_input(examples, dictionaries, settings.features)), dictionaries, settings.features)
+        return cls(learner.fit(training.weighted(merge_repeats=True)), training.dictionaries, training.features)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DelayTree":
@@ -106,25 +106,32 @@ class DelayTree:
         publish(self._spark, path, write, {"features": [feature.name for feature in self.features]})
         return replace(self, saved_at=path)
 
-    def score(self, flights: DataFrame, only: Column | None = None) -> DataFrame:
-        """Add each flight's ``status`` and, where that is 'scored', the tree's verdict. Works on streams too.
+    def score(self, flights: DataFrame, only: Column | bool = True) -> DataFrame:
+        """Add each flight's ``status`` and, where that is 'scored', the ``verdicts``. Works on streams too.
 
-        A flight is 'incomplete' if a feature is missing or a day out of range, and 'unknown' if one of
-        its codes is not in the dictionaries. The verdict is the ``leaf`` (numbered from the left), the
-        leaf's training counts ``leaf_examples`` and ``leaf_delayed``, their ratio ``probability``, and
-        ``prediction``. With ``only``, the verdict is also left null for rows outside that condition.
+        A flight is 'incomplete' if a feature is missing or a day out of range, and otherwise 'unknown'
+        if one of its codes is not in the dictionaries.
         """
         status = F.when(~has_features(), INCOMPLETE).when(F.col("known"), SCORED).otherwise(UNKNOWN)
         inputs = with_features(flights, self.dictionaries).select(
             *flights.columns, status.alias("status"), feature_vector(self.dictionaries, self.features)
         )
-        wanted = F.col("status") == SCORED if only is None else (F.col("status") == SCORED) & only
-        in_leaves = self.model.transform(inputs).withColumns(
-            {"leaf": F.when(wanted, F.col("leaf")), "leaf_counts": F.when(wanted, vector_to_array("leaf_counts"))}
+        return self.verdicts(inputs, (F.col("status") == SCORED) & only).drop("features")
+
+    def verdicts(self, rows: DataFrame, only: Column | bool = True) -> DataFrame:
+        """Add what the tree says of each row's ``features``; rows outside the condition ``only`` get nulls.
+
+        That is the ``leaf`` (numbered from the left), the leaf's training counts ``leaf_examples`` and
+        ``leaf_delayed``, their ratio ``probability``, and ``prediction``: 1 if that is over 0.5, else 0.
+        """
+        in_leaves = self.model.transform(rows).withColumns(
+            {
+                "leaf": F.when(F.lit(only), F.col("leaf")),
+                "leaf_counts": F.when(F.lit(only), vector_to_array("leaf_counts")),
+            }
         )
         return in_leaves.selectExpr(
-            *(f"`{name}`" for name in flights.columns),
-            "status",
+            *(f"`{name}`" for name in rows.columns),
             "int(leaf) AS leaf",
             "bigint(leaf_counts[0] + leaf_counts[1]) AS leaf_examples",
             "bigint(leaf_counts[1]) AS leaf_delayed",
@@ -181,23 +188,3 @@ class DelayTree:
         with temporary_folder(self._spark, "tree") as folder:
             self.model.save(folder)
             return self._spark.read.parquet(f"{folder}/data").collect()
-
-
-def widest_category(dictionaries: Dictionaries, features: tuple[Feature, ...] = FEATURES) -> tuple[str, int]:
-    """The categorical feature with most categories, and their number. A tree needs that many bins."""
-    categories = arities(dictionaries.sizes)
-    used = [(feature.source, categories[feature.name]) for feature in features if feature.categorical]
-    return max(used, key=lambda entry: entry[1], default=("", 2))
-
-
-def tree_input(examples: DataFrame, dictionaries: Dictionaries, features: tuple[Feature, ...] = FEATURES) -> DataFrame:
-    """Examples as the (label, dep_delay, features, weight) rows that Spark's tree learners take."""
-    row_count = examples.count()
-    rows = with_features(spread_for_training(examples, row_count), dictionaries).withColumn("weight", F.lit(1.0))
-    _, bins_needed = widest_category(dictionaries, features)
-    if row_count < bins_needed:
-        # Spark allows no more bins than rows. Weightless rows make up the number and count nowhere.
-        filler = examples.sparkSession.range(bins_needed, numPartitions=1)
-        filler = filler.selectExpr("0D AS label", "0D AS dep_delay", "0D AS weight")
-        rows = rows.unionByName(filler, allowMissingColumns=True)
-    return rows.select(category("label", 2), "dep_delay", feature_vector(dictionaries, features), "weight")

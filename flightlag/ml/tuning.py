@@ -3,15 +3,15 @@
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flightlag.ml.dictionaries import Dictionaries
 from flightlag.ml.features import examples_of
 from flightlag.ml.metrics import confusion, label_counts
 from flightlag.ml.sampling import Sampling, fold
+from flightlag.ml.training_set import TrainingSet, prepared
 from flightlag.ml.tree import DelayTree, TreeSettings
 from flightlag.session import map_concurrently, small_table
 
@@ -24,15 +24,15 @@ def cross_validate_depths(
     A tree is grown level by level, so a shallower tree is the top of a deeper one. One tree per fold
     is fitted, at the greatest depth, and the others are read off it.
     """
-    examples, dictionaries = examples_of(flights), Dictionaries.build(flights)
-    deepest = replace(settings, max_depth=max(depths))
+    with prepared(examples_of(flights), Dictionaries.build(flights)) as examples:
 
-    def validate(number: int) -> Counter:
-        held_out = fold(folds, settings.seed) == number
-        tree = DelayTree.fit(examples.where(~held_out), dictionaries, deepest)
-        return _correct_by_depth(tree, examples.where(held_out), depths)
+        def validate(number: int) -> Counter:
+            held_out = fold(folds, settings.seed) == number
+            tree = DelayTree.grow(examples.where(~held_out), replace(settings, max_depth=max(depths)))
+            return _correct_by_depth(tree, examples.where(held_out), depths)
+
+        tally = sum(map_concurrently(flights.sparkSession, validate, range(folds)), Counter())
 
-    tally = sum(map_concurrently(flights.sparkSession, validate, range(folds)), Counter())
     best = max(depths, key=lambda depth: (tally[depth], -depth))
     count = tally["examples"]
     rows = [(d, count, tally[d], 100 * tally[d] / count if count else None, d == best) for d in depths]
@@ -40,13 +40,13 @@ def cross_validate_depths(
     return small_table(flights.sparkSession, rows, schema)
 
 
-def _correct_by_depth(tree: DelayTree, examples: DataFrame, depths: Sequence[int]) -> Counter:
+def _correct_by_depth(tree: DelayTree, examples: TrainingSet, depths: Sequence[int]) -> Counter:
     """The number of 'examples' and, by depth, how many of them the tree cut off there gets right."""
     nodes = tree.nodes()
     predictions = {node.node_id: node.prediction for node in nodes}
     leaf_ids = [node.node_id for node in nodes if node.feature is None]
     tally = Counter()
-    for leaf, delayed, punctual in tree.score(examples).groupBy("leaf").agg(*label_counts()).collect():
+    for leaf, delayed, punctual in tree.verdicts(examples.rows).groupBy("leaf").agg(*label_counts()).collect():
         tally["examples"] += delayed + punctual
         leaf_depth = leaf_ids[leaf].bit_length() - 1
         for depth in depths:
@@ -66,16 +66,15 @@ def compare_keep_rates(
     The examples are split once and only the training side is thinned, so every tree faces the same
     test set, with delays as rare as they really are.
     """
-    examples, dictionaries = examples_of(flights), Dictionaries.build(flights)
-
-    def evaluate(keep_pct: int) -> DataFrame:
-        is_used = sampling.is_for_training() & replace(sampling, keep_rate=keep_pct / 100).is_kept()
-        tree = DelayTree.fit(examples.where(is_used), dictionaries, settings)
-        return tree.score(examples, only=~sampling.is_for_training()).agg(
-            F.lit(keep_pct).alias("keep_pct"),
-            F.count("*").alias("examples"),
-            F.count_if(is_used).alias("train_rows"),
-            *confusion(),
-        )
-
-    return reduce(DataFrame.unionByName, map_concurrently(flights.sparkSession, evaluate, keep_percents))
+    with prepared(examples_of(flights), Dictionaries.build(flights)) as examples:
+
+        def evaluate(keep_pct: int) -> Row:
+            is_used = sampling.is_for_training() & replace(sampling, keep_rate=keep_pct / 100).is_kept()
+            tree = DelayTree.grow(examples.where(is_used), settings)
+            judged = tree.verdicts(examples.rows, only=~sampling.is_for_training())
+            return judged.agg(F.lit(keep_pct), F.count("*"), F.count_if(is_used), *confusion()).collect()[0]
+
+        rows = map_concurrently(flights.sparkSession, evaluate, keep_percents)
+
+    counts = ("examples", "train_rows", "true_pos", "false_pos", "false_neg", "true_neg")
+    return small_table(flights.sparkSession, rows, ", ".join(["keep_pct int", *(f"{name} bigint" for name in counts)]))

@@ -10,6 +10,7 @@ from flightlag.functions.measures import speed
 from flightlag.functions.moments import pearson
 from flightlag.operators.lookups import join_lookup
 from flightlag.operators.running_totals import with_running_totals
+from flightlag.session import small_table
 from flightlag.storage.scratch import SizedTable, checkpoint
 
 MEASURES = ("arr_delay", "dep_delay", "distance", "sched_elapsed", "speed")
@@ -18,16 +19,10 @@ HEADLINE_PAIRS = {"distance_speed": ("distance", "speed"), "arr_dep_delay": ("ar
 
 def pearson_matrix(flights: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Pearson's correlation for every two measures, each over the flights that have both, in one pass."""
-    entries = [
-        F.struct(
-            F.lit(a).alias("measure_a"),
-            F.lit(b).alias("measure_b"),
-            F.regr_count(a, b).alias("pairs"),
-            pearson(a, b).alias("correlation"),
-        )
-        for a, b in combinations(sorted(measures), 2)
-    ]
-    return flights.withColumn("speed", speed()).agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    pairs = list(combinations(sorted(measures), 2))
+    results = _observations(flights, pairs).groupBy("pair_no")
+    results = results.agg(F.count("*").alias("pairs"), pearson("x", "y").alias("correlation"))
+    return _named(results, pairs, "measure_a string, measure_b string")
 
 
 def spearman(flights: DataFrame, pairs: Mapping[str, tuple[str, str]] = HEADLINE_PAIRS) -> DataFrame:
@@ -36,42 +31,38 @@ def spearman(flights: DataFrame, pairs: Mapping[str, tuple[str, str]] = HEADLINE
     Flights are counted per combination of the two values, and only distinct values are ranked. So
     the many flights with a delay of 0 weigh on no single task.
     """
-    observations = [
-        F.expr(f"struct({index} AS pair, double({x}) AS x, double({y}) AS y)")
-        for index, (x, y) in enumerate(pairs.values())
-    ]
-    cells = checkpoint(
-        flights.withColumn("speed", speed())
-        .select(F.inline(F.array(*observations)))
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("pair", "x", "y")
-        .agg(F.count("*").alias("n"))
-    )
+    cells = checkpoint(_observations(flights, list(pairs.values())).groupBy("pair_no", "x", "y").count())
     ranks = _centred_ranks(cells)
     for axis in ("x", "y"):
-        of_axis = ranks.rows.where(F.col("axis") == axis).selectExpr("pair", f"value AS {axis}", f"rank AS {axis}_rank")
-        cells = join_lookup(cells, ranks.bounding(of_axis), ["pair", axis], "inner")
+        of_axis = ranks.rows.where(f"axis = '{axis}'").selectExpr("pair_no", f"value AS {axis}", f"rank AS {axis}_rank")
+        cells = join_lookup(cells, ranks.bounding(of_axis), ["pair_no", axis], "inner")
+    scale = "sqrt(sum(count * x_rank * x_rank) * sum(count * y_rank * y_rank))"
+    results = cells.groupBy("pair_no").agg(
+        F.sum("count").alias("pairs"), F.expr(f"try_divide(sum(count * x_rank * y_rank), {scale}) AS correlation")
+    )
+    return _named(results, [(name,) for name in pairs], "pair string")
+
 
-    entries = []
-    for index, name in enumerate(pairs):
-        weight = f"if(pair = {index}, n, 0)"
-        scale = f"sqrt(sum({weight} * x_rank * x_rank) * sum({weight} * y_rank * y_rank))"
-        entries.append(
-            F.struct(
-                F.lit(name).alias("pair"),
-                F.expr(f"coalesce(sum({weight}), 0) AS pairs"),
-                F.expr(f"try_divide(sum({weight} * x_rank * y_rank), {scale}) AS correlation"),
-            )
-        )
-    return cells.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+def _observations(flights: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """A row of (pair_no, x, y) for each flight and each pair of which it has both measures."""
+    values = ", ".join(f"{number}, double({x}), double({y})" for number, (x, y) in enumerate(pairs))
+    stacked = flights.withColumn("speed", speed()).selectExpr(f"stack({len(pairs)}, {values}) AS (pair_no, x, y)")
+    return stacked.where("x IS NOT NULL AND y IS NOT NULL")
 
 
 def _centred_ranks(cells: DataFrame) -> SizedTable:
     """Each value's mean rank minus the mean of all ranks, which is exactly 0 for a constant measure."""
     counts = SizedTable.store(
-        cells.unpivot(["pair", "n"], ["x", "y"], "axis", "value")
-        .groupBy("pair", "axis", "value")
-        .agg(F.sum("n").alias("n"))
+        cells.unpivot(["pair_no", "count"], ["x", "y"], "axis", "value")
+        .groupBy("pair_no", "axis", "value")
+        .agg(F.sum("count").alias("n"))
     )
-    ranks = with_running_totals(counts, ["pair", "axis"], ["value"], ["n"])
-    return counts.bounding(ranks.selectExpr("pair", "axis", "value", "n_before + (n - n_total) / 2 AS rank"))
+    ranks = with_running_totals(counts, ["pair_no", "axis"], ["value"], ["n"])
+    return counts.bounding(ranks.selectExpr("pair_no", "axis", "value", "n_before + (n - n_total) / 2 AS rank"))
+
+
+def _named(results: DataFrame, names: Sequence[tuple[str, ...]], name_schema: str) -> DataFrame:
+    """Put the names in place of ``pair_no``. A pair that no flight has gets its row too."""
+    numbered = [(number, *name) for number, name in enumerate(names)]
+    every_pair = small_table(results.sparkSession, numbered, f"pair_no int, {name_schema}")
+    return every_pair.join(results, "pair_no", "left").drop("pair_no").fillna({"pairs": 0})

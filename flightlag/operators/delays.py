@@ -84,7 +84,7 @@ def carrier_shares_by_origin(flights: DataFrame, threshold: float = NOTABLE_DELA
         # An origin's window holds one row per carrier, however many flights the origin has.
         .withColumn("origin_total", F.sum("delayed_flights").over(Window.partitionBy("origin")))
     )
-    return top_k_per_group(shares, "origin", highest_first("delayed_flights", "carrier"), k).select(
+    return top_k_per_group(shares, ["origin"], highest_first("delayed_flights", "carrier"), k).select(
         "origin",
         "position",
         "carrier",
@@ -101,7 +101,7 @@ def worst_planes_by_carrier(flights: DataFrame, min_flights: int = 10, k: int =
         .agg(F.count("*").alias("flights"), F.avg("dep_delay").alias("avg_dep_delay"))
         .where(F.col("flights") >= min_flights)
     )
-    worst = top_k_per_group(regulars, "carrier", highest_first("avg_dep_delay", "tail_number"), k)
+    worst = top_k_per_group(regulars, ["carrier"], highest_first("avg_dep_delay", "tail_number"), k)
     return worst.select("carrier", "position", "tail_number", "flights", "avg_dep_delay")
 
 

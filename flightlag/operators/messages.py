@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.operators.lookups import join_lookup
+from flightlag.operators.ranking import top_k_per_group
 from flightlag.storage.scratch import SizedTable
 
 # Of a flight's messages, the one that is highest in these columns, in this order, is in force.
@@ -29,8 +30,9 @@ def without_redeliveries(messages: DataFrame, columns: Sequence[str]) -> DataFra
 
 def winning_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each flight's message in force. Tasks pick their own winners first, so many messages cost little."""
-    winner = F.max_by(F.struct(*PRECEDENCE, *columns), F.struct(*PRECEDENCE))
-    return messages.groupBy("flight_id").agg(winner.alias("winner")).select("flight_id", "winner.*")
+    newest_first = [F.desc(name) for name in PRECEDENCE]
+    candidates = messages.select("flight_id", *PRECEDENCE, *columns)
+    return top_k_per_group(candidates, ["flight_id"], newest_first, 1).drop("position")
 
 
 def is_timely(allowed_hours: float) -> Column:

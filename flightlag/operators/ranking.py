@@ -25,9 +25,9 @@ def top_k(table: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return table.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def top_k_per_group(table: DataFrame, key: str, order: Sequence[Column], k: int) -> DataFrame:
+def top_k_per_group(table: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """Each group's first ``k`` rows, with their ``position``. Spark applies the limit before it shuffles."""
-    position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return table.withColumn("position", position).where(F.col("position") <= k)
 
 

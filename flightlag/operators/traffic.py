@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from flightlag.functions.measures import DAYS_IN_WEEK
 from flightlag.operators.ranking import lowest_first, top_k
+from flightlag.session import preferring
+from flightlag.storage.scratch import checkpoint
 
 # A sketch has 2**13 registers, for a standard error of about 1.1%.
 SKETCH_PRECISION = 13
 
+# By default a task with over 128 sketches turns to sorting its input. This many take 64 MB at most.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}
+
 
 def first_weekdays(by_weekday: DataFrame, days: int = DAYS_IN_WEEK) -> DataFrame:
     """The rows of the seven lowest ``day_of_week`` values, in order."""
@@ -30,11 +35,12 @@ def estimate_planes_by_origin(flights: DataFrame, precision: int = SKETCH_PRECIS
     """
     # Sketches ignore empty strings, so they are fed a hash.
     plane = F.when(F.col("tail_number").isNotNull(), F.xxhash64("tail_number"))
-    by_weekday = (
-        flights.where("origin IS NOT NULL AND day_of_week IS NOT NULL")
-        .groupBy("origin", "day_of_week")
-        .agg(F.count("*").alias("flights"), F.hll_sketch_agg(plane, precision).alias("sketch"))
-    )
+    with preferring(flights.sparkSession, _SKETCHES_IN_MEMORY):
+        by_weekday = checkpoint(
+            flights.where("origin IS NOT NULL AND day_of_week IS NOT NULL")
+            .groupBy("origin", "day_of_week")
+            .agg(F.count("*").alias("flights"), F.hll_sketch_agg(plane, precision).alias("sketch"))
+        )
     both_levels = (
         by_weekday.withColumn("day_of_week", F.explode(F.array("day_of_week", F.lit(None))))
         .groupBy("origin", "day_of_week")

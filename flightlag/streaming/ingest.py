@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flightlag.jobs.ingest import UNSORTED_WRITES, Load
+from flightlag.jobs.ingest import LOAD_SETTINGS, Load
 from flightlag.operators.csv_lines import AREA, sort_lines
 from flightlag.session import preferring
 from flightlag.streaming.runtime import start
@@ -12,7 +12,7 @@ from flightlag.streaming.runtime import start
 def start_csv_ingest(lines: DataFrame, header: str | None, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append the lines of ``watch_extracts`` to a ``Load``. A batch's flights and rejects are committed together."""
     writer = sort_lines(lines, header).writeStream.format("parquet").partitionBy(AREA)
-    with preferring(lines.sparkSession, UNSORTED_WRITES):
+    with preferring(lines.sparkSession, LOAD_SETTINGS):
         return start(lines.sparkSession, writer.option("path", f"{output_dir}/load"), f"{output_dir}/checkpoint", every)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightlag.operators.ranking import top_k_per_group
 from flightlag.streaming.runtime import results_of, start_versioned
 
 
@@ -37,5 +38,4 @@ class KeyedResults:
         return results.history("changes", schema, after="full").unionByName(results.latest("full", schema))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in rows.columns if name not in self.keys))
-        return rows.groupBy(*self.keys).agg(F.max_by(values, "batch_id").alias("row")).select(*self.keys, "row.*")
+        return top_k_per_group(rows, self.keys, [F.desc("batch_id")], 1).drop("position")
