@@ -22,15 +22,14 @@ class FlightStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = VersionedFolder(spark, path)
+        self._folder = VersionedFolder.existing(spark, path)
 
     @classmethod
     def create(cls, flights: DataFrame, path: str) -> "FlightStore":
         """Start a store from a flight table."""
-        store = cls(flights.sparkSession, path)
         unrevised = flights.withColumns({name: F.lit(None).cast(FEED[name].dataType) for name in PRECEDENCE})
-        store._folder.commit(0, full=unrevised.select(*_COLUMNS))
-        return store
+        VersionedFolder(flights.sparkSession, path).commit(0, full=unrevised.select(*_COLUMNS))
+        return cls(flights.sparkSession, path)
 
     def merge(self, messages: DataFrame) -> None:
         """Apply a batch of feed messages, adding new flights and replacing the whole record of known ones.

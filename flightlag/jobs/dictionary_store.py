@@ -12,14 +12,14 @@ class DictionaryStore:
     """Dictionaries that are only ever appended to, so the codes a saved model uses stay valid."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = VersionedFolder(spark, path)
+        self._folder = VersionedFolder.existing(spark, path)
 
     @classmethod
     def create(cls, flights: DataFrame, path: str) -> "DictionaryStore":
         """Start a store with the dictionaries of these flights."""
-        store = cls(flights.sparkSession, path)
-        store._folder.commit(0, entries=Dictionaries.build(flights).entries.rows.withColumn("is_new", F.lit(False)))
-        return store
+        entries = Dictionaries.build(flights).entries.rows.withColumn("is_new", F.lit(False))
+        VersionedFolder(flights.sparkSession, path).commit(0, entries=entries)
+        return cls(flights.sparkSession, path)
 
     def refresh(self, flights: DataFrame) -> int:
         """Give the next free codes to the values that the store lacks, and return how many there were."""

@@ -24,14 +24,13 @@ class OriginStats:
     """A mergeable summary per origin, committed together with the ids of the messages it has counted."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = VersionedFolder(spark, path)
+        self._folder = VersionedFolder.existing(spark, path)
 
     @classmethod
     def create(cls, flights: DataFrame, path: str) -> "OriginStats":
         """Start the statistics from a flight table."""
-        stats = cls(flights.sparkSession, path)
-        stats._folder.commit(0, summary=_summarise(flights))
-        return stats
+        VersionedFolder(flights.sparkSession, path).commit(0, summary=_summarise(flights))
+        return cls(flights.sparkSession, path)
 
     def add(self, messages: DataFrame) -> int:
         """Count the new flights in a batch of feed messages, and return how many there were.

@@ -19,6 +19,14 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "VersionedFolder":
+        """Open a folder that must already hold a version, so that a mistyped path is not taken for an empty store."""
+        folder = cls(spark, path)
+        if folder.next_version() == 0:
+            raise FileNotFoundError(f"nothing has been committed in {path}")
+        return folder
+
     def next_version(self) -> int:
         """The number after the newest version; 0 for an empty folder."""
         versions = matching_paths(self.spark, f"{self.path}/v[0-9]*")
