@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlag import schema
@@ -51,8 +52,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
         return
     run, rows, save_to = arguments.pop("run"), arguments.pop("rows"), arguments.pop("save_to")
-    result = run(spark or build_session(), **arguments)
-    (result if save_to is None else publish_table(result, save_to)).show(rows, truncate=False)
+    try:
+        result = run(spark or build_session(), **arguments)
+        (result if save_to is None else publish_table(result, save_to)).show(rows, truncate=False)
+    except (FileExistsError, FileNotFoundError, ValueError, AnalysisException, SparkRuntimeException) as refusal:
+        raise SystemExit(f"flightlag: {refusal}") from refusal
 
 
 def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:

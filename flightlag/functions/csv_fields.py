@@ -55,8 +55,8 @@ def first_bad_field() -> Column:
     for the JVM to compile, and every line would be parsed three times slower.
     """
     layout = ", ".join(f"struct('{name}' AS name, '{kind}' AS kind)" for name, kind in _TYPES.items())
-    fields = f"""zip_with(
-        array({layout}), {_SPLIT_LINE}, (field, text) -> struct(field.name AS name, field.kind AS kind, text AS text))"""
+    with_text = "(field, text) -> struct(field.name AS name, field.kind AS kind, text AS text)"
+    fields = f"zip_with(array({layout}), {_SPLIT_LINE}, {with_text})"
     is_valid = " ".join(
         rf"""WHEN '{kind}' THEN field.text RLIKE r'^{pattern}\z'
                             AND abs(double(try_cast(field.text AS {kind}))) < double('infinity')"""

@@ -1 +1 @@
-"""Batch jobs that read and write folders. Any of them can be stopped and started again with the same arguments."""
+"""Batch jobs that read and write folders. One that is stopped leaves no partial output and can be started again."""

@@ -38,8 +38,8 @@ class FlightStore:
         """
         version = self._folder.next_version()
         applied = self._full().where(F.col("revision").isNotNull()).unionByName(self._changes())
-        changes = superseding(messages, applied.select("flight_id", *PRECEDENCE), RECORD_FIELDS)
-        self._folder.commit(version, changes=changes.select(*_COLUMNS).sortWithinPartitions("flight_id"))
+        changes = superseding(messages, applied, RECORD_FIELDS)
+        self._folder.commit(version, changes=changes.sortWithinPartitions("flight_id"))
 
     def read(self) -> DataFrame:
         """The current table. ``revision`` and ``message_id`` are null for a flight without messages."""

@@ -103,7 +103,7 @@ def load_whole_files(spark: SparkSession, input_dir: str, output_dir: str) -> Da
         lines = read_lines(spark, input_dir)
         header = folder_header(lines)
         files = SizedTable.store(check_files(lines, header))
-        passing = files.bounding(files.rows.where("bad_lines = 0").select("file_name"))
+        passing = files.derive(files.rows.where("bad_lines = 0").select("file_name"))
         flights = _numbered(typed_lines(join_lookup(without_header(lines, header), passing, ["file_name"], "inner")))
         flights.write.parquet(f"{staging}/flights")
 

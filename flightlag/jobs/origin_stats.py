@@ -13,11 +13,14 @@ from flightlag.functions.moments import (
     moments,
     stddev_of,
 )
-from flightlag.operators.messages import first_records, stored_matches, without_redeliveries
-from flightlag.storage.scratch import SizedTable
+from flightlag.operators.lookups import rows_with_ids
+from flightlag.operators.messages import first_records, without_redeliveries
+from flightlag.storage.change_log import ChangeLog
+from flightlag.storage.scratch import checkpoint
 from flightlag.storage.versions import VersionedFolder
 
 _INPUTS = ("origin", "dep_delay", "arr_delay", "distance", "sched_elapsed")
+_COUNTED = ChangeLog("counted", "message_id bigint", keys=("message_id",), newest_by=("message_id",))
 
 
 class OriginStats:
@@ -38,14 +41,14 @@ class OriginStats:
         Corrections are ignored. A message counts once, in however many batches it comes.
         """
         version = self._folder.next_version()
-        batch = SizedTable.store(without_redeliveries(first_records(messages), _INPUTS))
-        counted = stored_matches(self._folder.history("counted", "message_id bigint"), batch, "message_id")
-        unseen = batch.rows.join(counted, "message_id", "left_anti")
+        records = first_records(messages)
+        counted = rows_with_ids(_COUNTED.entries(self._folder), records, "message_id")
+        unseen = checkpoint(without_redeliveries(records, _INPUTS).join(counted, "message_id", "left_anti"))
         added = unseen.count()
         if added:
             summary = _merge(self._folder.latest("summary"), _summarise(unseen))
-            ids = unseen.select("message_id").sortWithinPartitions("message_id")
-            self._folder.commit(version, summary=summary, counted=ids)
+            ids = _COUNTED.tables_to_commit(self._folder, version, unseen.select("message_id"))
+            self._folder.commit(version, summary=summary, **ids)
         return added
 
     def read(self) -> DataFrame:

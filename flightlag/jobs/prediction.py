@@ -9,7 +9,8 @@ from flightlag.ml.features import FEATURE_SOURCES, examples_of
 from flightlag.ml.holdout import holdout_summary, predict_held_out
 from flightlag.ml.sampling import DEFAULT_SEED, Sampling
 from flightlag.ml.tree import DelayTree, TreeSettings
-from flightlag.storage.files import publish_once, publish_table
+from flightlag.operators.copies import without_copies
+from flightlag.storage.files import publish_once, publish_table, require_unused
 
 
 def run_classifier(
@@ -38,12 +39,13 @@ def read_evaluation(spark: SparkSession, path: str) -> DataFrame:
 
 def train_and_save(flights: DataFrame, model_dir: str, settings: TreeSettings = TreeSettings()) -> DelayTree:
     """Fit the tree on all examples and publish it, with its dictionaries, as the new folder ``model_dir``."""
+    require_unused(flights.sparkSession, model_dir)
     return DelayTree.fit(examples_of(flights), Dictionaries.build(flights), settings).save(model_dir)
 
 
 def predict_schedule(schedule: DataFrame, tree: DelayTree) -> DataFrame:
     """One verdict per planned flight, however often it is listed. Works on streams too."""
-    planned = schedule.select("schedule_id", *FEATURE_SOURCES).dropDuplicates(["schedule_id"])
+    planned = without_copies(schedule.select("schedule_id", *FEATURE_SOURCES), "schedule_id")
     return tree.score(planned).select("schedule_id", "status", "probability", "prediction")
 
 

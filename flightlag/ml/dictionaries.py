@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlag.operators.lookups import join_lookup
-from flightlag.operators.running_totals import with_row_index
+from flightlag.operators.windows import with_row_index
 from flightlag.storage.files import publish_table
 from flightlag.storage.scratch import SizedTable, checkpoint
 
@@ -26,7 +26,7 @@ class Dictionaries:
     def build(cls, flights: DataFrame, columns: Sequence[str] = CODED_COLUMNS) -> "Dictionaries":
         """Number each coded column's distinct non-null values in code-point order, in one pass."""
         values = SizedTable.store(distinct_values(flights, columns))
-        return cls(values.bounding(checkpoint(_numbered(values))))
+        return cls(values.derive(checkpoint(_numbered(values))))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Dictionaries":
@@ -49,7 +49,7 @@ class Dictionaries:
         """
         for name in CODED_COLUMNS:
             codes = self.entries.rows.where(f"feature = '{name}'").selectExpr(f"value {name}", f"code {name}_code")
-            flights = join_lookup(flights, self.entries.bounding(codes), [name])
+            flights = join_lookup(flights, self.entries.derive(codes), [name])
         known = F.expr(" AND ".join(f"{name}_code IS NOT NULL" for name in CODED_COLUMNS))
         if strict:
             message = F.format_string("unknown code among carrier %s, origin %s, dest %s", *CODED_COLUMNS)
@@ -60,7 +60,7 @@ class Dictionaries:
         """Entries for the values that these dictionaries lack, numbered on from their last codes."""
         unknown = SizedTable.store(distinct_values(flights).join(self.entries.rows, ["feature", "value"], "left_anti"))
         first_free = F.create_map(*(F.lit(part) for size in self.sizes.items() for part in size))[F.col("feature")]
-        return unknown.bounding(_numbered(unknown).withColumn("code", F.col("code") + first_free))
+        return unknown.derive(_numbered(unknown).withColumn("code", F.col("code") + first_free))
 
 
 def distinct_values(flights: DataFrame, columns: Sequence[str] = CODED_COLUMNS) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlag.functions.measures import percent
-from flightlag.operators.running_totals import with_running_totals
+from flightlag.operators.windows import with_running_totals
 from flightlag.storage.scratch import SizedTable
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightlag.ml.dictionaries import CODED_COLUMNS
 from flightlag.ml.features import FEATURES, examples_of, scheduled_clocks
-from flightlag.operators.running_totals import with_running_totals
+from flightlag.operators.windows import with_running_totals
 from flightlag.session import small_table
 from flightlag.storage.scratch import SizedTable
 

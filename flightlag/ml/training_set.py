@@ -76,7 +76,7 @@ def prepared(
     rows = rows.select("flight_id", label, "dep_delay", feature_vector(dictionaries, features))
     try:
         if splits <= _CACHED_SPLITS_PER_CORE * cores:
-            rows.persist().count()
+            rows.persist()
         yield TrainingSet(rows, dictionaries, features)
     finally:
         rows.unpersist()

@@ -1,5 +1,5 @@
 """Analyses that take DataFrames and return DataFrames.
 
-``lookups``, ``running_totals``, ``ranking`` and ``linear_systems`` know nothing about flights. They
-hold the handling of large and skewed data, so that the other modules can state just what to compute.
+``lookups``, ``windows``, ``ranking``, ``copies`` and ``linear_systems`` know nothing about flights.
+They hold the handling of large and skewed data, so that the other modules can state just what to compute.
 """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flightlag.functions.measures import speed
 from flightlag.functions.moments import pearson
 from flightlag.operators.lookups import join_lookup
-from flightlag.operators.running_totals import with_running_totals
+from flightlag.operators.windows import with_running_totals
 from flightlag.session import small_table
 from flightlag.storage.scratch import SizedTable, checkpoint
 
@@ -35,7 +35,7 @@ def spearman(flights: DataFrame, pairs: Mapping[str, tuple[str, str]] = HEADLINE
     ranks = _centred_ranks(cells)
     for axis in ("x", "y"):
         of_axis = ranks.rows.where(f"axis = '{axis}'").selectExpr("pair_no", f"value AS {axis}", f"rank AS {axis}_rank")
-        cells = join_lookup(cells, ranks.bounding(of_axis), ["pair_no", axis], "inner")
+        cells = join_lookup(cells, ranks.derive(of_axis), ["pair_no", axis], "inner")
     scale = "sqrt(sum(count * x_rank * x_rank) * sum(count * y_rank * y_rank))"
     results = cells.groupBy("pair_no").agg(
         F.sum("count").alias("pairs"), F.expr(f"try_divide(sum(count * x_rank * y_rank), {scale}) AS correlation")
@@ -58,7 +58,7 @@ def _centred_ranks(cells: DataFrame) -> SizedTable:
         .agg(F.sum("count").alias("n"))
     )
     ranks = with_running_totals(counts, ["pair_no", "axis"], ["value"], ["n"])
-    return counts.bounding(ranks.selectExpr("pair_no", "axis", "value", "n_before + (n - n_total) / 2 AS rank"))
+    return counts.derive(ranks.selectExpr("pair_no", "axis", "value", "n_before + (n - n_total) / 2 AS rank"))
 
 
 def _named(results: DataFrame, names: Sequence[tuple[str, ...]], name_schema: str) -> DataFrame:

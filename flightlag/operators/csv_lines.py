@@ -78,17 +78,16 @@ def diagnose(malformed: DataFrame) -> DataFrame:
 def check_files(lines: DataFrame, header: str | None) -> DataFrame:
     """Per file: its number of lines, header lines and malformed lines, and one ``offending_line``."""
     is_header = _is_header(header)
-    # Counting equal lines first keeps the pass over all lines a hash aggregation; min of text sorts.
-    kinds = lines.groupBy(
-        "file_name",
-        is_header.alias("is_header"),
-        F.when(~is_header & ~is_well_formed(), F.col("line")).alias("bad_line"),
-    ).agg(F.count("*").alias("n"))
-    return kinds.groupBy("file_name").agg(
-        F.sum("n").alias("lines"),
-        F.expr("sum(if(is_header, n, 0)) AS header_lines"),
-        F.expr("sum(if(bad_line IS NULL, 0, n)) AS bad_lines"),
-        F.min("bad_line").alias("offending_line"),
+    bad_line = F.when(~is_header & ~is_well_formed(), F.col("line"))
+    return (
+        lines.select("file_name", is_header.alias("is_header"), bad_line.alias("bad_line"))
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if("is_header").alias("header_lines"),
+            F.count("bad_line").alias("bad_lines"),
+            F.min("bad_line").alias("offending_line"),
+        )
     )
 
 

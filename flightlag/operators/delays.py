@@ -15,7 +15,6 @@ from flightlag.functions.measures import (
 )
 from flightlag.operators.profiles import Profile
 from flightlag.operators.ranking import highest_first, rank_rows, top_k, top_k_per_group
-from flightlag.storage.scratch import checkpoint
 
 
 def count_delays(flights: DataFrame, arrival: str = "arr_delay", threshold: float = NOTABLE_DELAY) -> DataFrame:
@@ -61,18 +60,18 @@ def carriers_by_delay_rate(flights: DataFrame, threshold: float = NOTABLE_DELAY,
 def carriers_by_delay_share(flights: DataFrame, threshold: float = NOTABLE_DELAY, k: int = 10) -> DataFrame:
     """The carriers that account for most of all delayed flights. Carriers without any are absent."""
     delayed = flights.where(is_delayed(threshold=threshold))
-    return rank_delay_shares(checkpoint(delayed.groupBy("carrier").agg(F.count("*").alias("delayed_flights"))), k)
+    return rank_delay_shares(delayed.groupBy("carrier").agg(F.count("*").alias("delayed_flights")), k)
 
 
 def rank_delay_shares(by_carrier: DataFrame, k: int = 10) -> DataFrame:
-    """Rank stored (carrier, delayed_flights) counts. Shares are of all carriers, not of those listed."""
+    """Rank (carrier, delayed_flights) counts. Shares are of all carriers, not of those listed."""
     leaders = top_k(by_carrier, highest_first("delayed_flights", "carrier"), k)
     return leaders.withColumn("share_pct", share_of_total(by_carrier, "delayed_flights"))
 
 
-def share_of_total(stored: DataFrame, name: str) -> Column:
-    """A column as a percentage of its sum over a stored table."""
-    return percent(F.col(name), stored.agg(F.sum(name)).scalar())
+def share_of_total(table: DataFrame, name: str) -> Column:
+    """A column as a percentage of its sum over a table."""
+    return percent(F.col(name), table.agg(F.sum(name)).scalar())
 
 
 def carrier_shares_by_origin(flights: DataFrame, threshold: float = NOTABLE_DELAY, k: int = 10) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.functions.measures import LONG_DELAY, is_delayed, percent
-from flightlag.operators.running_totals import with_running_totals
+from flightlag.operators.windows import with_running_totals
 from flightlag.storage.scratch import SizedTable
 
 SCHEDULE_MEASURES = ("sched_dep_time", "sched_arr_time", "sched_elapsed")

@@ -10,6 +10,8 @@ from flightlag.storage.scratch import SizedTable, checkpoint
 # With this many of the commonest keys taken out, no other key can hold over 0.01% of the rows.
 HOT_KEYS = 10_000
 
+_BYTES_PER_ID = 16
+
 
 def join_lookup(
     rows: DataFrame, lookup: SizedTable, keys: Sequence[str], how: str = "left", hot_keys: int = HOT_KEYS
@@ -34,6 +36,17 @@ def join_lookup(
     return hot_part.unionByName(other_part)
 
 
+def rows_with_ids(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large stored table whose id occurs in a batch.
+
+    Ids mostly grow with time, so the batch's id range lets the scan skip most old Parquet files.
+    """
+    [(low, high, count)] = batch.agg(F.min(key), F.max(key), F.count(key)).collect()
+    ids = SizedTable(batch.select(key).distinct(), count, count * _BYTES_PER_ID)
+    nearby = stored.where(F.col(key).between(F.lit(low), F.lit(high)))
+    return join_lookup(nearby, ids, [key], "left_semi", hot_keys=0)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null is a key like any other. The key columns are those of ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlag.operators.lookups import join_lookup
+from flightlag.operators.copies import without_copies
+from flightlag.operators.lookups import rows_with_ids
 from flightlag.operators.ranking import top_k_per_group
-from flightlag.storage.scratch import SizedTable
 
 # Of a flight's messages, the one that is highest in these columns, in this order, is in force.
 PRECEDENCE = ("revision", "message_id")
@@ -21,11 +21,8 @@ def first_records(feed: DataFrame) -> DataFrame:
 
 
 def without_redeliveries(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each message once, narrowed to ``columns`` before the shuffle.
-
-    On a stream the ids are remembered without a time limit, because a copy may come however late.
-    """
-    return messages.select("message_id", *columns).dropDuplicates(["message_id"])
+    """Each message once, narrowed to ``columns`` before the shuffle."""
+    return without_copies(messages.select("message_id", *columns), "message_id")
 
 
 def winning_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,24 +38,11 @@ def is_timely(allowed_hours: float) -> Column:
     return F.coalesce(lag <= int(allowed_hours * _MICROS_PER_HOUR), F.lit(False))
 
 
-def stored_matches(stored: DataFrame, batch: SizedTable, key: str) -> DataFrame:
-    """The rows of a large stored table whose ``key`` occurs in a batch that is unique in it.
-
-    Ids mostly grow with time, so the batch's id range lets the scan skip most old Parquet files.
-    """
-    [(low, high)] = batch.rows.agg(F.min(key), F.max(key)).collect()
-    nearby = stored.where(F.col(key).between(F.lit(low), F.lit(high)))
-    return join_lookup(nearby, batch.bounding(batch.rows.select(key)), [key], "left_semi", hot_keys=0)
-
-
-def superseding(messages: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The winners of a batch that also beat every stored message of their flight.
-
-    ``previous`` holds the stored message that was in force until now, or null for a flight without one.
-    """
-    winners = SizedTable.store(winning_messages(messages, columns))
-    details = [name for name in stored.columns if name not in ("flight_id", *PRECEDENCE)]
-    in_force = winning_messages(stored_matches(stored, winners, "flight_id"), details)
-    previous = in_force.select("flight_id", F.struct(*PRECEDENCE, *details).alias("previous"))
-    is_newer = F.struct(*PRECEDENCE) > F.struct(*(f"previous.{name}" for name in PRECEDENCE))
-    return winners.rows.join(previous, "flight_id", "left").where(F.col("previous").isNull() | is_newer)
+def superseding(messages: DataFrame, applied: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The winners of a batch that also beat every message of their flight that was ``applied`` before."""
+    identity = ["flight_id", *PRECEDENCE]
+    rivals = rows_with_ids(applied.select(*identity), messages, "flight_id").withColumn("applied", F.lit(True))
+    candidates = messages.select(*identity, *columns, F.lit(False).alias("applied"))
+    newest_first = [F.desc(name) for name in (*PRECEDENCE, "applied")]
+    winners = top_k_per_group(candidates.unionByName(rivals, allowMissingColumns=True), ["flight_id"], newest_first, 1)
+    return winners.where(~F.col("applied")).drop("applied", "position")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlag.operators.lookups import join_lookup
-from flightlag.operators.running_totals import with_running_totals
+from flightlag.operators.windows import with_running_totals
 from flightlag.storage.scratch import SizedTable
 
 
@@ -41,7 +41,7 @@ def rank_rows(rows: DataFrame, measure: str, name: str, keys: Sequence[str] = ()
     higher = SizedTable.store(counts)
     ranks = with_running_totals(higher, keys, [F.desc(measure)], ["_rows"])
     ranks = ranks.select(*keys, measure, (F.col("_rows_before") + 1).alias(name))
-    return join_lookup(rows, higher.bounding(ranks), [*keys, measure])
+    return join_lookup(rows, higher.derive(ranks), [*keys, measure])
 
 
 def rank_groups(groups: DataFrame, **measures: str) -> DataFrame:

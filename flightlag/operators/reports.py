@@ -11,9 +11,9 @@ from flightlag.functions.moments import pearson
 from flightlag.operators.delays import carriers_by_delay_share, delay_hours, delay_pct
 from flightlag.operators.profiles import Profile
 from flightlag.operators.ranking import lowest_first, top_k
-from flightlag.operators.running_totals import with_row_index
 from flightlag.operators.speed import speed_by_aircraft
 from flightlag.operators.traffic import first_weekdays
+from flightlag.operators.windows import with_row_index
 from flightlag.session import map_concurrently
 from flightlag.storage.scratch import SizedTable
 
@@ -65,8 +65,8 @@ def summary_report(flights: DataFrame, airports: int = 5, aircraft: int = 5, car
 def rankings_report(flights: DataFrame, arrival: str = "sched_elapsed", airports: int = 5, k: int = 3) -> DataFrame:
     """Means, counts and rankings of airports and aircraft by two measures, D and A.
 
-    D is the departure delay. A is the column named by ``arrival``: the scheduled duration, which
-    this report has always shown, or ``arr_delay`` for the true arrival delay.
+    D is the departure delay. A is the column named by ``arrival``: by default the scheduled
+    duration, or ``arr_delay`` for the true arrival delay.
 
     1        the number of flights
     2, 3     the busiest origins and destinations

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from flightlag.functions.measures import NOTABLE_DELAY, has_aircraft, is_delayed
 from flightlag.functions.moments import pearson
 from flightlag.operators.lookups import join_lookup
-from flightlag.operators.running_totals import with_row_index, with_running_totals
+from flightlag.operators.windows import lags, with_previous, with_running_totals
 from flightlag.storage.scratch import SizedTable
 
 CROWDED_ROWS = 50_000
 
 _ROTATION = ["tail_number", "day_of_month"]
 _CLOCK = "sched_dep_time"
+_ORDER = [_CLOCK, "flight_id"]
 
 
 def inbound_effect(flights: DataFrame, threshold: float = NOTABLE_DELAY, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
@@ -32,23 +33,21 @@ def inbound_effect(flights: DataFrame, threshold: float = NOTABLE_DELAY, crowded
     delays known. It counts for the carrier of the second leg.
     """
     ordinary, crowded = _legs(flights, ["carrier", "origin", "dest", "dep_delay", "arr_delay"], crowded_rows)
-    arrival = F.struct("dest", "arr_delay")
-    legs = ordinary.withColumn("inbound", F.lag(arrival).over(_in_order()))
+    arrival = ["dest", "arr_delay"]
+    legs = ordinary.withColumns(lags(_ROTATION, _ORDER, arrival))
     if crowded is not None:
-        numbered = with_row_index(crowded, _ROTATION, [_CLOCK], "leg")
-        arrivals = numbered.select(*_ROTATION, (F.col("leg") + 1).alias("leg"), arrival.alias("inbound"))
-        legs = legs.unionByName(numbered.join(arrivals, [*_ROTATION, "leg"]).drop("leg"))
+        legs = legs.unionByName(with_previous(crowded, _ROTATION, _CLOCK, arrival))
 
-    late_in, late_out = is_delayed("inbound.arr_delay", threshold), is_delayed("dep_delay", threshold)
+    late_in, late_out = is_delayed("previous_arr_delay", threshold), is_delayed("dep_delay", threshold)
     return (
-        legs.where("inbound.dest = origin AND inbound.arr_delay IS NOT NULL AND dep_delay IS NOT NULL")
+        legs.where("previous_dest = origin AND previous_arr_delay IS NOT NULL AND dep_delay IS NOT NULL")
         .groupBy("carrier")
         .agg(
             F.count("*").alias("turns"),
             F.count_if(late_in).alias("late_inbound"),
             F.count_if(late_out).alias("late_outbound"),
             F.count_if(late_in & late_out).alias("late_both"),
-            pearson("inbound.arr_delay", "dep_delay").alias("correlation"),
+            pearson("previous_arr_delay", "dep_delay").alias("correlation"),
         )
     )
 
@@ -104,4 +103,4 @@ def _legs(flights: DataFrame, columns: Sequence[str], crowded_rows: int) -> tupl
 
 
 def _in_order() -> WindowSpec:
-    return Window.partitionBy(*_ROTATION).orderBy(_CLOCK, "flight_id")
+    return Window.partitionBy(*_ROTATION).orderBy(*_ORDER)

@@ -8,6 +8,9 @@ from flightlag.functions.moments import population_stddev
 from flightlag.operators.lookups import join_lookup
 from flightlag.storage.scratch import SizedTable
 
+# One odd speed among ten lies exactly three deviations out. Floating-point error must not push it beyond.
+_ARITHMETIC_SLACK = 1e-12
+
 
 def speed_by_aircraft(flights: DataFrame) -> DataFrame:
     """Each aircraft's unweighted mean speed and its population standard deviation. Works on streams too."""
@@ -31,7 +34,7 @@ def outlying_speeds(flights: DataFrame, deviations: float = 3.0) -> DataFrame:
     """
 
     def is_outlier(name: str) -> Column:
-        return F.abs(F.col(name) - F.col("avg_speed")) > deviations * F.col("speed_stddev")
+        return F.abs(F.col(name) - F.col("avg_speed")) > (deviations + _ARITHMETIC_SLACK) * F.col("speed_stddev")
 
     speeds = flights.select("flight_id", "tail_number", speed().alias("speed"))
     speeds = speeds.where(has_aircraft() & F.col("speed").isNotNull())

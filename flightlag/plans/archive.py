@@ -20,21 +20,19 @@ WHERE line <> (SELECT line FROM flight_lines ORDER BY file_name, line_id LIMIT 1
 """
 
 
-def typed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed archived lines as typed flights."""
+def typed_flights(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The well-formed archived lines as typed flights. With ``strict``, a malformed line fails the query."""
     lines = read_archived_lines(spark, data_dir)
-    return parse_flights(lines, archive_header(lines))
+    return parse_flights(lines, archive_header(lines), strict)
 
 
 _FIELDS = [(f"fields[{place}]", field.name, field.dataType.simpleString()) for place, field in enumerate(RECORD, 1)]
-_VALID = {
-    "int": r"regexp_full_match({0}, '[-+]?\d+') AND try_cast({0} AS INT) IS NOT NULL",
-    "double": r"regexp_full_match({0}, ' *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *') AND isfinite(try_cast({0} AS DOUBLE))",
-}
+_PATTERNS = {"int": r"[-+]?\d+", "double": r" *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *"}
 _FAULTS = " ".join(
-    f"WHEN NOT coalesce({_VALID[kind].format(text)}, false) THEN ['{name}', {text}]"
+    f"""WHEN (regexp_full_match({text}, '{_PATTERNS[kind]}') AND isfinite(try_cast({text} AS {kind}))) IS NOT TRUE
+        THEN ['{name}', {text}]"""
     for text, name, kind in _FIELDS
-    if kind in _VALID
+    if kind in _PATTERNS
 )
 
 # Each line that is no header, with its fields and the name and text of its first bad field, if any.

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlag.operators.reports import rankings_report, summary_report
+from flightlag.operators.reports import TRAFFIC_SCHEMA, rankings_report, summary_report, traffic_report
 from flightlag.plans.correlations import CORR_ARR_DEP_DELAY_SQL, CORR_DISTANCE_SPEED_SQL
 from flightlag.plans.delays import CARRIER_DELAY_SHARE_SQL, DELAY_HOURS_BY_WEEKDAY_SQL, OVERALL_DELAY_PCT_SQL
 from flightlag.plans.speed import SPEED_BY_TAIL_SQL
 from flightlag.plans.traffic import FLIGHTS_BY_WEEKDAY_SQL, TOP_DESTS_SQL, TOP_ORIGINS_SQL
-from flightlag.sources.tables import read_flights
+from flightlag.sources.tables import read_flights, read_schedule
+from flightlag.storage.report_history import append_report, read_history
+from flightlag.storage.scratch import new_folder
 
 
 def flight_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +93,23 @@ def arrival_delay_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ARRIVAL_DELAY_RANKINGS_SQL = _rankings_sql("arr_delay")
+
+
+def report_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new history of traffic reports on the flights and on the schedule. Repeating a run doubles nothing."""
+    history = new_folder(spark, "report-history")
+    flown, planned = traffic_report(read_flights(spark, data_dir)), traffic_report(read_schedule(spark, data_dir))
+    for run_id, report in (("flown", flown), ("planned", planned), ("planned", planned)):
+        append_report(report, history, run_id)
+    return read_history(spark, history, TRAFFIC_SCHEMA)
+
+
+REPORT_APPEND_SQL = " UNION ALL ".join(
+    f"""SELECT '{run_id}' AS run_id, 1 AS section_no, 1 AS position, NULL::VARCHAR AS item, count(*) AS flights
+        FROM {table}
+        UNION ALL SELECT '{run_id}', 2, row_number() OVER (ORDER BY count(*) DESC, origin)::INT AS place,
+                         origin, count(*) FROM {table} GROUP BY origin QUALIFY place <= 5
+        UNION ALL SELECT '{run_id}', 3, row_number() OVER (ORDER BY count(*) DESC, dest)::INT AS place,
+                         dest, count(*) FROM {table} GROUP BY dest QUALIFY place <= 5"""
+    for run_id, table in (("flown", "flights"), ("planned", "flight_schedule"))
+)

@@ -57,5 +57,5 @@ FROM (SELECT flight_id, tail_number, speed,
       FROM ({FLIGHTS_WITH_SPEED_SQL}) WHERE speed IS NOT NULL AND tail_number <> ''
       WINDOW aircraft AS (PARTITION BY tail_number)
       QUALIFY min(speed) OVER aircraft < max(speed) OVER aircraft)
-WHERE abs(speed - avg_speed) > 3 * speed_stddev
+WHERE abs(speed - avg_speed) > (3 + 1e-12) * speed_stddev
 """

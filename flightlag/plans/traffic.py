@@ -62,3 +62,11 @@ SELECT day_of_week, count(*) AS flights, count(DISTINCT tail_number) AS planes F
 def approx_planes_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct aircraft leaving each airport, per weekday and overall."""
     return estimate_planes_by_origin(read_flights(spark, data_dir))
+
+
+# The true numbers, which the estimate only comes close to.
+EXACT_PLANES_BY_AIRPORT_SQL = """
+SELECT origin, day_of_week, count(*) AS flights, count(DISTINCT tail_number) AS planes
+FROM flights WHERE origin IS NOT NULL AND day_of_week IS NOT NULL
+GROUP BY GROUPING SETS ((origin, day_of_week), (origin))
+"""

@@ -5,15 +5,19 @@ mounts and object stores with a hierarchical namespace provide it.
 """
 
 import json
+import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 _RECEIPT = "_PUBLISHED.json"
 
+_log = logging.getLogger(__name__)
+
 
 def publish(
     spark: SparkSession, path: str, write: Callable[[str], None], facts: Mapping[str, Any] | None = None
@@ -23,17 +27,12 @@ def publish(
     Readers see all of the output or none of it, wherever the run is stopped. ``facts`` are kept with
     the output and returned by ``receipt``. Raises ``FileExistsError`` if the name is taken.
     """
+    require_unused(spark, path)
     file_system, target = _locate(spark, path)
-    if file_system.exists(target):
-        raise FileExistsError(f"{path} already exists and will not be overwritten")
-    staging = f"{target.getParent().toString() or '.'}/_staging-{uuid.uuid4().hex}"
-    try:
+    with working_folder(spark, file_system.makeQualified(target).getParent().toString(), "_staging") as staging:
         write(staging)
         _write_text(spark, f"{staging}/{_RECEIPT}", json.dumps(dict(facts or {})))
         rename(spark, staging, path)
-    except Exception:
-        remove_own_folder(spark, staging)
-        raise
 
 
 def publish_once(
@@ -47,6 +46,8 @@ def publish_once(
         publish(spark, path, write, {"arguments": dict(arguments), **facts})
     elif (earlier := receipt(spark, path).get("arguments")) != arguments:
         raise FileExistsError(f"{path} was made with {earlier}, not with {arguments}")
+    else:
+        _log.warning("%s was completed by an earlier start and is left as it is", path)
 
 
 def publish_table(table: DataFrame, path: str) -> DataFrame:
@@ -84,12 +85,10 @@ def literal_path(path: str) -> str:
 
 
 def rename(spark: SparkSession, source: str, path: str) -> None:
-    """Give a file or folder a name that is not yet taken."""
+    """Give a file or folder a name that is not yet taken, in a folder that exists."""
+    require_unused(spark, path)
     file_system, origin = _locate(spark, source)
     _, target = _locate(spark, path)
-    file_system.mkdirs(file_system.makeQualified(target).getParent())
-    if file_system.exists(target):
-        raise FileExistsError(f"{path} already exists and will not be overwritten")
     if not file_system.rename(origin, target):
         raise OSError(f"could not rename {source} to {path}")
     # Hadoop moves the source into a target folder that another writer created in the meantime.
@@ -97,10 +96,22 @@ def rename(spark: SparkSession, source: str, path: str) -> None:
         raise FileExistsError(f"{path} was published by another writer")
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a uniquely named working folder that the caller created in this run."""
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if anything has that name."""
+    file_system, target = _locate(spark, path)
+    if file_system.exists(target):
+        raise FileExistsError(f"{path} already exists and will not be overwritten")
+
+
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A new, uniquely named folder that is removed when the block ends. The library removes nothing else."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     file_system, folder = _locate(spark, path)
-    file_system.delete(folder, True)
+    try:
+        yield path
+    finally:
+        file_system.delete(folder, True)
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -2,13 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlag.storage.files import remove_own_folder
+from flightlag.storage.files import working_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,14 +35,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A ``new_folder`` that is removed when the block ends."""
-    folder = new_folder(spark, purpose)
-    try:
-        yield folder
-    finally:
-        remove_own_folder(spark, folder)
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """An unused path in the shared folder, for the length of a block."""
+    return working_folder(spark, shared_folder(spark), purpose)
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -56,7 +50,7 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SizedTable:
-    """A stored table whose size has been measured, so that a plan can safely depend on it."""
+    """A table with a measured upper bound on its size, so that a plan can safely depend on that."""
 
     rows: DataFrame
     row_count: int
@@ -81,6 +75,9 @@ class SizedTable:
         limit = self.rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
         return self.byte_size <= int(limit)
 
-    def bounding(self, derived: DataFrame) -> "SizedTable":
-        """Carry the measurement over to a table that has at most these rows, of about the same width."""
-        return replace(self, rows=derived)
+    def derive(self, table: DataFrame) -> "SizedTable":
+        """Size a table that is made from this one and has no more rows, of about the same width.
+
+        If this one is small then so is that, and nothing is run. Otherwise it is stored and measured.
+        """
+        return replace(self, rows=table) if self.is_small else self.store(table)

@@ -11,11 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightlag.functions.measures import NOTABLE_DELAY, is_delayed
 from flightlag.operators.delays import rank_delay_shares
-from flightlag.operators.messages import superseding
+from flightlag.operators.lookups import rows_with_ids
+from flightlag.operators.messages import PRECEDENCE
+from flightlag.storage.change_log import ChangeLog
 from flightlag.storage.scratch import checkpoint
 from flightlag.streaming.runtime import results_of, start_versioned
 
-_STATES = "flight_id bigint, revision int, message_id bigint, carrier string, delayed int"
+_STATES = ChangeLog(
+    "states",
+    "flight_id bigint, revision int, message_id bigint, carrier string, delayed int",
+    keys=("flight_id",),
+    newest_by=PRECEDENCE,
+)
 _COUNTS = "carrier string, delayed_flights bigint"
 _RANKING = f"position int, {_COUNTS}, share_pct double"
 
@@ -27,9 +34,9 @@ def start_carrier_delay_share(
 
     def revise(messages: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         results = results_of(messages.sparkSession, output_dir)
-        revised = checkpoint(superseding(messages, results.history("states", _STATES), ["carrier", "delayed"]))
+        revised = checkpoint(_revisions(messages, _STATES.entries(results)))
         movements = revised.selectExpr(
-            "stack(2, carrier, delayed, previous.carrier, -previous.delayed) AS (carrier, delayed_flights)"
+            "stack(2, now.carrier, now.delayed, before.carrier, -before.delayed) AS (carrier, delayed_flights)"
         )
         counts = checkpoint(
             movements.unionByName(results.latest("counts", _COUNTS))
@@ -37,11 +44,8 @@ def start_carrier_delay_share(
             .agg(F.sum("delayed_flights").alias("delayed_flights"))
             .where(F.col("delayed_flights") > 0)
         )
-        return {
-            "states": revised.drop("previous").sortWithinPartitions("flight_id"),
-            "counts": counts,
-            "ranking": rank_delay_shares(counts, k),
-        }
+        states = _STATES.tables_to_commit(results, batch_id, revised.select("flight_id", "now.*"))
+        return {"counts": counts, "ranking": rank_delay_shares(counts, k), **states}
 
     messages = feed.withColumn("delayed", F.when(is_delayed(threshold=threshold), 1).otherwise(0))
     messages = messages.select("flight_id", "revision", "message_id", "carrier", "delayed")
@@ -51,3 +55,16 @@ def start_carrier_delay_share(
 def read_carrier_delay_share(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current ranking of ``start_carrier_delay_share``."""
     return results_of(spark, output_dir).latest("ranking", _RANKING)
+
+
+def _revisions(messages: DataFrame, states: DataFrame) -> DataFrame:
+    """The flights that a batch changes: their state ``before``, null for a new flight, and ``now``."""
+    state = F.struct(*PRECEDENCE, "carrier", "delayed")
+    known = rows_with_ids(states, messages, "flight_id").select("flight_id", state.alias("before"))
+    return (
+        messages.select("flight_id", state.alias("now"))
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("flight_id")
+        .agg(F.max("before").alias("before"), F.max("now").alias("now"))
+        .where("before IS NULL OR now > before")
+    )

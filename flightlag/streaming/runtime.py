@@ -3,11 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from flightlag.session import preferring
 from flightlag.sources.extracts import name_lines
+from flightlag.storage.change_log import ChangeLog
 from flightlag.storage.versions import VersionedFolder
 
 # The ids seen so far outgrow any heap. RocksDB keeps them on disk and uploads only each batch's changes.
@@ -60,6 +62,16 @@ def start_versioned(
     return start(stream.sparkSession, writer, f"{output_dir}/checkpoint", every)
 
 
+def start_updating(aggregate: DataFrame, table: ChangeLog, output_dir: str, every: str | None) -> StreamingQuery:
+    """Start a query that logs the rows of a streaming aggregate that each batch changed, with their ``batch_id``."""
+
+    def changed_rows(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        changes = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        return table.tables_to_commit(results_of(batch.sparkSession, output_dir), batch_id, changes)
+
+    return start_versioned(aggregate, "update", changed_rows, output_dir, every)
+
+
 def await_all(queries: StreamingQuery | list[StreamingQuery]) -> None:
     """Wait for a job's queries to end. If one of them fails, the others are stopped and its error is raised."""
     running = queries if isinstance(queries, list) else [queries]

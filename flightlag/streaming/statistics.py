@@ -15,19 +15,24 @@ from flightlag.operators.profiles import Profile
 from flightlag.operators.ranking import rank_groups
 from flightlag.operators.speed import speed_by_aircraft
 from flightlag.schema import FEED
-from flightlag.streaming.keyed_results import KeyedResults
-from flightlag.streaming.runtime import results_of, start, start_versioned
+from flightlag.storage.change_log import ChangeLog
+from flightlag.streaming.runtime import results_of, start, start_updating, start_versioned
 
 _AIRPORT_SCHEMA = (
     "origin string, total_flights bigint, delayed_flights bigint, on_time_flights bigint, "
     "total_dep_delay double, avg_dep_delay double, delay_rank bigint"
 )
-_AIRCRAFT = KeyedResults(
-    "tail_number string, flights bigint, measured bigint, avg_speed double, speed_stddev double", ("tail_number",)
+_AIRCRAFT = ChangeLog(
+    "aircraft",
+    "tail_number string, flights bigint, measured bigint, avg_speed double, speed_stddev double, batch_id bigint",
+    keys=("tail_number",),
+    newest_by=("batch_id",),
 )
-_HOURS = KeyedResults(
-    "origin string, hour_start timestamp, flights bigint, delayed_flights bigint, delay_pct double",
-    ("origin", "hour_start"),
+_HOURS = ChangeLog(
+    "hours",
+    "origin string, hour_start timestamp, flights bigint, delayed_flights bigint, delay_pct double, batch_id bigint",
+    keys=("hour_start", "origin"),
+    newest_by=("batch_id",),
 )
 
 
@@ -57,12 +62,12 @@ def read_airport_delays(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_aircraft_speed(feed: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep every aircraft's mean speed and its spread current, from each flight's first record."""
     flights = without_redeliveries(first_records(feed), ["tail_number", "distance", "sched_elapsed"])
-    return _AIRCRAFT.start(speed_by_aircraft(flights), output_dir, every)
+    return start_updating(speed_by_aircraft(flights), _AIRCRAFT, output_dir, every)
 
 
 def read_aircraft_speed(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current result of ``start_aircraft_speed``."""
-    return _AIRCRAFT.read(spark, output_dir)
+    return _AIRCRAFT.current(results_of(spark, output_dir)).drop("batch_id")
 
 
 def start_hourly_delay_rate(
@@ -87,14 +92,14 @@ def start_hourly_delay_rate(
     set_aside = without_redeliveries(records.where(~timely), [name for name in feed.columns if name != "message_id"])
     set_aside_writer = set_aside.writeStream.format("parquet").option("path", f"{output_dir}/set_aside")
     return [
-        _HOURS.start(hourly, output_dir, every),
+        start_updating(hourly, _HOURS, output_dir, every),
         start(feed.sparkSession, set_aside_writer, f"{output_dir}/set_aside_checkpoint", every),
     ]
 
 
 def read_hourly_delay_rate(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current result of ``start_hourly_delay_rate``, the latest hours included."""
-    return _HOURS.read(spark, output_dir)
+    return _HOURS.current(results_of(spark, output_dir)).drop("batch_id")
 
 
 def read_set_aside(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flightlag.functions.moments import pearson, population_stddev
 from flightlag.operators.lookups import join_lookup
 from flightlag.operators.ranking import rank_groups, rank_rows
-from flightlag.operators.running_totals import with_row_index, with_running_totals
+from flightlag.operators.windows import with_previous, with_row_index, with_running_totals
 from flightlag.session import small_table
 from flightlag.storage.scratch import SizedTable
 from tests.comparing import assert_rows, rows
@@ -46,6 +46,16 @@ def test_running_totals(spark, either_size):
     assert_rows(with_running_totals(stored, ["key"], [F.desc("place")], ["n"]), expected)
 
 
+def test_previous_values_cross_slices_but_not_groups(spark, either_size):
+    table = [(key, place, None if place % 3 == 0 else f"v{place}") for place, key in enumerate(skewed_keys(300))]
+    stored = SizedTable.store(small_table(spark, table, "key string, place int, value string"))
+    expected, last_seen = [], {}
+    for key, place, value in table:
+        expected.append((key, place, value, last_seen.get(key)))
+        last_seen[key] = value
+    assert_rows(with_previous(stored, ["key"], "place", ["value"]), expected)
+
+
 def test_text_is_numbered_by_code_point(spark, either_size):
     texts = ["b", "", "B", " b", "é", "\U0001d400", "Ａ", "a"]
     stored = SizedTable.store(small_table(spark, [(text,) for text in texts], "text string"))

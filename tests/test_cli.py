@@ -6,8 +6,9 @@ import pytest
 
 from flightlag.cli import main
 from flightlag.plans.catalog import named_queries
+from flightlag.sources.tables import read_flights
 from tests.builders import EIGHT_LINES, HEADER, write_extracts
-from tests.comparing import assert_matches_sql, rows
+from tests.comparing import rows
 
 
 @pytest.fixture
@@ -36,10 +37,10 @@ def test_query_prints_its_result(spark, small_data, capsys):
     assert "|position|origin|flights|" in capsys.readouterr().out
 
 
-def test_filter_joins_its_conditions(run, awkward_data):
+def test_filter_joins_its_conditions(spark, run, awkward_data):
     result = run("filter", awkward_data, "--over", "dep_delay=0", "--equal", "day_of_week=3", "--origin", "")
-    sql = "SELECT * FROM flights WHERE dep_delay > 0 AND day_of_week = 3 AND origin = ''"
-    assert_matches_sql(result, sql, awkward_data)
+    expected = read_flights(spark, awkward_data).where("dep_delay > 0 AND day_of_week = 3 AND origin = ''")
+    assert rows(result) == rows(expected) != []
 
 
 @pytest.mark.parametrize("arguments", [["query", "nonsense", "."], ["filter", ".", "--over", "speed=1"], ["summary"]])
@@ -72,3 +73,12 @@ def test_a_store_is_created_and_updated(run, awkward_data, tmp_path):
     run("create-store", "dictionaries", f"{awkward_data}/flights.parquet", tmp_path)
     entries = run("update-store", "dictionaries", f"{awkward_data}/flight_schedule.parquet", tmp_path)
     assert rows(entries.where("is_new"), "feature", "value") == [("carrier", "NEW"), ("origin", "ZZZ")]
+
+
+def test_refusals_are_reported_in_one_message(run, tmp_path):
+    # The corrupted line is made up for the test.
+    extracts = write_extracts(tmp_path / "extracts", {"june.csv": [HEADER, "cut"]})
+    with pytest.raises(SystemExit, match="malformed line in june.csv: cut"):
+        run("ingest", extracts, tmp_path / "out", "--strict")
+    with pytest.raises(SystemExit, match="will not be overwritten"):
+        run("train", extracts, extracts)

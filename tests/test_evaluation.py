@@ -20,12 +20,12 @@ from flightlag.plans import models
 from flightlag.plans.features import EXAMPLES_SQL
 from flightlag.session import small_table
 from flightlag.sources.tables import read_flights
-from tests.comparing import assert_rows, rows, sql_rows
+from tests.comparing import assert_rows, rows, run_sql
 
 
 @pytest.fixture(scope="module")
 def label_counts(medium_data):
-    return Counter(label for (label,) in sql_rows(f"SELECT label FROM ({EXAMPLES_SQL})", medium_data))
+    return Counter(run_sql(EXAMPLES_SQL, medium_data)["label"].to_pylist())
 
 
 def test_accuracy_and_confusion_skip_unscored_rows(spark):
@@ -91,7 +91,8 @@ def test_later_labels_do_not_reach_the_backtest(spark, small_data):
 
 def test_backtest_ranks_later_flights(spark, medium_data):
     predictions = models.later_days_backtest(spark, medium_data)
-    later = sql_rows(f"SELECT flight_id, day_of_month, label FROM ({EXAMPLES_SQL}) WHERE day_of_month > 21", medium_data)
+    examples = run_sql(EXAMPLES_SQL, medium_data).to_pylist()
+    later = sorted((e["flight_id"], e["day_of_month"], e["label"]) for e in examples if e["day_of_month"] > 21)
     assert rows(predictions, "flight_id", "day_of_month", "label") == later
     assert ranking_quality(predictions).first().auc >= 0.65
 

@@ -53,7 +53,8 @@ def test_row_level_queries_shuffle_no_flights_and_run_no_python(plan, name):
 
 
 def test_group_limits_apply_before_the_shuffle(spark, small_data, plan, explain):
-    for text in (plan("worst_planes_per_carrier"), explain(winning_messages(read_feed(spark, small_data), RECORD_FIELDS))):
+    winners = winning_messages(read_feed(spark, small_data), RECORD_FIELDS)
+    for text in (plan("worst_planes_per_carrier"), explain(winners)):
         assert re.search(r"row_number\(\), \d, Partial", text)
 
 

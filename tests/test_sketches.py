@@ -1,15 +1,9 @@
 """Estimated numbers of distinct aircraft."""
 
 from flightlag.operators.traffic import estimate_planes_by_origin
-from flightlag.plans.traffic import approx_planes_by_airport
+from flightlag.plans.traffic import EXACT_PLANES_BY_AIRPORT_SQL, approx_planes_by_airport
 from tests.comparing import assert_matches_sql, rows
 
-EXACT_PLANES_SQL = """
-SELECT origin, day_of_week, count(*) AS flights, count(DISTINCT tail_number) AS planes
-FROM flights WHERE origin IS NOT NULL AND day_of_week IS NOT NULL
-GROUP BY GROUPING SETS ((origin, day_of_week), (origin))
-"""
-
 
 def large_fleet(spark, partitions):
     """Each weekday sees 20,000 aircraft, and shares half of them with the next."""
@@ -19,7 +13,7 @@ def large_fleet(spark, partitions):
 
 
 def test_small_fleets_are_counted_exactly(spark, awkward_data):
-    assert_matches_sql(approx_planes_by_airport(spark, awkward_data), EXACT_PLANES_SQL, awkward_data)
+    assert_matches_sql(approx_planes_by_airport(spark, awkward_data), EXACT_PLANES_BY_AIRPORT_SQL, awkward_data)
 
 
 def test_large_fleets_are_within_five_percent(spark):

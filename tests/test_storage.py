@@ -93,7 +93,7 @@ def test_appending_leaves_earlier_runs_alone(spark, tmp_path):
 
     assert file_stamps(tmp_path).items() >= first_files.items()
     [text_file] = (tmp_path / "run_id=first").glob("*.csv")
-    assert text_file.read_text().splitlines()[:3] == ["section_no\tposition\titem\tflights", "1\t1\t\t4", "2\t1\tAAA\t2"]
+    assert text_file.read_text().startswith("section_no\tposition\titem\tflights\n1\t1\t\t4\n2\t1\tAAA\t2\n")
     assert_rows(
         read_history(spark, str(tmp_path), TRAFFIC_SCHEMA),
         [

@@ -12,9 +12,9 @@ from flightlag.jobs.prediction import predict_schedule, train_and_save
 from flightlag.ml.features import examples_of
 from flightlag.operators.speed import speed_by_aircraft
 from flightlag.sources.tables import read_feed, read_flights, read_schedule
+from flightlag.storage.change_log import ChangeLog
 from flightlag.streaming import carrier_share, ingest, predictions, statistics
-from flightlag.streaming.keyed_results import KeyedResults
-from flightlag.streaming.runtime import await_all, watch_extracts, watch_table
+from flightlag.streaming.runtime import await_all, results_of, start_updating, watch_extracts, watch_table
 from tests.builders import (
     EIGHT_LINES,
     HEADER,
@@ -137,15 +137,15 @@ def test_corrections_take_delays_back(spark, tmp_path):
 
 
 def test_full_copies_replace_the_changes_before_them(spark, tmp_path):
-    table = KeyedResults("origin string, count bigint", ("origin",), batches_per_full_copy=2)
+    table = ChangeLog("counts", "origin string, count bigint, batch_id bigint", ("origin",), ("batch_id",), 2)
 
     def start(flights, output_dir):
-        return table.start(flights.groupBy("origin").count(), output_dir, every=None)
+        return start_updating(flights.groupBy("origin").count(), table, output_dir, every=None)
 
     job = WatchedFolder(spark, tmp_path, schema.FLIGHTS, start)
     output = job.deliver([flight(), flight(origin=None)], [flight(), flight(origin="BBB")], [flight(origin="BBB")])
-    assert [path.name for path in sorted(job.output.glob("results/v*/[a-z]*"))] == ["changes", "full", "changes"]
-    assert_rows(table.read(spark, output), [("AAA", 2), ("BBB", 2), (None, 1)])
+    assert [path.name for path in sorted(job.output.glob("results/v*/[a-z]*"))] == ["counts", "counts_full", "counts"]
+    assert_rows(table.current(results_of(spark, output)), [("AAA", 2, 1), ("BBB", 2, 2), (None, 1, 0)])
 
 
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
