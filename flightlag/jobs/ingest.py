@@ -1,5 +1,6 @@
 """Loading folders of CSV extracts into Parquet."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,11 +75,17 @@ class Load:
         return self.spark.read.schema(_LOAD_SCHEMA).parquet(self.path)
 
 
-def write_load(spark: SparkSession, input_dir: str, path: str, strict: bool = False) -> None:
-    """Read the extracts once and write the three areas of a ``Load``. Nothing is shuffled."""
+def write_load(
+    spark: SparkSession, input_dir: str, path: str, strict: bool = False, fields: Sequence[str] = schema.RECORD_FIELDS
+) -> None:
+    """Read the extracts once and write the three areas of a ``Load``. Nothing is shuffled.
+
+    All 17 fields are validated, also if only some ``fields`` are to be kept.
+    """
     lines = read_lines(spark, input_dir)
+    rows = sort_lines(lines, folder_header(lines), strict).drop(*(set(schema.RECORD_FIELDS) - set(fields)))
     with preferring(spark, LOAD_SETTINGS):
-        _numbered(sort_lines(lines, folder_header(lines), strict)).write.partitionBy(AREA).parquet(path)
+        _numbered(rows).write.partitionBy(AREA).parquet(path)
 
 
 def ingest_csv(spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False) -> Load:

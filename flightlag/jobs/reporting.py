@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlag.jobs.ingest import Load, write_load
 from flightlag.operators.csv_lines import diagnose
-from flightlag.operators.reports import RANKINGS_SCHEMA, SUMMARY_SCHEMA, rankings_report, summary_report
+from flightlag.operators.reports import RANKINGS_SCHEMA, REPORT_FIELDS, SUMMARY_SCHEMA, rankings_report, summary_report
 from flightlag.storage.files import publish_once
 from flightlag.storage.report_history import read_report, run_folder, write_report
 from flightlag.storage.scratch import temporary_folder
@@ -51,7 +51,7 @@ def _run_report(
     def write(staging: str) -> None:
         # The text is parsed once. Each section then scans only its own Parquet columns.
         with temporary_folder(spark, "load") as folder:
-            write_load(spark, input_dir, folder, strict)
+            write_load(spark, input_dir, folder, strict, REPORT_FIELDS)
             load = Load(spark, folder)
             rejects = diagnose(load.quarantine())
             publish_once(spark, run_folder(f"{report_dir}/quarantine", run_id), rejects.write.parquet, arguments)

@@ -10,13 +10,24 @@ from pyspark.sql import DataFrame
 def without_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row per id, where rows equal in the id are equal throughout.
 
-    Copies are thinned out before the shuffle, so that a flood of them is cheap.
-    On a stream the ids are remembered without a time limit, because a copy may come however late.
+    On a stream every id is remembered for good, so a copy may come however late.
     """
+    return _thinned(rows, key).dropDuplicates([key]) if rows.isStreaming else rows.distinct()
+
+
+def without_copies_within(stream: DataFrame, key: str, time: str, horizon: str) -> DataFrame:
+    """``without_copies`` with bounded state, for a stream that is never more than ``horizon`` out of order.
+
+    A row whose ``time`` lies further behind the newest one is taken for a copy, and its id is forgotten.
+    """
+    return _thinned(stream, key).withWatermark(time, horizon).dropDuplicates([key, time])
+
+
+def _thinned(stream: DataFrame, key: str) -> DataFrame:
+    """Drop most copies before the shuffle. Spark does so for a table, but sends a stream's all to one task."""
 
     def first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch.column(key), return_index=True)[1])
 
-    # Spark thins the copies in a table by itself. From a stream it would send them all to one task.
-    return rows.mapInArrow(first_of_each_id, rows.schema).dropDuplicates([key]) if rows.isStreaming else rows.distinct()
+    return stream.mapInArrow(first_of_each_id, stream.schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlag.operators.lookups import join_lookup
 from flightlag.operators.windows import with_running_totals
-from flightlag.storage.scratch import SizedTable
+from flightlag.storage.scratch import SizedTable, checkpoint
 
 
 def highest_first(measure: str, key: str) -> list[Column]:
@@ -56,5 +56,5 @@ def rank_groups(groups: DataFrame, **measures: str) -> DataFrame:
             rank = F.rank().over(Window.orderBy(F.desc_nulls_last(measure))).cast("bigint")
             ranked = ranked.withColumn(name, F.when(F.col(measure).isNotNull(), rank))
         else:
-            ranked = rank_rows(ranked, measure, name)
+            ranked = checkpoint(rank_rows(ranked, measure, name))
     return ranked

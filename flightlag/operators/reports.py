@@ -17,6 +17,19 @@ from flightlag.operators.windows import with_row_index
 from flightlag.session import map_concurrently
 from flightlag.storage.scratch import SizedTable
 
+# The fields of a flight that any report reads.
+REPORT_FIELDS = (
+    "day_of_week",
+    "carrier",
+    "tail_number",
+    "origin",
+    "dest",
+    "dep_delay",
+    "arr_delay",
+    "sched_elapsed",
+    "distance",
+)
+
 TRAFFIC_SCHEMA = "section_no int, position int, item string, flights bigint"
 SUMMARY_SCHEMA = "section_no int, position int, item string, value double"
 RANKINGS_SCHEMA = f"{SUMMARY_SCHEMA}, total_flights bigint"

@@ -4,8 +4,8 @@ A leg is a flight with a tail number, a day and a scheduled departure. Of flight
 three, the one with the lowest ``flight_id`` counts.
 
 A real rotation has a handful of legs and is handled by a window, in one shuffle. But a placeholder
-used as a tail number can gather any share of the table, so such crowded rotations are found first
-and put in order by many tasks.
+used as a tail number can gather any share of the table. So tail numbers with over ``crowded_rows``
+flights are found first, and their legs are put in order by many tasks.
 """
 
 from collections.abc import Sequence
@@ -83,20 +83,20 @@ def _collapse_runs(legs: DataFrame) -> DataFrame:
 
 
 def _legs(flights: DataFrame, columns: Sequence[str], crowded_rows: int) -> tuple[DataFrame, SizedTable | None]:
-    """The legs of ordinary rotations, and those of crowded ones if there are any."""
+    """The legs of ordinary tail numbers, and those of crowded ones if there are any."""
     rows = flights.where(has_aircraft() & F.expr(f"day_of_month IS NOT NULL AND {_CLOCK} IS NOT NULL"))
     rows = rows.select(*_ROTATION, _CLOCK, "flight_id", *columns)
-    crowds = SizedTable.store(rows.groupBy(*_ROTATION).count().where(F.col("count") > crowded_rows).drop("count"))
+    crowds = SizedTable.store(rows.groupBy("tail_number").count().where(F.col("count") > crowded_rows).drop("count"))
 
     crowded = None
     if crowds.row_count:
         crowded = SizedTable.store(
-            join_lookup(rows, crowds, _ROTATION, "left_semi")
+            join_lookup(rows, crowds, ["tail_number"], "left_semi")
             .groupBy(*_ROTATION, _CLOCK)
             .agg(F.min_by(F.struct("flight_id", *columns), "flight_id").alias("first"))
             .select(*_ROTATION, _CLOCK, "first.*")
         )
-        rows = join_lookup(rows, crowds, _ROTATION, "left_anti")
+        rows = join_lookup(rows, crowds, ["tail_number"], "left_anti")
 
     repeated = F.col(_CLOCK).eqNullSafe(F.lag(_CLOCK).over(_in_order()))
     return rows.withColumn("repeated", repeated).where(~F.col("repeated")).drop("repeated"), crowded

@@ -25,7 +25,11 @@ _SETTINGS = {
 
 def build_session(app_name: str = "flightlag", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings; master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    # Spark warns of every window without partitions. Ours number a top-k list or a table measured to be small.
+    loggers = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    loggers.setLevel("org.apache.spark.sql.execution.window.WindowExec", "ERROR")
+    return spark
 
 
 @contextmanager

@@ -4,4 +4,7 @@ Each ``start_*`` function takes a streaming DataFrame and an output folder, whic
 checkpoint as well as its results. Starting it again on the same folder resumes where it stopped,
 with every row counted once. Given ``every``, such as '1 minute', a job runs until it is stopped;
 without, it works through what has arrived and ends.
+
+Jobs that drop the feed's redeliveries take a ``horizon`` that bounds their state; see
+``operators.messages.without_redeliveries``.
 """

@@ -1,12 +1,16 @@
 """Every named query that has SQL beside it returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flightlag.plans.catalog import named_queries, sql_of
+from flightlag.storage.scratch import SMALL_TABLE_SETTING
 from tests.comparing import assert_matches_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if sql_of(query)}
 
+# These have another plan for tables that are too large to broadcast or to sort in one task.
 SIZE_DEPENDENT = [
     "aircraft_scorecard",
     "airport_scorecard",
@@ -22,14 +26,26 @@ SIZE_DEPENDENT = [
     "worst_origin_flights",
 ]
 
+CASES = [(name, tables, "usual") for name in QUERIES for tables in ("small", "awkward", "empty")]
+CASES += [(name, tables, "large") for name in SIZE_DEPENDENT for tables in ("awkward", "empty")]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_data, awkward_data, empty_data):
+    """The selected cases, started together: a query on so few rows spends most of its time waiting."""
+    folders = {"small": small_data, "awkward": awkward_data, "empty": empty_data}
+    sessions = {"usual": spark, "large": spark.newSession()}
+    sessions["large"].conf.set(SMALL_TABLE_SETTING, "0")
+
+    def compare(name, tables, plan):
+        assert_matches_sql(QUERIES[name](sessions[plan], folders[tables]), sql_of(QUERIES[name]), folders[tables])
 
-@pytest.mark.parametrize("tables", ["small_data", "awkward_data", "empty_data"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+    selected = [test.callspec.params["case"] for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plan_for_large_tables_gives_the_same_result(spark, awkward_data, nothing_is_small, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data), sql_of(QUERIES[name]), awkward_data)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()

@@ -31,5 +31,5 @@ def test_what_ends_a_chain(spark, crowded_rows):
 
 def test_crowded_and_ordinary_rotations_together(spark, awkward_data, either_size):
     flights = read_flights(spark, awkward_data)
-    assert_matches_sql(delayed_runs(flights, crowded_rows=15), DELAY_CHAINS_SQL, awkward_data)
-    assert_matches_sql(inbound_effect(flights, crowded_rows=15), INBOUND_DELAY_EFFECT_SQL, awkward_data)
+    assert_matches_sql(delayed_runs(flights, crowded_rows=100), DELAY_CHAINS_SQL, awkward_data)
+    assert_matches_sql(inbound_effect(flights, crowded_rows=100), INBOUND_DELAY_EFFECT_SQL, awkward_data)

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -16,8 +17,9 @@ from tests.comparing import assert_rows, file_stamps, rows
 
 
 def write_a_file(folder):
-    Path(folder).mkdir(parents=True)
-    (Path(folder) / "part").write_text("x")
+    local = Path(urlparse(str(folder)).path)
+    local.mkdir()
+    (local / "part").write_text("x")
 
 
 def session_on(master, settings):
@@ -54,6 +56,7 @@ def test_the_slower_of_two_writers_loses(spark, tmp_path):
 
 def test_finished_output_is_reused_only_for_the_same_arguments(spark, tmp_path):
     publish_once(spark, f"{tmp_path}/out", write_a_file, {"seed": 1})
+    assert (tmp_path / "out" / "part").read_text() == "x"
     publish_once(spark, f"{tmp_path}/out", pytest.fail, {"seed": 1})
     with pytest.raises(FileExistsError, match="seed"):
         publish_once(spark, f"{tmp_path}/out", pytest.fail, {"seed": 2})

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -120,6 +121,21 @@ def test_only_a_message_s_own_times_make_it_late(spark, tmp_path):
     assert rows(statistics.read_set_aside(spark, output), "message_id", "origin") == [(3, "AAA"), (4, "AAA")]
 
 
+def test_a_horizon_forgets_old_ids_but_still_drops_their_copies(spark, tmp_path):
+    def on_day(day):
+        moment = MONTH_START + timedelta(days=day)
+        return message(day, day, sched_dep_at=moment, received_at=moment)
+
+    job = WatchedFolder(spark, tmp_path, schema.FEED, partial(statistics.start_hourly_delay_rate, horizon="2 days"))
+    job.deliver([on_day(1), on_day(10)])
+    output = job.deliver([on_day(1), on_day(9), on_day(10)])
+
+    hours = rows(statistics.read_hourly_delay_rate(spark, output), "hour_start", "flights")
+    assert [(hour.day, flights) for hour, flights in hours] == [(2, 1), (10, 1), (11, 1)]
+    remembered = spark.read.format("statestore").option("operatorId", 1).load(f"{output}/checkpoint")
+    assert rows(remembered, "key.message_id") == [(9,), (10,)]
+
+
 def test_corrections_take_delays_back(spark, tmp_path):
     late = {"dep_delay": 21.0}
     job = WatchedFolder(spark, tmp_path, schema.FEED, carrier_share.start_carrier_delay_share)
@@ -163,9 +179,7 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
 
 
 def test_streamed_scores_equal_batch_scores(spark, awkward_data, tree, tmp_path):
-    def start(schedule, output_dir):
-        return predictions.start_delay_scoring(schedule, tree.saved_at, output_dir)
-
+    start = partial(predictions.start_delay_scoring, model_dir=tree.saved_at)
     planned = awkward_tables()["flight_schedule"]
     job = WatchedFolder(spark, tmp_path, schema.SCHEDULE, start)
     job.deliver(planned[:120])
@@ -176,9 +190,7 @@ def test_streamed_scores_equal_batch_scores(spark, awkward_data, tree, tmp_path)
 
 
 def test_daily_accuracy_equals_batch_accuracy(spark, awkward_data, tree, tmp_path):
-    def start(feed, output_dir):
-        return predictions.start_prediction_accuracy(feed, tree.saved_at, output_dir)
-
+    start = partial(predictions.start_prediction_accuracy, model_dir=tree.saved_at)
     feed = awkward_tables()["flight_feed"]
     job = WatchedFolder(spark, tmp_path, schema.FEED, start)
     job.deliver(feed[:250])

@@ -2,9 +2,10 @@
 
 import pytest
 
+from flightlag.operators.speed import outlying_speeds
 from flightlag.plans.catalog import named_queries
 from flightlag.plans.quality import filter_flights
-from tests.builders import EIGHT_LINES, numbered, record_of, write_tables
+from tests.builders import EIGHT_LINES, flight, flights_frame, numbered, record_of, write_tables
 from tests.comparing import assert_rows, rows
 
 
@@ -81,3 +82,15 @@ def test_result(spark, eight_flights, name):
 )
 def test_filter_conditions(spark, eight_flights, condition, flight_ids):
     assert rows(filter_flights(spark, eight_flights, **condition), "flight_id") == [(n,) for n in flight_ids]
+
+
+def test_a_speed_exactly_three_deviations_out_is_no_outlier(spark):
+    def fleet(usual_flights):
+        records = []
+        for distance in range(301, 360):
+            usual = flight(tail_number=f"N{distance}", sched_elapsed=70.0)
+            records += [*[usual] * usual_flights, usual | {"distance": distance}]
+        return flights_frame(spark, records)
+
+    assert outlying_speeds(fleet(9)).isEmpty()
+    assert_rows(outlying_speeds(fleet(10)).select("z_score"), [(10**0.5,)] * 59)
