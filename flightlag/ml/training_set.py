@@ -31,6 +31,7 @@ class TrainingSet:
     rows: DataFrame
     dictionaries: Dictionaries
     features: tuple[Feature, ...]
+    is_cached: bool
 
     def where(self, condition: Column) -> "TrainingSet":
         """The examples that meet a condition on their id or label."""
@@ -45,10 +46,11 @@ class TrainingSet:
         """The rows with the ``weight`` that a tree learner is to give them.
 
         With ``merge_repeats``, examples equal in label and features become one row of their combined
-        weight, if that saves enough. The learner then holds and rescans only the distinct examples,
-        whose number is limited by the route network and not by the number of flights.
+        weight, if they are too many to cache and that saves enough. The learner then holds and rescans
+        only the distinct examples, whose number is limited by the route network.
         """
-        distinct = F.approx_count_distinct(F.xxhash64("label", "features")) if merge_repeats else F.count("*")
+        may_merge = merge_repeats and not self.is_cached
+        distinct = F.approx_count_distinct(F.xxhash64("label", "features")) if may_merge else F.count("*")
         [(row_count, distinct_count)] = self.rows.agg(F.count("*"), distinct).collect()
         rows = self.rows.withColumn("weight", F.lit(1.0))
         if row_count > _WORTH_MERGING * distinct_count:
@@ -77,6 +79,6 @@ def prepared(
     try:
         if splits <= _CACHED_SPLITS_PER_CORE * cores:
             rows.persist()
-        yield TrainingSet(rows, dictionaries, features)
+        yield TrainingSet(rows, dictionaries, features, rows.is_cached)
     finally:
         rows.unpersist()

@@ -38,6 +38,7 @@ class Node(NamedTuple):
     """A node of a fitted tree. The root is node 1, and node n has the children 2n (left) and 2n + 1.
 
     An example goes left if its ``feature`` is at most ``threshold`` or, as text, among ``left_values``.
+    Clock times are compared without their fractions.
     """
 
     node_id: int
@@ -110,7 +111,7 @@ class DelayTree:
         """Add each flight's ``status`` and, where that is 'scored', the ``verdicts``. Works on streams too.
 
         A flight is 'incomplete' if a feature is missing or a day out of range, and otherwise 'unknown'
-        if one of its codes is not in the dictionaries.
+        if one of its codes is not in the dictionaries. ``only`` limits the verdicts further.
         """
         status = F.when(~has_features(), INCOMPLETE).when(F.col("known"), SCORED).otherwise(UNKNOWN)
         inputs = with_features(flights, self.dictionaries).select(

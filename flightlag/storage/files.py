@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _RECEIPT = "_PUBLISHED.json"
@@ -28,7 +29,7 @@ def publish(
     the output and returned by ``receipt``. Raises ``FileExistsError`` if the name is taken.
     """
     require_unused(spark, path)
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     with working_folder(spark, file_system.makeQualified(target).getParent().toString(), "_staging") as staging:
         write(staging)
         _write_text(spark, f"{staging}/{_RECEIPT}", json.dumps(dict(facts or {})))
@@ -59,13 +60,12 @@ def publish_table(table: DataFrame, path: str) -> DataFrame:
 
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether ``publish`` completed this folder."""
-    file_system, marker = _locate(spark, f"{path}/{_RECEIPT}")
-    return file_system.exists(marker)
+    return exists(spark, f"{path}/{_RECEIPT}")
 
 
 def receipt(spark: SparkSession, path: str) -> dict[str, Any]:
     """The facts that were recorded when the folder was published."""
-    file_system, marker = _locate(spark, f"{path}/{_RECEIPT}")
+    file_system, marker = locate(spark, f"{path}/{_RECEIPT}")
     stream = file_system.open(marker)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -73,10 +73,17 @@ def receipt(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, glob = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder has that name."""
+    file_system, target = locate(spark, path)
+    return file_system.exists(target)
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last of those matching a glob pattern; None if nothing matches."""
+    file_system, glob = locate(spark, pattern)
+    matches = file_system.globStatus(glob)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def literal_path(path: str) -> str:
@@ -87,8 +94,8 @@ def literal_path(path: str) -> str:
 def rename(spark: SparkSession, source: str, path: str) -> None:
     """Give a file or folder a name that is not yet taken, in a folder that exists."""
     require_unused(spark, path)
-    file_system, origin = _locate(spark, source)
-    _, target = _locate(spark, path)
+    file_system, origin = locate(spark, source)
+    _, target = locate(spark, path)
     if not file_system.rename(origin, target):
         raise OSError(f"could not rename {source} to {path}")
     # Hadoop moves the source into a target folder that another writer created in the meantime.
@@ -98,8 +105,7 @@ def rename(spark: SparkSession, source: str, path: str) -> None:
 
 def require_unused(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` if anything has that name."""
-    file_system, target = _locate(spark, path)
-    if file_system.exists(target):
+    if exists(spark, path):
         raise FileExistsError(f"{path} already exists and will not be overwritten")
 
 
@@ -107,22 +113,23 @@ def require_unused(spark: SparkSession, path: str) -> None:
 def working_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """A new, uniquely named folder that is removed when the block ends. The library removes nothing else."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    file_system, folder = _locate(spark, path)
+    file_system, folder = locate(spark, path)
     try:
         yield path
     finally:
         file_system.delete(folder, True)
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a path, resolved as Spark's readers and writers resolve it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    file_system, file = _locate(spark, path)
+    file_system, file = locate(spark, path)
     stream = file_system.create(file, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-
-
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

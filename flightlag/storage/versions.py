@@ -1,10 +1,13 @@
 """Tables that change over time, kept as numbered Parquet folders."""
 
+from collections.abc import Iterable, Iterator
+from itertools import islice, takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flightlag.session import map_concurrently, small_table
-from flightlag.storage.files import is_published, matching_paths, publish
+from flightlag.storage.files import exists, is_published, last_match, publish
 
 
 class VersionedFolder:
@@ -12,7 +15,7 @@ class VersionedFolder:
 
     A version appears whole or not at all and never changes, so readers are undisturbed by a commit
     that is running or was stopped. There must be one writer at a time. Old versions are left in
-    place: those of a table read with ``latest`` may be expired, those read with ``history`` may not.
+    place. Readers look back from the newest only as far as they must, and what lies beyond may be expired.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -29,8 +32,8 @@ class VersionedFolder:
 
     def next_version(self) -> int:
         """The number after the newest version; 0 for an empty folder."""
-        versions = matching_paths(self.spark, f"{self.path}/v[0-9]*")
-        return int(versions[-1].rsplit("/v", 1)[1]) + 1 if versions else 0
+        newest = last_match(self.spark, f"{self.path}/v[0-9]*")
+        return 0 if newest is None else int(newest.removeprefix("v")) + 1
 
     def has_version(self, version: int) -> bool:
         """Whether that version has been committed."""
@@ -46,21 +49,23 @@ class VersionedFolder:
 
     def latest(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The table as last committed. Given its schema, a table that was never committed is empty."""
-        return self._read(table, self._paths(table)[-1:], schema)
+        return self._read(table, list(islice(self._copies(table, self._newest_first()), 1)), schema)
 
     def history(self, table: str, schema: StructType | str | None = None, after: str | None = None) -> DataFrame:
         """The rows of all versions of the table, or of those newer than the latest table named ``after``."""
-        paths = self._paths(table)
-        if after is not None and (marks := self._paths(after)):
-            newest = marks[-1].rsplit("/", 1)[0]
-            paths = [path for path in paths if path.rsplit("/", 1)[0] > newest]
-        return self._read(table, paths, schema)
+        versions = self._newest_first()
+        if after is not None:
+            versions = takewhile(lambda version: not exists(self.spark, f"{version}/{after}"), versions)
+        return self._read(table, list(self._copies(table, versions)), schema)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"
 
-    def _paths(self, table: str) -> list[str]:
-        return matching_paths(self.spark, f"{self.path}/v[0-9]*/{table}")
+    def _newest_first(self) -> Iterator[str]:
+        return map(self._folder, reversed(range(self.next_version())))
+
+    def _copies(self, table: str, versions: Iterable[str]) -> Iterator[str]:
+        return (f"{version}/{table}" for version in versions if exists(self.spark, f"{version}/{table}"))
 
     def _read(self, table: str, paths: list[str], schema: StructType | str | None) -> DataFrame:
         if schema is not None:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from flightlag.session import preferring
 from flightlag.sources.extracts import name_lines
 from flightlag.storage.change_log import ChangeLog
+from flightlag.storage.files import exists
 from flightlag.storage.versions import VersionedFolder
 
 # The ids seen so far outgrow any heap. RocksDB keeps them on disk and uploads only each batch's changes.
@@ -49,7 +50,10 @@ def start_versioned(
 
     The version is the batch's number, so a batch that is replayed after a stop is committed only once.
     """
-    results = results_of(stream.sparkSession, output_dir)
+    spark, checkpoint_dir = stream.sparkSession, f"{output_dir}/checkpoint"
+    results = results_of(spark, output_dir)
+    if results.next_version() > 0 and not exists(spark, checkpoint_dir):
+        raise FileNotFoundError(f"{checkpoint_dir} is gone, so new batches could not be told from replayed ones")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if results.has_version(batch_id):
@@ -59,7 +63,7 @@ def start_versioned(
             results.commit(batch_id, **tables_of_batch(batch, batch_id))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
-    return start(stream.sparkSession, writer, f"{output_dir}/checkpoint", every)
+    return start(spark, writer, checkpoint_dir, every)
 
 
 def start_updating(aggregate: DataFrame, table: ChangeLog, output_dir: str, every: str | None) -> StreamingQuery:

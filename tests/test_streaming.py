@@ -92,6 +92,13 @@ def test_airport_ranking_is_current_after_each_batch(spark, tmp_path):
     assert_rows(statistics.read_airport_delays(spark, output), second)
 
 
+def test_results_without_their_checkpoint_are_not_continued(spark, tmp_path):
+    job = WatchedFolder(spark, tmp_path, schema.FLIGHTS, statistics.start_airport_delays)
+    results_of(spark, str(job.output)).commit(0)
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        job.deliver([flight()])
+
+
 def test_aircraft_speed_counts_each_message_once(spark, awkward_data, tmp_path):
     feed = awkward_tables()["flight_feed"]
     job = WatchedFolder(spark, tmp_path, schema.FEED, statistics.start_aircraft_speed)

@@ -120,7 +120,7 @@ def test_days_are_categories_and_not_quantities(spark):
 
 def test_merging_repeated_examples_leaves_the_tree_as_it_is(spark):
     records = awkward_records(300, seed=31)
-    repeated = flights_frame(spark, records * 8)
+    repeated = flights_frame(spark, records * 8).repartition(3 * spark.sparkContext.defaultParallelism)
     with prepared(examples_of(repeated), Dictionaries.build(repeated)) as training:
         assert training.weighted(merge_repeats=True).count() <= len(records)
         nodes = DelayTree.grow(training).nodes()
@@ -129,7 +129,13 @@ def test_merging_repeated_examples_leaves_the_tree_as_it_is(spark):
         for node in fit(spark, records).nodes()
     ]
     assert nodes == eightfold
-    assert not training.rows.is_cached
+
+
+def test_cached_examples_are_released(spark):
+    flights = flights_frame(spark, [flight()])
+    with prepared(examples_of(flights), Dictionaries.build(flights)) as training:
+        assert training.rows.storageLevel.useMemory
+    assert not training.rows.storageLevel.useMemory
 
 
 def test_bins_must_cover_the_largest_dictionary(spark):
