@@ -63,7 +63,7 @@ def run_full_analysis(
             read=lambda path: read_report(spark, path, RANKINGS_SCHEMA),
         ),
         "delay_classifier_run": _Output(
-            write=lambda path: write_evaluation(load.flights(), path, seed),
+            write=lambda path: write_evaluation(load, path, seed),
             read=lambda path: read_evaluation(spark, path),
         ),
     }

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from flightlag import schema
 from flightlag.operators.csv_lines import (
@@ -21,8 +21,9 @@ from flightlag.operators.csv_lines import (
     without_header,
 )
 from flightlag.operators.lookups import join_lookup
+from flightlag.operators.windows import with_running_totals
 from flightlag.session import preferring
-from flightlag.sources.extracts import folder_header, read_lines
+from flightlag.sources.extracts import SPLIT_COLUMNS, folder_header, read_lines
 from flightlag.storage.files import publish_once
 from flightlag.storage.scratch import SizedTable
 
@@ -33,9 +34,7 @@ LOAD_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
 }
 
-_LOAD_SCHEMA = StructType(
-    [*schema.FLIGHTS.fields, *(StructField(name, StringType()) for name in ("file_name", "line", AREA))]
-)
+_ORIGIN_OF_LINE = f"file_name string, part_name string, split_start bigint, line string, {AREA} string"
 _FILE_REPORT_SCHEMA = (
     "file_name string, status string, lines bigint, header_lines bigint, bad_lines bigint, "
     "loaded_rows bigint, offending_line string"
@@ -54,6 +53,18 @@ class Load:
         """The typed flight table, with each flight's ``file_name``. Streamed flights have no ``flight_id``."""
         return self._lines().where(F.col(AREA) == FLIGHTS).select("flight_id", "file_name", *schema.RECORD_FIELDS)
 
+    def flights_by_line_number(self) -> DataFrame:
+        """The flights of a batch load, each with its line's number among all lines as its ``flight_id``.
+
+        The stored ids depend on how the text was split among tasks. These do not, so a seed draws the
+        same sample from the same files on any cluster.
+        """
+        split, lines = ["file_name", *SPLIT_COLUMNS], self._lines()
+        splits = SizedTable.store(lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("flight_id").alias("first")))
+        shifts = with_running_totals(splits, [], split, ["n"]).selectExpr(*split, "n_before - first + 1 AS shift")
+        flights = join_lookup(lines.where(F.col(AREA) == FLIGHTS), splits.derive(shifts), split, "inner", hot_keys=0)
+        return flights.selectExpr("flight_id + shift AS flight_id", "file_name", *schema.RECORD_FIELDS)
+
     def quarantine(self) -> DataFrame:
         """The malformed lines, as (file_name, line)."""
         return self._lines().where(F.col(AREA) == QUARANTINE).select("file_name", "line")
@@ -72,7 +83,8 @@ class Load:
         )
 
     def _lines(self) -> DataFrame:
-        return self.spark.read.schema(_LOAD_SCHEMA).parquet(self.path)
+        columns = StructType([*schema.FLIGHTS, *StructType.fromDDL(_ORIGIN_OF_LINE)])
+        return self.spark.read.schema(columns).parquet(self.path)
 
 
 def write_load(
@@ -82,7 +94,7 @@ def write_load(
 
     All 17 fields are validated, also if only some ``fields`` are to be kept.
     """
-    lines = read_lines(spark, input_dir)
+    lines = read_lines(spark, input_dir, with_splits=True)
     rows = sort_lines(lines, folder_header(lines), strict).drop(*(set(schema.RECORD_FIELDS) - set(fields)))
     with preferring(spark, LOAD_SETTINGS):
         _numbered(rows).write.partitionBy(AREA).parquet(path)
@@ -139,5 +151,5 @@ def list_rejects(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Add a unique ``flight_id``. It follows from a line's place in its input split, so a retry repeats it."""
+    """Add a unique ``flight_id``, consecutive within each input split. It is stored before anything uses it."""
     return rows.withColumn("flight_id", F.monotonically_increasing_id())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlag.functions.measures import days_in_range
-from flightlag.jobs.ingest import ingest_csv
+from flightlag.jobs.ingest import Load, ingest_csv
 from flightlag.ml.dictionaries import Dictionaries
 from flightlag.ml.features import FEATURE_SOURCES, examples_of
 from flightlag.ml.holdout import holdout_summary, predict_held_out
@@ -20,16 +20,17 @@ def run_classifier(
 
     The load, with its quarantine, is kept in ``<output_dir>/load`` and the rest in ``<output_dir>/evaluation``.
     """
-    flights = ingest_csv(spark, input_dir, output_dir, strict).flights()
+    load = ingest_csv(spark, input_dir, output_dir, strict)
     path = f"{output_dir}/evaluation"
-    publish_once(spark, path, lambda staging: write_evaluation(flights, staging, seed), {"seed": seed})
+    publish_once(spark, path, lambda staging: write_evaluation(load, staging, seed), {"seed": seed})
     return read_evaluation(spark, path)
 
 
-def write_evaluation(flights: DataFrame, path: str, seed: int) -> None:
+def write_evaluation(load: Load, path: str, seed: int) -> None:
     """Write ``summary``, the tree's hold-out result, and ``bad_days``, the flights left out for an impossible day."""
-    flights.where(~days_in_range()).write.parquet(f"{path}/bad_days")
-    holdout_summary(predict_held_out(flights, Sampling(seed), TreeSettings(seed=seed))).write.parquet(f"{path}/summary")
+    load.flights().where(~days_in_range()).write.parquet(f"{path}/bad_days")
+    predictions = predict_held_out(load.flights_by_line_number(), Sampling(seed), TreeSettings(seed=seed))
+    holdout_summary(predictions).write.parquet(f"{path}/summary")
 
 
 def read_evaluation(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging the delay tree on examples that it was not fitted on."""
+"""Evaluating the delay tree on examples that it was not fitted on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -71,8 +71,8 @@ def compare_keep_rates(
         def evaluate(keep_pct: int) -> Row:
             is_used = sampling.is_for_training() & replace(sampling, keep_rate=keep_pct / 100).is_kept()
             tree = DelayTree.grow(examples.where(is_used), settings)
-            judged = tree.verdicts(examples.rows, only=~sampling.is_for_training())
-            return judged.agg(F.lit(keep_pct), F.count("*"), F.count_if(is_used), *confusion()).collect()[0]
+            scored = tree.verdicts(examples.rows, only=~sampling.is_for_training())
+            return scored.agg(F.lit(keep_pct), F.count("*"), F.count_if(is_used), *confusion()).collect()[0]
 
         rows = map_concurrently(flights.sparkSession, evaluate, keep_percents)
 

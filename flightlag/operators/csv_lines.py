@@ -33,10 +33,11 @@ def sort_lines(lines: DataFrame, header: str | None, strict: bool = False) -> Da
     """
     area = F.when(_is_header(header), HEADERS).when(_is_flight(strict), FLIGHTS).otherwise(QUARANTINE)
     is_flight = F.col(AREA) == FLIGHTS
+    carried = [name for name in lines.columns if name != "line"]
     return (
         lines.withColumn(AREA, area)
         .withColumn("fields", F.when(is_flight, split_fields()))
-        .select("file_name", *typed_fields("fields"), F.when(~is_flight, F.col("line")).alias("line"), AREA)
+        .select(*carried, *typed_fields("fields"), F.when(~is_flight, F.col("line")).alias("line"), AREA)
     )
 
 

@@ -15,6 +15,7 @@ from flightlag.operators.linear_systems import (
     total,
     with_product,
 )
+from flightlag.operators.lookups import join_lookup
 from flightlag.storage.scratch import SizedTable, checkpoint
 
 
@@ -34,7 +35,8 @@ def hub_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
         .groupBy("id")
         .agg(F.sum("flights").alias("departures"))
     )
-    moves = routes.rows.join(airports.rows.withColumnRenamed("id", "origin"), "origin").select(
+    origins = airports.derive(airports.rows.withColumnRenamed("id", "origin"))
+    moves = join_lookup(routes.rows, origins, ["origin"], "inner").select(
         F.col("dest").alias("id"),
         F.col("origin").alias("other"),
         (damping * F.col("flights") / F.col("departures")).alias("weight"),

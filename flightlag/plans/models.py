@@ -1,4 +1,4 @@
-"""Queries that fit, apply and judge delay models. Models and tables they store go to the shared folder."""
+"""Queries that fit, apply and evaluate delay models. Models and tables they store go to the shared folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

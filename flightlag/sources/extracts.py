@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 
 from flightlag.storage.files import literal_path
 
+# The columns that tell which stretch of its extract a line was read from. They sort in reading order.
+SPLIT_COLUMNS = ("part_name", "split_start")
+
 _SUFFIX = ".csv"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every extract in the folder, blank ones too."""
-    return name_lines(spark.read.option("recursiveFileLookup", True).text(folder))
+def read_lines(spark: SparkSession, folder: str, with_splits: bool = False) -> DataFrame:
+    """Every line of every extract in the folder, blank ones too; on request with the ``SPLIT_COLUMNS``."""
+    lines = name_lines(spark.read.option("recursiveFileLookup", True).text(folder))
+    if not with_splits:
+        return lines
+    return lines.selectExpr("*", "_metadata.file_name AS part_name", "_metadata.file_block_start AS split_start")
 
 
 def name_lines(text: DataFrame) -> DataFrame:

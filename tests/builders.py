@@ -82,9 +82,15 @@ def schedule_frame(spark, records):
 
 
 def write_tables(folder, **records):
-    """A data folder with all four tables; those not given are empty."""
+    """A data folder with all four tables; those not given are empty.
+
+    Each table is dealt out over three files, so that queries have to merge partial results.
+    """
     for name, table_schema in TABLE_SCHEMAS.items():
-        pq.write_table(arrow_table(records.get(name, []), table_schema), Path(folder) / f"{name}.parquet")
+        table = Path(folder) / f"{name}.parquet"
+        table.mkdir()
+        for part in range(3):
+            pq.write_table(arrow_table(records.get(name, [])[part::3], table_schema), table / f"part-{part}.parquet")
     return str(folder)
 
 

@@ -27,7 +27,8 @@ def run_sql(sql, data_dir):
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for table in TABLE_SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            path = Path(data_dir) / f"{table}.parquet"
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return database.sql(sql).to_arrow_table()
 
 

@@ -9,6 +9,7 @@ from flightlag.jobs.prediction import run_classifier
 from flightlag.jobs.reporting import run_rankings_report, run_summary_report
 from flightlag.operators.reports import SUMMARY_SCHEMA, rankings_report, summary_report
 from flightlag.schema import RECORD_FIELDS
+from flightlag.session import preferring
 from flightlag.storage.report_history import read_history
 from tests.builders import EIGHT_LINES, HEADER, flights_frame, line, record_of, write_extracts
 from tests.comparing import assert_rows, file_stamps, rows
@@ -42,6 +43,14 @@ def test_every_line_is_accounted_for(spark, extracts, tmp_path):
     )
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "150"])
+def test_line_numbers_do_not_depend_on_how_the_text_is_split(spark, extracts, tmp_path, split_bytes):
+    with preferring(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        load = ingest_csv(spark, extracts, str(tmp_path))
+    numbers = [(2, 101), (3, 102), (4, 103), (6, 201), (7, 202), (10, 203), (11, 301), (12, 302)]
+    assert rows(load.flights_by_line_number(), "flight_id", "flight_number") == numbers
+
+
 def test_a_repeated_load_changes_nothing(spark, extracts, tmp_path):
     ingest_csv(spark, extracts, str(tmp_path))
     before = file_stamps(tmp_path)

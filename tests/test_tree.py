@@ -4,15 +4,18 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.mllib.regression import LabeledPoint
+from pyspark.mllib.tree import DecisionTree
 
 from flightlag.jobs.prediction import predict_schedule, train_and_save, write_schedule_predictions
 from flightlag.ml.dictionaries import Dictionaries
 from flightlag.ml.features import FEATURES, examples_of
 from flightlag.ml.training_set import prepared
 from flightlag.ml.tree import DelayTree, TreeSettings
+from flightlag.plans.features import CATEGORICAL_ARITY_SQL, LABELED_VECTORS_SQL
 from flightlag.sources.tables import read_flights, read_schedule
 from tests.builders import awkward_records, flight, flights_frame, schedule_frame
-from tests.comparing import assert_rows, rows
+from tests.comparing import assert_rows, rows, sql_rows
 
 
 @pytest.fixture(scope="module", params=["small_data", "awkward_data"])
@@ -77,6 +80,16 @@ def test_scores_are_the_delay_rate_of_the_leaf(spark, data_dir, tree):
         assert example.prediction == (example.probability > 0.5)
 
 
+def test_predictions_equal_those_of_the_rdd_based_learner(spark, data_dir, tree):
+    ids, labels, vectors = zip(*sql_rows(LABELED_VECTORS_SQL, data_dir))
+    categories = {slot: arity for slot, _, arity, _ in sql_rows(CATEGORICAL_ARITY_SQL, data_dir)}
+    points = spark.sparkContext.parallelize(map(LabeledPoint, labels, vectors), 2)
+    other = DecisionTree.trainClassifier(points, 2, categories, impurity="gini", maxDepth=9, maxBins=7000)
+    expected = other.predict(spark.sparkContext.parallelize(vectors, 2)).collect()
+    scored = tree.score(examples_of(read_flights(spark, data_dir)))
+    assert rows(scored, "flight_id", "prediction") == list(zip(ids, expected))
+
+
 def test_importances_are_shares_of_the_impurity_decrease(tree):
     decreases = list(impurity_decreases({node.node_id: node for node in tree.nodes()}))
     overall = sum(decrease for _, decrease in decreases)
