@@ -17,6 +17,7 @@ from flightlag.jobs.prediction import run_classifier, train_and_save, write_sche
 from flightlag.jobs.reporting import run_rankings_report, run_summary_report
 from flightlag.ml.sampling import DEFAULT_SEED
 from flightlag.ml.tree import TreeSettings
+from flightlag.operators.reports import RANKINGS_SECTIONS, SUMMARY_SECTIONS, for_reading
 from flightlag.plans.catalog import named_queries
 from flightlag.plans.quality import filter_flights
 from flightlag.session import build_session
@@ -72,6 +73,14 @@ def _ingest(spark: SparkSession, **arguments) -> DataFrame:
     return ingest_csv(spark, **arguments).file_totals()
 
 
+def _summary(spark: SparkSession, **arguments) -> DataFrame:
+    return for_reading(run_summary_report(spark, **arguments), SUMMARY_SECTIONS)
+
+
+def _rankings(spark: SparkSession, **arguments) -> DataFrame:
+    return for_reading(run_rankings_report(spark, **arguments), RANKINGS_SECTIONS, arrival=arguments["arrival"])
+
+
 def _train(spark: SparkSession, table: str, model_dir: str, **settings) -> DataFrame:
     flights = spark.read.schema(schema.FLIGHTS).parquet(table)
     return train_and_save(flights, model_dir, TreeSettings(**settings)).importances()
@@ -175,8 +184,8 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, f"{folders} --strict", "load CSV extracts, setting malformed lines aside")
     add("load-whole-files", load_whole_files, folders, "load each CSV extract all or nothing")
     add("rejects", list_rejects, folders, "list the lines that a load would refuse, and why")
-    add("summary", run_summary_report, report, "append the summary report of CSV extracts")
-    add("rankings", run_rankings_report, f"{report} --arrival", "append the airport and aircraft rankings")
+    add("summary", _summary, report, "append the summary report of CSV extracts")
+    add("rankings", _rankings, f"{report} --arrival", "append the airport and aircraft rankings")
     add("classify", run_classifier, f"{folders} --seed --strict", "measure the delay tree's accuracy on CSV extracts")
     add("analyse", run_full_analysis, f"{folders} --run-id --seed --strict --stop-after", "load, report and classify")
     add("train", _train, "table model_dir --max-depth --max-bins --seed", "fit the delay tree on flights and save it")

@@ -10,6 +10,7 @@ from flightlag.ml.holdout import holdout_summary, predict_held_out
 from flightlag.ml.sampling import DEFAULT_SEED, Sampling
 from flightlag.ml.tree import DelayTree, TreeSettings
 from flightlag.operators.copies import without_copies
+from flightlag.session import run_concurrently
 from flightlag.storage.files import publish_once, publish_table, require_unused
 
 
@@ -28,9 +29,13 @@ def run_classifier(
 
 def write_evaluation(load: Load, path: str, seed: int) -> None:
     """Write ``summary``, the tree's hold-out result, and ``bad_days``, the flights left out for an impossible day."""
-    load.flights().where(~days_in_range()).write.parquet(f"{path}/bad_days")
-    predictions = predict_held_out(load.flights_by_line_number(), Sampling(seed), TreeSettings(seed=seed))
-    holdout_summary(predictions).write.parquet(f"{path}/summary")
+
+    def evaluate() -> None:
+        predictions = predict_held_out(load.flights_by_line_number(), Sampling(seed), TreeSettings(seed=seed))
+        holdout_summary(predictions).write.parquet(f"{path}/summary")
+
+    bad_days = load.flights().where(~days_in_range())
+    run_concurrently(load.spark, evaluate, lambda: bad_days.write.parquet(f"{path}/bad_days"))
 
 
 def read_evaluation(spark: SparkSession, path: str) -> DataFrame:

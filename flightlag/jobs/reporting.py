@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlag.jobs.ingest import Load, write_load
 from flightlag.operators.csv_lines import diagnose
 from flightlag.operators.reports import RANKINGS_SCHEMA, REPORT_FIELDS, SUMMARY_SCHEMA, rankings_report, summary_report
+from flightlag.session import run_concurrently
 from flightlag.storage.files import publish_once
 from flightlag.storage.report_history import read_report, run_folder, write_report
 from flightlag.storage.scratch import temporary_folder
@@ -47,16 +48,18 @@ def _run_report(
     **options: Any,
 ) -> DataFrame:
     arguments = {"report": make_report.__name__, "input_dir": input_dir, "strict": strict, **options}
+    path, quarantine = run_folder(f"{report_dir}/history", run_id), run_folder(f"{report_dir}/quarantine", run_id)
 
     def write(staging: str) -> None:
         # The text is parsed once. Each section then scans only its own Parquet columns.
         with temporary_folder(spark, "load") as folder:
             write_load(spark, input_dir, folder, strict, REPORT_FIELDS)
             load = Load(spark, folder)
-            rejects = diagnose(load.quarantine())
-            publish_once(spark, run_folder(f"{report_dir}/quarantine", run_id), rejects.write.parquet, arguments)
-            write_report(make_report(load.flights(), **options), staging)
+            run_concurrently(
+                spark,
+                lambda: publish_once(spark, quarantine, diagnose(load.quarantine()).write.parquet, arguments),
+                lambda: write_report(make_report(load.flights(), **options), staging),
+            )
 
-    path = run_folder(f"{report_dir}/history", run_id)
     publish_once(spark, path, write, arguments)
     return read_report(spark, path, schema)

@@ -12,7 +12,7 @@ from flightlag.ml.dictionaries import CODED_COLUMNS, Dictionaries
 from flightlag.ml.features import FEATURES, Feature, feature_vector, has_features, with_features
 from flightlag.ml.sampling import DEFAULT_SEED
 from flightlag.ml.training_set import TrainingSet, prepared
-from flightlag.session import map_concurrently, small_table
+from flightlag.session import run_concurrently, small_table
 from flightlag.storage.files import publish, receipt
 from flightlag.storage.scratch import temporary_folder
 
@@ -99,10 +99,13 @@ class DelayTree:
 
     def save(self, path: str) -> "DelayTree":
         """Publish the tree and its dictionaries as one folder, so that neither is ever seen without the other."""
-        parts = {"tree": self.model.save, "dictionaries": self.dictionaries.save}
 
         def write(staging: str) -> None:
-            map_concurrently(self._spark, lambda name: parts[name](f"{staging}/{name}"), list(parts))
+            run_concurrently(
+                self._spark,
+                lambda: self.model.save(f"{staging}/tree"),
+                lambda: self.dictionaries.save(f"{staging}/dictionaries"),
+            )
 
         publish(self._spark, path, write, {"features": [feature.name for feature in self.features]})
         return replace(self, saved_at=path)

@@ -34,6 +34,42 @@ TRAFFIC_SCHEMA = "section_no int, position int, item string, flights bigint"
 SUMMARY_SCHEMA = "section_no int, position int, item string, value double"
 RANKINGS_SCHEMA = f"{SUMMARY_SCHEMA}, total_flights bigint"
 
+SUMMARY_SECTIONS = {
+    1: "flights",
+    2: "busiest origins: flights",
+    3: "busiest destinations: flights",
+    4: "first aircraft by tail number: mean speed",
+    5: "first aircraft by tail number: standard deviation of speed",
+    6: "correlation of distance and speed",
+    7: "correlation of arrival and departure delay",
+    8: "weekdays: flights",
+    9: "weekdays: total hours of departure delay",
+    10: "percentage of flights that left over 20 minutes late",
+    11: "carriers with most of those flights: their percentage of them",
+}
+
+# {arrival} stands for the measure that the report is asked to use on the arrival side.
+RANKINGS_SECTIONS = {
+    1: "flights",
+    2: "busiest origins: flights",
+    3: "busiest destinations: flights",
+    4: "every origin: mean dep_delay",
+    5: "every origin: mean {arrival}",
+    6: "flights with dep_delay over 20",
+    7: "flights with {arrival} over 20",
+    8: "those two counts added",
+    9: "flights with both over 20",
+    10: "flights with dep_delay of 0 and {arrival} of 20",
+    11: "origins with most total dep_delay: flights over 0",
+    12: "destinations with most total {arrival}: flights over 0",
+    13: "origins with most total dep_delay: flights at 0",
+    14: "destinations with most total {arrival}: flights at 0",
+    15: "aircraft with the highest mean dep_delay",
+    16: "aircraft with the lowest mean dep_delay",
+    17: "aircraft with the highest mean {arrival}",
+    18: "aircraft with the lowest mean {arrival}",
+}
+
 
 def traffic_report(flights: DataFrame, airports: int = 5) -> DataFrame:
     """Sections: (1) the number of flights; (2, 3) the busiest origins and destinations.
@@ -48,15 +84,9 @@ def traffic_report(flights: DataFrame, airports: int = 5) -> DataFrame:
 
 
 def summary_report(flights: DataFrame, airports: int = 5, aircraft: int = 5, carriers: int = 10) -> DataFrame:
-    """Traffic, speed, correlation, weekday and carrier results.
-
-    1      the number of flights
-    2, 3   the busiest origins and destinations
-    4, 5   mean speed and its standard deviation for the first aircraft by tail number
-    6, 7   the correlation of distance with speed, and of arrival with departure delay
-    8, 9   flights and total hours of departure delay per weekday
-    10     the percentage of flights that left over 20 minutes late
-    11     the carriers with the largest share of those flights
+    """Traffic, speed, correlation, weekday and carrier results: the ``SUMMARY_SECTIONS``.
+
+    Sections with the same grouping share one aggregation, which scans only its own columns.
     """
     figures = {
         1: F.count("*"),
@@ -76,23 +106,11 @@ def summary_report(flights: DataFrame, airports: int = 5, aircraft: int = 5, car
 
 
 def rankings_report(flights: DataFrame, arrival: str = "sched_elapsed", airports: int = 5, k: int = 3) -> DataFrame:
-    """Means, counts and rankings of airports and aircraft by two measures, D and A.
-
-    D is the departure delay. A is the column named by ``arrival``: by default the scheduled
-    duration, or ``arr_delay`` for the true arrival delay.
-
-    1        the number of flights
-    2, 3     the busiest origins and destinations
-    4, 5     mean D and mean A of every origin
-    6, 7     flights with D over 20, and with A over 20
-    8, 9     those two counts added, and flights with both
-    10       flights with D of 0 and A of exactly 20
-    11, 12   origins with most total D and destinations with most total A: their flights over 0
-    13, 14   the same airports: their flights at exactly 0
-    15, 16   aircraft with the highest and the lowest mean D
-    17, 18   aircraft with the highest and the lowest mean A
-
-    In sections 11 to 14, ``total_flights`` counts all flights of the airport.
+    """Means, counts and rankings of airports and aircraft: the ``RANKINGS_SECTIONS``.
+
+    The departure side is measured by ``dep_delay`` and the arrival side by the column ``arrival``:
+    by default the scheduled duration, or ``arr_delay`` for the true arrival delay. In sections 11 to
+    14, ``total_flights`` counts all flights of the airport.
     """
     origins, dests, fleet = map_concurrently(
         flights.sparkSession,
@@ -103,13 +121,13 @@ def rankings_report(flights: DataFrame, arrival: str = "sched_elapsed", airports
             Profile.of(flights, "tail_number", "dep_delay", arrival),
         ],
     )
-    d_over, a_over = is_delayed("dep_delay"), is_delayed(arrival)
+    dep_over, arr_over = is_delayed("dep_delay"), is_delayed(arrival)
     figures = {
         1: F.count("*"),
-        6: F.count_if(d_over),
-        7: F.count_if(a_over),
-        8: F.count_if(d_over) + F.count_if(a_over),
-        9: F.count_if(d_over & a_over),
+        6: F.count_if(dep_over),
+        7: F.count_if(arr_over),
+        8: F.count_if(dep_over) + F.count_if(arr_over),
+        9: F.count_if(dep_over & arr_over),
         10: F.count_if(is_on_time("dep_delay") & (F.col(arrival) == NOTABLE_DELAY)),
     }
     every_origin = with_row_index(SizedTable.measure(origins.table), [], lowest_first("origin"), "index")
@@ -129,6 +147,14 @@ def rankings_report(flights: DataFrame, arrival: str = "sched_elapsed", airports
     )
 
 
+def for_reading(report: DataFrame, sections: dict[int, str], **measures: str) -> DataFrame:
+    """A report in reading order, with each section's title beside its number."""
+    titles = F.lit([title.format(**measures) for _, title in sorted(sections.items())])
+    entry = [name for name in report.columns if name != "section_no"]
+    titled = report.select("section_no", F.element_at(titles, F.col("section_no")).alias("section"), *entry)
+    return titled.orderBy("section_no", "position")
+
+
 def _sections(
     entries: DataFrame, item: str, values: dict[int, str], value_type: str = "double", keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -58,3 +58,8 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at the same time, and wait for all of them."""
+    map_concurrently(spark, lambda action: action(), actions)

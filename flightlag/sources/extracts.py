@@ -2,6 +2,7 @@
 
 An extract is a file, or a folder named ``*.csv`` that holds its parts in name order, which is how
 Spark and Hadoop export a large one. Either way it is split among tasks like any text input.
+Extracts are told apart by name alone, also where they lie in different subfolders.
 """
 
 from urllib.parse import unquote

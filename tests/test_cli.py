@@ -1,10 +1,9 @@
 """The command line, from arguments to written results."""
 
-import shutil
-
 import pytest
 
 from flightlag.cli import main
+from flightlag.operators.reports import RANKINGS_SECTIONS, SUMMARY_SECTIONS
 from flightlag.plans.catalog import named_queries
 from flightlag.sources.tables import read_flights
 from tests.builders import EIGHT_LINES, HEADER, write_extracts
@@ -52,14 +51,21 @@ def test_bad_arguments_are_refused_before_spark_starts(arguments):
 def test_from_extracts_to_scores(run, extracts, awkward_data, tmp_path):
     assert rows(run("ingest", extracts, tmp_path, "--strict"), "loaded_rows") == [(8,)]
     assert run("train", tmp_path / "load/area=flights", tmp_path / "model", "--max-depth", 2).count() == 8
-    scores = run("score", f"{awkward_data}/flight_schedule.parquet", tmp_path / "model", tmp_path)
 
-    (tmp_path / "planned").mkdir()
-    shutil.copy(f"{awkward_data}/flight_schedule.parquet", tmp_path / "planned")
-    streamed = run("stream-model", "scoring", tmp_path / "model", tmp_path / "planned", tmp_path / "live")
+    schedule = f"{awkward_data}/flight_schedule.parquet"
+    scores = run("score", schedule, tmp_path / "model", tmp_path)
+    streamed = run("stream-model", "scoring", tmp_path / "model", schedule, tmp_path / "live")
     assert rows(streamed) == rows(scores)
 
 
+def test_reports_are_shown_with_their_section_titles(run, extracts, tmp_path):
+    summary = run("summary", extracts, tmp_path / "summaries", "--run-id", "june")
+    assert rows(summary.select("section_no", "section").distinct()) == list(SUMMARY_SECTIONS.items())
+    rankings = run("rankings", extracts, tmp_path / "rankings", "--run-id", "june", "--arrival", "arr_delay")
+    assert rows(rankings.select("section_no").distinct()) == [(number,) for number in RANKINGS_SECTIONS]
+    assert rows(rankings.where("section_no = 7"), "section", "value") == [("flights with arr_delay over 20", 4)]
+
+
 def test_analysis_can_stop_early(run, extracts, tmp_path):
     listing = run("analyse", extracts, tmp_path / "out", "--run-id", "june", "--stop-after", "flight_csv_rejects")
     assert rows(listing) == [("flight_csv_ingest", 8, 1), ("flight_csv_rejects", 0, 1)]

@@ -11,10 +11,11 @@ import pytest
 from flightlag import schema
 from flightlag.jobs.prediction import predict_schedule, train_and_save
 from flightlag.ml.features import examples_of
+from flightlag.operators.copies import without_copies
 from flightlag.operators.speed import speed_by_aircraft
 from flightlag.sources.tables import read_feed, read_flights, read_schedule
 from flightlag.storage.change_log import ChangeLog
-from flightlag.streaming import carrier_share, ingest, predictions, statistics
+from flightlag.streaming import carrier_share, ingest, predictions, runtime, statistics
 from flightlag.streaming.runtime import await_all, results_of, start_updating, watch_extracts, watch_table
 from tests.builders import (
     EIGHT_LINES,
@@ -109,7 +110,16 @@ def test_aircraft_speed_counts_each_message_once(spark, awkward_data, tmp_path):
     assert_rows(statistics.read_aircraft_speed(spark, output), rows(expected))
 
 
-def test_only_a_message_s_own_times_make_it_late(spark, tmp_path):
+def test_a_flood_of_copies_never_reaches_the_shuffle(spark, tmp_path):
+    pq.write_table(arrow_table([message(1, 1)] * 5000 + [message(2, 2)], schema.FEED), tmp_path / "flood.parquet")
+    distinct = without_copies(watch_table(spark, str(tmp_path), schema.FEED), "message_id")
+    query = runtime.start(spark, distinct.writeStream.format("noop"), f"{tmp_path}/_checkpoint", every=None)
+    await_all(query)
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
+def test_lateness_does_not_depend_on_the_order_of_reading(spark, tmp_path):
     next_week = MONTH_START + timedelta(days=7)
     newest = message(1, 1, sched_dep_at=next_week, received_at=next_week, dep_delay=None)
     at_the_limit = message(2, 2, received_at=MONTH_START + timedelta(hours=24), dep_delay=21.0)
