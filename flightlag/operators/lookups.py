@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlag.storage.scratch import SizedTable, checkpoint
 
-# With this many of the commonest keys taken out, no other key can hold over 0.01% of the rows.
+# A key is hot if it holds more than one in this many rows, so there are fewer hot keys than this.
 HOT_KEYS = 10_000
 
 _BYTES_PER_ID = 16
@@ -18,21 +18,21 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a lookup that is unique in ``keys``. A null key matches a null key.
 
-    A small lookup is broadcast. Of a large one, only the entries of the commonest keys are, so that
-    the rows of those keys never meet in one task; all other rows go through a shuffle join.
+    A small lookup is broadcast. Of a large one, only the entries of the hot keys are, so that
+    the rows of such a key never meet in one task; all other rows go through a shuffle join.
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Pass ``hot_keys=0`` for rows whose keys
     are known to be rare, such as ids.
     """
     if lookup.is_small:
         return join_null_safe(rows, F.broadcast(lookup.rows), keys, how)
-    if hot_keys == 0 or rows.isStreaming:
-        return join_null_safe(rows, lookup.rows.hint("merge"), keys, how)
+    shuffled = lookup.rows.hint("merge")
+    hot = None if hot_keys == 0 or rows.isStreaming else _hot_keys(rows, keys, hot_keys)
+    if hot is None:
+        return join_null_safe(rows, shuffled, keys, how)
 
-    frequencies = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(checkpoint(frequencies.orderBy(F.desc("_rows"), *keys).limit(hot_keys).select(*keys)))
     hot_entries = F.broadcast(join_null_safe(lookup.rows, hot, keys, "left_semi"))
     hot_part = join_null_safe(join_null_safe(rows, hot, keys, "left_semi"), hot_entries, keys, how)
-    other_part = join_null_safe(join_null_safe(rows, hot, keys, "left_anti"), lookup.rows.hint("merge"), keys, how)
+    other_part = join_null_safe(join_null_safe(rows, hot, keys, "left_anti"), shuffled, keys, how)
     return hot_part.unionByName(other_part)
 
 
@@ -52,3 +52,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys that hold more than one in ``limit`` rows, ready to be broadcast; None if there are none."""
+    frequencies = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    fair_share = frequencies.agg(F.sum("_rows") / limit).scalar()
+    hot = checkpoint(frequencies.where(F.col("_rows") > fair_share).select(*keys))
+    return None if hot.isEmpty() else F.broadcast(hot)

@@ -21,7 +21,7 @@ def skewed_keys(count):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-@pytest.mark.parametrize("hot_keys", [0, 2])
+@pytest.mark.parametrize("hot_keys", [0, 2, 8], ids=["unchecked", "none_hot", "some_hot"])
 def test_lookup(spark, either_size, how, hot_keys):
     keyed = list(enumerate(skewed_keys(200)))
     values = {"hot": 1, "": 2, "a": 3, "unused": 4} | ({None: 5} if how == "left" else {})

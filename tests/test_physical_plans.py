@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightlag.operators.csv_lines import parse_flights, sort_lines
+from flightlag.operators.lookups import join_lookup
 from flightlag.operators.messages import winning_messages
+from flightlag.operators.windows import with_running_totals
 from flightlag.plans.catalog import named_queries
 from flightlag.schema import RECORD_FIELDS
 from flightlag.sources.tables import read_archived_lines, read_feed
+from flightlag.storage.scratch import SizedTable
 from tests.builders import HEADER
 
 # The JVM interprets a method of more bytecodes than this, and never compiles it.
@@ -58,13 +62,35 @@ def test_group_limits_apply_before_the_shuffle(spark, small_data, plan, explain)
         assert re.search(r"row_number\(\), \d, Partial", text)
 
 
-@pytest.mark.parametrize("name", ["aircraft_scorecard", "delay_threshold_curve", "worst_origin_flights"])
-def test_windows_over_large_tables_work_on_slices(plan, nothing_is_small, name):
-    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan(name))
-    assert all("_slice" in window for window in windows)
+def test_legs_are_deduplicated_ordered_and_chained_in_one_shuffle(plan):
+    assert operators(plan("delay_chains")).count("Exchange") == 1
+
+
+def test_windows_over_large_tables_work_on_slices(plan, nothing_is_small):
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan("delay_threshold_curve"))
+    assert windows and all("_slice" in window for window in windows)
+
+
+@pytest.mark.parametrize("name", ["aircraft_scorecard", "worst_origin_flights"])
+def test_rows_of_large_tables_look_their_rank_up(plan, nothing_is_small, name):
+    assert "Window" not in operators(plan(name))
 
 
 @pytest.mark.parametrize("parse", [sort_lines, parse_flights])
 def test_the_parser_stays_short_enough_to_be_compiled(spark, small_data, explain, parse):
     code = explain(parse(read_archived_lines(spark, small_data), HEADER), "codegen")
     assert max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)) < LONGEST_COMPILED_METHOD
+
+
+def test_rows_of_a_hot_key_stay_spread_over_their_tasks(spark, nothing_is_small):
+    skewed = spark.range(0, 90_000, 1, 6).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    lookup = SizedTable.store(spark.range(90_000).selectExpr("id AS key", "-id AS value"))
+    joined = join_lookup(skewed, lookup, ["key"]).withColumn("task", F.spark_partition_id())
+    assert [row["count"] for row in joined.where("key = 0").groupBy("task").count().collect()] == [5_000] * 6
+
+
+def test_one_large_group_is_summed_by_many_tasks(spark, nothing_is_small):
+    one_group = SizedTable.store(spark.range(80_000).selectExpr("'hot' AS key", "id", "1 AS n"))
+    summed = with_running_totals(one_group, ["key"], ["id"], ["n"]).withColumn("task", F.spark_partition_id())
+    sizes = [row["count"] for row in summed.where("n_before = id").groupBy("task").count().collect()]
+    assert sum(sizes) == 80_000 and max(sizes) <= 2 * 80_000 / spark.sparkContext.defaultParallelism
