@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from flightlag import schema
 from flightlag.jobs.corrections import FlightStore
@@ -129,8 +130,8 @@ def _stream_table(
 
 def _field_and_number(text: str) -> tuple[str, float]:
     field, _, number = text.partition("=")
-    if field not in schema.RECORD_FIELDS:
-        raise argparse.ArgumentTypeError(f"{field!r} is not a field of a flight")
+    if field not in schema.RECORD_FIELDS or not isinstance(schema.RECORD[field].dataType, NumericType):
+        raise argparse.ArgumentTypeError(f"{field!r} is not a numeric field of a flight")
     return field, float(number)
 
 

@@ -50,7 +50,7 @@ class Load:
     path: str
 
     def flights(self) -> DataFrame:
-        """The typed flight table, with each flight's ``file_name``. Streamed flights have no ``flight_id``."""
+        """The typed flight table, with each flight's ``file_name``."""
         return self._lines().where(F.col(AREA) == FLIGHTS).select("flight_id", "file_name", *schema.RECORD_FIELDS)
 
     def flights_by_line_number(self) -> DataFrame:

@@ -2,23 +2,24 @@
 
 from collections.abc import Callable
 
-from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml import Pipeline, Transformer
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.functions.measures import percent
 from flightlag.ml.dictionaries import Dictionaries
-from flightlag.ml.features import arities, examples_of, feature_vector, with_features
+from flightlag.ml.features import arities, category_metadata, examples_of, feature_vector, with_features
 from flightlag.ml.metrics import label_counts, ranking_quality
 from flightlag.ml.sampling import TEST, Sampling
 from flightlag.ml.training_set import TrainingSet, prepared
 from flightlag.ml.tree import DelayTree, TreeSettings
 from flightlag.session import map_concurrently, small_table
 
-# A fitted classifier: it adds the ``probability`` of a long delay to the rows of a ``TrainingSet``.
+# A fitted classifier: it gives the rows of a ``TrainingSet`` their ``label`` and the ``probability`` of a long delay.
 Scorer = Callable[[DataFrame], DataFrame]
 
 FOREST_SHAPE = {"numTrees": 16, "maxDepth": 6, "minInstancesPerNode": 20}
@@ -89,27 +90,33 @@ def _fit_forest(training: TrainingSet, seed: int) -> Scorer:
 def _fit_logistic(training: TrainingSet, seed: int) -> Scorer:
     if training.rows.isEmpty():
         return _fit_majority(training, seed)
-    model = LogisticRegression(**LOGISTIC_FIT, featuresCol="indicators").fit(_with_indicators(training, training.rows))
-    return lambda rows: _with_probability(model, _with_indicators(training, rows))
+    levels = _levels(training)
+    indicators = [f"{name}_indicators" for name in levels]
+    stages = [
+        OneHotEncoder(inputCols=list(levels), outputCols=indicators, dropLast=False),
+        VectorAssembler(inputCols=indicators, outputCol="features"),
+        LogisticRegression(**LOGISTIC_FIT),
+    ]
 
+    def as_levels(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slots", vector_to_array("features")).select("label", *levels.values())
 
-def _with_indicators(training: TrainingSet, rows: DataFrame) -> DataFrame:
-    """One-hot encode all slots in a single step, several times faster than an encoder for each."""
-    categories = arities(training.dictionaries.sizes)
-    positions, width = [], 0
+    model = Pipeline(stages=stages).fit(as_levels(training.rows))
+    return lambda rows: _with_probability(model, as_levels(rows))
+
+
+def _levels(training: TrainingSet) -> dict[str, Column]:
+    """Each element of the array ``slots`` as a category, by the name of its feature."""
+    categories, levels = arities(training.dictionaries.sizes), {}
     for slot, feature in enumerate(training.features):
         if feature.categorical:
-            level, levels = f"slots[{slot}]", categories[feature.name]
+            level, arity = f"slots[{slot}]", max(categories[feature.name], 2)
         else:
-            level = f"greatest(0, least({_LAST_HOUR}, slots[{slot}] / {_ONE_HOUR[feature.name]}))"
-            levels = _LAST_HOUR + 1
-        positions.append(f"string({width} + int({level}))")
-        width += levels
-    rows = rows.withColumn("slots", vector_to_array("features"))
-    rows = rows.withColumn("positions", F.expr(f"array({', '.join(positions)})"))
-    vocabulary = [str(position) for position in range(width)]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "positions", "indicators").transform(rows)
+            level = f"int(greatest(0, least({_LAST_HOUR}, slots[{slot}] / {_ONE_HOUR[feature.name]})))"
+            arity = _LAST_HOUR + 1
+        levels[feature.name] = F.expr(level).alias(feature.name, metadata=category_metadata(arity))
+    return levels
 
 
-def _with_probability(model: ProbabilisticClassificationModel, rows: DataFrame) -> DataFrame:
+def _with_probability(model: Transformer, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumn("probability", vector_to_array("probability")[1])

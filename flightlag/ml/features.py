@@ -56,10 +56,10 @@ def has_features() -> Column:
     return F.expr(" AND ".join(f"{source} IS NOT NULL" for source in FEATURE_SOURCES)) & days_in_range()
 
 
-def examples_of(flights: DataFrame, threshold: float = LONG_DELAY, key: str = "flight_id") -> DataFrame:
-    """The flights that a model can learn from: their ``key``, feature fields, departure delay and ``label``."""
+def examples_of(flights: DataFrame, threshold: float = LONG_DELAY, keep: Sequence[str] = ("flight_id",)) -> DataFrame:
+    """The flights that a model can learn from: the columns to ``keep``, feature fields, delay and ``label``."""
     usable = flights.where(has_features() & F.col("dep_delay").isNotNull())
-    return usable.select(key, *FEATURE_SOURCES, "dep_delay", label(threshold).alias("label"))
+    return usable.select(*keep, *FEATURE_SOURCES, "dep_delay", label(threshold).alias("label"))
 
 
 def with_features(flights: DataFrame, dictionaries: Dictionaries) -> DataFrame:
@@ -81,6 +81,11 @@ def arities(dictionary_sizes: Mapping[str, int]) -> dict[str, int]:
     return {feature.name: by_source[feature.source] for feature in FEATURES if feature.categorical}
 
 
+def category_metadata(arity: int) -> dict:
+    """Marks a column as having that many categories, which spares a learner the pass to count them."""
+    return {"ml_attr": {"type": "nominal", "num_vals": arity}}
+
+
 def categorical_slots(flights: DataFrame, max_bins: int) -> DataFrame:
     """Each categorical slot, its arity on these flights, and whether ``max_bins`` bins cover it."""
     sizes = dict.fromkeys(CODED_COLUMNS, 0) | dict(distinct_values(flights).groupBy("feature").count().collect())

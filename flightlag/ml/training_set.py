@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.ml.dictionaries import Dictionaries
-from flightlag.ml.features import FEATURES, Feature, arities, feature_vector, with_features
+from flightlag.ml.features import FEATURES, Feature, arities, category_metadata, feature_vector, with_features
 from flightlag.storage.scratch import checkpoint
 
 # Examples that come from only a file or two are spread over this many tasks, cores permitting.
@@ -20,9 +20,6 @@ _CACHED_SPLITS_PER_CORE = 2
 # Merging equal examples costs a shuffle, which pays once it shrinks them by this factor.
 _WORTH_MERGING = 3
 
-# Marks the label as having two classes, which spares a learner the pass to count them.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -73,7 +70,7 @@ def prepared(
     splits, cores = examples.rdd.getNumPartitions(), examples.sparkSession.sparkContext.defaultParallelism
     if splits < min(cores, _MIN_TASKS):
         examples = examples.repartition(min(cores, _MIN_TASKS), "flight_id")
-    label = F.col("label").alias("label", metadata=_TWO_CLASSES)
+    label = F.col("label").alias("label", metadata=category_metadata(2))
     rows = with_features(examples, dictionaries)
     rows = rows.select("flight_id", label, "dep_delay", feature_vector(dictionaries, features))
     try:

@@ -1,6 +1,7 @@
 """Loading CSV extracts as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlag.jobs.ingest import LOAD_SETTINGS, Load
@@ -10,8 +11,12 @@ from flightlag.streaming.runtime import start
 
 
 def start_csv_ingest(lines: DataFrame, header: str | None, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Append the lines of ``watch_extracts`` to a ``Load``. A batch's flights and rejects are committed together."""
-    writer = sort_lines(lines, header).writeStream.format("parquet").partitionBy(AREA)
+    """Append the lines of ``watch_extracts`` to a ``Load``. A batch's flights and rejects are committed together.
+
+    A stream cannot number its rows, so each flight is stored with a random 64-bit ``flight_id``.
+    """
+    rows = sort_lines(lines, header).withColumn("flight_id", F.xxhash64(F.uuid()))
+    writer = rows.writeStream.format("parquet").partitionBy(AREA)
     with preferring(lines.sparkSession, LOAD_SETTINGS):
         return start(lines.sparkSession, writer.option("path", f"{output_dir}/load"), f"{output_dir}/checkpoint", every)
 

@@ -37,7 +37,8 @@ def start_prediction_accuracy(
     feed: DataFrame, model_dir: str, output_dir: str, horizon: str | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep the saved tree's accuracy per day of the month current, from each flight's first record."""
-    scored = DelayTree.load(feed.sparkSession, model_dir).score(examples_of(first_records(feed), key="message_id"))
+    outcomes = examples_of(first_records(feed), keep=["message_id", "received_at"])
+    scored = DelayTree.load(feed.sparkSession, model_dir).score(outcomes)
     is_scored = F.col("status") == SCORED
     days = (
         without_redeliveries(scored, ["day_of_month", "status", "label", "prediction"], horizon)

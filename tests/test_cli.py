@@ -81,6 +81,12 @@ def test_a_store_is_created_and_updated(run, awkward_data, tmp_path):
     assert rows(entries.where("is_new"), "feature", "value") == [("carrier", "NEW"), ("origin", "ZZZ")]
 
 
+def test_compacting_a_flight_store_keeps_its_rows(run, awkward_data, tmp_path):
+    run("create-store", "flights", f"{awkward_data}/flights.parquet", tmp_path)
+    merged = run("update-store", "flights", f"{awkward_data}/flight_feed.parquet", tmp_path)
+    assert rows(run("compact-store", tmp_path)) == rows(merged)
+
+
 def test_refusals_are_reported_in_one_message(run, tmp_path):
     # The corrupted line is made up for the test.
     extracts = write_extracts(tmp_path / "extracts", {"june.csv": [HEADER, "cut"]})

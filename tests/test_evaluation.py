@@ -18,7 +18,7 @@ from flightlag.ml.tree import DelayTree, TreeSettings
 from flightlag.ml.tuning import cross_validate_depths
 from flightlag.plans import models
 from flightlag.plans.features import EXAMPLES_SQL
-from flightlag.session import small_table
+from flightlag.session import map_concurrently, small_table
 from flightlag.sources.tables import read_flights
 from tests.comparing import assert_rows, rows, run_sql
 
@@ -28,6 +28,24 @@ def label_counts(medium_data):
     return Counter(run_sql(EXAMPLES_SQL, medium_data)["label"].to_pylist())
 
 
+@pytest.fixture(scope="module")
+def results(spark, medium_data):
+    """The model queries by name, fitted side by side."""
+    queries = [
+        models.predict_delays,
+        models.prediction_accuracy,
+        models.confusion_by_carrier,
+        models.later_days_backtest,
+        models.alert_cutoff_curve,
+        models.tree_depth_selection,
+        models.rebalance_rate_comparison,
+        models.delay_model_comparison,
+        models.delay_minutes_regression,
+        models.delay_feature_importance,
+    ]
+    return dict(map_concurrently(spark, lambda query: (query.__name__, query(spark, medium_data)), queries))
+
+
 def test_accuracy_and_confusion_skip_unscored_rows(spark):
     verdicts = [(1.0, 1.0)] * 4 + [(0.0, 1.0)] * 3 + [(1.0, 0.0)] * 2 + [(0.0, 0.0)] * 11 + [(1.0, None)] * 9
     scored = small_table(spark, verdicts, "label double, prediction double")
@@ -55,8 +73,8 @@ def test_a_leaf_exactly_at_a_cutoff_is_flagged(spark):
     assert_rows(cutoff_curve(scored), expected)
 
 
-def test_held_out_predictions_beat_the_commoner_label(spark, medium_data, label_counts):
-    predictions = models.predict_delays(spark, medium_data).collect()
+def test_held_out_predictions_beat_the_commoner_label(results, label_counts):
+    predictions = results["predict_delays"].collect()
     assert Counter(row.label for row in predictions) == label_counts
     assert all((row.side == "test") == (row.prediction is not None) for row in predictions)
     cells = Counter((row.prediction, row.label) for row in predictions if row.side == "test")
@@ -64,9 +82,9 @@ def test_held_out_predictions_beat_the_commoner_label(spark, medium_data, label_
     assert correct / tested >= (cells[0, 0] + cells[1, 0]) / tested + 0.02
 
     overall = [(tested - correct, 100 * (tested - correct) / tested, correct, 100 * correct / tested)]
-    assert_rows(models.prediction_accuracy(spark, medium_data), overall)
+    assert_rows(results["prediction_accuracy"], overall)
 
-    carriers = models.confusion_by_carrier(spark, medium_data).collect()
+    carriers = results["confusion_by_carrier"].collect()
     totals = [sum(row[name] for row in carriers) for name in ("examples", "true_pos", "false_pos", "false_neg")]
     assert totals == [label_counts.total(), cells[1, 1], cells[1, 0], cells[0, 1]]
     for row in carriers:
@@ -89,16 +107,16 @@ def test_later_labels_do_not_reach_the_backtest(spark, small_data):
     assert before == after and all(probability is not None for _, probability in after)
 
 
-def test_backtest_ranks_later_flights(spark, medium_data):
-    predictions = models.later_days_backtest(spark, medium_data)
+def test_backtest_ranks_later_flights(results, medium_data):
+    predictions = results["later_days_backtest"]
     examples = run_sql(EXAMPLES_SQL, medium_data).to_pylist()
     later = sorted((e["flight_id"], e["day_of_month"], e["label"]) for e in examples if e["day_of_month"] > 21)
     assert rows(predictions, "flight_id", "day_of_month", "label") == later
     assert ranking_quality(predictions).first().auc >= 0.65
 
 
-def test_alerts_at_fifty_percent_are_useful(spark, medium_data):
-    curve = {row.cutoff_pct: row for row in models.alert_cutoff_curve(spark, medium_data).collect()}
+def test_alerts_at_fifty_percent_are_useful(results):
+    curve = {row.cutoff_pct: row for row in results["alert_cutoff_curve"].collect()}
     assert curve[0].false_neg == curve[0].true_neg == 0
     assert curve[50].true_pos > 0.5 * curve[0].true_pos
     assert curve[50].false_pos < 0.15 * curve[0].false_pos
@@ -107,32 +125,36 @@ def test_alerts_at_fifty_percent_are_useful(spark, medium_data):
 def test_cutting_a_deep_tree_equals_fitting_a_shallow_one(spark, small_data):
     flights = read_flights(spark, small_data)
     examples, dictionaries = examples_of(flights), Dictionaries.build(flights)
-    correct = Counter()
-    for depth in (1, 3, 5):
+
+    def correct_at(depth):
+        right = 0
         for number in range(2):
             tree = DelayTree.fit(examples.where(fold(2) != number), dictionaries, TreeSettings(max_depth=depth))
-            correct[depth] += tree.score(examples.where(fold(2) == number)).where("prediction = label").count()
+            right += tree.score(examples.where(fold(2) == number)).where("prediction = label").count()
+        return depth, right
+
+    correct = dict(map_concurrently(spark, correct_at, (1, 3, 5)))
     best, count = max(correct, key=correct.get), examples.count()
     expected = [(depth, count, right, 100 * right / count, depth == best) for depth, right in correct.items()]
     assert_rows(cross_validate_depths(flights, depths=(1, 3, 5), folds=2), expected)
 
 
-def test_the_chosen_depth_beats_the_commoner_label(spark, medium_data, label_counts):
-    [chosen] = models.tree_depth_selection(spark, medium_data).where("chosen").collect()
+def test_the_chosen_depth_beats_the_commoner_label(results, label_counts):
+    [chosen] = results["tree_depth_selection"].where("chosen").collect()
     assert chosen.examples == label_counts.total()
     assert chosen.correct_pct >= 100 * label_counts[0] / label_counts.total() + 2
 
 
-def test_thinning_raises_both_hits_and_false_alarms(spark, medium_data, label_counts):
-    by_rate = {row.keep_pct: row for row in models.rebalance_rate_comparison(spark, medium_data).collect()}
+def test_thinning_raises_both_hits_and_false_alarms(results, label_counts):
+    by_rate = {row.keep_pct: row for row in results["rebalance_rate_comparison"].collect()}
     assert len({(row.true_pos + row.false_neg, row.false_pos + row.true_neg) for row in by_rate.values()}) == 1
     for keep_pct, row in by_rate.items():
         assert row.train_rows == pytest.approx(0.7 * (label_counts[1] + label_counts[0] * keep_pct / 100), rel=0.06)
     assert by_rate[10].true_pos > by_rate[100].true_pos and by_rate[10].false_pos > by_rate[100].false_pos
 
 
-def test_every_rival_beats_the_majority_vote(spark, medium_data, label_counts):
-    rivals = {row.model: row for row in models.delay_model_comparison(spark, medium_data).collect()}
+def test_every_rival_beats_the_majority_vote(results, label_counts):
+    rivals = {row.model: row for row in results["delay_model_comparison"].collect()}
     majority = rivals.pop("majority")
     assert (majority.auc, majority.examples) == (0.5, label_counts.total())
     assert sorted(rivals) == ["forest", "logistic", "tree"]
@@ -140,8 +162,8 @@ def test_every_rival_beats_the_majority_vote(spark, medium_data, label_counts):
         assert row.test_rows == majority.test_rows and row.correct > majority.correct and row.auc >= 0.7
 
 
-def test_predicted_minutes_beat_the_mean(spark, medium_data):
-    predictions = models.delay_minutes_regression(spark, medium_data).collect()
+def test_predicted_minutes_beat_the_mean(results):
+    predictions = results["delay_minutes_regression"].collect()
     assert all((row.side == "test") == (row.predicted_minutes is not None) for row in predictions)
     mean = statistics.mean(row.dep_delay for row in predictions if row.side == "train")
     actual, predicted = zip(*((row.dep_delay, row.predicted_minutes) for row in predictions if row.side == "test"))
@@ -149,8 +171,8 @@ def test_predicted_minutes_beat_the_mean(spark, medium_data):
     assert statistics.correlation(actual, predicted) > 0.3
 
 
-def test_the_tree_relies_on_day_hour_and_carrier(spark, medium_data):
-    share = dict(rows(models.delay_feature_importance(spark, medium_data), "feature", "importance"))
+def test_the_tree_relies_on_day_hour_and_carrier(results):
+    share = dict(rows(results["delay_feature_importance"], "feature", "importance"))
     weakest_cause = min(share["day_of_month"], share["sched_dep_time"], share["carrier"])
     assert weakest_cause > max(share["sched_elapsed"], share["day_of_week"])
 

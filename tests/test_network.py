@@ -7,7 +7,8 @@ import pytest
 
 from flightlag.operators.linear_systems import NotConverged
 from flightlag.operators.network import adjusted_delays, hub_rank
-from tests.builders import awkward_records, flight, flights_frame
+from flightlag.plans.network import adjusted_delay_effects, airport_hub_rank
+from tests.builders import awkward_records, awkward_tables, flight, flights_frame
 from tests.comparing import assert_rows
 
 
@@ -59,6 +60,12 @@ def test_equal_delays_leave_nothing_to_adjust(spark, either_size):
     assert_rows(adjusted_delays(flights_frame(spark, records)), least_squares_delays(records))
 
 
+def test_named_queries(spark, awkward_data):
+    records = awkward_tables()["flights"]
+    assert_rows(airport_hub_rank(spark, awkward_data), simulated_hub_rank(records))
+    assert_rows(adjusted_delay_effects(spark, awkward_data), least_squares_delays(records))
+
+
 def test_no_usable_flights(spark):
     unusable = flights_frame(spark, [flight(origin=None)])
     assert hub_rank(unusable).isEmpty()

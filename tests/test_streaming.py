@@ -55,6 +55,15 @@ def lose_last_commit(output_dir):
         path.unlink()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def few_state_partitions(spark):
+    """Every state partition costs a store and several files per batch, however few rows it holds."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 @pytest.fixture(scope="module")
 def tree(spark, awkward_data, tmp_path_factory):
     return train_and_save(read_flights(spark, awkward_data), f"{tmp_path_factory.mktemp('tree')}/model")
@@ -72,10 +81,10 @@ def test_csv_files_are_loaded_once(spark, tmp_path):
     write_extracts(tmp_path / "input", {"a.csv": [*EIGHT_LINES[2:], HEADER]})
     os.utime(tmp_path / "input" / "a.csv", (MONTH_START.timestamp(), MONTH_START.timestamp()))
     run()
-    assert_rows(
-        ingest.streamed_load(spark, f"{tmp_path}/output").file_totals(),
-        [("a.csv", 1, 6, 0, 2960, 144), ("b.csv", 1, 2, 2, 800, 20), ("c.csv", 1, 0, 1, 0, 0)],
-    )
+    load = ingest.streamed_load(spark, f"{tmp_path}/output")
+    totals = [("a.csv", 1, 6, 0, 2960, 144), ("b.csv", 1, 2, 2, 800, 20), ("c.csv", 1, 0, 1, 0, 0)]
+    assert_rows(load.file_totals(), totals)
+    assert len(set(rows(load.flights(), "flight_id"))) == 8
 
 
 def test_airport_ranking_is_current_after_each_batch(spark, tmp_path):
@@ -188,8 +197,10 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     try:
         pq.write_table(arrow_table([flight()], schema.FLIGHTS), tmp_path / "batch.parquet")
         (tmp_path / "batch.parquet").rename(job.input / "batch.parquet")
-        while statistics.read_airport_delays(spark, str(job.output)).isEmpty():
-            query.processAllAvailable()
+        # The first wait may end on a look at the folder that began before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert rows(statistics.read_airport_delays(spark, str(job.output)), "total_flights") == [(1,)]
         assert query.isActive
     finally:
         query.stop()
@@ -206,8 +217,9 @@ def test_streamed_scores_equal_batch_scores(spark, awkward_data, tree, tmp_path)
     assert rows(predictions.read_delay_scores(spark, output)) == rows(expected)
 
 
-def test_daily_accuracy_equals_batch_accuracy(spark, awkward_data, tree, tmp_path):
-    start = partial(predictions.start_prediction_accuracy, model_dir=tree.saved_at)
+@pytest.mark.parametrize("horizon", [None, "30 days"])
+def test_daily_accuracy_equals_batch_accuracy(spark, awkward_data, tree, tmp_path, horizon):
+    start = partial(predictions.start_prediction_accuracy, model_dir=tree.saved_at, horizon=horizon)
     feed = awkward_tables()["flight_feed"]
     job = WatchedFolder(spark, tmp_path, schema.FEED, start)
     job.deliver(feed[:250])

@@ -13,6 +13,8 @@ from flightlag.ml.features import FEATURES, examples_of
 from flightlag.ml.training_set import prepared
 from flightlag.ml.tree import DelayTree, TreeSettings
 from flightlag.plans.features import CATEGORICAL_ARITY_SQL, LABELED_VECTORS_SQL
+from flightlag.plans.models import score_schedule, train_delay_tree
+from flightlag.session import map_concurrently
 from flightlag.sources.tables import read_flights, read_schedule
 from tests.builders import awkward_records, flight, flights_frame, schedule_frame
 from tests.comparing import assert_rows, rows, sql_rows
@@ -104,6 +106,12 @@ def test_a_reloaded_tree_scores_the_same(spark, data_dir, tree, tmp_path):
     assert rows(written, "schedule_id") == rows(schedule.select("schedule_id").distinct())
 
 
+def test_named_queries_arrive_at_the_same_tree(spark, data_dir, tree):
+    nodes, scores = map_concurrently(spark, lambda query: query(spark, data_dir), [train_delay_tree, score_schedule])
+    assert rows(nodes) == rows(tree.node_table())
+    assert rows(scores) == rows(predict_schedule(read_schedule(spark, data_dir), tree))
+
+
 def test_flights_that_cannot_be_scored_say_why(spark):
     no_example = flight(origin="CCC", dep_delay=None)
     two_leaves = fit(spark, [flight(), flight(carrier="XB", dep_delay=41.0), no_example])
