@@ -52,7 +52,7 @@ def first_bad_field() -> Column:
     """``name`` and ``text`` of the leftmost numeric field that is missing or breaks its format; else null.
 
     This loops over the fields. Spelled out field by field, the generated method would be too long
-    for the JVM to compile, and every line would be parsed three times slower.
+    for the JVM to compile, and parsing would take nearly twice as long.
     """
     layout = ", ".join(f"struct('{name}' AS name, '{kind}' AS kind)" for name, kind in _TYPES.items())
     with_text = "(field, text) -> struct(field.name AS name, field.kind AS kind, text AS text)"

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightlag.operators.lookups import join_lookup
+from flightlag.operators.lookups import rows_without_ids
 from flightlag.operators.messages import PRECEDENCE, superseding, winning_messages
 from flightlag.schema import FEED, RECORD_FIELDS
-from flightlag.storage.scratch import SizedTable
 from flightlag.storage.versions import VersionedFolder
 
 _COLUMNS = ("flight_id", *PRECEDENCE, *RECORD_FIELDS)
@@ -44,8 +43,7 @@ class FlightStore:
     def read(self) -> DataFrame:
         """The current table. ``revision`` and ``message_id`` are null for a flight without messages."""
         changes = self._changes()
-        changed_ids = SizedTable.measure(changes.select("flight_id"))
-        unchanged = join_lookup(self._full(), changed_ids, ["flight_id"], "left_anti", hot_keys=0)
+        unchanged = rows_without_ids(self._full(), changes, "flight_id")
         return unchanged.unionByName(winning_messages(changes, RECORD_FIELDS))
 
     def compact(self) -> None:

@@ -1,7 +1,7 @@
 """How delays are distributed.
 
 Each analysis counts flights per distinct value and then walks along those counts. Delays and clock
-times repeat a great deal, so this shuffles less than a quantile sketch would, and it is exact.
+times repeat a great deal, so little is shuffled, and unlike a quantile sketch the result is exact.
 """
 
 from collections.abc import Sequence

@@ -73,7 +73,7 @@ class SizedTable:
     def is_small(self) -> bool:
         """Whether the whole table fits comfortably into one task's memory."""
         limit = self.rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
-        return self.byte_size <= int(limit)
+        return self.row_count == 0 or self.byte_size <= int(limit)
 
     def derive(self, table: DataFrame) -> "SizedTable":
         """Size a table that is made from this one and has no more rows, of about the same width.

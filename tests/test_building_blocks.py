@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlag.functions.moments import pearson, population_stddev
-from flightlag.operators.lookups import join_lookup
+from flightlag.operators.lookups import join_lookup, rows_with_ids, rows_without_ids
 from flightlag.operators.ranking import rank_groups, rank_rows
 from flightlag.operators.windows import with_previous, with_row_index, with_running_totals
-from flightlag.session import small_table
-from flightlag.storage.scratch import SizedTable
+from flightlag.session import preferring, small_table
+from flightlag.storage.scratch import SMALL_TABLE_SETTING, SizedTable
 from tests.comparing import assert_rows, rows
 
 
@@ -36,6 +36,15 @@ def test_lookup(spark, either_size, how, hot_keys):
     assert_rows(joined, expected[how])
 
 
+@pytest.mark.parametrize("small_bytes", ["1000", "-1"])
+@pytest.mark.parametrize("ids", [[], [3, 7, 7, 5], [9, 40]])
+def test_a_batch_divides_a_stored_table_in_two(spark, small_bytes, ids):
+    stored, batch = spark.range(10), small_table(spark, [(n,) for n in ids], "id bigint")
+    with preferring(spark, {SMALL_TABLE_SETTING: small_bytes}):
+        assert rows(rows_with_ids(stored, batch, "id")) == [(n,) for n in range(10) if n in ids]
+        assert rows(rows_without_ids(stored, batch, "id")) == [(n,) for n in range(10) if n not in ids]
+
+
 def test_running_totals(spark, either_size):
     table = [(key, place, place % 7) for place, key in enumerate(skewed_keys(300))]
     stored = SizedTable.store(small_table(spark, table, "key string, place int, n bigint"))
