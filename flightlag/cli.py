@@ -16,21 +16,22 @@ from flightlag.jobs.ingest import ingest_csv, list_rejects, load_whole_files
 from flightlag.jobs.origin_stats import OriginStats
 from flightlag.jobs.prediction import run_classifier, train_and_save, write_schedule_predictions
 from flightlag.jobs.reporting import run_rankings_report, run_summary_report
+from flightlag.ml.dictionaries import CODED_COLUMNS
 from flightlag.ml.sampling import DEFAULT_SEED
 from flightlag.ml.tree import TreeSettings
 from flightlag.operators.reports import RANKINGS_SECTIONS, SUMMARY_SECTIONS, for_reading
 from flightlag.plans.catalog import named_queries
 from flightlag.plans.quality import filter_flights
 from flightlag.session import build_session
-from flightlag.storage.files import publish_table
+from flightlag.storage.files import publish_table, require_unused
 from flightlag.streaming import carrier_share, ingest, predictions, statistics
 from flightlag.streaming.runtime import await_all, watch_extracts, watch_table
 
-# Per store: its class, the method that applies a batch, and the table that a batch comes from.
+# Per store: its class, the method that applies a batch, and the columns that a batch must have.
 _STORES = {
-    "flights": (FlightStore, FlightStore.merge, schema.FEED),
-    "dictionaries": (DictionaryStore, DictionaryStore.refresh, schema.RECORD),
-    "origin-stats": (OriginStats, OriginStats.add, schema.FEED),
+    "flights": (FlightStore, FlightStore.merge, schema.FEED.names),
+    "dictionaries": (DictionaryStore, DictionaryStore.refresh, CODED_COLUMNS),
+    "origin-stats": (OriginStats, OriginStats.add, schema.FEED.names),
 }
 
 # Per streaming job: the table it watches, the function that starts it and the one that reads its result.
@@ -83,24 +84,25 @@ def _rankings(spark: SparkSession, **arguments) -> DataFrame:
 
 
 def _train(spark: SparkSession, table: str, model_dir: str, **settings) -> DataFrame:
-    flights = spark.read.schema(schema.FLIGHTS).parquet(table)
+    require_unused(spark, model_dir)
+    flights = spark.read.parquet(table).select(*schema.FLIGHTS.names)
     return train_and_save(flights, model_dir, TreeSettings(**settings)).importances()
 
 
 def _score(spark: SparkSession, table: str, model_dir: str, output_dir: str) -> DataFrame:
-    schedule = spark.read.schema(schema.SCHEDULE).parquet(table)
+    schedule = spark.read.parquet(table).select(*schema.SCHEDULE.names)
     return write_schedule_predictions(schedule, model_dir, f"{output_dir}/predictions")
 
 
 def _create_store(spark: SparkSession, kind: str, table: str, store_dir: str) -> DataFrame:
     store_class, _, _ = _STORES[kind]
-    return store_class.create(spark.read.schema(schema.FLIGHTS).parquet(table), store_dir).read()
+    return store_class.create(spark.read.parquet(table).select(*schema.FLIGHTS.names), store_dir).read()
 
 
 def _update_store(spark: SparkSession, kind: str, table: str, store_dir: str) -> DataFrame:
-    store_class, apply_batch, batch_schema = _STORES[kind]
+    store_class, apply_batch, columns = _STORES[kind]
     store = store_class(spark, store_dir)
-    apply_batch(store, spark.read.schema(batch_schema).parquet(table))
+    apply_batch(store, spark.read.parquet(table).select(*columns))
     return store.read()
 
 

@@ -21,7 +21,7 @@ class FlightStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = VersionedFolder.existing(spark, path)
+        self._folder = VersionedFolder.holding(spark, path, "full")
 
     @classmethod
     def create(cls, flights: DataFrame, path: str) -> "FlightStore":

@@ -12,7 +12,7 @@ class DictionaryStore:
     """Dictionaries that are only ever appended to, so the codes a saved model uses stay valid."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = VersionedFolder.existing(spark, path)
+        self._folder = VersionedFolder.holding(spark, path, "entries")
 
     @classmethod
     def create(cls, flights: DataFrame, path: str) -> "DictionaryStore":

@@ -27,7 +27,7 @@ class OriginStats:
     """A mergeable summary per origin, committed together with the ids of the messages it has counted."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._folder = VersionedFolder.existing(spark, path)
+        self._folder = VersionedFolder.holding(spark, path, "summary")
 
     @classmethod
     def create(cls, flights: DataFrame, path: str) -> "OriginStats":

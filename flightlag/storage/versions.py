@@ -23,11 +23,11 @@ class VersionedFolder:
         self.path = path.rstrip("/")
 
     @classmethod
-    def existing(cls, spark: SparkSession, path: str) -> "VersionedFolder":
-        """Open a folder that must already hold a version, so that a mistyped path is not taken for an empty store."""
+    def holding(cls, spark: SparkSession, path: str, table: str) -> "VersionedFolder":
+        """Open a folder that must already hold the table, so that a wrong path is not taken for an empty store."""
         folder = cls(spark, path)
-        if folder.next_version() == 0:
-            raise FileNotFoundError(f"nothing has been committed in {path}")
+        if not any(folder._copies(table, folder._newest_first())):
+            raise FileNotFoundError(f"no version of '{table}' has been committed in {path}")
         return folder
 
     def next_version(self) -> int:

@@ -79,6 +79,13 @@ def test_a_store_is_created_and_updated(run, awkward_data, tmp_path):
     run("create-store", "dictionaries", f"{awkward_data}/flights.parquet", tmp_path)
     entries = run("update-store", "dictionaries", f"{awkward_data}/flight_schedule.parquet", tmp_path)
     assert rows(entries.where("is_new"), "feature", "value") == [("carrier", "NEW"), ("origin", "ZZZ")]
+    with pytest.raises(SystemExit, match="no version of 'full'"):
+        run("update-store", "flights", f"{awkward_data}/flight_feed.parquet", tmp_path)
+
+
+def test_a_table_of_the_wrong_kind_is_refused(run, awkward_data, tmp_path):
+    with pytest.raises(SystemExit, match="flight_id"):
+        run("train", f"{awkward_data}/flight_schedule.parquet", tmp_path / "model")
 
 
 def test_compacting_a_flight_store_keeps_its_rows(run, awkward_data, tmp_path):
