@@ -60,3 +60,21 @@ def binaries(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def lists(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Arrow lists, each with the elements between two offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), content)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Mix the bits of unsigned 64-bit integers, one to one."""
+    mixed = values * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> 29
+    return mixed
+
+
+def true_runs(flags: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal stretches of true flags within each run: the run's number, the start within it, the length."""
+    opens = np.append(opens_run(flags), True)
+    opens[offsets] = True
+    edges = np.flatnonzero(opens)
+    is_true = flags[edges[:-1]]
+    starts, lengths = edges[:-1][is_true], np.diff(edges)[is_true]
+    owners = np.searchsorted(offsets, starts, "right") - 1
+    return owners, starts - offsets[owners], lengths

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
 def doc_id() -> Column:
@@ -30,9 +31,13 @@ def digest(content: Column) -> Column:
     return F.unhex(F.md5(content))
 
 
-def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join findings that are unique in ``key``. The row goes into a struct ``document``, so no names can clash."""
-    return documents.select(F.struct("*").alias("document"), row_key()).join(findings, "key", how)
+def with_findings(documents: DataFrame, findings: DataFrame, how: str = "left", key: Column | None = None) -> DataFrame:
+    """Join findings that are unique in ``key``, by default ``row_key``.
+
+    The document's own columns go into a struct ``document``, so that no names can clash.
+    """
+    key = row_key() if key is None else key.alias("key")
+    return documents.select(F.struct("*").alias("document"), key).join(findings, "key", how)
 
 
 def updated_documents(joined: DataFrame, **columns: Column) -> DataFrame:

@@ -20,6 +20,20 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 2, min_length
 
     Only hashes and positions are counted and joined. The texts are shuffled once, by row, to be rebuilt.
     """
+    return updated_documents(
+        _with_dropped_lines(documents, min_documents, min_length),
+        text=F.col("remaining"),
+        n_lines=F.size("lines").cast("long"),
+        n_dropped=F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"),
+    )
+
+
+def without_repeated_lines(documents: DataFrame, min_documents: int = 2, min_length: int = 10) -> DataFrame:
+    """``drop_repeated_lines`` without the counts: only ``text`` changes."""
+    return updated_documents(_with_dropped_lines(documents, min_documents, min_length), text=F.col("remaining"))
+
+
+def _with_dropped_lines(documents: DataFrame, min_documents: int, min_length: int) -> DataFrame:
     with workspace(documents.sparkSession, "line-dedup") as work:
         lines = work.store(hashed_lines(documents, min_length).drop("length"))
         holders = lines.select("line_hash", "key.doc_id").distinct()
@@ -27,9 +41,4 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 2, min_length
         repeated = work.store(counted.where(F.col("documents") >= min_documents).drop("documents"))
         surplus = lines.join(repeated, "line_hash").where(~F.col("key.doc_id").eqNullSafe(F.col("owner")))
         dropped = keep(surplus.groupBy("key").agg(F.collect_set("position").alias("dropped")), "dropped-lines")
-    return updated_documents(
-        with_remaining_text(with_findings(documents, dropped), "dropped"),
-        text=F.col("remaining"),
-        n_lines=F.size("lines").cast("long"),
-        n_dropped=F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"),
-    )
+    return with_remaining_text(with_findings(documents, dropped), "dropped")

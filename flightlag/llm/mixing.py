@@ -35,6 +35,26 @@ def mix_sources(
     nothing, and weights given twice add up. A null text has no words. Repeated rows count each, and are taken or
     left together.
     """
+    decided = _with_copies(documents, weights, budget, max_repeats, seed)
+    return updated_documents(decided, **{name: F.col(name) for name in ("size", "source_size", "target", "copies")})
+
+
+def mixed_corpus(
+    documents: DataFrame, weights: DataFrame, budget: float = 1.0, max_repeats: int = 3, seed: int = 0
+) -> DataFrame:
+    """The mix itself: each row unchanged, as many times as ``mix_sources`` says."""
+    decided = _with_copies(documents, weights, budget, max_repeats, seed)
+    return decided.select(F.inline(F.array_repeat("document", F.col("copies"))))
+
+
+def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
+    """Weights that run through ``cycle`` again and again, over the sources in code point order, null last."""
+    sources = SizedTable.store(documents.select(F.col("source").cast("string")).distinct())
+    numbered = with_row_index(sources, [], [F.asc_nulls_last("source")], "number")
+    return numbered.select("source", F.lit(list(cycle))[F.col("number") % len(cycle)].alias("weight"))
+
+
+def _with_copies(documents: DataFrame, weights: DataFrame, budget: float, max_repeats: int, seed: int) -> DataFrame:
     if budget < 0 or max_repeats < 1:
         raise ValueError("budget must not be negative, and max_repeats must be at least 1")
     measured = documents.select(
@@ -48,25 +68,7 @@ def mix_sources(
         targets = work.store(_targets(draws, weights, budget, max_repeats))
         recipe = keep(targets.join(_thresholds(work, draws, targets), "origin", "left"), "mix-recipe")
     once_more = F.when(F.col("draw") < F.col("threshold"), 1).otherwise(0)
-    return updated_documents(
-        measured.join(recipe, "origin", "left"),
-        size=F.col("size"),
-        source_size=F.col("source_size"),
-        target=F.col("target"),
-        copies=(F.col("passes") + once_more).cast("int"),
-    )
-
-
-def repeat_documents(mix: DataFrame) -> DataFrame:
-    """The mixed corpus: each row of ``mix_sources`` as many times as its ``copies`` says."""
-    return mix.select(F.inline(F.array_repeat(F.struct("*"), F.col("copies"))))
-
-
-def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Weights that run through ``cycle`` again and again, over the sources in code point order, null last."""
-    sources = SizedTable.store(documents.select(F.col("source").cast("string")).distinct())
-    numbered = with_row_index(sources, [], [F.asc_nulls_last("source")], "number")
-    return numbered.select("source", F.lit(list(cycle))[F.col("number") % len(cycle)].alias("weight"))
+    return measured.join(recipe, "origin", "left").withColumn("copies", (F.col("passes") + once_more).cast("int"))
 
 
 def _origin() -> Column:

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlag.llm.documents import doc_id, whole_text
+from flightlag.llm.embedding_dedup import similar_vectors
+from flightlag.llm.jaccard_join import similar_documents
 from flightlag.llm.line_dedup import drop_repeated_lines
 from flightlag.llm.mixing import cyclic_weights, mix_sources
 from flightlag.llm.packing import pack_documents
+from flightlag.llm.quality_classifier import QualityClassifier
+from flightlag.llm.quality_rules import judge_documents
 from flightlag.llm.sharding import assign_shards, equal_text_links
+from flightlag.llm.substring_dedup import remove_repeated_substrings
 from flightlag.llm.token_files import read_token_files, write_token_files
 from flightlag.llm.tokens import Vocabulary
 from flightlag.storage.scratch import new_folder
@@ -27,16 +32,16 @@ def installed_vocabulary(name: str, end_id: int, folder: str | None = None) -> V
     return Vocabulary.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), end_id)
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of these documents lies in sequences of 1,024 byte-level tokens, with a checksum of its ids."""
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of these documents in sequences of 1,024 byte-level tokens, each with its ids and their checksum."""
     pieces = pack_documents(documents, installed_vocabulary("byte_bpe_50k.json", end_id=0), sequence_length=1024)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "doc_start")
+    within_document = "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    return pieces.select(*within_document, "sequence_id", "offset", "doc_start", "ids")
 
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies when all are packed into training sequences."""
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +90,80 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = mix_sources(documents, cyclic_weights(documents, SOURCE_WEIGHTS), budget=1.0, max_repeats=3)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mix.select(doc_id(), "size", "source_size", "target", taken, "source", "copies")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its component, and whether it is the one to keep."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links at a Jaccard similarity of 0.8 or more over five-word shingles, and its class."""
+    return similar_documents(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links", "kept")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, by a model that never saw the labels of a held-out quarter of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = QualityClassifier.fit(documents, labels).score(documents)
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", predicted)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures, and whether it passes the base rules and keeps enough without boilerplate."""
+    verdicts = judge_documents(read_table(spark, data_dir, "documents"))
+    measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    n_boilerplate = F.coalesce(F.array_size("boilerplate_lines"), F.lit(0)).cast("long").alias("n_boilerplate_lines")
+    return verdicts.select("doc_id", *measures, "base_failed", "kept", n_boilerplate)
+
+
+QUALITY_RULES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, source, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents
+), numbered AS (
+    SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS word_no FROM texts
+), triples AS (
+    SELECT row_no, word_no, word || ' ' || lead(word, 1) OVER text || ' ' || lead(word, 2) OVER text AS triple
+    FROM numbered WINDOW text AS (PARTITION BY row_no ORDER BY word_no)
+), repeats AS (
+    SELECT row_no, count(DISTINCT word_no + step) AS repeat_words
+    FROM (SELECT * FROM triples QUALIFY count(triple) OVER (PARTITION BY row_no, triple) > 1), range(3) AS steps(step)
+    GROUP BY row_no
+), keyed AS (
+    SELECT row_no, source, text_hash,
+           translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
+    FROM (SELECT row_no, source, md5(body) AS text_hash, unnest(lines) AS line FROM texts)
+), counted AS (
+    SELECT *, count(DISTINCT text_hash) OVER (PARTITION BY source, line_key) AS holders
+    FROM keyed WHERE length(line_key) >= 10
+), hosts AS (
+    SELECT source, count(DISTINCT body) AS host_texts FROM texts GROUP BY source
+), boilerplate AS (
+    SELECT row_no, count(*) AS removed_lines, sum(length(line_key)) AS removed_chars
+    FROM counted JOIN hosts ON counted.source IS NOT DISTINCT FROM hosts.source
+    WHERE holders > 5 AND holders > 0.01 * host_texts GROUP BY row_no
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(repeat_words, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+       NOT base_failed AND coalesce(removed_chars, 0) <= 0.5 * length(body) AS kept,
+       coalesce(removed_lines, 0) AS n_boilerplate_lines
+FROM texts LEFT JOIN repeats USING (row_no) LEFT JOIN boilerplate USING (row_no)
+"""
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that the corpus has more than once."""
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents"), window=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
