@@ -45,7 +45,7 @@ class _Pass:
 
 
 def remove_repeated_substrings(
-    documents: DataFrame, window: int = 200, shard_bytes: int = 2**18, crowd: int = 512
+    documents: DataFrame, window: int = 200, shard_bytes: int = 2**17, crowd: int = 512
 ) -> DataFrame:
     """Remove each byte covered by a string of ``window`` bytes that also starts anywhere else in the corpus.
 
@@ -62,9 +62,9 @@ def remove_repeated_substrings(
     texts = documents.select(row_key(), whole_text().cast("binary").alias("text"))
     settings = _Pass(window, window // 3 + 1, shard_bytes, crowd)
     with workspace(documents.sparkSession, "substring-dedup") as work:
-        found, suspects = [], _suspects(work, _overlapping_pieces(texts, settings), settings)
+        found, routed = [], _with_routes(work, _overlapping_pieces(texts, settings), settings)
         while True:
-            indexed = work.store(map_batches(suspects, partial(_index_shards, settings), _SHARD_OUTPUT))
+            indexed = work.store(map_batches(routed, partial(_index_shards, settings), _SHARD_OUTPUT))
             runs = indexed.where(F.isnotnull("order")).repartition("anchor").sortWithinPartitions("anchor")
             found.append(indexed.where(F.isnull("anchor")).select("key", "start", "length"))
             found.append(map_batches(runs, partial(_merge_shards, settings), _SPANS))
@@ -73,7 +73,7 @@ def remove_repeated_substrings(
                 break
             settings = settings.narrowed()
             # Rebalancing puts copies side by side for the shards to thin out, yet splits an anchor that is too large.
-            suspects = _suspects(work, crowded, settings).hint("rebalance", "anchor").sortWithinPartitions("anchor")
+            routed = _with_routes(work, crowded, settings).hint("rebalance", "anchor").sortWithinPartitions("anchor")
         spans = reduce(DataFrame.unionByName, found).groupBy("key")
         by_document = keep(spans.agg(F.collect_set(F.struct("start", "length")).alias("spans")), "repeated-spans")
     return map_batches(texts.join(by_document, "key", "left"), _remove, _RESULT)
@@ -87,8 +87,8 @@ def _overlapping_pieces(texts: DataFrame, settings: _Pass) -> DataFrame:
     return pieces.select("key", F.col("start").cast("long"), passage.alias("passage"))
 
 
-def _suspects(work: Workspace, passages: DataFrame, settings: _Pass) -> DataFrame:
-    """The passages with an anchor that occurs more than once, with those anchors as ``shared`` or ``crowded``."""
+def _with_routes(work: Workspace, passages: DataFrame, settings: _Pass) -> DataFrame:
+    """Add to each passage those of its anchors that occur more than once, as ``shared`` or ``crowded``."""
     tagged = passages.withColumn("tag", F.xxhash64("key", "start"))
     listed = map_batches(tagged.select("tag", "passage"), partial(_list_anchors, settings), "tag long, all array<long>")
     anchors = work.store(listed).select("tag", F.explode("all").alias("anchor"))
@@ -98,7 +98,7 @@ def _suspects(work: Workspace, passages: DataFrame, settings: _Pass) -> DataFram
         F.collect_set(F.when(~F.col("is_crowded"), F.col("anchor"))).alias("shared"),
         F.collect_set(F.when(F.col("is_crowded"), F.col("anchor"))).alias("crowded"),
     )
-    return tagged.join(work.store(by_passage), "tag")
+    return tagged.join(work.store(by_passage), "tag", "left")
 
 
 def _list_anchors(settings: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -62,7 +62,7 @@ def merge_runs(text: np.ndarray, window: int, starts: np.ndarray, runs: np.ndarr
     run the windows are distinct and sorted. Runs are merged two by two: each window of the second is looked up in
     the first by binary search, and is either found there or inserted.
     """
-    repeated, heads = np.zeros(len(text), bool), _heads(text)
+    repeated, heads = np.zeros(len(text), bool), _heads(text) >> 8 * max(_HEAD_BYTES - window, 0)
     windows = np.ndarray(len(text) - window + 1, f"S{window}", text, strides=1)
     while len(starts):
         sizes = np.diff(np.flatnonzero(np.append(opens_run(groups), True)))
