@@ -1,79 +1,108 @@
-"""Sparse linear equations whose unknowns are airports or carriers.
+"""Sparse linear equations whose unknowns are airports or carriers, solved by distributed iteration at every size.
 
-A matrix is a DataFrame of (id, other, weight): the weight of unknown ``other`` in the equation of
-unknown ``id``. Entries for the same place add up. A vector is a DataFrame of (id, value).
+A matrix is a stored table of (id, other, weight): the weight of unknown ``other`` in the equation of unknown
+``id``. Entries for the same place add up, and every id has one on the diagonal, if only of 0. A vector is a
+DataFrame of (id, value).
+
+The matrix is partitioned by ``other`` once. Each product comes out partitioned by ``id`` in the same way, so a
+step shuffles nothing but its partial sums.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from flightlag.session import small_table
+from flightlag.session import overriding
 from flightlag.storage.scratch import SizedTable, checkpoint
 
-# The dense matrix of this many unknowns takes 32 MB.
-MAX_DENSE_UNKNOWNS = 2_000
+_STEPS_PER_JOB = 10
+_PARTITION_BYTES = 32 * 2**20
+_MIN_PARTITIONS = 2
 
 
 class NotConverged(RuntimeError):
     """An iteration did not reach its tolerance within its limit of steps."""
 
 
-def fits_in_memory(matrix: SizedTable, vector: SizedTable) -> bool:
-    """Whether ``solve_dense`` may be used. It depends on the network's size, not on the number of flights."""
-    return vector.row_count <= MAX_DENSE_UNKNOWNS and vector.is_small and matrix.is_small
-
-
-def solve_dense(matrix: DataFrame, target: DataFrame) -> DataFrame:
-    """The exact solution of a system that ``fits_in_memory``, where iterating would take dozens of jobs."""
-    right_side = dict(sorted(target.select("id", "value").collect()))
-    place = {name: index for index, name in enumerate(right_side)}
-    dense = np.zeros((len(place), len(place)))
-    for name, other, weight in matrix.select("id", "other", "weight").collect():
-        dense[place[name], place[other]] += weight
-    solution = np.linalg.solve(dense, np.array(list(right_side.values()), dtype=float))
-    return small_table(matrix.sparkSession, zip(place, solution.tolist()), "id string, value double")
-
-
-def with_product(vectors: DataFrame, matrix: DataFrame, column: str) -> DataFrame:
-    """Add ``product``: the matrix times one column of a table that has a row for each ``id``."""
-    product = (
-        matrix.join(vectors.selectExpr("id AS other", f"{column} AS factor"), "other")
-        .groupBy("id")
-        .agg(F.expr("sum(weight * factor) AS product"))
-    )
-    return vectors.join(product, "id", "left").fillna({"product": 0.0})
-
-
 def total(table: DataFrame, expression: str) -> float:
     """The sum of an expression over all rows; 0 without rows."""
     return table.selectExpr(f"coalesce(sum({expression}), 0)").collect()[0][0]
 
 
-def solve_symmetric(matrix: DataFrame, target: DataFrame, tolerance: float = 1e-12, max_steps: int = 500) -> DataFrame:
-    """Solve a symmetric positive definite system of any size by preconditioned conjugate gradients.
+def stationary_shares(moves: SizedTable, start: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
+    """Multiply by a stochastic matrix until a step changes the shares by at most ``tolerance`` in total.
 
-    Matrix and vectors stay distributed, and every step is checkpointed.
+    Several steps make one job, which ends in a checkpoint and measures the change of its last step.
+    """
+    with _partitioned(moves) as matrix:
+        state = start.withColumnRenamed("value", "product")
+        for done in range(0, max_steps, _STEPS_PER_JOB):
+            for _ in range(min(_STEPS_PER_JOB, max_steps - done)):
+                state = _product(matrix, state.selectExpr("id", "product AS value"), F.col("value"), "value")
+            state, [change] = _checkpoint_with_totals(state, F.abs(F.col("product") - F.col("value")))
+            if change <= tolerance:
+                return state.selectExpr("id", "product AS value")
+    raise NotConverged(f"the shares did not converge in {max_steps} steps")
+
+
+def solve_symmetric(system: SizedTable, target: DataFrame, tolerance: float = 1e-12, max_steps: int = 500) -> DataFrame:
+    """Solve a symmetric positive definite system by conjugate gradients, preconditioned with its diagonal.
+
+    In the form of Chronopoulos and Gear (1989) a step needs both its inner products at the same moment, so
+    it is one job: they are summed while the product is checkpointed.
     """
-    diagonal = matrix.where("id = other").groupBy("id").agg(F.sum("weight").alias("diagonal"))
-    state = checkpoint(
-        target.join(diagonal, "id").selectExpr(
-            "id", "diagonal", "0D AS solution", "value AS residual", "value / diagonal AS direction"
-        )
+    diagonal = system.rows.where("id = other").groupBy("id").agg(F.sum("weight").alias("diagonal"))
+    state = target.join(diagonal, "id").selectExpr(
+        "id", "diagonal", "value AS residual", "0D AS solution", "0D AS direction", "0D AS image"
     )
-    error = first_error = total(state, "residual * residual / diagonal")
-    for _ in range(max_steps):
-        if error <= first_error * tolerance**2:
-            return state.selectExpr("id", "solution AS value")
-        state = checkpoint(with_product(state, matrix, "direction"))
-        stride = error / total(state, "direction * product")
-        state = state.withColumns(
-            {
-                "solution": F.col("solution") + stride * F.col("direction"),
-                "residual": F.col("residual") - stride * F.col("product"),
-            }
-        ).drop("product")
-        previous_error, error = error, total(state, "residual * residual / diagonal")
-        turned = F.col("residual") / F.col("diagonal") + error / previous_error * F.col("direction")
-        state = state.withColumn("direction", turned)
+    carried, scaled = state.columns[1:], F.col("residual") / F.col("diagonal")
+    errors, stride = [], 1.0
+    with _partitioned(system) as matrix:
+        for _ in range(max_steps):
+            state, [error, curvature] = _checkpoint_with_totals(
+                _product(matrix, state, scaled, *carried), F.col("residual") * scaled, F.col("product") * scaled
+            )
+            turn = error / errors[-1] if errors else 0.0
+            errors.append(error)
+            if error <= errors[0] * tolerance**2:
+                return state.selectExpr("id", "solution AS value")
+            stride = error / (curvature - turn * error / stride)
+            direction, image = scaled + turn * F.col("direction"), F.col("product") + turn * F.col("image")
+            state = state.withColumns(
+                {
+                    "direction": direction,
+                    "image": image,
+                    "solution": F.col("solution") + stride * direction,
+                    "residual": F.col("residual") - stride * image,
+                }
+            )
     raise NotConverged(f"conjugate gradients did not converge in {max_steps} steps")
+
+
+@contextmanager
+def _partitioned(matrix: SizedTable) -> Iterator[DataFrame]:
+    """The matrix by ``other``, for a block in which every shuffle has the same partitions and is planned once."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(matrix.byte_size // _PARTITION_BYTES, _MIN_PARTITIONS)),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        # Without a stage number in its name, each step's generated code is the same and is compiled once.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    with overriding(matrix.rows.sparkSession, settings):
+        yield checkpoint(matrix.rows.repartition("other").sortWithinPartitions("other"))
+
+
+def _product(matrix: DataFrame, vectors: DataFrame, factor: Column, *carried: str) -> DataFrame:
+    """The matrix times ``factor``, as ``product``. The ``carried`` columns travel along the diagonal."""
+    own = (F.max(F.when(F.col("id") == F.col("other"), F.col(name))).alias(name) for name in carried)
+    terms = matrix.join(vectors.select(F.col("id").alias("other"), factor.alias("factor"), *carried), "other")
+    return terms.groupBy("id").agg(F.expr("sum(weight * factor) AS product"), *own)
+
+
+def _checkpoint_with_totals(table: DataFrame, *terms: Column) -> tuple[DataFrame, list[float]]:
+    sums, names = Observation(), [f"total_{number}" for number in range(len(terms))]
+    stored = checkpoint(table.observe(sums, *(F.sum(term).alias(name) for term, name in zip(terms, names))))
+    return stored, [sums.get[name] or 0.0 for name in names]

@@ -1,22 +1,20 @@
 """Analyses in which every airport's result depends on all the others.
 
 One pass reduces the flights to totals per route, or per carrier and origin. The equations made from
-those totals are solved directly if they are measured to be small, and by distributed iteration if not.
+those totals are solved by distributed iteration.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlag.operators.linear_systems import (
-    NotConverged,
-    fits_in_memory,
-    solve_dense,
-    solve_symmetric,
-    total,
-    with_product,
-)
+from flightlag.operators.linear_systems import solve_symmetric, stationary_shares, total
 from flightlag.operators.lookups import join_lookup
-from flightlag.storage.scratch import SizedTable, checkpoint
+from flightlag.session import small_table
+from flightlag.storage.scratch import SizedTable
+
+# A jump leads through an extra state, which spares each step a sum over all airports. Travellers linger
+# there with this chance, so that the shares cannot swing to and fro. It does not affect the scores.
+_LINGER = 0.5
 
 
 def hub_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_steps: int = 500) -> DataFrame:
@@ -31,38 +29,29 @@ def hub_rank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
         .agg(F.count("*").alias("flights"))
     )
     airports = SizedTable.store(
-        routes.rows.selectExpr("stack(2, origin, flights, dest, 0L) AS (id, flights)")
-        .groupBy("id")
+        routes.rows.selectExpr("stack(2, origin, flights, dest, 0L) AS (airport, flights)")
+        .groupBy("airport")
         .agg(F.sum("flights").alias("departures"))
     )
-    origins = airports.derive(airports.rows.withColumnRenamed("id", "origin"))
-    moves = join_lookup(routes.rows, origins, ["origin"], "inner").select(
-        F.col("dest").alias("id"),
-        F.col("origin").alias("other"),
-        (damping * F.col("flights") / F.col("departures")).alias("weight"),
+    origins = airports.derive(airports.rows.withColumnRenamed("airport", "origin"))
+    # An airport's state is its code behind a prefix, which keeps it apart from the jump state.
+    flown = join_lookup(routes.rows, origins, ["origin"], "inner").selectExpr(
+        "'at:' || dest AS id", "'at:' || origin AS other", f"{damping}D * flights / departures AS weight"
     )
-    if fits_in_memory(routes, airports):
-        # Jumps add the same amount to every airport, so the scores are proportional to x in (I - moves) x = 1.
-        identity = airports.rows.selectExpr("id", "id AS other", "1D AS weight")
-        equations = identity.unionByName(moves.withColumn("weight", -F.col("weight")))
-        visits = solve_dense(equations, airports.rows.selectExpr("id", "1D AS value"))
-    else:
-        visits = _power_iteration(checkpoint(moves), airports, tolerance, max_steps)
-    return airports.rows.join(visits, "id").select(
-        F.col("id").alias("airport"), "departures", F.try_divide("value", F.lit(total(visits, "value"))).alias("score")
+    states = airports.rows.withColumns(
+        {
+            "id": F.expr("'at:' || airport"),
+            "leave": F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0),
+            "even": F.lit(1 / max(airports.row_count, 1)),
+        }
     )
-
-
-def _power_iteration(moves: DataFrame, airports: SizedTable, tolerance: float, max_steps: int) -> DataFrame:
-    shares = airports.rows.select("id", F.lit(1 / airports.row_count).alias("value"))
-    for _ in range(max_steps):
-        flown = checkpoint(with_product(shares, moves, "value"))
-        jumps = (1 - total(flown, "product")) / airports.row_count
-        stepped = flown.withColumn("next", F.col("product") + jumps)
-        shares = stepped.selectExpr("id", "next AS value")
-        if total(stepped, "abs(next - value)") <= tolerance:
-            return shares
-    raise NotConverged(f"PageRank did not converge in {max_steps} steps")
+    entries = "'jump', id, leave", f"id, 'jump', {1 - _LINGER}D * even", "id, id, 0D"
+    jumps = states.selectExpr(f"stack(3, {', '.join(entries)}) AS (id, other, weight)")
+    lingering = small_table(flights.sparkSession, [("jump", "jump", _LINGER)], jumps.schema)
+    moves = SizedTable.store(flown.unionByName(jumps).unionByName(lingering))
+    start = states.selectExpr("id", "even AS value").unionByName(lingering.selectExpr("id", "0D AS value"))
+    visits = states.join(stationary_shares(moves, start, tolerance, max_steps), "id")
+    return visits.select("airport", "departures", F.try_divide("value", F.lit(total(visits, "value"))).alias("score"))
 
 
 def adjusted_delays(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
@@ -90,8 +79,7 @@ def adjusted_delays(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
         "stack(2, a, b, b, a) AS (id, other)", "double(flights) AS weight"
     )
     excess = levels.rows.select("id", (F.col("minutes") - mean * F.col("flights")).alias("value"))
-    solve = solve_dense if fits_in_memory(cells, levels) else solve_symmetric
-    effects = solve(own.unionByName(shared), excess).withColumnRenamed("value", "effect")
+    effects = solve_symmetric(SizedTable.store(own.unionByName(shared)), excess).withColumnRenamed("value", "effect")
 
     return levels.rows.join(effects, "id").select(
         "factor",

@@ -44,18 +44,31 @@ def test_hub_rank(spark, either_size):
     assert_rows(hub_rank(flights_frame(spark, records)), simulated_hub_rank(records))
 
 
-def test_hub_rank_says_when_it_has_not_converged(spark, nothing_is_small):
+@pytest.mark.parametrize("returning", [False, True])
+def test_hub_rank_of_a_star_whose_shares_could_swing(spark, returning):
+    records = [flight(origin="jump", dest=f"S{number}") for number in range(40)]
+    records += [flight(origin=record["dest"], dest="jump") for record in records if returning]
+    assert_rows(hub_rank(flights_frame(spark, records)), simulated_hub_rank(records))
+
+
+def test_solving_leaves_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    hub_rank(flights_frame(spark, [flight()]))
+    assert spark.conf.getAll == before
+
+
+def test_hub_rank_says_when_it_has_not_converged(spark):
     with pytest.raises(NotConverged):
         hub_rank(flights_frame(spark, awkward_records(50, seed=12)), max_steps=1)
 
 
-def test_adjusted_delays(spark, either_size):
+def test_adjusted_delays(spark):
     cut_off_from_the_rest = [flight(carrier="ALONE", origin="ALONE", dep_delay=300.0)] * 3
     records = awkward_records(300, seed=13) + cut_off_from_the_rest
     assert_rows(adjusted_delays(flights_frame(spark, records)), least_squares_delays(records))
 
 
-def test_equal_delays_leave_nothing_to_adjust(spark, either_size):
+def test_equal_delays_leave_nothing_to_adjust(spark):
     records = [flight(dep_delay=7.0), flight(dep_delay=7.0, origin="BBB")]
     assert_rows(adjusted_delays(flights_frame(spark, records)), least_squares_delays(records))
 
