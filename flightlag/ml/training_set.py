@@ -9,17 +9,11 @@ from pyspark.sql import functions as F
 
 from flightlag.ml.dictionaries import Dictionaries
 from flightlag.ml.features import FEATURES, Feature, arities, category_metadata, feature_vector, with_features
-from flightlag.storage.scratch import checkpoint
+from flightlag.storage.scratch import temporary_folder
 
 # Examples that come from only a file or two are spread over this many tasks, cores permitting.
 _MIN_TASKS = 16
 
-# Up to this many input splits per core are cached. More would spill, and rereading Parquet is cheaper.
-_CACHED_SPLITS_PER_CORE = 2
-
-# Merging equal examples costs a shuffle, which pays once it shrinks them by this factor.
-_WORTH_MERGING = 3
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -28,7 +22,6 @@ class TrainingSet:
     rows: DataFrame
     dictionaries: Dictionaries
     features: tuple[Feature, ...]
-    is_cached: bool
 
     def where(self, condition: Column) -> "TrainingSet":
         """The examples that meet a condition on their id or label."""
@@ -39,43 +32,31 @@ class TrainingSet:
         categories = arities(self.dictionaries.sizes)
         return max(2, *(categories.get(feature.name, 0) for feature in self.features))
 
-    def weighted(self, merge_repeats: bool = False) -> DataFrame:
+    def weighted(self) -> DataFrame:
         """The rows with the ``weight`` that a tree learner is to give them.
 
-        With ``merge_repeats``, examples equal in label and features become one row of their combined
-        weight, if they are too many to cache and that saves enough. The learner then holds and rescans
-        only the distinct examples, whose number is limited by the route network.
+        Spark allows a tree no more bins than rows. Weightless rows make sure of that number and count nowhere.
         """
-        may_merge = merge_repeats and not self.is_cached
-        distinct = F.approx_count_distinct(F.xxhash64("label", "features")) if may_merge else F.count("*")
-        [(row_count, distinct_count)] = self.rows.agg(F.count("*"), distinct).collect()
-        rows = self.rows.withColumn("weight", F.lit(1.0))
-        if row_count > _WORTH_MERGING * distinct_count:
-            rows = checkpoint(rows.groupBy("label", "features").agg(F.sum("weight").alias("weight")))
-            row_count = rows.count()
-        return rows if row_count >= self.bins_needed() else rows.unionByName(self._filler().select(*rows.columns))
-
-    def _filler(self) -> DataFrame:
-        """Spark allows a tree no more bins than rows. Weightless rows make up the number and count nowhere."""
         zeros = dict.fromkeys(["label", "dep_delay", "weight", *(f.name for f in self.features)], F.lit(0.0))
-        rows = self.rows.sparkSession.range(self.bins_needed(), numPartitions=1).toDF("flight_id").withColumns(zeros)
-        return rows.select("*", feature_vector(self.dictionaries, self.features))
+        filler = self.rows.sparkSession.range(self.bins_needed(), numPartitions=1).toDF("flight_id").withColumns(zeros)
+        filler = filler.select("*", feature_vector(self.dictionaries, self.features))
+        rows = self.rows.withColumn("weight", F.lit(1.0))
+        return rows.unionByName(filler.select(*rows.columns))
 
 
 @contextmanager
 def prepared(
     examples: DataFrame, dictionaries: Dictionaries, features: tuple[Feature, ...] = FEATURES
 ) -> Iterator[TrainingSet]:
-    """Encode rows of ``examples_of`` for the fits within the block. Whatever is cached is released after it."""
-    splits, cores = examples.rdd.getNumPartitions(), examples.sparkSession.sparkContext.defaultParallelism
-    if splits < min(cores, _MIN_TASKS):
-        examples = examples.repartition(min(cores, _MIN_TASKS), "flight_id")
+    """Encode rows of ``examples_of`` once, into a table in the shared folder that lasts as long as the block."""
+    spark, names = examples.sparkSession, [feature.name for feature in features]
+    tasks = min(spark.sparkContext.defaultParallelism, _MIN_TASKS)
+    if examples.rdd.getNumPartitions() < tasks:
+        examples = examples.repartition(tasks, "flight_id")
+    encoded = with_features(examples, dictionaries).select("flight_id", "label", "dep_delay", *names)
     label = F.col("label").alias("label", metadata=category_metadata(2))
-    rows = with_features(examples, dictionaries)
-    rows = rows.select("flight_id", label, "dep_delay", feature_vector(dictionaries, features))
-    try:
-        if splits <= _CACHED_SPLITS_PER_CORE * cores:
-            rows.persist()
-        yield TrainingSet(rows, dictionaries, features, rows.is_cached)
-    finally:
-        rows.unpersist()
+    with temporary_folder(spark, "examples") as folder:
+        encoded.write.parquet(folder)
+        stored = spark.read.schema(encoded.schema).parquet(folder)
+        rows = stored.select("flight_id", label, "dep_delay", feature_vector(dictionaries, features))
+        yield TrainingSet(rows, dictionaries, features)

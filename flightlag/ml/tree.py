@@ -87,7 +87,7 @@ class DelayTree:
             probabilityCol="",
             predictionCol="",
         )
-        return cls(learner.fit(training.weighted(merge_repeats=True)), training.dictionaries, training.features)
+        return cls(learner.fit(training.weighted()), training.dictionaries, training.features)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DelayTree":

@@ -16,6 +16,7 @@ from flightlag.plans.features import CATEGORICAL_ARITY_SQL, LABELED_VECTORS_SQL
 from flightlag.plans.models import score_schedule, train_delay_tree
 from flightlag.session import map_concurrently
 from flightlag.sources.tables import read_flights, read_schedule
+from flightlag.storage.files import exists
 from tests.builders import awkward_records, flight, flights_frame, schedule_frame
 from tests.comparing import assert_rows, rows, sql_rows
 
@@ -139,12 +140,10 @@ def test_days_are_categories_and_not_quantities(spark):
     assert [(leaf.examples, leaf.delayed_examples) for leaf in leaves] == [(28, 0), (3, 3)]
 
 
-def test_merging_repeated_examples_leaves_the_tree_as_it_is(spark):
+def test_the_tree_does_not_depend_on_the_size_or_partitioning_of_its_input(spark):
     records = awkward_records(300, seed=31)
     repeated = flights_frame(spark, records * 8).repartition(3 * spark.sparkContext.defaultParallelism)
-    with prepared(examples_of(repeated), Dictionaries.build(repeated)) as training:
-        assert training.weighted(merge_repeats=True).count() <= len(records)
-        nodes = DelayTree.grow(training).nodes()
+    nodes = DelayTree.fit(examples_of(repeated), Dictionaries.build(repeated)).nodes()
     eightfold = [
         node._replace(examples=8 * node.examples, delayed_examples=8 * node.delayed_examples)
         for node in fit(spark, records).nodes()
@@ -152,11 +151,13 @@ def test_merging_repeated_examples_leaves_the_tree_as_it_is(spark):
     assert nodes == eightfold
 
 
-def test_cached_examples_are_released(spark):
+def test_examples_are_encoded_once_and_removed_after_the_fits(spark, capsys):
     flights = flights_frame(spark, [flight()])
     with prepared(examples_of(flights), Dictionaries.build(flights)) as training:
-        assert training.rows.storageLevel.useMemory
-    assert not training.rows.storageLevel.useMemory
+        training.weighted().explain()
+        stored = training.rows.inputFiles()
+        assert "Join" not in capsys.readouterr().out and exists(spark, stored[0])
+    assert not exists(spark, stored[0])
 
 
 def test_bins_must_cover_the_largest_dictionary(spark):
