@@ -48,7 +48,7 @@ SUMMARY_SECTIONS = {
     11: "carriers with most of those flights: their percentage of them",
 }
 
-# {arrival} stands for the measure that the report is asked to use on the arrival side.
+# {arrival} stands for the measure that the report uses on the arrival side, {punctual} for its ``punctual_value``.
 RANKINGS_SECTIONS = {
     1: "flights",
     2: "busiest origins: flights",
@@ -59,7 +59,7 @@ RANKINGS_SECTIONS = {
     7: "flights with {arrival} over 20",
     8: "those two counts added",
     9: "flights with both over 20",
-    10: "flights with dep_delay of 0 and {arrival} of 20",
+    10: "flights with dep_delay of 0 and {arrival} of {punctual}",
     11: "origins with most total dep_delay: flights over 0",
     12: "destinations with most total {arrival}: flights over 0",
     13: "origins with most total dep_delay: flights at 0",
@@ -128,7 +128,7 @@ def rankings_report(flights: DataFrame, arrival: str = "sched_elapsed", airports
         7: F.count_if(arr_over),
         8: F.count_if(dep_over) + F.count_if(arr_over),
         9: F.count_if(dep_over & arr_over),
-        10: F.count_if(is_on_time("dep_delay") & (F.col(arrival) == NOTABLE_DELAY)),
+        10: F.count_if(is_on_time("dep_delay") & (F.col(arrival) == punctual_value(arrival))),
     }
     every_origin = with_row_index(SizedTable.measure(origins.table), [], lowest_first("origin"), "index")
     every_origin = every_origin.withColumn("position", (F.col("index") + 1).cast("int"))
@@ -147,7 +147,12 @@ def rankings_report(flights: DataFrame, arrival: str = "sched_elapsed", airports
     )
 
 
-def for_reading(report: DataFrame, sections: dict[int, str], **measures: str) -> DataFrame:
+def punctual_value(arrival: str) -> int:
+    """What section 10 looks for on the arrival side: no delay, or a scheduled duration of exactly 20 minutes."""
+    return 0 if arrival == "arr_delay" else int(NOTABLE_DELAY)
+
+
+def for_reading(report: DataFrame, sections: dict[int, str], **measures: object) -> DataFrame:
     """A report in reading order, with each section's title beside its number."""
     titles = F.lit([title.format(**measures) for _, title in sorted(sections.items())])
     entry = [name for name in report.columns if name != "section_no"]

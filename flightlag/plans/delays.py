@@ -10,7 +10,6 @@ from flightlag.functions.measures import NOTABLE_DELAY
 from flightlag.operators import delays
 from flightlag.operators.profiles import Profile
 from flightlag.operators.selection import count_flights
-from flightlag.operators.traffic import first_weekdays
 from flightlag.sources.tables import read_flights
 
 
@@ -145,15 +144,12 @@ OVERALL_DELAY_PCT_SQL = "SELECT 100 * count(*) FILTER (dep_delay > 20) / nullif(
 
 
 def delay_hours_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total hours of departure delay on each of the first seven weekday values."""
-    weekdays = first_weekdays(delays.delay_hours(read_flights(spark, data_dir)))
-    return weekdays.selectExpr("position", "day_of_week", "total_delay_hours AS delay_hours")
+    """Total hours of departure delay for every weekday value."""
+    weekdays = delays.delay_hours(read_flights(spark, data_dir))
+    return weekdays.selectExpr("day_of_week", "total_delay_hours AS delay_hours")
 
 
-DELAY_HOURS_BY_WEEKDAY_SQL = """
-SELECT row_number() OVER (ORDER BY day_of_week)::INT AS position, day_of_week, sum(dep_delay) / 60 AS delay_hours
-FROM flights GROUP BY day_of_week QUALIFY position <= 7
-"""
+DELAY_HOURS_BY_WEEKDAY_SQL = "SELECT day_of_week, sum(dep_delay) / 60 AS delay_hours FROM flights GROUP BY day_of_week"
 
 
 def avg_delay_hours_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,11 +85,11 @@ FROM flight_schedule {_LOOK_UP_CODES}
 
 
 def delay_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flight's label: 1 if it left over 40 minutes late, else 0."""
-    return read_flights(spark, data_dir).select("flight_id", features.label().alias("label"))
+    """Every flight's label: 1 if it left over 40 minutes late, else 0, also where its delay is unknown."""
+    return read_flights(spark, data_dir).select("flight_id", features.label().alias("label")).fillna({"label": 0.0})
 
 
-DELAY_LABEL_SQL = "SELECT flight_id, (dep_delay > 40)::DOUBLE AS label FROM flights"
+DELAY_LABEL_SQL = "SELECT flight_id, coalesce(dep_delay > 40, false)::DOUBLE AS label FROM flights"
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

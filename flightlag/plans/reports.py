@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlag.operators.reports import TRAFFIC_SCHEMA, rankings_report, summary_report, traffic_report
+from flightlag.operators.reports import TRAFFIC_SCHEMA, punctual_value, rankings_report, summary_report, traffic_report
 from flightlag.plans.correlations import CORR_ARR_DEP_DELAY_SQL, CORR_DISTANCE_SPEED_SQL
 from flightlag.plans.delays import CARRIER_DELAY_SHARE_SQL, DELAY_HOURS_BY_WEEKDAY_SQL, OVERALL_DELAY_PCT_SQL
 from flightlag.plans.speed import SPEED_BY_TAIL_SQL
@@ -28,8 +28,10 @@ UNION ALL SELECT 4, position, tail_number, avg_speed FROM aircraft
 UNION ALL SELECT 5, position, tail_number, speed_stddev FROM aircraft
 UNION ALL SELECT 6, 1, NULL, correlation FROM ({CORR_DISTANCE_SPEED_SQL})
 UNION ALL SELECT 7, 1, NULL, correlation FROM ({CORR_ARR_DEP_DELAY_SQL})
-UNION ALL SELECT 8, position, day_of_week::VARCHAR, flights FROM ({FLIGHTS_BY_WEEKDAY_SQL})
-UNION ALL SELECT 9, position, day_of_week::VARCHAR, delay_hours FROM ({DELAY_HOURS_BY_WEEKDAY_SQL})
+UNION ALL SELECT 8, row_number() OVER (ORDER BY day_of_week)::INT AS place, day_of_week::VARCHAR, flights
+          FROM ({FLIGHTS_BY_WEEKDAY_SQL}) QUALIFY place <= 7
+UNION ALL SELECT 9, row_number() OVER (ORDER BY day_of_week)::INT AS place, day_of_week::VARCHAR, delay_hours
+          FROM ({DELAY_HOURS_BY_WEEKDAY_SQL}) QUALIFY place <= 7
 UNION ALL SELECT 10, 1, NULL, delay_pct FROM ({OVERALL_DELAY_PCT_SQL})
 UNION ALL SELECT 11, position, carrier, share_pct FROM ({CARRIER_DELAY_SHARE_SQL})
 """
@@ -67,7 +69,7 @@ UNION ALL SELECT 6, 1, NULL, count(*), NULL FROM measured WHERE d > 20
 UNION ALL SELECT 7, 1, NULL, count(*), NULL FROM measured WHERE a > 20
 UNION ALL SELECT 8, 1, NULL, count(*) FILTER (d > 20) + count(*) FILTER (a > 20), NULL FROM measured
 UNION ALL SELECT 9, 1, NULL, count(*), NULL FROM measured WHERE d > 20 AND a > 20
-UNION ALL SELECT 10, 1, NULL, count(*), NULL FROM measured WHERE d = 0 AND a = 20
+UNION ALL SELECT 10, 1, NULL, count(*), NULL FROM measured WHERE d = 0 AND a = {punctual_value(arrival)}
 UNION ALL SELECT 11, by_total, origin, positive, n FROM origins WHERE by_total <= 3
 UNION ALL SELECT 12, by_total, dest, positive, n FROM dests WHERE by_total <= 3
 UNION ALL SELECT 13, by_total, origin, zero, n FROM origins WHERE by_total <= 3

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlag.operators.profiles import Profile
 from flightlag.operators.selection import count_flights
-from flightlag.operators.traffic import distinct_planes, estimate_planes_by_origin, first_weekdays
+from flightlag.operators.traffic import distinct_planes, estimate_planes_by_origin
 from flightlag.sources.tables import read_flights
 
 
@@ -39,14 +39,11 @@ FROM flights GROUP BY dest QUALIFY position <= 5
 
 
 def flights_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights on each of the first seven weekday values."""
-    return first_weekdays(Profile.of(read_flights(spark, data_dir), "day_of_week").table)
+    """Flights for every weekday value. They add up to the number of flights."""
+    return Profile.of(read_flights(spark, data_dir), "day_of_week").table
 
 
-FLIGHTS_BY_WEEKDAY_SQL = """
-SELECT row_number() OVER (ORDER BY day_of_week)::INT AS position, day_of_week, count(*) AS flights
-FROM flights GROUP BY day_of_week QUALIFY position <= 7
-"""
+FLIGHTS_BY_WEEKDAY_SQL = "SELECT day_of_week, count(*) AS flights FROM flights GROUP BY day_of_week"
 
 
 def planes_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from flightlag.plans.catalog import named_queries
 from flightlag.plans.quality import filter_flights
 from tests.builders import EIGHT_LINES, flight, flights_frame, numbered, record_of, write_tables
 from tests.comparing import assert_rows, rows
+from tests.worked_reports import RANKINGS, SUMMARY
 
 
 def in_order(*entries):
@@ -24,6 +25,7 @@ EXPECTED = {
     "delay_event_total": [(10,)],
     "dep_and_elapsed_over_count": [(4,)],
     "on_time_elapsed_20_count": [(1,)],
+    "on_time_both_count": [(2,)],
     "delay_counts": [(8, 4, 4, 5, 3, 2)],
     "avg_dep_delay_by_origin": [("AAA", 3, 62 / 3), ("BBB", 2, 31), ("CCC", 2, 20), ("DDD", 1, 0)],
     "avg_elapsed_by_origin": [("AAA", 3, 90), ("BBB", 2, 75), ("CCC", 2, 60), ("DDD", 1, 20)],
@@ -33,8 +35,8 @@ EXPECTED = {
     "corr_distance_speed": [(0.771777,)],
     "corr_arr_dep_delay": [(0.971243,)],
     "overall_delay_pct": [(50,)],
-    "flights_by_weekday": in_order((1, 2), (2, 2), (3, 1), (7, 3)),
-    "delay_hours_by_weekday": in_order((1, 20 / 60), (2, 61 / 60), (3, 41 / 60), (7, 42 / 60)),
+    "flights_by_weekday": [(1, 2), (2, 2), (3, 1), (7, 3)],
+    "delay_hours_by_weekday": [(1, 20 / 60), (2, 61 / 60), (3, 41 / 60), (7, 42 / 60)],
     "planes_by_weekday": [(1, 2, 1), (2, 2, 1), (3, 1, 1), (7, 3, 3)],
     "carrier_delay_share": in_order(("XB", 3, 75), ("XA", 1, 25)),
     "carrier_delay_rate": in_order(("XB", 3, 3, 100), ("XA", 3, 1, 100 / 3), ("XC", 2, 0, 0)),
@@ -56,6 +58,9 @@ EXPECTED = {
     "carrier_dictionary": [("XA", 0), ("XB", 1), ("XC", 2)],
     "inbound_delay_effect": [("XA", 1, 0, 0, 0, None), ("XB", 1, 0, 1, 0, None)],
     "delay_chains": [(3, 4, "N2", 2, "AAA", 2, 61)],
+    "flight_table_summary": SUMMARY,
+    "flight_table_rankings": RANKINGS["sched_elapsed"],
+    "arrival_delay_rankings": RANKINGS["arr_delay"],
 }
 
 
