@@ -19,7 +19,7 @@ from flightlag.jobs.reporting import run_rankings_report, run_summary_report
 from flightlag.ml.dictionaries import CODED_COLUMNS
 from flightlag.ml.sampling import DEFAULT_SEED
 from flightlag.ml.tree import TreeSettings
-from flightlag.operators.reports import RANKINGS_SECTIONS, SUMMARY_SECTIONS, for_reading
+from flightlag.operators.reports import RANKINGS_SECTIONS, SUMMARY_SECTIONS, for_reading, punctual_value
 from flightlag.plans.catalog import named_queries
 from flightlag.plans.quality import filter_flights
 from flightlag.session import build_session
@@ -80,7 +80,8 @@ def _summary(spark: SparkSession, **arguments) -> DataFrame:
 
 
 def _rankings(spark: SparkSession, **arguments) -> DataFrame:
-    return for_reading(run_rankings_report(spark, **arguments), RANKINGS_SECTIONS, arrival=arguments["arrival"])
+    report, arrival = run_rankings_report(spark, **arguments), arguments["arrival"]
+    return for_reading(report, RANKINGS_SECTIONS, arrival=arrival, punctual=punctual_value(arrival))
 
 
 def _train(spark: SparkSession, table: str, model_dir: str, **settings) -> DataFrame:
@@ -123,9 +124,6 @@ def _stream_table(
     spark: SparkSession, job: str, input_dir: str, output_dir: str, files_per_batch: int | None, **options
 ) -> DataFrame:
     table_schema, start, read = (_STATISTICS_STREAMS | _MODEL_STREAMS)[job]
-    options = {name: value for name, value in options.items() if value is not None}
-    if unsupported := options.keys() - inspect.signature(start).parameters.keys():
-        raise ValueError(f"{job} takes no --{unsupported.pop()}")
     await_all(start(watch_table(spark, input_dir, table_schema, files_per_batch), output_dir=output_dir, **options))
     return read(spark, output_dir)
 
@@ -161,7 +159,6 @@ _ARGUMENTS = {
     "--header": {"default": ",".join(schema.RECORD_FIELDS), "help": "text of the header line"},
     "--files-per-batch": {"type": int, "help": "most files to take into one batch"},
     "--every": {"help": "interval between batches, such as '1 minute'; without it, catch up and end"},
-    "--horizon": {"help": "how far out of order the feed can be read, such as '2 days'; older ids are forgotten"},
     "--rows": {"type": int, "default": 60, "help": "number of result rows to print"},
     "--save-to": {"help": "also write the whole result to this new Parquet folder"},
 }
@@ -197,7 +194,6 @@ def _parser() -> argparse.ArgumentParser:
     add("update-store", _update_store, "kind table store_dir", "apply a batch to a store")
     add("compact-store", _compact_store, "store_dir", "rewrite a flight store as one full copy")
     add("stream-csv", _stream_csv, f"{stream} --header", "load CSV extracts as they land")
-    feed = f"{stream} --horizon"
-    add("stream-stats", _stream_table, feed, "keep statistics current", job=_STATISTICS_STREAMS)
-    add("stream-model", _stream_table, f"model_dir {feed}", "apply a saved tree to a stream", job=_MODEL_STREAMS)
+    add("stream-stats", _stream_table, stream, "keep statistics current", job=_STATISTICS_STREAMS)
+    add("stream-model", _stream_table, f"model_dir {stream}", "apply a saved tree to a stream", job=_MODEL_STREAMS)
     return parser

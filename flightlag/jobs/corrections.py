@@ -4,54 +4,86 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightlag.operators.lookups import rows_without_ids
+from flightlag.operators.lookups import ids_of, join_ids
 from flightlag.operators.messages import PRECEDENCE, superseding, winning_messages
 from flightlag.schema import FEED, RECORD_FIELDS
+from flightlag.storage.buckets import bucket_count, read_bucketed, write_bucketed
+from flightlag.storage.scratch import checkpoint
 from flightlag.storage.versions import VersionedFolder
 
 _COLUMNS = ("flight_id", *PRECEDENCE, *RECORD_FIELDS)
 _SCHEMA = StructType([FEED[name] for name in _COLUMNS])
 
+_ROWS_PER_BUCKET = 5_000_000
+# The most that Spark allows by default.
+_MAX_BUCKETS = 100_000
+
 
 class FlightStore:
     """One row per flight: its winning message, or its original record if it has no message.
 
-    A merge commits only the rows that it changes, so its cost follows the batch and not the table.
-    ``read`` lays those changes over the last full copy, and ``compact`` writes a new full copy.
+    A merge commits only the rows that it changes, and ``read`` lays those over the last full copy. That copy is
+    bucketed by ``flight_id``, so merging, reading and compacting shuffle the changes alone. Every
+    ``merges_per_copy`` merges, the changes are folded into a new full copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, merges_per_copy: int = 20):
         self._folder = VersionedFolder.holding(spark, path, "full")
+        self._merges_per_copy = merges_per_copy
 
     @classmethod
     def create(cls, flights: DataFrame, path: str) -> "FlightStore":
         """Start a store from a flight table."""
         unrevised = flights.withColumns({name: F.lit(None).cast(FEED[name].dataType) for name in PRECEDENCE})
-        VersionedFolder(flights.sparkSession, path).commit(0, full=unrevised.select(*_COLUMNS))
+        buckets = _buckets_for(flights)
+        table = unrevised.select(*_COLUMNS).repartition(buckets, "flight_id")
+        _commit_full(VersionedFolder(flights.sparkSession, path), 0, table, buckets)
         return cls(flights.sparkSession, path)
 
     def merge(self, messages: DataFrame) -> None:
         """Apply a batch of feed messages, adding new flights and replacing the whole record of known ones.
 
-        A message takes effect only if it beats the stored one, so late messages and repeated batches do no harm.
+        A message takes effect only if it beats the stored one, so late messages do no harm, and a batch that
+        is applied again commits nothing.
         """
-        version = self._folder.next_version()
-        applied = self._full().where(F.col("revision").isNotNull()).unionByName(self._changes())
-        changes = superseding(messages, applied, RECORD_FIELDS)
-        self._folder.commit(version, changes=changes.sortWithinPartitions("flight_id"))
+        version, ids = self._folder.next_version(), ids_of(messages, "flight_id")
+        compacted = join_ids(self._full().where(F.col("revision").isNotNull()), ids, "left_semi")
+        rivals = compacted.unionByName(join_ids(self._changes(), ids, "left_semi"))
+        changes = checkpoint(superseding(messages, rivals, RECORD_FIELDS))
+        if changes.isEmpty():
+            return
+        self._folder.commit(version, changes=changes)
+        if self._folder.versions_after("full") >= self._merges_per_copy:
+            self.compact()
 
     def read(self) -> DataFrame:
         """The current table. ``revision`` and ``message_id`` are null for a flight without messages."""
-        changes = self._changes()
-        unchanged = rows_without_ids(self._full(), changes, "flight_id")
-        return unchanged.unionByName(winning_messages(changes, RECORD_FIELDS))
+        return DataFrame.unionByName(*self._unchanged_and_changed())
 
     def compact(self) -> None:
-        """Write the current table as a full copy, which makes reading it a plain scan again."""
-        self._folder.commit(self._folder.next_version(), full=self.read())
+        """Write the current table as a full copy. It is divided anew only once it has doubled in size."""
+        version, (unchanged, changed) = self._folder.next_version(), self._unchanged_and_changed()
+        buckets = bucket_count(self._folder.spark, self._folder.latest_path("full"))
+        if (needed := _buckets_for(unchanged.unionByName(changed))) >= 2 * buckets:
+            buckets, unchanged = needed, unchanged.repartition(needed, "flight_id")
+        _commit_full(self._folder, version, unchanged.unionByName(changed.repartition(buckets, "flight_id")), buckets)
+
+    def _unchanged_and_changed(self) -> tuple[DataFrame, DataFrame]:
+        changes = self._changes()
+        unchanged = join_ids(self._full(), ids_of(changes, "flight_id"), "left_anti")
+        return unchanged, winning_messages(changes, RECORD_FIELDS)
 
     def _full(self) -> DataFrame:
-        return self._folder.latest("full", _SCHEMA)
+        return read_bucketed(self._folder.spark, self._folder.latest_path("full"))
 
     def _changes(self) -> DataFrame:
         return self._folder.history("changes", _SCHEMA, after="full")
+
+
+def _buckets_for(table: DataFrame) -> int:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return min(max(table.count() // _ROWS_PER_BUCKET, cores), _MAX_BUCKETS)
+
+
+def _commit_full(folder: VersionedFolder, version: int, table: DataFrame, buckets: int) -> None:
+    folder.commit_with(version, lambda staging: write_bucketed(table, f"{staging}/full", "flight_id", buckets))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlag.jobs.ingest import REJECTS_SCHEMA, Load, write_load
+from flightlag.jobs.ingest import REJECTS_SCHEMA, Load, run_arguments, write_load
 from flightlag.jobs.prediction import read_evaluation, write_evaluation
 from flightlag.ml.sampling import DEFAULT_SEED
 from flightlag.operators.csv_lines import diagnose
@@ -70,7 +70,7 @@ def run_full_analysis(
     wanted = OUTPUT_NAMES[: OUTPUT_NAMES.index(stop_after) + 1]
 
     attempt = _record_start(VersionedFolder(spark, run_folder(f"{output_dir}/starts", run_id)))
-    arguments = {"input_dir": input_dir, "seed": seed, "strict": strict}
+    arguments = run_arguments(spark, input_dir, seed=seed, strict=strict)
     for name in wanted:
         publish_once(spark, folders[name], outputs[name].write, arguments, attempt=attempt)
 

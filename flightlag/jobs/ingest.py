@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from flightlag.operators.csv_lines import (
 from flightlag.operators.lookups import join_lookup
 from flightlag.operators.windows import with_running_totals
 from flightlag.session import preferring
-from flightlag.sources.extracts import SPLIT_COLUMNS, folder_header, read_lines
+from flightlag.sources.extracts import SPLIT_COLUMNS, folder_digest, folder_header, read_lines
 from flightlag.storage.files import publish_once
 from flightlag.storage.scratch import SizedTable
 
@@ -87,6 +88,11 @@ class Load:
         return self.spark.read.schema(columns).parquet(self.path)
 
 
+def run_arguments(spark: SparkSession, input_dir: str, **options: Any) -> dict[str, Any]:
+    """What a job's output depends on. A restart is refused if any of it has changed, the input files included."""
+    return {"input_dir": input_dir, "input_files": folder_digest(spark, input_dir), **options}
+
+
 def write_load(
     spark: SparkSession, input_dir: str, path: str, strict: bool = False, fields: Sequence[str] = schema.RECORD_FIELDS
 ) -> None:
@@ -95,7 +101,7 @@ def write_load(
     All 17 fields are validated, also if only some ``fields`` are to be kept.
     """
     lines = read_lines(spark, input_dir, with_splits=True)
-    rows = sort_lines(lines, folder_header(lines), strict).drop(*(set(schema.RECORD_FIELDS) - set(fields)))
+    rows = sort_lines(lines, folder_header(spark, input_dir), strict).drop(*(set(schema.RECORD_FIELDS) - set(fields)))
     with preferring(spark, LOAD_SETTINGS):
         _numbered(rows).write.partitionBy(AREA).parquet(path)
 
@@ -106,7 +112,7 @@ def ingest_csv(spark: SparkSession, input_dir: str, output_dir: str, strict: boo
     With ``strict``, a malformed line fails the run and nothing is published.
     """
     path = f"{output_dir}/load"
-    arguments = {"input_dir": input_dir, "strict": strict}
+    arguments = run_arguments(spark, input_dir, strict=strict)
     publish_once(spark, path, lambda staging: write_load(spark, input_dir, staging, strict), arguments)
     return Load(spark, path)
 
@@ -120,7 +126,7 @@ def load_whole_files(spark: SparkSession, input_dir: str, output_dir: str) -> Da
 
     def write(staging: str) -> None:
         lines = read_lines(spark, input_dir)
-        header = folder_header(lines)
+        header = folder_header(spark, input_dir)
         files = SizedTable.store(check_files(lines, header))
         passing = files.derive(files.rows.where("bad_lines = 0").select("file_name"))
         flights = _numbered(typed_lines(join_lookup(without_header(lines, header), passing, ["file_name"], "inner")))
@@ -133,7 +139,7 @@ def load_whole_files(spark: SparkSession, input_dir: str, output_dir: str) -> Da
 
     path = f"{output_dir}/whole_files"
     with preferring(spark, LOAD_SETTINGS):
-        publish_once(spark, path, write, {"input_dir": input_dir})
+        publish_once(spark, path, write, run_arguments(spark, input_dir))
     return spark.read.schema(_FILE_REPORT_SCHEMA).parquet(f"{path}/report")
 
 
@@ -142,11 +148,11 @@ def list_rejects(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
 
     def write(staging: str) -> None:
         lines = read_lines(spark, input_dir)
-        diagnose(malformed_lines(lines, folder_header(lines))).write.parquet(staging)
+        diagnose(malformed_lines(lines, folder_header(spark, input_dir))).write.parquet(staging)
 
     path = f"{output_dir}/rejects"
     with preferring(spark, LOAD_SETTINGS):
-        publish_once(spark, path, write, {"input_dir": input_dir})
+        publish_once(spark, path, write, run_arguments(spark, input_dir))
     return spark.read.schema(REJECTS_SCHEMA).parquet(path)
 
 

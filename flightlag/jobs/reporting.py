@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlag.jobs.ingest import Load, write_load
+from flightlag.jobs.ingest import Load, run_arguments, write_load
 from flightlag.operators.csv_lines import diagnose
 from flightlag.operators.reports import RANKINGS_SCHEMA, REPORT_FIELDS, SUMMARY_SCHEMA, rankings_report, summary_report
 from flightlag.session import run_concurrently
@@ -47,7 +47,7 @@ def _run_report(
     strict: bool,
     **options: Any,
 ) -> DataFrame:
-    arguments = {"report": make_report.__name__, "input_dir": input_dir, "strict": strict, **options}
+    arguments = run_arguments(spark, input_dir, report=make_report.__name__, strict=strict, **options)
     path, quarantine = run_folder(f"{report_dir}/history", run_id), run_folder(f"{report_dir}/quarantine", run_id)
 
     def write(staging: str) -> None:

@@ -1,6 +1,6 @@
 """Dropping copies of rows, from tables and from streams."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,22 +12,19 @@ def without_copies(rows: DataFrame, key: str) -> DataFrame:
 
     On a stream every id is remembered for good, so a copy may come however late.
     """
-    return _thinned(rows, key).dropDuplicates([key]) if rows.isStreaming else rows.distinct()
+    return thinned(rows, key).dropDuplicates([key]) if rows.isStreaming else rows.distinct()
 
 
-def without_copies_within(stream: DataFrame, key: str, time: str, horizon: str) -> DataFrame:
-    """``without_copies`` with bounded state, for a stream that is never more than ``horizon`` out of order.
+def thinned(stream: DataFrame, key: str, highest_in: Sequence[str] = ()) -> DataFrame:
+    """Keep one row per id of each few thousand rows: the highest in some columns, or else any.
 
-    A row whose ``time`` lies further behind the newest one is taken for a copy, and its id is forgotten.
+    Spark reduces a table like this before a shuffle, but sends all of a stream's rows with one id to one task.
     """
-    return _thinned(stream, key).withWatermark(time, horizon).dropDuplicates([key, time])
-
-
-def _thinned(stream: DataFrame, key: str) -> DataFrame:
-    """Drop most copies before the shuffle. Spark does so for a table, but sends a stream's all to one task."""
+    order = [(name, "descending") for name in highest_in]
 
     def first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.sort_by(order) if order else batch
             yield batch.take(np.unique(batch.column(key), return_index=True)[1])
 
     return stream.mapInArrow(first_of_each_id, stream.schema)

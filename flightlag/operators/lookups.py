@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.storage.scratch import SizedTable, checkpoint
@@ -36,21 +36,24 @@ def join_lookup(
     return hot_part.unionByName(other_part)
 
 
+def ids_of(batch: DataFrame, key: str) -> SizedTable:
+    """A batch's distinct ids, which are never null, ready for ``join_ids``."""
+    count = batch.count()
+    return SizedTable(batch.select(key).distinct(), count, count * _BYTES_PER_ID)
+
+
+def join_ids(stored: DataFrame, ids: SizedTable, how: str) -> DataFrame:
+    """A 'left_semi' or 'left_anti' join on plain equality, so that a table bucketed by the id is not shuffled."""
+    return stored.join(F.broadcast(ids.rows) if ids.is_small else ids.rows.hint("merge"), ids.rows.columns, how)
+
+
 def rows_with_ids(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large stored table whose id occurs in a batch.
 
     Ids mostly grow with time, so the batch's id range lets the scan skip most old Parquet files.
     """
-    ids, in_range = _ids_of(batch, key)
-    return join_lookup(stored.where(in_range), ids, [key], "left_semi", hot_keys=0)
-
-
-def rows_without_ids(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows that ``rows_with_ids`` leaves out. At most those within the batch's id range are shuffled."""
-    ids, in_range = _ids_of(batch, key)
-    if ids.is_small:
-        return join_lookup(stored, ids, [key], "left_anti")
-    return stored.where(~in_range).unionByName(join_lookup(stored.where(in_range), ids, [key], "left_anti", hot_keys=0))
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return join_ids(stored.where(F.col(key).between(F.lit(low), F.lit(high))), ids_of(batch, key), "left_semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -60,13 +63,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def _ids_of(batch: DataFrame, key: str) -> tuple[SizedTable, Column]:
-    """A batch's distinct ids, and the condition that an id lies between their lowest and their highest."""
-    [(low, high, count)] = batch.agg(F.min(key), F.max(key), F.count(key)).collect()
-    ids = SizedTable(batch.select(key).distinct(), count, count * _BYTES_PER_ID)
-    return ids, F.col(key).between(F.lit(low), F.lit(high))
-
-
 def _hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys that hold more than one in ``limit`` rows, ready to be broadcast; None if there are none."""
     frequencies = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlag.operators.copies import without_copies, without_copies_within
-from flightlag.operators.lookups import rows_with_ids
+from flightlag.operators.copies import without_copies
 from flightlag.operators.ranking import top_k_per_group
 
 # Of a flight's messages, the one that is highest in these columns, in this order, is in force.
@@ -20,17 +19,9 @@ def first_records(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("revision") == 0)
 
 
-def without_redeliveries(messages: DataFrame, columns: Sequence[str], horizon: str | None = None) -> DataFrame:
-    """Each message once, narrowed to ``columns`` before the shuffle.
-
-    A stream remembers every id unless it is given a ``horizon``, such as '2 days', within which it is
-    sure to be read in order of ``received_at``. A redelivery carries the time of the first delivery,
-    so it is still dropped however late it comes.
-    """
-    if horizon is None:
-        return without_copies(messages.select("message_id", *columns), "message_id")
-    timed = messages.select(*dict.fromkeys(["message_id", *columns, "received_at"]))
-    return without_copies_within(timed, "message_id", "received_at", horizon).select("message_id", *columns)
+def without_redeliveries(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each message once, however late its copies come, narrowed to ``columns`` before the shuffle."""
+    return without_copies(messages.select("message_id", *columns), "message_id")
 
 
 def winning_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,7 +40,7 @@ def is_timely(allowed_hours: float) -> Column:
 def superseding(messages: DataFrame, applied: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The winners of a batch that also beat every message of their flight that was ``applied`` before."""
     identity = ["flight_id", *PRECEDENCE]
-    rivals = rows_with_ids(applied.select(*identity), messages, "flight_id").withColumn("applied", F.lit(True))
+    rivals = applied.select(*identity, F.lit(True).alias("applied"))
     candidates = messages.select(*identity, *columns, F.lit(False).alias("applied"))
     newest_first = [F.desc(name) for name in (*PRECEDENCE, "applied")]
     winners = top_k_per_group(candidates.unionByName(rivals, allowMissingColumns=True), ["flight_id"], newest_first, 1)

@@ -1,16 +1,19 @@
 """Folders of flight CSV extracts, read as (file_name, line).
 
 An extract is a file, or a folder named ``*.csv`` that holds its parts in name order, which is how
-Spark and Hadoop export a large one. Either way it is split among tasks like any text input.
-Extracts are told apart by name alone, also where they lie in different subfolders.
+Spark and Hadoop export a large one. Either way it is split among tasks like any text input. Its
+``file_name`` is its path within the input folder, such as ``june/week1.csv``.
+
+A byte-order mark that opens a file says how the file is encoded and belongs to no line. Within a
+line, whether read from a file or from a table of lines, U+FEFF is a character like any other.
 """
 
-from urllib.parse import unquote
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlag.storage.files import literal_path
+from flightlag.storage.files import literal_path, locate, qualified
 
 # The columns that tell which stretch of its extract a line was read from. They sort in reading order.
 SPLIT_COLUMNS = ("part_name", "split_start")
@@ -20,24 +23,25 @@ _SUFFIX = ".csv"
 
 def read_lines(spark: SparkSession, folder: str, with_splits: bool = False) -> DataFrame:
     """Every line of every extract in the folder, blank ones too; on request with the ``SPLIT_COLUMNS``."""
-    lines = name_lines(spark.read.option("recursiveFileLookup", True).text(folder))
+    lines = name_lines(spark.read.option("recursiveFileLookup", True).text(folder), folder)
     if not with_splits:
         return lines
     return lines.selectExpr("*", "_metadata.file_name AS part_name", "_metadata.file_block_start AS split_start")
 
 
-def name_lines(text: DataFrame) -> DataFrame:
-    """Label the rows of a batch or streaming text source with the extract they came from."""
-    return text.select(_extract_name().alias("file_name"), F.col("value").alias("line"))
+def name_lines(text: DataFrame, folder: str) -> DataFrame:
+    """Label the rows of a batch or streaming text source over the folder with the extract they came from."""
+    return text.select(_extract_name(text.sparkSession, folder), F.col("value").alias("line"))
 
 
-def folder_header(lines: DataFrame) -> str | None:
-    """The first line of the first extract by name, for lines from ``read_lines``; None without lines."""
-    for path in sorted((unquote(uri) for uri in lines.inputFiles()), key=_reading_order):
-        text = lines.sparkSession.read.text(literal_path(path))
-        first = text.where(F.col("_metadata.file_block_start") == 0).first()
-        if first is not None:
-            return first.value
+def folder_header(spark: SparkSession, folder: str) -> str | None:
+    """The first line of the first extract by name; None if no extract has a line."""
+    files = _files(spark, folder).select(F.struct("file_name", "path").alias("file"))
+    while (first := files.agg(F.min("file")).first()[0]) is not None:
+        line = spark.read.text(literal_path(first.path)).where(F.col("_metadata.file_block_start") == 0).first()
+        if line is not None:
+            return line.value
+        files = files.where(F.col("file.path") != first.path)
     return None
 
 
@@ -47,14 +51,31 @@ def archive_header(archived_lines: DataFrame) -> str | None:
     return None if first is None else first.line
 
 
-def _reading_order(path: str) -> tuple[str, str]:
-    parent, name = path.split("/")[-2:]
-    return parent if parent.endswith(_SUFFIX) else name, path
+def folder_digest(spark: SparkSession, folder: str) -> str:
+    """A short text that changes when a file with content is added, removed, renamed or changes its size."""
+    checksum = F.hex(F.bit_xor(F.xxhash64("file_name", F.substring_index("path", "/", -1), "length")))
+    count, size, checksum = _files(spark, folder).agg(F.count("*"), F.sum("length"), checksum).first()
+    return f"{count} files, {size or 0} bytes, checksum {checksum or 0}"
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """The file_name, path and length of each file that is not empty. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return listing.where(F.col("length") > 0).select(_extract_name(spark, folder), "path", "length")
+
+
+def _root(spark: SparkSession, folder: str) -> str:
+    """The folder that names are relative to: the input up to its first wildcard, or the parent of a lone extract."""
+    root = re.sub(r"/[^/]*(?<!\\)[*?\[{].*", "", qualified(spark, folder)).rstrip("/")
+    file_system, location = locate(spark, f"{root}/")
+    return root.rpartition("/")[0] if root.endswith(_SUFFIX) or file_system.isFile(location) else root
 
 
-def _extract_name() -> Column:
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    name = F.when(parent.endswith(_SUFFIX), parent).otherwise(F.col("_metadata.file_name"))
+def _extract_name(spark: SparkSession, folder: str) -> Column:
+    root = F.substring_index("_metadata.file_path", "/", _root(spark, folder).count("/") + 1)
+    relative = F.substr("_metadata.file_path", F.length(root) + 2)
+    parent = F.left(relative, F.length(relative) - F.length("_metadata.file_name") - 1)
+    name = F.when(parent.endswith(_SUFFIX), parent).otherwise(relative)
     # Spark reports paths as URIs, in which a plus sign stands for itself and not for a space.
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name)
+    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")

@@ -79,6 +79,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its path."""
+    file_system, folder = locate(spark, path)
+    file_system.mkdirs(folder)
+    return path
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its file system's scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The name that sorts last of those matching a glob pattern; None if nothing matches."""
     file_system, glob = locate(spark, pattern)

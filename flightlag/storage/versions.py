@@ -1,6 +1,6 @@
 """Tables that change over time, kept as numbered Parquet folders."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,17 +45,27 @@ class VersionedFolder:
         def write(staging: str) -> None:
             map_concurrently(self.spark, lambda name: tables[name].write.parquet(f"{staging}/{name}"), list(tables))
 
+        self.commit_with(version, write)
+
+    def commit_with(self, version: int, write: Callable[[str], None]) -> None:
+        """Let ``write`` put tables into the folder that it is given, which then becomes that version."""
         publish(self.spark, self._folder(version), write)
 
+    def latest_path(self, table: str) -> str:
+        """The folder of the table as last committed, which must have happened."""
+        return next(self._copies(table, self._newest_first()))
+
+    def versions_after(self, table: str) -> int:
+        """How many versions are newer than the latest one with that table."""
+        return sum(1 for _ in self._newer_than(table))
+
     def latest(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The table as last committed. Given its schema, a table that was never committed is empty."""
         return self._read(table, list(islice(self._copies(table, self._newest_first()), 1)), schema)
 
     def history(self, table: str, schema: StructType | str | None = None, after: str | None = None) -> DataFrame:
         """The rows of all versions of the table, or of those newer than the latest table named ``after``."""
-        versions = self._newest_first()
-        if after is not None:
-            versions = takewhile(lambda version: not exists(self.spark, f"{version}/{after}"), versions)
+        versions = self._newest_first() if after is None else self._newer_than(after)
         return self._read(table, list(self._copies(table, versions)), schema)
 
     def _folder(self, version: int) -> str:
@@ -64,6 +74,9 @@ class VersionedFolder:
     def _newest_first(self) -> Iterator[str]:
         return map(self._folder, reversed(range(self.next_version())))
 
+    def _newer_than(self, table: str) -> Iterator[str]:
+        return takewhile(lambda version: not exists(self.spark, f"{version}/{table}"), self._newest_first())
+
     def _copies(self, table: str, versions: Iterable[str]) -> Iterator[str]:
         return (f"{version}/{table}" for version in versions if exists(self.spark, f"{version}/{table}"))
 

@@ -1,28 +1,30 @@
 """The carriers' shares of delayed flights, kept right while corrections revise earlier records.
 
-A streaming aggregate cannot take a row back. So each batch looks up what its flights said before,
-subtracts that from the carriers' counts and adds what they say now. The flights' new states, the
-counts and the ranking are committed together.
+A streaming aggregate cannot take a row back. So Spark's keyed state remembers each flight's winning message, and
+a message that beats it emits the moves that follow: one delay fewer for the old carrier, one more for the new. A
+batch reads and writes only the state of its own flights' blocks, however long the history is.
 """
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flightlag.functions.measures import NOTABLE_DELAY, is_delayed
+from flightlag.operators.copies import thinned
 from flightlag.operators.delays import rank_delay_shares
-from flightlag.operators.lookups import rows_with_ids
 from flightlag.operators.messages import PRECEDENCE
-from flightlag.storage.change_log import ChangeLog
 from flightlag.storage.scratch import checkpoint
 from flightlag.streaming.runtime import results_of, start_versioned
 
-_STATES = ChangeLog(
-    "states",
-    "flight_id bigint, revision int, message_id bigint, carrier string, delayed int",
-    keys=("flight_id",),
-    newest_by=PRECEDENCE,
-)
+# Consecutive ids share a state row, because a call into Python costs as much as handling this many flights.
+FLIGHTS_PER_BLOCK = 256
+
+_WINNERS = "winners array<struct<flight_id: bigint, revision: int, message_id: bigint, carrier: string, delayed: int>>"
 _COUNTS = "carrier string, delayed_flights bigint"
 _RANKING = f"position int, {_COUNTS}, share_pct double"
 
@@ -32,24 +34,18 @@ def start_carrier_delay_share(
 ) -> StreamingQuery:
     """After each batch, publish the ``k`` carriers with most delayed flights, each flight by its winning message."""
 
-    def revise(messages: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        results = results_of(messages.sparkSession, output_dir)
-        revised = checkpoint(_revisions(messages, _STATES.entries(results)))
-        movements = revised.selectExpr(
-            "stack(2, now.carrier, now.delayed, before.carrier, -before.delayed) AS (carrier, delayed_flights)"
-        )
+    def recount(moves: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         counts = checkpoint(
-            movements.unionByName(results.latest("counts", _COUNTS))
+            moves.unionByName(results_of(moves.sparkSession, output_dir).latest("counts", _COUNTS))
             .groupBy("carrier")
             .agg(F.sum("delayed_flights").alias("delayed_flights"))
             .where(F.col("delayed_flights") > 0)
         )
-        states = _STATES.tables_to_commit(results, batch_id, revised.select("flight_id", "now.*"))
-        return {"counts": counts, "ranking": rank_delay_shares(counts, k), **states}
+        return {"counts": counts, "ranking": rank_delay_shares(counts, k)}
 
-    messages = feed.withColumn("delayed", F.when(is_delayed(threshold=threshold), 1).otherwise(0))
-    messages = messages.select("flight_id", "revision", "message_id", "carrier", "delayed")
-    return start_versioned(messages, "append", revise, output_dir, every)
+    delayed = F.when(is_delayed(threshold=threshold), 1).otherwise(0).alias("delayed")
+    moves = _moves(feed.select("flight_id", *PRECEDENCE, "carrier", delayed))
+    return start_versioned(moves, "append", recount, output_dir, every)
 
 
 def read_carrier_delay_share(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -57,14 +53,26 @@ def read_carrier_delay_share(spark: SparkSession, output_dir: str) -> DataFrame:
     return results_of(spark, output_dir).latest("ranking", _RANKING)
 
 
-def _revisions(messages: DataFrame, states: DataFrame) -> DataFrame:
-    """The flights that a batch changes: their state ``before``, null for a new flight, and ``now``."""
-    state = F.struct(*PRECEDENCE, "carrier", "delayed")
-    known = rows_with_ids(states, messages, "flight_id").select("flight_id", state.alias("before"))
-    return (
-        messages.select("flight_id", state.alias("now"))
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy("flight_id")
-        .agg(F.max("before").alias("before"), F.max("now").alias("now"))
-        .where("before IS NULL OR now > before")
-    )
+def _moves(messages: DataFrame) -> DataFrame:
+    """By how much each batch changes the carriers' numbers of delayed flights, block by block."""
+
+    def revise(block: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        winners = {winner[0]: tuple(winner) for winner in state.get[0]} if state.exists else {}
+        moves = Counter()
+        for batch in batches:
+            for flight_id, revision, message_id, carrier, delayed, _ in batch.to_numpy(object, na_value=None):
+                if flight_id in winners:
+                    _, *precedence, earlier_carrier, was_delayed = winners[flight_id]
+                    if [revision, message_id] <= precedence:
+                        continue
+                    moves[earlier_carrier] -= was_delayed
+                moves[carrier] += delayed
+                winners[flight_id] = flight_id, revision, message_id, carrier, delayed
+        if moves:
+            state.update((list(winners.values()),))
+        if any(moves.values()):
+            yield pd.DataFrame(moves.items(), columns=["carrier", "delayed_flights"])
+
+    strongest = thinned(messages, "flight_id", highest_in=PRECEDENCE)
+    blocks = strongest.withColumn("block", F.expr(f"flight_id div {FLIGHTS_PER_BLOCK}")).groupBy("block")
+    return blocks.applyInPandasWithState(revise, _COUNTS, _WINNERS, "append", GroupStateTimeout.NoTimeout)

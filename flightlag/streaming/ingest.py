@@ -7,18 +7,33 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlag.jobs.ingest import LOAD_SETTINGS, Load
 from flightlag.operators.csv_lines import AREA, sort_lines
 from flightlag.session import preferring
-from flightlag.streaming.runtime import start
+from flightlag.storage.files import is_published, make_folder, publish, receipt
+from flightlag.streaming.runtime import checkpoint_of, start
+
+# ``monotonically_increasing_id`` sets aside this many ids for each task.
+_IDS_PER_TASK = 2**33
 
 
 def start_csv_ingest(lines: DataFrame, header: str | None, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append the lines of ``watch_extracts`` to a ``Load``. A batch's flights and rejects are committed together.
 
-    A stream cannot number its rows, so each flight is stored with a random 64-bit ``flight_id``.
+    Each batch numbers its lines within a range of ids that starts where the last batch's range ended, so no two
+    flights share a ``flight_id``.
     """
-    rows = sort_lines(lines, header).withColumn("flight_id", F.xxhash64(F.uuid()))
-    writer = rows.writeStream.format("parquet").partitionBy(AREA)
-    with preferring(lines.sparkSession, LOAD_SETTINGS):
-        return start(lines.sparkSession, writer.option("path", f"{output_dir}/load"), f"{output_dir}/checkpoint", every)
+    spark = lines.sparkSession
+    load_dir = make_folder(spark, f"{output_dir}/load")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if is_published(spark, f"{load_dir}/batch={batch_id}"):
+            return
+        first_id = receipt(spark, f"{load_dir}/batch={batch_id - 1}")["next_id"] if batch_id else 0
+        writer = batch.withColumn("flight_id", F.monotonically_increasing_id() + first_id).write.partitionBy(AREA)
+        next_id = first_id + batch.rdd.getNumPartitions() * _IDS_PER_TASK
+        publish(spark, f"{load_dir}/batch={batch_id}", writer.parquet, {"next_id": next_id})
+
+    checkpoint_dir = checkpoint_of(spark, output_dir, has_results=is_published(spark, f"{load_dir}/batch=0"))
+    with preferring(spark, LOAD_SETTINGS):
+        return start(spark, sort_lines(lines, header).writeStream.foreachBatch(append), checkpoint_dir, every)
 
 
 def streamed_load(spark: SparkSession, output_dir: str) -> Load:

@@ -34,14 +34,14 @@ def read_delay_scores(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_prediction_accuracy(
-    feed: DataFrame, model_dir: str, output_dir: str, horizon: str | None = None, every: str | None = None
+    feed: DataFrame, model_dir: str, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the saved tree's accuracy per day of the month current, from each flight's first record."""
-    outcomes = examples_of(first_records(feed), keep=["message_id", "received_at"])
+    outcomes = examples_of(first_records(feed), keep=["message_id"])
     scored = DelayTree.load(feed.sparkSession, model_dir).score(outcomes)
     is_scored = F.col("status") == SCORED
     days = (
-        without_redeliveries(scored, ["day_of_month", "status", "label", "prediction"], horizon)
+        without_redeliveries(scored, ["day_of_month", "status", "label", "prediction"])
         .groupBy("day_of_month")
         .agg(
             F.count_if(F.col("status") == UNKNOWN).alias("unknown_rows"),

@@ -29,7 +29,7 @@ def watch_table(spark: SparkSession, folder: str, schema: StructType, files_per_
 
 def watch_extracts(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The (file_name, line) rows of CSV extracts as they land in a folder."""
-    return name_lines(_file_reader(spark, files_per_batch).text(folder))
+    return name_lines(_file_reader(spark, files_per_batch).text(folder), folder)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
@@ -39,6 +39,14 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, ev
         return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
 
+def checkpoint_of(spark: SparkSession, output_dir: str, has_results: bool) -> str:
+    """The checkpoint folder of a job that numbers its results by batch. It must exist if there are results."""
+    checkpoint_dir = f"{output_dir}/checkpoint"
+    if has_results and not exists(spark, checkpoint_dir):
+        raise FileNotFoundError(f"{checkpoint_dir} is gone, so new batches could not be told from replayed ones")
+    return checkpoint_dir
+
+
 def start_versioned(
     stream: DataFrame,
     output_mode: str,
@@ -50,10 +58,9 @@ def start_versioned(
 
     The version is the batch's number, so a batch that is replayed after a stop is committed only once.
     """
-    spark, checkpoint_dir = stream.sparkSession, f"{output_dir}/checkpoint"
+    spark = stream.sparkSession
     results = results_of(spark, output_dir)
-    if results.next_version() > 0 and not exists(spark, checkpoint_dir):
-        raise FileNotFoundError(f"{checkpoint_dir} is gone, so new batches could not be told from replayed ones")
+    checkpoint_dir = checkpoint_of(spark, output_dir, has_results=results.next_version() > 0)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if results.has_version(batch_id):

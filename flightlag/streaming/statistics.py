@@ -59,11 +59,9 @@ def read_airport_delays(spark: SparkSession, output_dir: str) -> DataFrame:
     return results_of(spark, output_dir).latest("origins", _AIRPORT_SCHEMA)
 
 
-def start_aircraft_speed(
-    feed: DataFrame, output_dir: str, horizon: str | None = None, every: str | None = None
-) -> StreamingQuery:
+def start_aircraft_speed(feed: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep every aircraft's mean speed and its spread current, from each flight's first record."""
-    flights = without_redeliveries(first_records(feed), ["tail_number", "distance", "sched_elapsed"], horizon)
+    flights = without_redeliveries(first_records(feed), ["tail_number", "distance", "sched_elapsed"])
     return start_updating(speed_by_aircraft(flights), _AIRCRAFT, output_dir, every)
 
 
@@ -73,7 +71,7 @@ def read_aircraft_speed(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_hourly_delay_rate(
-    feed: DataFrame, output_dir: str, allowed_hours: float = 24, horizon: str | None = None, every: str | None = None
+    feed: DataFrame, output_dir: str, allowed_hours: float = 24, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the delay percentage per origin and scheduled UTC hour current, from each flight's first record.
 
@@ -82,7 +80,7 @@ def start_hourly_delay_rate(
     """
     records, timely = first_records(feed), is_timely(allowed_hours)
     hourly = (
-        without_redeliveries(records.where(timely), ["origin", "sched_dep_at", "dep_delay"], horizon)
+        without_redeliveries(records.where(timely), ["origin", "sched_dep_at", "dep_delay"])
         .groupBy("origin", F.window("sched_dep_at", "1 hour"))
         .agg(
             F.count("*").alias("flights"),
@@ -92,7 +90,7 @@ def start_hourly_delay_rate(
         .selectExpr("origin", "window.start AS hour_start", "flights", "delayed_flights", "delay_pct")
     )
     whole_message = [name for name in feed.columns if name != "message_id"]
-    set_aside = without_redeliveries(records.where(~timely), whole_message, horizon)
+    set_aside = without_redeliveries(records.where(~timely), whole_message)
     set_aside_writer = set_aside.writeStream.format("parquet").option("path", f"{output_dir}/set_aside")
     return [
         start_updating(hourly, _HOURS, output_dir, every),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlag.functions.moments import pearson, population_stddev
-from flightlag.operators.lookups import join_lookup, rows_with_ids, rows_without_ids
+from flightlag.operators.lookups import ids_of, join_ids, join_lookup, rows_with_ids
 from flightlag.operators.ranking import rank_groups, rank_rows
 from flightlag.operators.windows import with_previous, with_row_index, with_running_totals
 from flightlag.session import preferring, small_table
@@ -42,7 +42,8 @@ def test_a_batch_divides_a_stored_table_in_two(spark, small_bytes, ids):
     stored, batch = spark.range(10), small_table(spark, [(n,) for n in ids], "id bigint")
     with preferring(spark, {SMALL_TABLE_SETTING: small_bytes}):
         assert rows(rows_with_ids(stored, batch, "id")) == [(n,) for n in range(10) if n in ids]
-        assert rows(rows_without_ids(stored, batch, "id")) == [(n,) for n in range(10) if n not in ids]
+        others = join_ids(stored, ids_of(batch, "id"), "left_anti")
+        assert rows(others) == [(n,) for n in range(10) if n not in ids]
 
 
 def test_running_totals(spark, either_size):

@@ -7,12 +7,13 @@ from flightlag.jobs.full_analysis import OUTPUT_NAMES, run_full_analysis
 from flightlag.jobs.ingest import ingest_csv, list_rejects, load_whole_files
 from flightlag.jobs.prediction import run_classifier
 from flightlag.jobs.reporting import run_rankings_report, run_summary_report
-from flightlag.operators.reports import SUMMARY_SCHEMA, rankings_report, summary_report
+from flightlag.operators.reports import SUMMARY_SCHEMA
 from flightlag.schema import RECORD_FIELDS
 from flightlag.session import preferring
 from flightlag.storage.report_history import read_history
-from tests.builders import EIGHT_LINES, HEADER, flights_frame, line, record_of, write_extracts
+from tests.builders import EIGHT_LINES, HEADER, line, record_of, write_extracts
 from tests.comparing import assert_rows, file_stamps, rows
+from tests.worked_reports import RANKINGS, SUMMARY
 
 BAD_LINE = line(flight_number="zz")
 
@@ -27,11 +28,6 @@ def extracts(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("extracts"), files)
 
 
-@pytest.fixture(scope="module")
-def eight_flights(spark):
-    return flights_frame(spark, map(record_of, EIGHT_LINES))
-
-
 def test_every_line_is_accounted_for(spark, extracts, tmp_path):
     load = ingest_csv(spark, extracts, str(tmp_path))
     assert_rows(load.flights().select(*RECORD_FIELDS), [record_of(text).values() for text in EIGHT_LINES])
@@ -58,6 +54,15 @@ def test_a_repeated_load_changes_nothing(spark, extracts, tmp_path):
     assert file_stamps(tmp_path) == before
 
 
+@pytest.mark.parametrize("job", [ingest_csv, load_whole_files, list_rejects])
+def test_a_rerun_after_another_file_has_landed_is_refused(spark, tmp_path, job):
+    folder = write_extracts(tmp_path / "in", {"a.csv": [HEADER, *EIGHT_LINES]})
+    job(spark, folder, f"{tmp_path}/out")
+    write_extracts(folder, {"b.csv": [HEADER, *EIGHT_LINES]})
+    with pytest.raises(FileExistsError, match="1 files.*2 files"):
+        job(spark, folder, f"{tmp_path}/out")
+
+
 def test_an_empty_folder_loads_as_an_empty_table(spark, tmp_path):
     (tmp_path / "in").mkdir()
     assert ingest_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out", strict=True).flights().isEmpty()
@@ -91,24 +96,29 @@ def test_a_failed_file_does_not_affect_the_others(spark, extracts, tmp_path):
     assert_rows(written, [record_of(text).values() for text in EIGHT_LINES[:5]])
 
 
+def test_files_of_one_name_in_two_subfolders_are_judged_apart(spark, tmp_path):
+    folder = write_extracts(tmp_path / "in", {"jan/x.csv": [HEADER, *EIGHT_LINES], "feb/x.csv": [HEADER, BAD_LINE]})
+    report = load_whole_files(spark, folder, f"{tmp_path}/out")
+    assert_rows(report, [("feb/x.csv", "failed", 2, 1, 1, 0, BAD_LINE), ("jan/x.csv", "loaded", 9, 1, 0, 8, None)])
+
+
 def test_rejects_are_listed_with_their_reasons(spark, extracts, tmp_path):
     short = ("dirty.csv", "cut", 1, "short", None, None)
     expected = [("dirty.csv", BAD_LINE, 17, "bad_number", "flight_number", "zz"), short, short]
     assert_rows(list_rejects(spark, extracts, str(tmp_path)), expected)
 
 
-def test_summary_runs_build_up_a_history(spark, extracts, eight_flights, tmp_path):
-    expected = rows(summary_report(eight_flights))
+def test_summary_runs_build_up_a_history(spark, extracts, tmp_path):
     for run_id in ("june", "july", "july"):
-        assert_rows(run_summary_report(spark, extracts, str(tmp_path), run_id), expected)
+        assert_rows(run_summary_report(spark, extracts, str(tmp_path), run_id), SUMMARY, tolerance=1e-6)
     history = read_history(spark, f"{tmp_path}/history", SUMMARY_SCHEMA)
-    assert_rows(history, [(run_id, *entry) for run_id in ("june", "july") for entry in expected])
+    assert_rows(history, [(run_id, *entry) for run_id in ("june", "july") for entry in SUMMARY], tolerance=1e-6)
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").groupBy("run_id").count(), [("june", 3), ("july", 3)])
 
 
-def test_rankings_by_true_arrival_delay(spark, extracts, eight_flights, tmp_path):
-    report = run_rankings_report(spark, extracts, str(tmp_path), "june", arrival="arr_delay")
-    assert_rows(report, rows(rankings_report(eight_flights, arrival="arr_delay")))
+@pytest.mark.parametrize("arrival", RANKINGS)
+def test_rankings_by_either_arrival_measure(spark, extracts, tmp_path, arrival):
+    assert_rows(run_rankings_report(spark, extracts, str(tmp_path), "june", arrival=arrival), RANKINGS[arrival])
 
 
 def test_classifier_learns_a_plain_rule_and_sets_bad_days_aside(spark, tmp_path):
@@ -124,7 +134,7 @@ def test_classifier_learns_a_plain_rule_and_sets_bad_days_aside(spark, tmp_path)
     assert rows(bad_days, "day_of_month", "day_of_week") == [(1, 0), (32, 1)]
 
 
-def test_full_analysis_resumes_after_a_crash(spark, extracts, eight_flights, tmp_path, monkeypatch):
+def test_full_analysis_resumes_after_a_crash(spark, extracts, tmp_path, monkeypatch):
     def crash(flights):
         raise RuntimeError("stopped")
 
@@ -133,7 +143,7 @@ def test_full_analysis_resumes_after_a_crash(spark, extracts, eight_flights, tmp
         run_full_analysis(spark, extracts, str(tmp_path), "june")
     finished = file_stamps(tmp_path)
 
-    sizes = [8, 3, summary_report(eight_flights).count(), rankings_report(eight_flights).count(), 1]
+    sizes = [8, 3, len(SUMMARY), len(RANKINGS["sched_elapsed"]), 1]
     assert_rows(run_full_analysis(spark, extracts, str(tmp_path), "june"), zip(OUTPUT_NAMES, sizes, [1, 1, 1, 2, 2]))
     assert file_stamps(tmp_path).items() >= finished.items()
 

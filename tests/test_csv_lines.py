@@ -114,16 +114,39 @@ def test_file_check_counts_every_line(spark):
 def test_header_is_the_first_line_of_the_first_file_that_has_one(spark, tmp_path):
     files = {"a.csv": [], "b [1]+%20é.csv": ["first", "", "second"], "c.csv": ["a much longer line"] * 50}
     lines = read_lines(spark, write_extracts(tmp_path, files))
-    assert folder_header(lines) == "first"
+    assert folder_header(spark, str(tmp_path)) == "first"
     assert_rows(lines, [(name, text) for name, texts in files.items() for text in texts])
 
 
 def test_a_folder_of_parts_is_one_extract(spark, tmp_path):
     files = {"b.csv/part-00001": ["second"], "b.csv/part-00000": ["first"], "b.csv.old.csv": ["other"]}
     lines = read_lines(spark, write_extracts(tmp_path, files))
-    assert folder_header(lines) == "first"
+    assert folder_header(spark, str(tmp_path)) == "first"
     assert_rows(lines, [("b.csv", "first"), ("b.csv", "second"), ("b.csv.old.csv", "other")])
 
 
+@pytest.mark.parametrize(
+    ("chosen", "names"),
+    [
+        ("", ["feb/x.csv", "jan 1/x.csv", "jan 1/y.txt"]),
+        ("/*/x.csv", ["feb/x.csv", "jan 1/x.csv"]),
+        ("/jan 1/", ["x.csv", "y.txt"]),
+        ("/jan 1/y.txt", ["y.txt"]),
+        ("/feb/x.csv", ["x.csv"]),
+    ],
+)
+def test_an_extract_is_named_by_its_path_within_the_input(spark, tmp_path, chosen, names):
+    folder = write_extracts(tmp_path / "in é", dict.fromkeys(["feb/x.csv/part-0", "jan 1/x.csv", "jan 1/y.txt"], ["a"]))
+    assert_rows(read_lines(spark, folder + chosen), [(name, "a") for name in names])
+
+
+def test_only_the_byte_order_mark_that_opens_a_file_is_no_text(spark, tmp_path):
+    texts = [HEADER, line(), f"\ufeff{HEADER}"]
+    folder = write_extracts(tmp_path, {"a.csv": [f"\ufeff{HEADER}", *texts[1:]]})
+    assert folder_header(spark, folder) == HEADER
+    for lines in (read_lines(spark, folder), lines_frame(spark, texts)):
+        assert rows(check_files(lines, HEADER)) == [("a.csv", 3, 1, 1, f"\ufeff{HEADER}")]
+
+
 def test_an_empty_folder_has_no_header(spark, tmp_path):
-    assert folder_header(read_lines(spark, str(tmp_path))) is None
+    assert folder_header(spark, str(tmp_path)) is None

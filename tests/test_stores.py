@@ -41,6 +41,30 @@ def test_batches_in_any_order_give_the_same_table(spark, tmp_path, either_size):
     assert_rows(store.read(), [[record.get(name) for name in columns] for record in expected.values()])
 
 
+def test_a_replayed_batch_commits_nothing_and_changes_are_folded_in(spark, tmp_path):
+    folder = tmp_path / "it's a store"
+    FlightStore.create(flights_frame(spark, [flight(), flight()]), str(folder))
+    store, first = FlightStore(spark, str(folder), merges_per_copy=2), feed_frame(spark, [message(5, 1, 1)])
+    for batch in (first, first, feed_frame(spark, [message(6, 3)]), first):
+        store.merge(batch)
+    assert [path.name for path in sorted(folder.glob("v*/[a-z]*"))] == ["full", "changes", "changes", "full"]
+    assert carriers(store) == [(1, 1, 5, "XA"), (2, None, None, "XA"), (3, 0, 6, "XA")]
+    assert spark.catalog.listTables() == []
+
+
+def test_reading_never_shuffles_the_stored_table(spark, tmp_path, nothing_is_small):
+    def steps_above_full_copy(node):
+        if node.nodeName().startswith("Scan") and "Bucketed: true" in node.toString():
+            return []
+        below = (steps_above_full_copy(node.children().apply(n)) for n in range(node.children().size()))
+        return next(([*steps, node.nodeName()] for steps in below if steps is not None), None)
+
+    store = FlightStore.create(flights_frame(spark, [flight()] * 50), str(tmp_path))
+    store.merge(feed_frame(spark, [message(1, 1, 1), message(2, 50, 1)]))
+    steps = steps_above_full_copy(store.read()._jdf.queryExecution().executedPlan().initialPlan())
+    assert "SortMergeJoin" in steps and "Exchange" not in steps
+
+
 def test_a_stopped_merge_leaves_the_previous_table(spark, tmp_path, monkeypatch):
     def stop(*arguments):
         raise KeyboardInterrupt

@@ -85,6 +85,7 @@ def test_csv_files_are_loaded_once(spark, tmp_path):
     totals = [("a.csv", 1, 6, 0, 2960, 144), ("b.csv", 1, 2, 2, 800, 20), ("c.csv", 1, 0, 1, 0, 0)]
     assert_rows(load.file_totals(), totals)
     assert len(set(rows(load.flights(), "flight_id"))) == 8
+    assert [name for _, name in rows(load.flights(), "flight_id", "file_name")] == ["b.csv"] * 2 + ["a.csv"] * 6
 
 
 def test_airport_ranking_is_current_after_each_batch(spark, tmp_path):
@@ -147,21 +148,6 @@ def test_lateness_does_not_depend_on_the_order_of_reading(spark, tmp_path):
     assert rows(statistics.read_set_aside(spark, output), "message_id", "origin") == [(3, "AAA"), (4, "AAA")]
 
 
-def test_a_horizon_forgets_old_ids_but_still_drops_their_copies(spark, tmp_path):
-    def on_day(day):
-        moment = MONTH_START + timedelta(days=day)
-        return message(day, day, sched_dep_at=moment, received_at=moment)
-
-    job = WatchedFolder(spark, tmp_path, schema.FEED, partial(statistics.start_hourly_delay_rate, horizon="2 days"))
-    job.deliver([on_day(1), on_day(10)])
-    output = job.deliver([on_day(1), on_day(9), on_day(10)])
-
-    hours = rows(statistics.read_hourly_delay_rate(spark, output), "hour_start", "flights")
-    assert [(hour.day, flights) for hour, flights in hours] == [(2, 1), (10, 1), (11, 1)]
-    remembered = spark.read.format("statestore").option("operatorId", 1).load(f"{output}/checkpoint")
-    assert rows(remembered, "key.message_id") == [(9,), (10,)]
-
-
 def test_corrections_take_delays_back(spark, tmp_path):
     late = {"dep_delay": 21.0}
     job = WatchedFolder(spark, tmp_path, schema.FEED, carrier_share.start_carrier_delay_share)
@@ -178,6 +164,26 @@ def test_corrections_take_delays_back(spark, tmp_path):
     assert_rows(carrier_share.read_carrier_delay_share(spark, output), expected)
 
 
+def test_a_batch_touches_as_little_state_after_a_long_history(spark, tmp_path):
+    size, queries = carrier_share.FLIGHTS_PER_BLOCK, []
+
+    def start(feed, output_dir):
+        queries.append(carrier_share.start_carrier_delay_share(feed, output_dir))
+        return queries[-1]
+
+    def batch(number):
+        new_flights = [message(n, n, dep_delay=21.0) for n in range(number * size, number * size + 20)]
+        old_correction = message(-number - 1, number, revision=1, carrier="XB", dep_delay=21.0)
+        return [*new_flights, *[old_correction] * 50]
+
+    output = WatchedFolder(spark, tmp_path, schema.FEED, start).deliver(*map(batch, range(20)))
+    states = [progress.stateOperators[0] for progress in queries[0].recentProgress]
+    assert len(states) == states[-1].numRowsTotal == 20
+    assert max(state.numRowsUpdated for state in states) == 2
+    assert max(state.customMetrics["rocksdbGetCount"] for state in states) <= 4
+    assert_rows(carrier_share.read_carrier_delay_share(spark, output), [(1, "XA", 380, 95), (2, "XB", 20, 5)])
+
+
 def test_full_copies_replace_the_changes_before_them(spark, tmp_path):
     table = ChangeLog("counts", "origin string, count bigint, batch_id bigint", ("origin",), ("batch_id",), 2)
 
@@ -217,9 +223,8 @@ def test_streamed_scores_equal_batch_scores(spark, awkward_data, tree, tmp_path)
     assert rows(predictions.read_delay_scores(spark, output)) == rows(expected)
 
 
-@pytest.mark.parametrize("horizon", [None, "30 days"])
-def test_daily_accuracy_equals_batch_accuracy(spark, awkward_data, tree, tmp_path, horizon):
-    start = partial(predictions.start_prediction_accuracy, model_dir=tree.saved_at, horizon=horizon)
+def test_daily_accuracy_equals_batch_accuracy(spark, awkward_data, tree, tmp_path):
+    start = partial(predictions.start_prediction_accuracy, model_dir=tree.saved_at)
     feed = awkward_tables()["flight_feed"]
     job = WatchedFolder(spark, tmp_path, schema.FEED, start)
     job.deliver(feed[:250])
