@@ -13,10 +13,13 @@ from flightlag.jobs.corrections import FlightStore
 from flightlag.jobs.dictionary_store import DictionaryStore
 from flightlag.jobs.full_analysis import OUTPUT_NAMES, run_full_analysis
 from flightlag.jobs.ingest import ingest_csv, list_rejects, load_whole_files
+from flightlag.jobs.model_refresh import refresh_model, tree_in_service
 from flightlag.jobs.origin_stats import OriginStats
 from flightlag.jobs.prediction import run_classifier, train_and_save, write_schedule_predictions
+from flightlag.jobs.repair import repair_flights
 from flightlag.jobs.reporting import run_rankings_report, run_summary_report
 from flightlag.ml.dictionaries import CODED_COLUMNS
+from flightlag.ml.explanations import explain_schedule
 from flightlag.ml.sampling import DEFAULT_SEED
 from flightlag.ml.tree import TreeSettings
 from flightlag.operators.reports import RANKINGS_SECTIONS, SUMMARY_SECTIONS, for_reading, punctual_value
@@ -95,6 +98,18 @@ def _score(spark: SparkSession, table: str, model_dir: str, output_dir: str) ->
     return write_schedule_predictions(schedule, model_dir, f"{output_dir}/predictions")
 
 
+def _explain(spark: SparkSession, table: str, model_dir: str) -> DataFrame:
+    return explain_schedule(spark.read.parquet(table), tree_in_service(spark, model_dir))
+
+
+def _refresh_model(spark: SparkSession, table: str, feed: str, model_dir: str, seed: int) -> DataFrame:
+    return refresh_model(spark.read.parquet(table), spark.read.parquet(feed), model_dir, seed)
+
+
+def _repair(spark: SparkSession, table: str, output_dir: str) -> DataFrame:
+    return repair_flights(spark.read.parquet(table), output_dir).groupBy("status").count()
+
+
 def _create_store(spark: SparkSession, kind: str, table: str, store_dir: str) -> DataFrame:
     store_class, _, _ = _STORES[kind]
     return store_class.create(spark.read.parquet(table).select(*schema.FLIGHTS.names), store_dir).read()
@@ -144,6 +159,7 @@ _ARGUMENTS = {
     "model_dir": {"help": "folder of the saved tree"},
     "store_dir": {"help": "folder of the store"},
     "table": {"help": "path of a Parquet table"},
+    "feed": {"help": "path of a Parquet table of feed messages"},
     "kind": {"choices": list(_STORES)},
     "--run-id": {"required": True, "help": "name of this run; repeating it resumes the run"},
     "--strict": {"action": "store_true", "help": "fail on a malformed line instead of setting it aside"},
@@ -190,6 +206,9 @@ def _parser() -> argparse.ArgumentParser:
     add("analyse", run_full_analysis, f"{folders} --run-id --seed --strict --stop-after", "load, report and classify")
     add("train", _train, "table model_dir --max-depth --max-bins --seed", "fit the delay tree on flights and save it")
     add("score", _score, "table model_dir output_dir", "score a schedule with a saved tree")
+    add("explain", _explain, "table model_dir", "divide each planned flight's delay risk among its features")
+    add("refresh-model", _refresh_model, "table feed model_dir --seed", "retrain the tree, and serve it if it is better")
+    add("repair", _repair, "table output_dir", "write a clean flight table, and quarantine the other rows")
     add("create-store", _create_store, "kind table store_dir", "start a store from a flight table")
     add("update-store", _update_store, "kind table store_dir", "apply a batch to a store")
     add("compact-store", _compact_store, "store_dir", "rewrite a flight store as one full copy")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlag.functions.measures import days_in_range
 from flightlag.jobs.ingest import Load, ingest_csv
+from flightlag.jobs.model_refresh import tree_in_service
 from flightlag.ml.dictionaries import Dictionaries
 from flightlag.ml.features import FEATURE_SOURCES, examples_of
 from flightlag.ml.holdout import holdout_summary, predict_held_out
@@ -57,4 +58,4 @@ def predict_schedule(schedule: DataFrame, tree: DelayTree) -> DataFrame:
 
 def write_schedule_predictions(schedule: DataFrame, model_dir: str, path: str) -> DataFrame:
     """Score a schedule with the saved tree, publish the verdicts as a table and return them."""
-    return publish_table(predict_schedule(schedule, DelayTree.load(schedule.sparkSession, model_dir)), path)
+    return publish_table(predict_schedule(schedule, tree_in_service(schedule.sparkSession, model_dir)), path)

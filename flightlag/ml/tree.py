@@ -97,8 +97,8 @@ class DelayTree:
         model = DecisionTreeClassificationModel.load(f"{path}/tree")
         return cls(model, Dictionaries.load(spark, f"{path}/dictionaries"), features, path)
 
-    def save(self, path: str) -> "DelayTree":
-        """Publish the tree and its dictionaries as one folder, so that neither is ever seen without the other."""
+    def save(self, path: str, **facts: int) -> "DelayTree":
+        """Publish the tree, its dictionaries and any ``facts`` as one folder, so that none is ever seen alone."""
 
         def write(staging: str) -> None:
             run_concurrently(
@@ -107,7 +107,7 @@ class DelayTree:
                 lambda: self.dictionaries.save(f"{staging}/dictionaries"),
             )
 
-        publish(self._spark, path, write, {"features": [feature.name for feature in self.features]})
+        publish(self._spark, path, write, {"features": [feature.name for feature in self.features], **facts})
         return replace(self, saved_at=path)
 
     def score(self, flights: DataFrame, only: Column | bool = True) -> DataFrame:

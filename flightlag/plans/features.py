@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlag.ml import features
 from flightlag.ml.dictionaries import CODED_COLUMNS, Dictionaries
+from flightlag.ml.drift import feature_drift
 from flightlag.ml.sampling import Sampling
 from flightlag.ml.screening import best_split_gains
 from flightlag.ml.tree import TreeSettings
@@ -208,3 +209,29 @@ def rebalance_and_split(spark: SparkSession, data_dir: str, sampling: Sampling =
     """What becomes of every example: it is dropped, or goes to training or to the test."""
     examples = features.examples_of(read_flights(spark, data_dir))
     return examples.select("flight_id", "label", sampling.side().alias("side"))
+
+
+def schedule_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the planned flights has moved from the examples that the tree learns from."""
+    return feature_drift(features.examples_of(read_flights(spark, data_dir)), read_schedule(spark, data_dir))
+
+
+def _drift_sql(feature: features.Feature) -> str:
+    value = f"trunc({feature.source})" if feature.source.endswith("_time") else feature.source
+    seen, drift = "e > 0", "sum(abs(e / e_all - p / p_all)) / 2"
+    if not feature.categorical:
+        seen, drift = "value BETWEEN lowest AND highest", "max(abs(e_so_far / e_all - p_so_far / p_all))"
+    return f"""
+SELECT '{feature.source}' AS feature, coalesce(sum(e), 0)::BIGINT AS examples, coalesce(sum(p), 0)::BIGINT AS planned,
+       (SELECT count(DISTINCT schedule_id) FROM flight_schedule WHERE {feature.source} IS NULL) AS missing,
+       coalesce(sum(p) FILTER (({seen}) IS NOT TRUE), 0)::BIGINT AS unseen, {drift} AS drift
+FROM (SELECT *, sum(e) OVER (ORDER BY value) AS e_so_far, sum(p) OVER (ORDER BY value) AS p_so_far,
+             nullif(sum(e) OVER (), 0) AS e_all, nullif(sum(p) OVER (), 0) AS p_all,
+             min(value) FILTER (e > 0) OVER () AS lowest, max(value) FILTER (e > 0) OVER () AS highest
+      FROM (SELECT {value} AS value, count(label) AS e, count(*) - count(label) AS p
+            FROM (({EXAMPLES_SQL}) UNION ALL BY NAME SELECT DISTINCT * FROM flight_schedule)
+            WHERE value IS NOT NULL GROUP BY value))
+"""
+
+
+SCHEDULE_FEATURE_DRIFT_SQL = " UNION ALL ".join(map(_drift_sql, features.FEATURES))

@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlag.jobs.model_refresh import refresh_model, tree_in_service
 from flightlag.jobs.prediction import train_and_save, write_schedule_predictions
 from flightlag.ml.alternatives import compare_classifiers, predict_minutes
 from flightlag.ml.dictionaries import Dictionaries
+from flightlag.ml.explanations import explain_schedule
 from flightlag.ml.features import examples_of
 from flightlag.ml.holdout import errors_by, predict_held_out, predict_later_days
 from flightlag.ml.metrics import accuracy, cutoff_curve
 from flightlag.ml.sampling import Sampling
 from flightlag.ml.tree import DelayTree
 from flightlag.ml.tuning import compare_keep_rates, cross_validate_depths
-from flightlag.sources.tables import read_flights, read_schedule
+from flightlag.sources.tables import read_feed, read_flights, read_schedule
 from flightlag.storage.scratch import new_folder
 
 
@@ -33,6 +35,17 @@ def score_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_schedule_predictions(read_schedule(spark, data_dir), f"{folder}/model", f"{folder}/predictions")
 
 
+def explain_delay_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each planned flight's risk of a long delay, divided among its features, by a saved and reloaded tree."""
+    model_dir = train_and_save(read_flights(spark, data_dir), new_folder(spark, "model")).saved_at
+    return explain_schedule(read_schedule(spark, data_dir), tree_in_service(spark, model_dir))
+
+
+def delay_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tree of the flights against one that has also learnt from the feed, and which of them goes into service."""
+    return refresh_model(read_flights(spark, data_dir), read_feed(spark, data_dir), new_folder(spark, "models"))
+
+
 def predict_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example's side, and for the held-out ones the prediction of a tree fitted on the others."""
     predictions = predict_held_out(read_flights(spark, data_dir))

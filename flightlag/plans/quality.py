@@ -1,12 +1,14 @@
-"""Queries that pick out or count flights by what their fields hold."""
+"""Queries that pick out, count or repair flights by what their fields hold."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlag.functions.measures import NOTABLE_DELAY
+from flightlag.jobs.repair import repair_flights
 from flightlag.operators.quality import audit
 from flightlag.operators.selection import select_flights
 from flightlag.schema import RECORD_FIELDS
 from flightlag.sources.tables import read_flights
+from flightlag.storage.scratch import new_folder
 
 
 def filter_flights(spark: SparkSession, data_dir: str, **condition) -> DataFrame:
@@ -36,3 +38,26 @@ WITH failures(rule, failed_rows) AS (
 )
 SELECT rule, failed_rows, 100 * failed_rows / (SELECT nullif(count(*), 0) FROM flights) AS failed_pct FROM failures
 """
+
+
+def flight_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight with its codes respelt, and whether it went to the clean table or, and why, to the quarantine."""
+    return repair_flights(read_flights(spark, data_dir), new_folder(spark, "repair"))
+
+
+_RESPELT_SQL = ", ".join(
+    f"""nullif(translate(trim({code}, ' "'), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '')
+        AS {code}"""
+    for code in ("carrier", "tail_number", "origin", "dest")
+)
+FLIGHT_TABLE_REPAIR_SQL = f"""
+SELECT flight_id,
+       CASE WHEN first_id < flight_id THEN 'repeat'
+            WHEN carrier IS NULL OR origin IS NULL OR dest IS NULL THEN 'no_code'
+            WHEN (day_of_month BETWEEN 1 AND 31 AND day_of_week BETWEEN 1 AND 7) IS NOT TRUE THEN 'bad_day'
+            WHEN (distance > 0 AND sched_elapsed > 0) IS NOT TRUE THEN 'no_speed'
+            ELSE 'clean' END AS status,
+       nullif(first_id, flight_id) AS repeat_of, * EXCLUDE (flight_id, first_id)
+FROM (SELECT *, min(flight_id) OVER (PARTITION BY {", ".join(RECORD_FIELDS)}) AS first_id
+      FROM (SELECT * REPLACE ({_RESPELT_SQL}) FROM flights))
+"""

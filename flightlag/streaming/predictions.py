@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightlag.jobs.model_refresh import tree_in_service
 from flightlag.jobs.prediction import predict_schedule
 from flightlag.ml.features import examples_of
 from flightlag.ml.metrics import accuracy
-from flightlag.ml.tree import SCORED, UNKNOWN, DelayTree
+from flightlag.ml.tree import SCORED, UNKNOWN
 from flightlag.operators.messages import first_records, without_redeliveries
 from flightlag.streaming.runtime import results_of, start, start_versioned
 
@@ -23,7 +24,7 @@ def start_delay_scoring(
 ) -> StreamingQuery:
     """Append one verdict per planned flight to ``<output_dir>/predictions``, exactly as batch scoring gives it."""
     spark = schedule.sparkSession
-    verdicts = predict_schedule(schedule, DelayTree.load(spark, model_dir))
+    verdicts = predict_schedule(schedule, tree_in_service(spark, model_dir))
     writer = verdicts.writeStream.format("parquet").option("path", f"{output_dir}/predictions")
     return start(spark, writer, f"{output_dir}/checkpoint", every)
 
@@ -38,7 +39,7 @@ def start_prediction_accuracy(
 ) -> StreamingQuery:
     """Keep the saved tree's accuracy per day of the month current, from each flight's first record."""
     outcomes = examples_of(first_records(feed), keep=["message_id"])
-    scored = DelayTree.load(feed.sparkSession, model_dir).score(outcomes)
+    scored = tree_in_service(feed.sparkSession, model_dir).score(outcomes)
     is_scored = F.col("status") == SCORED
     days = (
         without_redeliveries(scored, ["day_of_month", "status", "label", "prediction"])

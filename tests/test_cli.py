@@ -83,6 +83,13 @@ def test_a_store_is_created_and_updated(run, awkward_data, tmp_path):
         run("update-store", "flights", f"{awkward_data}/flight_feed.parquet", tmp_path)
 
 
+def test_a_refreshed_model_explains_a_schedule(run, awkward_data, tmp_path):
+    assert dict(rows(run("repair", f"{awkward_data}/flights.parquet", tmp_path)))["clean"] > 0
+    versions = run("refresh-model", tmp_path / "repaired/clean", f"{awkward_data}/flight_feed.parquet", tmp_path / "m")
+    assert rows(versions, "serving") == [(False,), (True,)]
+    assert not run("explain", f"{awkward_data}/flight_schedule.parquet", tmp_path / "m").isEmpty()
+
+
 def test_a_table_of_the_wrong_kind_is_refused(run, awkward_data, tmp_path):
     with pytest.raises(SystemExit, match="flight_id"):
         run("train", f"{awkward_data}/flight_schedule.parquet", tmp_path / "model")

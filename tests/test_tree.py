@@ -9,7 +9,8 @@ from pyspark.mllib.tree import DecisionTree
 
 from flightlag.jobs.prediction import predict_schedule, train_and_save, write_schedule_predictions
 from flightlag.ml.dictionaries import Dictionaries
-from flightlag.ml.features import FEATURES, examples_of
+from flightlag.ml.explanations import explain_schedule
+from flightlag.ml.features import FEATURE_SOURCES, FEATURES, examples_of
 from flightlag.ml.training_set import prepared
 from flightlag.ml.tree import DelayTree, TreeSettings
 from flightlag.plans.features import CATEGORICAL_ARITY_SQL, LABELED_VECTORS_SQL
@@ -100,6 +101,17 @@ def test_importances_are_shares_of_the_impurity_decrease(tree):
     assert_rows(tree.importances(), [(name, len(own), sum(own) / overall) for name, own in by_feature.items()])
 
 
+def test_effects_are_the_changes_of_the_delay_rate_along_the_path(spark, data_dir, tree):
+    nodes, schedule, expected = {node.node_id: node for node in tree.nodes()}, read_schedule(spark, data_dir), []
+    for planned in tree.score(schedule.distinct()).where("status = 'scored'").collect():
+        path, effects = path_of(planned, nodes), dict.fromkeys(FEATURE_SOURCES, 0)
+        rates = [node.delayed_examples / node.examples for node in path]
+        for parent, before, after in zip(path, rates, rates[1:]):
+            effects[parent.feature] += after - before
+        expected.append((planned.schedule_id, rates[0], planned.probability, *effects.values()))
+    assert_rows(explain_schedule(schedule, tree), expected)
+
+
 def test_a_reloaded_tree_scores_the_same(spark, data_dir, tree, tmp_path):
     schedule = read_schedule(spark, data_dir)
     written = write_schedule_predictions(schedule, tree.saved_at, f"{tmp_path}/predictions")
