@@ -1,6 +1,7 @@
 """Finding vectors that point almost the same way, through a forest of random-projection trees."""
 
 import itertools
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightlag.llm.arrays import lists, offsets_of, opens_run
 from flightlag.llm.components import local_roots
-from flightlag.llm.linking import BLOCK_ROWS, distinct_items, label_rows, plan_tiles, verify_tiles
+from flightlag.llm.linking import BLOCK_ROWS, Comparison, distinct_items, label_rows, verify_buckets
 from flightlag.llm.spill_trees import SpillForest
 from flightlag.llm.tasks import Columns, map_batches, map_groups
 from flightlag.llm.workspace import Workspace, keep, workspace
@@ -22,7 +23,9 @@ from flightlag.llm.workspace import Workspace, keep, workspace
 _ROUNDING = 1e-4
 
 
-def similar_vectors(embeddings: DataFrame, forest: SpillForest = SpillForest(), block_rows: int = BLOCK_ROWS) -> DataFrame:
+def similar_vectors(
+    embeddings: DataFrame, forest: SpillForest = SpillForest(), block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine reaches the forest's threshold, and group them.
 
     Returns one row per input row: vec_id, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
@@ -39,8 +42,8 @@ def similar_vectors(embeddings: DataFrame, forest: SpillForest = SpillForest(),
     with workspace(embeddings.sparkSession, "embedding-dedup") as work:
         distinct = distinct_items(rows.where(F.isnotnull("digest")), "embedding")
         items = work.store(distinct.withColumn("size", F.size(vector) * 8))
-        planned = plan_tiles(work, items, work.store(_search_forest(work, items, forest)), block_rows)
-        verified = work.store(verify_tiles(planned, ["embedding"], partial(_verify, forest.threshold)))
+        buckets = work.store(_search_forest(work, items, forest))
+        verified = verify_buckets(work, items, buckets, _comparison(forest.threshold), block_rows)
         labelled = label_rows(work, rows, items, verified).select(
             F.col("id").alias("vec_id"),
             "n_links",
@@ -119,6 +122,11 @@ def _search_cell(forest: SpillForest, cell: pa.RecordBatch) -> Columns:
     return items[np.concatenate(members)], items[np.concatenate(buckets)]
 
 
+def _comparison(threshold: float) -> Comparison:
+    half_angle = math.cos(math.acos(threshold) / 2) + _ROUNDING
+    return Comparison(("embedding",), partial(_verify, threshold), partial(_verify, half_angle))
+
+
 def _verify(threshold: float, tile: pa.RecordBatch, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     vectors = _rescaled(tile["embedding"])[0].reshape(len(tile), -1)
     products = vectors @ vectors.T

@@ -1,6 +1,7 @@
 """Finding documents whose sets of word shingles are nearly the same, through a MinHash LSH forest."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -9,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlag.llm.arrays import binaries, bytes_of, offsets_of
+from flightlag.llm.arrays import binaries, bytes_of
 from flightlag.llm.documents import digest, doc_id, whole_text
-from flightlag.llm.linking import BLOCK_ROWS, distinct_items, label_rows, plan_tiles, verify_tiles
+from flightlag.llm.linking import BLOCK_ROWS, Comparison, distinct_items, label_rows, verify_buckets
 from flightlag.llm.lsh_forest import DIGIT, LshForest
 from flightlag.llm.tasks import Columns, map_batches, portions
 from flightlag.llm.words import Words
@@ -24,9 +25,9 @@ def similar_documents(documents: DataFrame, forest: LshForest = LshForest(), blo
     Returns one row per input row: doc_id, ``digest`` (of its text), ``n_links`` (other rows linked directly),
     ``class_id`` (the smallest id reachable by links) and ``kept`` (it is that first document of its class).
 
-    Words are compared as they are written. A text of too few words for a shingle is one shorter shingle. A null
-    text, or one without words, links with nothing. Repeated rows link with each other and get the same result.
-    A null id comes last. Other columns are ignored.
+    Words are compared as they are written. A text of too few words for a shingle is one shorter shingle, so all
+    texts without words, null ones included, are copies of each other. Repeated rows link with each other and get
+    the same result. A null id comes last. Other columns are ignored.
 
     Spark brings together the texts under each node of the forest at its routing prefix; ``LshForest.links`` then
     searches their tries and verifies every candidate exactly. So no link is false, and none is capped.
@@ -35,10 +36,8 @@ def similar_documents(documents: DataFrame, forest: LshForest = LshForest(), blo
     with workspace(documents.sparkSession, "jaccard-join") as work:
         signed = map_batches(texts, partial(_sign, forest), "id long, digest binary, size long, signature binary")
         rows = work.store(signed)
-        items = work.store(distinct_items(rows.where(F.length("signature") > 0), "size", "signature"))
-        planned = work.store(plan_tiles(work, items, _routing_nodes(items, forest), block_rows))
-        with_text = planned.join(texts.drop("id").dropDuplicates(["digest"]), "digest")
-        verified = work.store(verify_tiles(with_text, ["signature", "text"], partial(_verify, forest)))
+        items = work.store(distinct_items(rows, "size", "signature"))
+        verified = verify_buckets(work, items, _routing_nodes(items, forest), _comparison(forest, texts), block_rows)
         kept = F.col("id").eqNullSafe(F.col("class_id")) & (F.col("digest") == F.col("class_digest"))
         result = F.col("id").alias("doc_id"), "digest", "n_links", "class_id", kept.alias("kept")
         return keep(label_rows(work, rows, items, verified).select(*result), "document-classes")
@@ -54,9 +53,8 @@ def drop_near_duplicates(documents: DataFrame, forest: LshForest = LshForest())
 
 def _sign(forest: LshForest, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in portions(batches, "text"):
-        words = Words.of(batch["text"])
-        offsets = offsets_of(words.counts > 0) * forest.trees * forest.depth
-        signatures = binaries(forest.signatures(words).ravel(), offsets)
+        digits = forest.signatures(Words.of(batch["text"]))
+        signatures = binaries(digits.ravel(), np.arange(len(batch) + 1) * digits[0].size)
         yield batch["id"], batch["digest"], pc.binary_length(batch["text"]), signatures
 
 
@@ -67,6 +65,14 @@ def _routing_nodes(items: DataFrame, forest: LshForest) -> DataFrame:
     return items.select("item", F.explode(F.array(*nodes)).alias("bucket"))
 
 
+def _comparison(forest: LshForest, texts: DataFrame) -> Comparison:
+    def with_text(items: DataFrame) -> DataFrame:
+        return items.join(texts.drop("id").dropDuplicates(["digest"]), "digest")
+
+    halfway = replace(forest, threshold=(1 + forest.threshold) / 2)
+    return Comparison(("signature", "text"), partial(_verify, forest), partial(_verify, halfway), with_text)
+
+
 def _verify(forest: LshForest, tile: pa.RecordBatch, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     signatures = bytes_of(tile["signature"])[0].view(DIGIT).reshape(-1, forest.trees, forest.depth)
     return forest.links(signatures, Words.of(tile["text"]), wanted)

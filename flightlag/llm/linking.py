@@ -1,25 +1,29 @@
 """From buckets of likely near copies to exact link counts and classes, without ever making a row per pair.
 
-Equal contents are first reduced to one *item* each. Items that share buckets are gathered into *blocks* of
-bounded size, and a task compares one *tile* at a time: a block with itself, or the parts of two blocks that share
-a bucket. An ordinary group of near copies is one block, so its contents are shuffled once however many buckets it
-shares. A huge group is many blocks, whose tiles spread over the cluster. Any two items meet in at most one tile,
-so each link is counted once, and a tile reports only its items' counts and a spanning forest.
+Equal contents are first reduced to one *item* each. Items that share buckets are gathered into *cohorts*, a large
+cohort is cut into *blocks* of bounded size, and a task compares one *tile* at a time: a block with itself, or the
+parts of two blocks that share a bucket. Any two items meet in at most one tile, so each link is counted once, and
+a tile reports only its items' counts and a spanning forest.
+
+An ordinary group of near copies is one block, and travels once however many buckets it shares. In a huge group,
+the items within half the linking distance of its leader are all linked, by the triangle inequality. They are
+counted, not compared. Only the others need tiles, and those spread over the cluster.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.llm.components import connected_components, local_roots
 from flightlag.llm.tasks import Columns, map_groups
 from flightlag.llm.workspace import Workspace
 
-# Given a tile's rows and a square mask of the pairs that the tile answers for, the two ends of each link among them.
+# Given some rows and a square mask of pairs to look at, the two ends of each of those pairs that is similar enough.
 Verify = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 BLOCK_ROWS = 256
@@ -27,6 +31,19 @@ BLOCK_ROWS = 256
 _BLOCK_BYTES = 2 * 2**20
 
 
+@dataclass(frozen=True)
+class Comparison:
+    """The ``columns`` that items are compared by, the test for a link, and that for half a link's distance.
+
+    ``fetch`` adds any of those columns that are too large to keep with every item, to the items that need them.
+    """
+
+    columns: tuple[str, ...]
+    linked: Verify
+    within_half: Verify
+    fetch: Callable[[DataFrame], DataFrame] | None = None
+
+
 def distinct_items(rows: DataFrame, *carried: str) -> DataFrame:
     """One row per ``digest``: a unique ``item`` number, ``copies``, ``first_id`` and the ``carried`` columns.
 
@@ -37,28 +54,28 @@ def distinct_items(rows: DataFrame, *carried: str) -> DataFrame:
     return items.withColumn("item", F.monotonically_increasing_id())
 
 
-def plan_tiles(work: Workspace, items: DataFrame, buckets: DataFrame, block_rows: int) -> DataFrame:
-    """The ``items`` that share a bucket, each with its ``block`` and the ``partners``, blocks that it must meet.
+def verify_buckets(
+    work: Workspace, items: DataFrame, buckets: DataFrame, comparison: Comparison, block_rows: int
+) -> DataFrame:
+    """Compare all items that share a bucket. Each row says that an ``item`` has ``n_links`` more and is with ``root``.
 
     ``items`` has the ``size`` of each content in bytes; ``buckets`` has distinct rows of ``item`` and ``bucket``.
+    Links to an item count once for each of its ``copies``.
     """
     ends = buckets.groupBy("bucket").agg(F.min("item").alias("leader"), F.count("*").alias("members"))
-    shared = work.store(ends.where(F.col("members") > 1).drop("members"))
-    members = work.store(buckets.join(shared, "bucket"))
-    blocks = work.store(_blocks(work, items, members, block_rows))
-
-    spread = members.join(blocks, "item").groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
-    straddling = work.store(spread.where(F.size("blocks") > 1))
-    reached = members.join(straddling, "bucket").groupBy("item").agg(F.flatten(F.collect_set("blocks")).alias("blocks"))
-    partners = F.array_union(F.array("block"), F.coalesce("blocks", F.array()))
-    return blocks.join(reached, "item", "left").select("item", "block", partners.alias("partners")).join(items, "item")
+    members = work.store(buckets.join(work.store(ends.where(F.col("members") > 1).drop("members")), "bucket"))
+    load = F.greatest(F.col("size"), F.lit(_BLOCK_BYTES // block_rows)).alias("load")
+    grouped = _groups(work, members).join(items, "item")
+    fetched = comparison.fetch(grouped) if comparison.fetch else grouped
+    candidates = work.store(fetched.select("item", "group", "copies", load, *comparison.columns))
+    placed = work.store(_cohorts(work, candidates, work.store(_cliques(work, candidates, comparison))))
 
-
-def verify_tiles(planned: DataFrame, contents: list[str], verify: Verify) -> DataFrame:
-    """Per tile and item with links there: ``item``, ``n_links`` counting copies, and its ``root`` in the tile."""
-    visits = planned.select("item", "copies", "block", *contents, F.explode("partners").alias("partner"))
-    tiles = visits.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return map_groups(tiles, ["low", "high"], partial(_verify_tile, verify), "item long, n_links long, root long")
+    tiles = _visits(work, members, placed).join(candidates, "item").withColumn("partner", F.explode("partners"))
+    tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    tiles = tiles.select(*tile, "item", "copies", "block", *comparison.columns)
+    verify = partial(_verify_tile, comparison.linked)
+    counted = placed.where(F.col("clique_links") > 0).select("item", "clique_links", "group")
+    return work.store(map_groups(tiles, ["low", "high"], verify, "item long, n_links long, root long").union(counted))
 
 
 def label_rows(work: Workspace, rows: DataFrame, items: DataFrame, verified: DataFrame) -> DataFrame:
@@ -91,16 +108,63 @@ def label_rows(work: Workspace, rows: DataFrame, items: DataFrame, verified: Dat
     )
 
 
-def _blocks(work: Workspace, items: DataFrame, members: DataFrame, block_rows: int) -> DataFrame:
-    """Each item follows the lowest item of its buckets, and then that one's. A large following is cut by hash."""
+def _groups(work: Workspace, members: DataFrame) -> DataFrame:
+    """Each item follows the lowest item of its buckets, and then that one's. The item reached leads its ``group``."""
     leaders = work.store(members.groupBy("item").agg(F.min("leader").alias("leader")))
     above = leaders.select(F.col("item").alias("leader"), F.col("leader").alias("group"))
-    load = F.greatest(F.col("size"), F.lit(_BLOCK_BYTES // block_rows))
-    grouped = work.store(leaders.join(above, "leader").join(items, "item").select("item", "group", load.alias("load")))
-    parts = grouped.groupBy("group").agg(F.ceil(F.sum("load") / _BLOCK_BYTES).alias("parts"))
-    part = F.pmod(F.xxhash64("item"), F.coalesce("parts", F.lit(1)))
-    divided = grouped.join(work.store(parts.where(F.col("parts") > 1)), "group", "left")
-    return divided.select("item", F.xxhash64("group", part).alias("block"))
+    return leaders.join(above, "leader").drop("leader")
+
+
+def _cliques(work: Workspace, candidates: DataFrame, comparison: Comparison) -> DataFrame:
+    """In groups of several blocks, the items within half the linking distance of the leader."""
+    large = work.store(candidates.groupBy("group").agg(_parts()).where(F.col("parts") > 1))
+    followers = candidates.join(large, "group").withColumns({"part": _part(F.col("parts")), "leads": F.lit(False)})
+    leaders = candidates.withColumn("group", F.col("item")).join(large, "group")
+    leaders = leaders.withColumn("part", F.explode(_all_parts(F.col("parts")))).withColumn("leads", F.lit(True))
+    close_to_leader = partial(_close_to_leader, comparison.within_half)
+    return map_groups(followers.unionByName(leaders), ["group", "part"], close_to_leader, "item long")
+
+
+def _cohorts(work: Workspace, candidates: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each item's ``cohort``, which is its group's clique or the rest of its group, and its links within a clique."""
+    flagged = candidates.join(cliques.withColumn("in_clique", F.lit(True)), "item", "left")
+    flagged = flagged.withColumn("id", F.xxhash64("group", F.isnull("in_clique")))
+    sizes = work.store(flagged.groupBy("id").agg(_parts(), F.sum("copies").alias("all_copies")))
+    clique_links = F.when(F.col("in_clique"), F.col("all_copies") - F.col("copies")).alias("clique_links")
+    return flagged.join(sizes, "id").select("item", "group", F.struct("id", "parts").alias("cohort"), clique_links)
+
+
+def _visits(work: Workspace, members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each item's ``block``, and as ``partners`` the blocks of the cohorts in its buckets, but for its own clique."""
+    spread = members.join(placed, "item").groupBy("bucket").agg(F.collect_set("cohort").alias("cohorts"))
+    mixed = members.join(work.store(spread.where(F.size("cohorts") > 1)), "bucket")
+    reached = mixed.groupBy("item").agg(F.flatten(F.collect_set("cohorts")).alias("cohorts"))
+    own, others = F.array("cohort"), F.coalesce("cohorts", F.array())
+    cohorts = F.when(F.isnull("clique_links"), F.array_union(others, own)).otherwise(F.array_except(others, own))
+
+    def blocks_of(cohort: Column) -> Column:
+        return F.transform(_all_parts(cohort["parts"]), lambda part: F.xxhash64(cohort["id"], part))
+
+    block = F.xxhash64("cohort.id", _part(F.col("cohort.parts"))).alias("block")
+    partners = F.flatten(F.transform(cohorts, blocks_of)).alias("partners")
+    return placed.join(reached, "item", "left").select("item", block, partners)
+
+
+def _parts() -> Column:
+    return F.ceil(F.sum("load") / _BLOCK_BYTES).alias("parts")
+
+
+def _part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("item"), parts)
+
+
+def _all_parts(parts: Column) -> Column:
+    return F.sequence(F.lit(0), parts - 1)
+
+
+def _close_to_leader(verify: Verify, block: pa.RecordBatch) -> Columns:
+    leads = block["leads"].to_numpy(zero_copy_only=False)
+    return [block["item"].take(verify(block, leads[:, None] & ~leads)[1])]
 
 
 def _verify_tile(verify: Verify, tile: pa.RecordBatch) -> Columns:

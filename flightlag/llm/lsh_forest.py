@@ -46,13 +46,13 @@ class LshForest:
         return next(n for n in range(self.depth, 0, -1) if self.miss_chance(n) <= 1 - self.target_recall)
 
     def signatures(self, words: Words) -> np.ndarray:
-        """The digits of each text that has words, by tree and level."""
+        """The digits of each text, by tree and level."""
         words = words.padded(self.shingle_words)
         starts, counts = words.windows(self.shingle_words)
         word_hashes, shingles = words.vocabulary_hashes()[words.ids], np.zeros(len(starts), np.uint64)
         for step in range(self.shingle_words):
             shingles = scramble(shingles + word_hashes[starts + step])
-        shingles, firsts = (shingles >> 32).astype(np.uint32) | 1, offsets_of(counts[counts > 0])[:-1]
+        shingles, firsts = (shingles >> 32).astype(np.uint32) | 1, offsets_of(counts)[:-1]
 
         # Multiplying by an odd number permutes the hashes, which are random already.
         factors = np.random.default_rng(self.seed).integers(2**32, size=self.trees * self.depth, dtype=np.uint32) | 1
@@ -111,7 +111,7 @@ class ShingleSets:
         np.bitwise_or.at(self._bitsets, (texts, bits // 64), np.uint64(1) << (bits % 64).astype(np.uint64))
 
     def jaccard(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The similarity of each pair of texts, none of them empty."""
+        """The similarity of each pair of texts."""
         common, step = np.zeros(len(left), np.int64), _BITSET_WORDS_AT_ONCE // self._bitsets.shape[1] + 1
         for start in range(0, len(left), step):
             pairs = slice(start, start + step)

@@ -39,8 +39,8 @@ class Words:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
     def padded(self, size: int) -> "Words":
-        """Fill up with empty words each text that has some words, but fewer than ``size``."""
-        missing = np.where(self.counts > 0, np.maximum(size - self.counts, 0), 0)
+        """Fill up with empty words each text that has fewer than ``size``."""
+        missing = np.maximum(size - self.counts, 0)
         ids = np.insert(self.ids, np.repeat(self.offsets[1:], missing), len(self.vocabulary))
         vocabulary = pa.concat_arrays([self.vocabulary, pa.array([b""], pa.large_binary())])
         return Words(vocabulary, ids, offsets_of(self.counts + missing))

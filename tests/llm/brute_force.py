@@ -11,7 +11,7 @@ def words(text):
 
 def shingles(text, size=5):
     found = words(text)
-    return {tuple(found[start : start + size]) for start in range(max(len(found) - size + 1, bool(found)))}
+    return {tuple(found[start : start + size]) for start in range(max(len(found) - size + 1, 1))}
 
 
 def jaccard_links(texts, threshold=0.8):

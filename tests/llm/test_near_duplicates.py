@@ -10,6 +10,7 @@ import pytest
 from flightlag.llm.components import connected_components
 from flightlag.llm.embedding_dedup import similar_vectors
 from flightlag.llm.jaccard_join import drop_near_duplicates, similar_documents
+from flightlag.llm.linking import Comparison, verify_buckets
 from flightlag.llm.lsh_forest import LshForest
 from flightlag.llm.spill_trees import SpillForest
 from flightlag.llm.words import Words
@@ -55,6 +56,24 @@ def test_jaccard_join_equals_brute_force(spark):
     assert_rows(similar_documents(table(spark, corpus), block_rows=16).select("doc_id", "n_links", "class_id"), expected)
 
 
+def test_a_huge_tight_group_is_counted_without_comparing_its_pairs(spark):
+    def within(distance):
+        def verify(tile, wanted):
+            places = tile["place"].to_numpy()
+            assert distance < 10 or not (wanted & (places < 5) & (places < 5)[:, None]).any()
+            return np.nonzero(wanted & (np.abs(places[:, None] - places) <= distance))
+
+        return verify
+
+    places = [number % 5 for number in range(3000)] + [12, 22, 40]
+    items = small_table(spark, enumerate(places), "item long, place long").selectExpr("*", "2L AS copies", "8 AS size")
+    with workspace(spark, "test") as work:
+        comparison = Comparison(("place",), within(10), within(5))
+        verified = verify_buckets(work, items, items.selectExpr("item", "0L AS bucket"), comparison, block_rows=100)
+        partners = [2999 + (place >= 2) for place in places[:3000]] + [1801, 1]
+        assert_rows(verified.groupBy("item").sum("n_links"), enumerate(2 * count for count in partners))
+
+
 @pytest.mark.parametrize("target", [0.9, 0.99, 0.9999])
 def test_prefixes_are_shortened_until_the_target_recall(target):
     texts = [counting(f"pair{pair}-", 0, stop) for pair in range(250) for stop in (54, 44)]
@@ -71,8 +90,9 @@ def test_a_forest_too_small_for_its_target_is_refused():
 
 def test_one_document_of_each_class_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
-    staying = [(3, edited(text, 0, 1), "b"), (5, other, "a"), (7, None, "a"), (8, "", "a"), (None, prose(3, 50), None)]
-    documents = table(spark, [*staying, (4, text, "a"), (None, text, "a"), (5, other, "a"), (6, other, "a")])
+    staying = [(3, edited(text, 0, 1), "b"), (5, other, "a"), (7, None, "a"), (None, prose(3, 50), None)]
+    going = [(4, text, "a"), (None, text, "a"), (5, other, "a"), (6, other, "a"), (8, " ", "a")]
+    documents = table(spark, staying + going)
     result = drop_near_duplicates(documents)
     assert result.columns == documents.columns
     assert_rows(result.select("doc_id", "text", "source"), staying)
