@@ -1,26 +1,30 @@
 """Turning texts into token ids with a ``tokenizers`` file."""
 
-from collections.abc import Iterable
+import array
+import itertools
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from flightlag.llm.arrays import binaries, bytes_of
+from flightlag.llm.arrays import binaries, bytes_of, offsets_of, scramble
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 48
-_WORDS_PER_CALL = 4096
+_WORDS_PER_PHRASE = 128
 
 # First UTF-8 bytes that no white space character has.
 _NEVER_SPACE = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xF5])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_ENDS_WORD = np.isin(np.arange(256), list(b"\n!\"),.:;?"))
 
-_PROBE = "It's  a test, of the\n\n words 12 345 'tis \t été (x) .   end "
+_PROBE = "It's  a test, of the\n\n words.\n\nAnd 12 345 'tis \t été\n(x) .   e.g. www.site.com: \"end\"?! "
 
 
 @dataclass(frozen=True)
@@ -45,10 +49,10 @@ class Vocabulary:
 
 
 class _WordEncoder:
-    """Gives the tokenizer's own ids, but asks it only about words it has not lately seen.
+    """Gives the tokenizer's own ids, but asks it only about words that it has not lately seen.
 
-    That is exact if no token reaches across the space before a word, as with byte-level and word-level BPE. A
-    tokenizer that fails a probe of this property is given whole texts.
+    That is exact if no token reaches across the edges that ``_word_edges`` finds, as with byte-level and
+    word-level BPE. A tokenizer that fails a probe of this property is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -56,43 +60,91 @@ class _WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[bytes, bytes] = {}
-        self._by_word = True
-        [whole] = self._tokenize([_PROBE.encode()])
-        self._by_word = self.encode(pa.array([_PROBE]))[0].tobytes() == whole
+        self._tokenizer.post_processor = None
+        self._cache, self._by_word = _WordCache(), True
+        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if self.encode(pa.array([_PROBE]))[0].tolist() != whole:
+            self._cache, self._by_word = _WordCache(), False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_offsets = bytes_of(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[text_offsets] = True
         if self._by_word:
-            spaces = np.flatnonzero(content[:-1] == ord(" "))
-            is_cut[spaces[_NEVER_SPACE[content[spaces + 1]]]] = True
+            is_cut[_word_edges(content, opens_text=is_cut)] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(content, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, word_offsets = bytes_of(encoded.take(words.indices))
+        ids, word_offsets = bytes_of(self._cache.fetch(words.dictionary, self._tokenize).take(words.indices))
         return ids.view(TOKEN), word_offsets[np.searchsorted(cuts, text_offsets)] // TOKEN.itemsize
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            # Common words are met first, so the later half is the one to forget.
-            for _ in range(len(self._known) // 2):
-                self._known.popitem()
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            indexes = missing[start : start + _WORDS_PER_CALL]
-            for index, ids in zip(indexes, self._tokenize(words[indexes]), strict=True):
-                found[index] = ids
-                if len(words[index]) <= _LONGEST_REMEMBERED:
-                    self._known[words[index]] = ids
-        return found
-
-    def _tokenize(self, words: Iterable[bytes]) -> list[bytes]:
-        spelled = [word.decode(errors="replace") for word in words]
-        encodings = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. A call costs more than a word, so words led by a space are sent together as phrases."""
+        spelled = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        word_starts = offsets_of(np.fromiter(map(len, spelled), np.int64))
+        first, second, _ = _fixed_width(words, 3)[0].T
+        follows = self._by_word & (first == ord(" ")) & _NEVER_SPACE[second]
+        follows[::_WORDS_PER_PHRASE] = False
+        ids, token_starts = array.array("I"), array.array("q")
+        for low, high in itertools.pairwise([*np.flatnonzero(~follows).tolist(), len(spelled)]):
+            encoding = self._tokenizer.encode("".join(spelled[low:high]), add_special_tokens=False)
+            phrase_start = int(word_starts[low])
+            ids.fromlist(encoding.ids)
+            token_starts.fromlist([phrase_start + start for start, _ in encoding.offsets])
+        return binaries(np.asarray(ids, TOKEN), np.searchsorted(token_starts, word_starts))
+
+
+class _WordCache:
+    """A direct-mapped cache of 128 MiB from short words to their ids, read and written a whole batch at a time."""
+
+    _SLOT_BITS = 21
+    _KEY_BYTES = 24
+    _VALUE_BYTES = 40
+
+    def __init__(self):
+        self._slots = np.zeros((2**self._SLOT_BITS, self._KEY_BYTES + self._VALUE_BYTES), np.uint8)
+
+    def fetch(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The value of each of these distinct words. Those not at hand are computed, grouped by first byte."""
+        keys, key_fits = _fixed_width(words, self._KEY_BYTES)
+        hashes = reduce(lambda earlier, part: scramble(earlier + part), keys.view(np.uint64).T, 0)
+        places = (hashes >> 64 - self._SLOT_BITS).astype(np.intp)
+        stored_keys, stored_values = np.hsplit(self._slots.take(places, axis=0), [self._KEY_BYTES])
+        found = key_fits & (stored_keys.view(np.uint64) == keys.view(np.uint64)).all(axis=1)
+
+        missing = np.flatnonzero(~found)
+        missing = missing[keys[missing, 0].argsort(kind="stable")]
+        computed = compute(words.take(missing))
+        values, value_fits = _fixed_width(computed, self._VALUE_BYTES)
+        storable = key_fits[missing] & value_fits
+        self._slots[places[missing[storable]]] = np.hstack([keys[missing], values])[storable]
+
+        rows = np.cumsum(found) - 1
+        rows[missing] = np.arange(len(words) - len(missing), len(words))
+        return pa.concat_arrays([_variable_width(stored_values[found]), computed]).take(rows)
+
+
+def _fixed_width(values: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Binaries as zero-padded rows that end in their length, and whether each was short enough for that."""
+    content, offsets = bytes_of(values)
+    lengths = np.minimum(np.diff(offsets), width).astype(np.uint8)
+    rows = sliding_window_view(np.pad(content, (0, width)), width)[offsets[:-1]]
+    rows *= np.arange(width, dtype=np.uint8) < lengths[:, None]
+    rows[:, -1] = lengths
+    return rows, lengths < width
+
+
+def _variable_width(rows: np.ndarray) -> pa.Array:
+    lengths = rows[:, -1]
+    return binaries(rows[np.arange(rows.shape[1], dtype=np.uint8) < lengths[:, None]], offsets_of(lengths))
+
+
+def _word_edges(content: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
+    """Positions before the space that leads a word, around such a line break, and between a letter and a stop."""
+    places = np.flatnonzero(content[1:-1] < ord("A")) + 1
+    here, leads = content[places], _NEVER_SPACE[content[places + 1]] & ~opens_text[places + 1]
+    line_break = (here == ord("\n")) & leads
+    before = (here == ord(" ")) & leads | line_break | _ENDS_WORD[here] & _IS_LETTER[content[places - 1]]
+    return np.append(places[before], places[line_break] + 1)
 
 
 _encoder = lru_cache(maxsize=1)(_WordEncoder)
