@@ -36,7 +36,9 @@ def map_batches(
     return table.mapInArrow(lambda batches: (_batch(columns, layout) for columns in function(batches)), schema)
 
 
-def map_groups(table: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_groups(
+    table: DataFrame, keys: Sequence[str], function: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Apply a function to each group as one Arrow batch. The caller sees to it that groups are bounded."""
     _send_library(table.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))

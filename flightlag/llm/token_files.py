@@ -51,7 +51,9 @@ _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _BYTES_PER_READER = 32 * 2**20
 
 
-def write_token_files(documents: DataFrame, vocabulary: Vocabulary, path: str, block_bytes: int = PORTION_BYTES) -> None:
+def write_token_files(
+    documents: DataFrame, vocabulary: Vocabulary, path: str, block_bytes: int = PORTION_BYTES
+) -> None:
     """Tokenize all documents and write them to a new folder, in ascending order of ``doc_id``.
 
     A block holds about ``block_bytes`` of text. Every row is a document: equal ids are ordered by a hash of

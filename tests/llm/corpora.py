@@ -16,8 +16,8 @@ CLASHING = ["key", "document", "lines", "dropped", "remaining", "size", "draw",
 
 
 def prose(seed, n_words, line_words=15):
-    rng = random.Random(seed)
-    words = ["".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4))) + rng.choice([""] * 8 + [",", "."]) for _ in range(n_words)]
+    rng, endings = random.Random(seed), [""] * 8 + [",", "."]
+    words = ["".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4))) + rng.choice(endings) for _ in range(n_words)]
     return "\n".join(" ".join(words[start : start + line_words]) for start in range(0, n_words, line_words))
 
 

@@ -53,7 +53,8 @@ def test_jaccard_join_equals_brute_force(spark):
     texts += ["two  words", "two\nwords", "Two words"]
     corpus = [(number * 37 % 250, text, "a") for number, text in enumerate(texts)] + odd_rows()
     expected = classes([row[0] for row in corpus], jaccard_links([row[1] for row in corpus]))
-    assert_rows(similar_documents(table(spark, corpus), block_rows=16).select("doc_id", "n_links", "class_id"), expected)
+    result = similar_documents(table(spark, corpus), block_rows=16)
+    assert_rows(result.select("doc_id", "n_links", "class_id"), expected)
 
 
 def test_a_huge_tight_group_is_counted_without_comparing_its_pairs(spark):

@@ -28,9 +28,10 @@ def test_propagation_cuts_far_fewer_links_than_the_start_did(spark):
     rng = random.Random(0)
     links = [(node, node // 10 * 10 + rng.randrange(10)) for node in range(200) for _ in range(4)]
     documents = table(spark, [(number, "text", "a") for number in range(260)])
+    with_odd_links = small_table(spark, [*links, (1, None), (1, 999)], LINKS)
 
     def cut(max_steps):
-        placed = assign_shards(documents, small_table(spark, [*links, (1, None), (1, 999)], LINKS), 4, "rows", max_steps)
+        placed = assign_shards(documents, with_odd_links, 4, "rows", max_steps)
         shard = dict(rows(placed, "doc_id", "shard"))
         return sum(shard[left] != shard[right] for left, right in links)
 

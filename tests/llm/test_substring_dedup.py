@@ -70,4 +70,5 @@ def test_crowded_anchors_are_resolved_in_further_passes(spark):
     rng, common = random.Random(1), prose("common", 12)
     texts = [prose("copied", 40)] * 60 + [f"{prose(seed, 9)} {common} {prose(-seed, 9)}" for seed in range(1, 90)]
     texts += ["".join(rng.choices("aaaaaaab", k=300)) for _ in range(20)]
-    assert_like_brute_force(spark, [(number, text, "a") for number, text in enumerate(texts)], 24, shard_bytes=1200, crowd=6)
+    rows = [(number, text, "a") for number, text in enumerate(texts)]
+    assert_like_brute_force(spark, rows, 24, shard_bytes=1200, crowd=6)
