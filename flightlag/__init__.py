@@ -8,6 +8,7 @@
 ``jobs``       restartable batch jobs that read and write folders
 ``streaming``  Structured Streaming jobs that keep results current
 ``plans``      named queries over a folder of tables, each with SQL that states its result
+``llm``        optional: preparing a text corpus for training a language model
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -207,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     add("train", _train, "table model_dir --max-depth --max-bins --seed", "fit the delay tree on flights and save it")
     add("score", _score, "table model_dir output_dir", "score a schedule with a saved tree")
     add("explain", _explain, "table model_dir", "divide each planned flight's delay risk among its features")
-    add("refresh-model", _refresh_model, "table feed model_dir --seed", "retrain the tree, and serve it if it is better")
+    add("refresh-model", _refresh_model, "table feed model_dir --seed", "retrain the tree and serve it if better")
     add("repair", _repair, "table output_dir", "write a clean flight table, and quarantine the other rows")
     add("create-store", _create_store, "kind table store_dir", "start a store from a flight table")
     add("update-store", _update_store, "kind table store_dir", "apply a batch to a store")

@@ -5,7 +5,8 @@ def _report(sections, width):
     """Rows from sections that are a single figure, or items with their value and perhaps their flights."""
     rows = []
     for number, section in sections.items():
-        for position, (item, entry) in enumerate(section.items() if isinstance(section, dict) else [(None, section)], 1):
+        entries = section if isinstance(section, dict) else {None: section}
+        for position, (item, entry) in enumerate(entries.items(), 1):
             rows.append((number, position, item, *(entry if isinstance(entry, tuple) else (entry, None)))[:width])
     return rows
 
