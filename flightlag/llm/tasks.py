@@ -1,8 +1,10 @@
 """Running this package's numpy code inside Spark tasks."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -25,6 +27,7 @@ PORTION_BYTES = 2 * 2**20
 
 _PACKAGE = __name__.partition(".")[0]
 _ARCHIVE = f"{_PACKAGE}.zip"
+_SENDING = threading.Lock()
 
 
 def map_batches(
@@ -63,21 +66,20 @@ def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
 
 def _send_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless the application has already sent them its archive."""
-    context = spark.sparkContext
-    if any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
-        return
+    with _SENDING:
+        if not any(path.endswith(f"/{_ARCHIVE}") for path in spark.sparkContext.listFiles):
+            spark.sparkContext.addPyFile(_write_archive(spark))
+
+
+def _write_archive(spark: SparkSession) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
             archive.writestr(name, source)
-    path = f"{new_folder(spark, 'library')}/{_ARCHIVE}"
-    file_system, file = locate(spark, path)
-    stream = file_system.create(file, False)
-    try:
+    file_system, file = locate(spark, f"{new_folder(spark, 'library')}/{_ARCHIVE}")
+    with closing(file_system.create(file, False)) as stream:
         stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(file_system.makeQualified(file).toUri().toString())
+    return file_system.makeQualified(file).toUri().toString()
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

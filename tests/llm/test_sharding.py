@@ -38,7 +38,7 @@ def test_propagation_cuts_far_fewer_links_than_the_start_did(spark):
     assert cut(max_steps=5) < cut(max_steps=0) / 4
 
 
-def test_odd_rows_end_at_most_one_row_apart(spark, either_size):
+def test_odd_rows_end_at_most_one_row_apart(spark):
     corpus = odd_rows() + [(7, "one row, repeated", "a")] * 30
     documents = table(spark, corpus)
     result = assign_shards(documents, equal_text_links(documents), shards=4, balance="rows")
