@@ -124,7 +124,7 @@ def require_unused(spark: SparkSession, path: str) -> None:
 
 @contextmanager
 def working_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """A new, uniquely named folder that is removed when the block ends. The library removes nothing else."""
+    """A new, uniquely named folder that is removed when the block ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     file_system, folder = locate(spark, path)
     try:

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the shared folder so that they survive the loss of any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from contextlib import AbstractContextManager
@@ -19,14 +21,16 @@ _BYTES_PER_FIELD = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without it gets one until it exits."""
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="flightlag-"))
+    own_folder = tempfile.mkdtemp(prefix="flightlag-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
