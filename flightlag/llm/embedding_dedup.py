@@ -58,7 +58,17 @@ def _search_forest(work: Workspace, items: DataFrame, forest: SpillForest) -> Da
     units = work.store(map_batches(items.select("item", "embedding"), _normalise, "item long, unit array<float>"))
     largest = _describe(units.withColumn("node", F.size("unit"))).orderBy(F.desc("count")).first()
     trees = forest.trees_for(largest["count"], largest["spread"]) if largest else 1
-    in_trees = units.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
+    buckets = []
+    for first in range(0, trees, forest.trees_at_once):
+        numbers = range(first, min(first + forest.trees_at_once, trees))
+        with workspace(items.sparkSession, "spill-trees") as wave:
+            buckets.append(work.store(_search_trees(wave, units, forest, numbers)))
+    return reduce(DataFrame.unionByName, buckets).distinct()
+
+
+def _search_trees(work: Workspace, units: DataFrame, forest: SpillForest, trees: range) -> DataFrame:
+    """Split large nodes across the cluster, pass after pass, and hand each small one to a task to finish."""
+    in_trees = units.withColumn("tree", F.explode(F.lit(list(trees))))
     members, buckets = in_trees.select(F.xxhash64("tree", F.size("unit")).alias("node"), "item", "unit"), []
     while True:
         large = work.store(_describe(members).where(F.col("count") > forest.cell_size))
@@ -69,7 +79,7 @@ def _search_forest(work: Workspace, items: DataFrame, forest: SpillForest) -> Da
         if n_dense:
             buckets.append(members.join(large.where(dense), "node").select("item", F.col("node").alias("bucket")))
         if n_dense == n_large:
-            return reduce(DataFrame.unionByName, buckets).distinct()
+            return reduce(DataFrame.unionByName, buckets)
         to_split = members.join(large.where(~dense), "node")
         lower = map_batches(to_split, partial(_descend, forest), "node long, path long, item long, unit array<float>")
         members = work.store(lower.select(F.xxhash64("node", "path").alias("node"), "item", "unit"))

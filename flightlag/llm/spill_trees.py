@@ -18,12 +18,14 @@ class SpillForest:
     ``spill`` is the half-width of that overlap, in standard deviations of the node's projections. Nodes of up to
     ``leaf_size`` vectors are leaves. Nodes of up to ``cell_size`` are finished by one task; larger ones are split
     across the cluster. There are at least ``min_trees`` trees, and as many as a pair just at the ``threshold``
-    needs to share a leaf with probability ``target_recall``, supposing that projections are normal.
+    needs to share a leaf with probability ``target_recall``, supposing that projections are normal. Each tree
+    needs its own copy of the vectors on disk, so only ``trees_at_once`` are grown at a time.
     """
 
     threshold: float = 0.9
     target_recall: float = 0.999
     min_trees: int = 12
+    trees_at_once: int = 16
     spill: float = 0.1
     leaf_size: int = 256
     cell_size: int = 4096
@@ -32,8 +34,8 @@ class SpillForest:
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.target_recall < 1 and 0 <= self.spill <= 0.5):
             raise ValueError("threshold and target_recall must be in (0, 1), and spill in [0, 0.5]")
-        if not 2 <= self.leaf_size <= self.cell_size or self.min_trees < 1:
-            raise ValueError("leaf_size must be between 2 and cell_size, and min_trees at least 1")
+        if not 2 <= self.leaf_size <= self.cell_size or min(self.min_trees, self.trees_at_once) < 1:
+            raise ValueError("leaf_size must be between 2 and cell_size, and the numbers of trees at least 1")
 
     @property
     def dense_spread(self) -> float:

@@ -109,7 +109,8 @@ def test_embedding_dedup_equals_brute_force(spark):
     ids, units = rng.permutation(len(vectors)).tolist(), vectors / np.linalg.norm(vectors, axis=1)[:, None]
     expected = classes(ids, np.argwhere(np.triu(units @ units.T >= 0.9, 1)).tolist())
     embeddings = table(spark, list(zip(ids, vectors.tolist())), EMBEDDINGS)
-    result = similar_vectors(embeddings, SpillForest(target_recall=0.9999, leaf_size=32, cell_size=200), block_rows=64)
+    forest = SpillForest(target_recall=0.9999, trees_at_once=8, leaf_size=32, cell_size=200)
+    result = similar_vectors(embeddings, forest, block_rows=64)
     assert_rows(result, [(*row, row[0] == row[2]) for row in expected])
 
 
