@@ -1,17 +1,24 @@
 """From raw documents to packed training sequences, in five stages of ``flightlag.llm``.
 
 Each stage takes all that the one before kept. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py tables/ out/sequences
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlag.llm.jaccard_join import drop_near_duplicates
 from flightlag.llm.line_dedup import without_repeated_lines
 from flightlag.llm.mixing import cyclic_weights, mixed_corpus
-from flightlag.llm.queries import SOURCE_WEIGHTS, packed_pieces, read_table
+from flightlag.llm.packing import assemble_sequences
 from flightlag.llm.quality_rules import clean_documents
+from flightlag.llm.queries import SOURCE_WEIGHTS, packed_pieces, read_table
 from flightlag.llm.workspace import keep, workspace
+from flightlag.session import build_session
+from flightlag.storage.files import publish_table, require_unused
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +64,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(STAGES[-1][1](spark, docs, sf_dir), "packed-corpus")
 
 
+def main() -> None:
+    """Run the pipeline and publish the training sequences."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    arguments, spark = parser.parse_args(), build_session("corpus-pipeline")
+    require_unused(spark, arguments.output)
+    sequences = publish_table(assemble_sequences(run(spark, arguments.data_dir)), arguments.output)
+    print(f"{sequences.count()} sequences written to {arguments.output}")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date with the text, if the documents have that column."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
