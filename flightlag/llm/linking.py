@@ -72,7 +72,8 @@ def verify_buckets(
 
     tiles = _visits(work, members, placed).join(candidates, "item").withColumn("partner", F.explode("partners"))
     tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    tiles = tiles.select(*tile, "item", "copies", "block", *comparison.columns)
+    # Tiles differ a hundredfold in size. Ranges give each task about as many rows, which hashing would not.
+    tiles = tiles.select(*tile, "item", "copies", "block", *comparison.columns).repartitionByRange("low", "high")
     verify = partial(_verify_tile, comparison.linked)
     counted = placed.where(F.col("clique_links") > 0).select("item", "clique_links", "group")
     return work.store(map_groups(tiles, ["low", "high"], verify, "item long, n_links long, root long").union(counted))
