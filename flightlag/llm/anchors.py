@@ -12,6 +12,8 @@ from flightlag.llm.suffix_arrays import words_at
 # A window's place within its stretch fits one byte.
 LONGEST_STRETCH = 256
 
+_FACTOR = 0xD1342543DE82EF95
+
 
 def anchored_stretches(
     text: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int
@@ -34,13 +36,15 @@ def anchored_stretches(
 
 
 def _substring_hashes(text: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of ever longer substrings, each from those of two shorter ones, with another odd factor each time."""
     covered = min(length, 8)
-    hashes = words_at(text, ">")[: len(text) - covered + 1] >> 8 * (8 - covered)
+    hashes = scramble(words_at(text, "<")[: len(text) - covered + 1] << 8 * (8 - covered))
     while covered < length:
         step = min(covered, length - covered)
-        # The term in ``covered`` makes each level a different function, so that swapped parts do not collide.
-        hashes, covered = scramble(hashes[:-step] + covered) + hashes[step:], covered + step
-    return scramble(hashes)
+        longer = hashes[:-step] * np.uint64(pow(_FACTOR, covered + 1, 2**64))
+        longer += hashes[step:]
+        hashes, covered = longer, covered + step
+    return hashes
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -34,6 +34,12 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def has_company(values: np.ndarray) -> np.ndarray:
+    """Whether each value equals the one before it or the one after it."""
+    opens = opens_run(values)
+    return ~(opens & np.append(opens[1:], True))
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most ``limit``. An element over the limit is a slice of its own."""
     offsets, start = offsets_of(sizes), 0

@@ -21,12 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.llm.anchors import LONGEST_STRETCH, anchored_stretches
-from flightlag.llm.arrays import binaries, bytes_of, lists, offsets_of, opens_run, owners_of, ranges, true_runs
+from flightlag.llm.arrays import (
+    binaries,
+    bytes_of,
+    has_company,
+    lists,
+    offsets_of,
+    opens_run,
+    owners_of,
+    ranges,
+    true_runs,
+)
 from flightlag.llm.documents import ROW_KEY_TYPE, row_key, whole_text
 from flightlag.llm.suffix_arrays import MAX_SHARD_BYTES, common_prefixes, merge_runs, suffix_array
 from flightlag.llm.tasks import Columns, map_batches, portions
 from flightlag.llm.workspace import Workspace, keep, workspace
 
+_SHARDS_PER_MERGE = 4
+
 _SPANS = f"key {ROW_KEY_TYPE}, start long, length long"
 # A repeated span has no anchor; a sorted run has everything; a passage for the next pass has no order.
 _SHARD_OUTPUT = f"{_SPANS}, anchor long, passage binary, order binary"
@@ -41,7 +53,7 @@ class _Pass:
     crowd: int
 
     def narrowed(self) -> "_Pass":
-        return replace(self, anchor_bytes=self.window - (self.window - self.anchor_bytes) // 4)
+        return replace(self, anchor_bytes=self.window - (self.window - self.anchor_bytes) // 16)
 
 
 def remove_repeated_substrings(
@@ -65,7 +77,7 @@ def remove_repeated_substrings(
         found, routed = [], _with_routes(work, _overlapping_pieces(texts, settings), settings)
         while True:
             indexed = work.store(map_batches(routed, partial(_index_shards, settings), _SHARD_OUTPUT))
-            runs = indexed.where(F.isnotnull("order")).repartition("anchor").sortWithinPartitions("anchor")
+            runs = indexed.where(F.isnotnull("order")).repartitionByRange("anchor").sortWithinPartitions("anchor")
             found.append(indexed.where(F.isnull("anchor")).select("key", "start", "length"))
             found.append(map_batches(runs, partial(_merge_shards, settings), _SPANS))
             crowded = indexed.where(F.isnotnull("anchor") & F.isnull("order")).drop("length", "order")
@@ -119,14 +131,14 @@ def _index_shards(settings: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterato
         spans = _spans(shard, offsets, repeated, window)
         yield *spans, *[pa.nulls(len(spans[0]))] * 3
 
-        stretches = stretch_at[representatives]
+        stretches = stretch_at[representatives].astype(np.int64)
         represented = np.bincount(stretches, minlength=len(starts))
         for route in ("shared", "crowded"):
             sent = (represented > 0) & np.isin(anchors, shard[route].flatten().to_numpy())
             lengths, order = counts[sent] + window - 1, pa.nulls(sent.sum())
             if route == "shared":
                 listed = np.flatnonzero(sent[stretches])
-                listed = listed[stretches[listed].argsort(kind="stable")]
+                listed = np.sort(stretches[listed] << 32 | listed) & 0xFFFFFFFF
                 places = (representatives[listed] - starts[stretches[listed]]).astype(np.uint8)
                 order = binaries(places, offsets_of(represented[sent]))
             rows = np.searchsorted(offsets, starts[sent], "right") - 1
@@ -138,18 +150,24 @@ def _classify_windows(text: np.ndarray, is_start: np.ndarray, window: int) -> tu
     """Flags at the starts of the windows that a shard repeats, and one start per distinct window, in sorted order."""
     order = suffix_array(text)
     classes, whole = np.cumsum(common_prefixes(text, order) < window), is_start[order]
-    order, opens = order[whole], opens_run(classes[whole])
+    order, classes = order[whole], classes[whole]
     repeated = np.zeros(len(text), bool)
-    repeated[order[~(opens & np.append(opens[1:], True))]] = True
-    return repeated, order[opens]
+    repeated[order[has_company(classes)]] = True
+    return repeated, order[opens_run(classes)]
 
 
 def _merge_shards(settings: _Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in _whole_anchors(portions(batches, "passage", settings.shard_bytes)):
-        (text, offsets), (places, run_offsets) = bytes_of(batch["passage"]), bytes_of(batch["order"])
-        runs = owners_of(np.diff(run_offsets))
-        repeated = merge_runs(text, settings.window, offsets[runs] + places, runs, batch["anchor"].to_numpy())
-        yield _spans(batch, offsets, repeated, settings.window)
+    for batch in _whole_anchors(portions(batches, "passage", _SHARDS_PER_MERGE * settings.shard_bytes)):
+        # Copied text yields the same run again and again. Such runs match throughout, and one stands for them all.
+        passages, orders = (batch[name].dictionary_encode().indices.to_numpy() for name in ("passage", "order"))
+        yield batch.filter(np.bincount(passages)[passages] > 1).select(["key", "start", "length"]).columns
+        distinct = np.sort(np.unique(passages.astype(np.int64) * len(batch) + orders, return_index=True)[1])
+        batch = batch.take(distinct[has_company(batch["anchor"].to_numpy()[distinct])])
+        if len(batch):
+            (text, offsets), (places, run_offsets) = bytes_of(batch["passage"]), bytes_of(batch["order"])
+            runs = owners_of(np.diff(run_offsets))
+            repeated = merge_runs(text, settings.window, offsets[runs] + places, runs, batch["anchor"].to_numpy())
+            yield _spans(batch, offsets, repeated, settings.window)
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
