@@ -1,10 +1,13 @@
-"""The step between the two passes of a prefix sum over a whole table."""
+"""Prefix sums over whole tables, in two passes: within partitions, and over the partitions' totals."""
+
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlag.llm.arrays import offsets_of
+from flightlag.llm.workspace import Workspace
 
 
 def partition_starts(stored: DataFrame, length: str) -> np.ndarray:
@@ -15,3 +18,21 @@ def partition_starts(stored: DataFrame, length: str) -> np.ndarray:
     """
     totals = dict(stored.groupBy("partition").agg(F.sum(length)).collect())
     return offsets_of(np.array([totals.get(number, 0) for number in range(max(totals, default=0) + 1)]))
+
+
+def with_weight_before(work: Workspace, rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``weight_before``, the ``weight`` of the earlier rows of one of a few groups, along an order without ties.
+
+    The rows are cut into even slices along the order, so no task gets a whole group. What is broadcast has at most
+    one row per slice and one more per group.
+    """
+    sliced = work.store(rows.repartitionByRange(group, *order).withColumn("slice", F.spark_partition_id()))
+
+    def earlier(keys: Sequence[str], along: Sequence[Column | str]) -> Column:
+        window = Window.partitionBy(*keys).orderBy(*along).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("weight").over(window), F.lit(0))
+
+    totals = sliced.groupBy(group, "slice").agg(F.sum("weight").alias("weight"))
+    starts = F.broadcast(totals.select(group, "slice", earlier([group], ["slice"]).alias("slice_start")))
+    before = F.col("slice_start") + earlier([group, "slice"], order)
+    return sliced.join(starts, [group, "slice"]).select(*rows.columns, before.alias("weight_before"))

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.llm.documents import digest, doc_id, whole_text
+from flightlag.llm.offsets import with_weight_before
 from flightlag.llm.workspace import Workspace, keep, workspace
-from flightlag.operators.windows import with_row_index, with_running_totals
-from flightlag.storage.scratch import SizedTable
 
 # A shuffled but repeatable order without ties. ``row`` decides only between rows that are otherwise the same.
 _ORDER = ["draw", "doc_id", "row"]
+_IN_TRANSIT = -1
 
 
 def assign_shards(
@@ -57,9 +57,10 @@ def assign_shards(
         placed = rows.join(labels.select("doc_id", "shard"), "doc_id", "left").withColumns(
             {"linked": F.isnotnull("shard"), "shard": F.coalesce("shard", _drawn_shard(F.col("draw"), shards))}
         )
-        level = _level(work.store(placed), capacities, mean_weight=total / max(count, 1))
-        numbered = with_row_index(SizedTable.store(level), ["shard"], _ORDER, "slot")
-        return keep(numbered.select("doc_id", "size", "text_crc32", "shard", "slot"), "shards")
+        level = _level(work, work.store(placed), capacities, mean_weight=total / max(count, 1))
+        numbered = with_weight_before(work, level.withColumn("weight", F.lit(1)), "shard", _ORDER)
+        slot = F.col("weight_before").alias("slot")
+        return keep(numbered.select("doc_id", "size", "text_crc32", "shard", slot), "shards")
 
 
 def equal_text_links(documents: DataFrame) -> DataFrame:
@@ -84,15 +85,16 @@ def _propagate(
     work: Workspace, rows: DataFrame, edges: DataFrame, capacities: Sequence[int], max_steps: int
 ) -> DataFrame:
     """The shard and weight of every linked id."""
-    linked = rows.groupBy("doc_id").agg(F.sum("weight").alias("weight")).join(edges.select("doc_id").distinct(), "doc_id")
+    weights = rows.groupBy("doc_id").agg(F.sum("weight").alias("weight"))
+    linked = weights.join(edges.select("doc_id").distinct(), "doc_id")
     labels = work.store(linked.withColumn("shard", _drawn_shard(F.xxhash64("doc_id"), len(capacities))))
     for _ in range(max_steps):
-        wishes = SizedTable.store(_wishes(labels, edges))
-        if wishes.row_count == 0:
-            break
-        admitted = work.store(_within_quota(wishes, _room(labels, capacities)))
-        if admitted.isEmpty():
+        quota = F.lit(_room(labels, capacities))[F.col("goal")]
+        wishes = work.store(_wishes(labels, edges).where(F.col("weight") <= quota))
+        if wishes.isEmpty():
             break
+        queue = with_weight_before(work, wishes, "goal", [F.desc("gain"), "doc_id"])
+        admitted = work.store(queue.where(F.col("weight_before") + F.col("weight") <= quota).drop("weight"))
         moved = labels.join(_without_conflicts(admitted, edges), "doc_id", "left")
         labels = work.store(moved.select("doc_id", "weight", F.coalesce("goal", "shard").alias("shard")))
     return labels
@@ -110,14 +112,6 @@ def _wishes(labels: DataFrame, edges: DataFrame) -> DataFrame:
     return tallies.where(gain > 0).select("doc_id", "weight", "best.goal", gain.alias("gain"))
 
 
-def _within_quota(wishes: SizedTable, room: Sequence[int]) -> DataFrame:
-    """The wishes that each shard has room for, greatest gain first."""
-    quota = F.lit(list(room))[F.col("goal")]
-    possible = wishes.derive(wishes.rows.where(F.col("weight") <= quota))
-    queue = with_running_totals(possible, ["goal"], [F.desc("gain"), "doc_id"], ["weight"])
-    return queue.where(F.col("weight_before") + F.col("weight") <= quota).select("doc_id", "goal", "gain")
-
-
 def _without_conflicts(admitted: DataFrame, edges: DataFrame) -> DataFrame:
     """Of two neighbours bound for different shards only one moves, or they could swap places for ever."""
     claim = F.struct(-F.col("gain"), "doc_id", "goal")
@@ -134,7 +128,7 @@ def _room(placed: DataFrame, capacities: Sequence[int]) -> list[int]:
     return [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
 
 
-def _level(placed: DataFrame, capacities: Sequence[int], mean_weight: float) -> DataFrame:
+def _level(work: Workspace, placed: DataFrame, capacities: Sequence[int], mean_weight: float) -> DataFrame:
     """Take the excess out of overfull shards and pour it into the room of the others."""
     room = _room(placed, capacities)
     if not any(room):
@@ -142,12 +136,12 @@ def _level(placed: DataFrame, capacities: Sequence[int], mean_weight: float) ->
     middle = F.col("weight_before") + F.col("weight") / 2
     # Light documents leave first, because they fill the gaps most exactly.
     leaving_order = ["linked", F.col("weight") > mean_weight, *_ORDER]
-    queue = with_running_totals(SizedTable.measure(placed), ["shard"], leaving_order, ["weight"])
+    queue = work.store(with_weight_before(work, placed, "shard", leaving_order))
     leaves = middle < -F.lit(room)[F.col("shard")]
-    leaving = SizedTable.store(queue.where(leaves).select(placed.columns))
+    leaving = queue.where(leaves).select(placed.columns).withColumn("shard", F.lit(_IN_TRANSIT))
 
     takers = [shard for shard, free in enumerate(room) if free > 0]
     starts = list(itertools.accumulate((room[shard] for shard in takers[:-1]), initial=0))
     taker = F.element_at(F.lit(takers), F.size(F.filter(F.lit(starts), lambda start: start <= middle)))
-    poured = with_running_totals(leaving, [], _ORDER, ["weight"]).withColumn("shard", taker)
-    return queue.where(~leaves).select(placed.columns).unionByName(poured.select(placed.columns))
+    poured = with_weight_before(work, leaving, "shard", _ORDER).withColumn("shard", taker)
+    return work.store(queue.where(~leaves).unionByName(poured).select(placed.columns))
