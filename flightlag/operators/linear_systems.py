@@ -11,7 +11,7 @@ step shuffles nothing but its partial sums.
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.session import overriding
@@ -34,7 +34,7 @@ def total(table: DataFrame, expression: str) -> float:
 def stationary_shares(moves: SizedTable, start: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
     """Multiply by a stochastic matrix until a step changes the shares by at most ``tolerance`` in total.
 
-    Several steps make one job, which ends in a checkpoint and measures the change of its last step.
+    Several steps make one job, which ends in a checkpoint. The change is measured only on its last step.
     """
     with _partitioned(moves) as matrix:
         state = start.withColumnRenamed("value", "product")
@@ -51,7 +51,7 @@ def solve_symmetric(system: SizedTable, target: DataFrame, tolerance: float = 1e
     """Solve a symmetric positive definite system by conjugate gradients, preconditioned with its diagonal.
 
     In the form of Chronopoulos and Gear (1989) a step needs both its inner products at the same moment, so
-    it is one job: they are summed while the product is checkpointed.
+    it is one product and one sum.
     """
     diagonal = system.rows.where("id = other").groupBy("id").agg(F.sum("weight").alias("diagonal"))
     state = target.join(diagonal, "id").selectExpr(
@@ -103,6 +103,6 @@ def _product(matrix: DataFrame, vectors: DataFrame, factor: Column, *carried: st
 
 
 def _checkpoint_with_totals(table: DataFrame, *terms: Column) -> tuple[DataFrame, list[float]]:
-    sums, names = Observation(), [f"total_{number}" for number in range(len(terms))]
-    stored = checkpoint(table.observe(sums, *(F.sum(term).alias(name) for term, name in zip(terms, names))))
-    return stored, [sums.get[name] or 0.0 for name in names]
+    # An ``Observation`` would save this small job, but leaves the session unserializable, which breaks MLlib models.
+    stored = checkpoint(table)
+    return stored, [value or 0.0 for value in stored.agg(*map(F.sum, terms)).collect()[0]]

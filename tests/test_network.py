@@ -4,6 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from flightlag.operators.linear_systems import NotConverged
 from flightlag.operators.network import adjusted_delays, hub_rank
@@ -55,6 +58,9 @@ def test_solving_leaves_the_session_as_it_was(spark):
     before = spark.conf.getAll
     hub_rank(flights_frame(spark, [flight()]))
     assert spark.conf.getAll == before
+    # A fitted linear model holds on to the session, and takes it along to the executors.
+    points = spark.range(4).select((F.col("id") % 2).alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert len(LogisticRegression(maxIter=1).fit(points).transform(points).collect()) == 4
 
 
 def test_hub_rank_says_when_it_has_not_converged(spark):
