@@ -94,9 +94,9 @@ class _WordEncoder:
 
 
 class _WordCache:
-    """A direct-mapped cache of 128 MiB from short words to their ids, read and written a whole batch at a time."""
+    """A direct-mapped cache of 64 MiB from short words to their ids, read and written a whole batch at a time."""
 
-    _SLOT_BITS = 21
+    _SLOT_BITS = 20
     _KEY_BYTES = 24
     _VALUE_BYTES = 40
 
