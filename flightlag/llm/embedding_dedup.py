@@ -9,19 +9,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlag.llm.arrays import lists, offsets_of, opens_run
+from flightlag.llm import directions
+from flightlag.llm.arrays import binaries, lists, offsets_of, opens_run
 from flightlag.llm.components import local_roots
 from flightlag.llm.linking import BLOCK_ROWS, Comparison, distinct_items, label_rows, verify_buckets
 from flightlag.llm.spill_trees import SpillForest
 from flightlag.llm.tasks import Columns, map_batches, map_groups
 from flightlag.llm.workspace import Workspace, keep, workspace
 
-# Leaves compare in single precision, and pass on whatever rounding might have put below the threshold.
-_ROUNDING = 1e-4
-
 
 def similar_vectors(
     embeddings: DataFrame, forest: SpillForest = SpillForest(), block_rows: int = BLOCK_ROWS
@@ -29,8 +27,8 @@ def similar_vectors(
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine reaches the forest's threshold, and group them.
 
     Returns one row per input row: vec_id, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
-    id reachable by links, its own included) and ``kept`` (those two ids are the same). Every link is verified in
-    double precision.
+    id reachable by links, its own included) and ``kept`` (those two ids are the same). The trees hold the short
+    codes of ``directions``; every link is verified on the vectors themselves, in double precision.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors
     of different lengths link. Repeated rows link with each other. A null id comes last. Other columns are ignored.
@@ -55,24 +53,29 @@ def similar_vectors(
 
 def _search_forest(work: Workspace, items: DataFrame, forest: SpillForest) -> DataFrame:
     """Buckets of items that are connected within some leaf, or lie in a node too dense to split."""
-    units = work.store(map_batches(items.select("item", "embedding"), _normalise, "item long, unit array<float>"))
-    largest = _describe(units.withColumn("node", F.size("unit"))).orderBy(F.desc("count")).first()
+    coded = work.store(map_batches(items.select("item", "embedding"), _encode, "item long, code binary"))
+    members = coded.withColumn("node", F.length("code").cast("long"))
+    roots = work.store(_describe(members))
+    largest = roots.orderBy(F.desc("count"), "node").first()
     trees = forest.trees_for(largest["count"], largest["spread"]) if largest else 1
-    buckets = []
+    large, buckets = roots.where(F.col("count") > forest.cell_size), []
     for first in range(0, trees, forest.trees_at_once):
         numbers = range(first, min(first + forest.trees_at_once, trees))
         with workspace(items.sparkSession, "spill-trees") as wave:
-            buckets.append(work.store(_search_trees(wave, units, forest, numbers)))
+            found = _search_trees(wave, _in_trees(members, numbers), _in_trees(large, numbers), forest)
+            buckets.append(work.store(found))
     return reduce(DataFrame.unionByName, buckets).distinct()
 
 
-def _search_trees(work: Workspace, units: DataFrame, forest: SpillForest, trees: range) -> DataFrame:
-    """Split large nodes across the cluster, pass after pass, and hand each small one to a task to finish."""
-    in_trees = units.withColumn("tree", F.explode(F.lit(list(trees))))
-    members, buckets = in_trees.select(F.xxhash64("tree", F.size("unit")).alias("node"), "item", "unit"), []
+def _in_trees(table: DataFrame, trees: range) -> DataFrame:
+    """Each row once per tree, with a ``node`` of that tree's own."""
+    return table.withColumn("node", F.explode(F.array(*(F.xxhash64(F.lit(tree), "node") for tree in trees))))
+
+
+def _search_trees(work: Workspace, members: DataFrame, large: DataFrame, forest: SpillForest) -> DataFrame:
+    """Split the ``large`` nodes across the cluster, pass after pass, and hand each small one to a task to finish."""
+    dense, buckets = F.col("spread") <= forest.dense_spread, []
     while True:
-        large = work.store(_describe(members).where(F.col("count") > forest.cell_size))
-        dense = F.col("spread") <= forest.dense_spread
         n_dense, n_large = large.agg(F.count_if(dense), F.count("*")).first()
         cells = members.join(large, "node", "left_anti")
         buckets.append(map_groups(cells, ["node"], partial(_search_cell, forest), "item long, bucket long"))
@@ -81,51 +84,63 @@ def _search_trees(work: Workspace, units: DataFrame, forest: SpillForest, trees:
         if n_dense == n_large:
             return reduce(DataFrame.unionByName, buckets)
         to_split = members.join(large.where(~dense), "node")
-        lower = map_batches(to_split, partial(_descend, forest), "node long, path long, item long, unit array<float>")
-        members = work.store(lower.select(F.xxhash64("node", "path").alias("node"), "item", "unit"))
+        lower = map_batches(to_split, partial(_descend, forest), "node long, path long, item long, code binary")
+        members = work.store(lower.select(F.xxhash64("node", "path").alias("node"), "item", "code"))
+        crowded = work.store(members.groupBy("node").count().where(F.col("count") > forest.cell_size).drop("count"))
+        large = work.store(_describe(members.join(crowded, "node")))
 
 
 def _describe(members: DataFrame) -> DataFrame:
-    """Each node's ``count``, ``centre`` and ``spread``, from sums that every task makes of its own rows."""
-    centre = vector_to_array(Summarizer.mean(array_to_vector(F.col("unit"))))
-    nodes = members.groupBy("node").agg(F.count("*").alias("count"), centre.alias("centre"))
-    return nodes.withColumn("spread", 1 - _squared_length(F.col("centre")))
+    """Each node's ``count``, ``centre`` (packed doubles) and ``spread``, from sums that tasks make of their rows."""
+    sums = map_batches(members.select("node", "code"), _sum_up, "node long, count long, total array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("total"))))
+    nodes = sums.groupBy("node").agg(F.sum("count").alias("count"), total.alias("total"))
+    return map_batches(nodes, _centres, "node long, count long, centre binary, spread double")
+
+
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        yield batch["item"], directions.encode(batch["embedding"])
+
+
+def _by_node(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    batch = batch.sort_by("node")
+    edges = [*np.flatnonzero(opens_run(batch["node"].to_numpy())), len(batch)]
+    return [batch[start:stop] for start, stop in itertools.pairwise(edges)]
 
 
-def _squared_length(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
+def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for nodes in map(_by_node, batches):
+        sums = [directions.decode(members["code"])[0].sum(axis=0, dtype=np.float64) for members in nodes]
+        totals = lists(np.concatenate(sums), offsets_of([len(total) for total in sums]))
+        yield [members["node"][0].as_py() for members in nodes], [len(members) for members in nodes], totals
 
 
-def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _centres(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        values, lengths = _rescaled(batch["embedding"])
+        lengths = batch["total"].value_lengths().to_numpy()
+        centres = batch["total"].flatten().to_numpy() / np.repeat(batch["count"].to_numpy(), lengths)
         offsets = offsets_of(lengths)
-        norms = np.sqrt(np.add.reduceat(values * values, offsets[:-1]))
-        yield batch["item"], lists((values / np.repeat(norms, lengths)).astype(np.float32), offsets)
+        yield batch["node"], batch["count"], binaries(centres, offsets), 1 - np.add.reduceat(centres**2, offsets[:-1])
 
 
 def _descend(forest: SpillForest, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        batch = batch.sort_by("node")
-        edges = [*np.flatnonzero(opens_run(batch["node"].to_numpy())), len(batch)]
-        for start, stop in itertools.pairwise(edges):
-            node, count, centre = (batch[name][start].as_py() for name in ("node", "count", "centre"))
-            members = batch[start:stop]
-            rows, paths = forest.descend(node, count, np.array(centre), _matrix(members["unit"]))
-            yield np.full(len(rows), node), paths, members["item"].take(rows), members["unit"].take(rows)
+    for members in itertools.chain.from_iterable(map(_by_node, batches)):
+        node, count, centre = (members[name][0].as_py() for name in ("node", "count", "centre"))
+        rows, paths = forest.descend(node, count, np.frombuffer(centre), directions.decode(members["code"])[0])
+        yield np.full(len(rows), node), paths, members["item"].take(rows), members["code"].take(rows)
 
 
 def _search_cell(forest: SpillForest, cell: pa.RecordBatch) -> Columns:
     """Finish the tree under one node and compare within its leaves. A bucket is named by its lowest item."""
     cell = cell.sort_by("item")
-    items, units = cell["item"].to_numpy(), _matrix(cell["unit"])
+    items, (units, turns) = cell["item"].to_numpy(), directions.decode(cell["code"])
     members, buckets = [], []
     for leaf in map(np.sort, forest.leaves(cell["node"][0].as_py(), units)):
         if len(leaf) > forest.leaf_size:
             roots = np.zeros(len(leaf), np.int64)
         else:
-            vectors = units[leaf]
-            roots = local_roots(len(leaf), *np.nonzero(vectors @ vectors.T >= forest.threshold - _ROUNDING))
+            roots = local_roots(len(leaf), *directions.may_reach(forest.threshold, units[leaf], turns[leaf]))
         accompanied = np.bincount(roots)[roots] > 1
         members.append(leaf[accompanied])
         buckets.append(leaf[roots[accompanied]])
@@ -133,26 +148,12 @@ def _search_cell(forest: SpillForest, cell: pa.RecordBatch) -> Columns:
 
 
 def _comparison(threshold: float) -> Comparison:
-    half_angle = math.cos(math.acos(threshold) / 2) + _ROUNDING
+    half_angle = math.cos(math.acos(threshold) / 2) + directions.ROUNDING
     return Comparison(("embedding",), partial(_verify, threshold), partial(_verify, half_angle))
 
 
 def _verify(threshold: float, tile: pa.RecordBatch, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    vectors = _rescaled(tile["embedding"])[0].reshape(len(tile), -1)
+    vectors = directions.rescaled(tile["embedding"])[0].reshape(len(tile), -1)
     products = vectors @ vectors.T
     cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
     return np.nonzero(wanted & (cosines >= threshold))
-
-
-def _rescaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Components in double precision, and the vectors' lengths.
-
-    Each vector is scaled by a power of two, which is exact, so that its squares neither overflow nor vanish.
-    """
-    values, lengths = vectors.flatten().to_numpy().astype(np.float64), vectors.value_lengths().to_numpy()
-    _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), offsets_of(lengths)[:-1]))
-    return np.ldexp(values, -np.repeat(exponents, lengths)), lengths
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
