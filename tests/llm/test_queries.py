@@ -3,6 +3,7 @@
 import zlib
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -64,6 +65,14 @@ def test_jaccard_join_on_a_whole_table(spark, medium_data):
     assert_rows(queries.jaccard_join(spark, medium_data).select("doc_id", "n_links", "class_id"), expected)
 
 
+def test_embedding_dedup_on_a_whole_table(spark, medium_data):
+    embeddings = pq.read_table(f"{medium_data}/embeddings.parquet").to_pydict()
+    vectors = np.array(embeddings["embedding"])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = classes(embeddings["vec_id"], np.argwhere(np.triu(units @ units.T >= 0.9, 1)).tolist())
+    assert_rows(queries.embedding_dedup(spark, medium_data).drop("kept"), expected)
+
+
 def test_substring_dedup_on_a_whole_table(spark, small_data):
     documents = pq.read_table(f"{small_data}/documents.parquet").to_pydict()
     outcomes = zip(documents["doc_id"], without_repeats(documents["text"], 200))
