@@ -20,6 +20,9 @@ from flightlag.llm.spill_trees import SpillForest
 from flightlag.llm.tasks import Columns, map_batches, map_groups
 from flightlag.llm.workspace import Workspace, keep, workspace
 
+_DESCENDED = "node long, path long, item long, code binary, chance float"
+_SEARCHED = "item long, bucket long, miss float"
+
 
 def similar_vectors(
     embeddings: DataFrame, forest: SpillForest = SpillForest(), block_rows: int = BLOCK_ROWS
@@ -52,19 +55,29 @@ def similar_vectors(
 
 
 def _search_forest(work: Workspace, items: DataFrame, forest: SpillForest) -> DataFrame:
-    """Buckets of items that are connected within some leaf, or lie in a node too dense to split."""
+    """Buckets of items that are connected within some leaf, or lie in a node too dense to split.
+
+    The items that the trees so far may have parted from a link get further trees of their own, until none is left.
+    Their links to the other items need no more search, since those have reached the target recall.
+    """
     coded = work.store(map_batches(items.select("item", "embedding"), _encode, "item long, code binary"))
-    members = coded.withColumn("node", F.length("code").cast("long"))
-    roots = work.store(_describe(members))
-    largest = roots.orderBy(F.desc("count"), "node").first()
-    trees = forest.trees_for(largest["count"], largest["spread"]) if largest else 1
-    large, buckets = roots.where(F.col("count") > forest.cell_size), []
-    for first in range(0, trees, forest.trees_at_once):
-        numbers = range(first, min(first + forest.trees_at_once, trees))
-        with workspace(items.sparkSession, "spill-trees") as wave:
-            found = _search_trees(wave, _in_trees(members, numbers), _in_trees(large, numbers), forest)
-            buckets.append(work.store(found))
-    return reduce(DataFrame.unionByName, buckets).distinct()
+    members = coded.withColumns({"node": F.length("code").cast("long"), "chance": F.lit(1).cast("float")})
+    trees, waves = range(0), []
+    while True:
+        roots = work.store(_describe(members))
+        largest = roots.orderBy(F.desc("count"), "node").first()
+        n_trees = forest.trees_for(largest["count"], largest["spread"]) if largest else 1
+        trees, large = range(trees.stop, trees.stop + n_trees), roots.where(F.col("count") > forest.cell_size)
+        for first in range(0, n_trees, forest.trees_at_once):
+            numbers = trees[first : first + forest.trees_at_once]
+            with workspace(items.sparkSession, "spill-trees") as wave:
+                found = _search_trees(wave, _in_trees(members, numbers), _in_trees(large, numbers), forest)
+                waves.append(work.store(found))
+        searched = reduce(DataFrame.unionByName, waves)
+        misses = searched.groupBy("item").agg(F.product("miss").alias("miss"))
+        members = work.store(members.join(misses.where(F.col("miss") > forest.allowed_miss), "item", "left_semi"))
+        if members.isEmpty():
+            return searched.where(F.isnotnull("bucket")).select("item", "bucket").distinct()
 
 
 def _in_trees(table: DataFrame, trees: range) -> DataFrame:
@@ -73,19 +86,24 @@ def _in_trees(table: DataFrame, trees: range) -> DataFrame:
 
 
 def _search_trees(work: Workspace, members: DataFrame, large: DataFrame, forest: SpillForest) -> DataFrame:
-    """Split the ``large`` nodes across the cluster, pass after pass, and hand each small one to a task to finish."""
-    dense, buckets = F.col("spread") <= forest.dense_spread, []
+    """Split the ``large`` nodes across the cluster, pass after pass, and hand each small one to a task to finish.
+
+    Returns rows of ``item``, ``bucket`` (or null) and ``miss``. The product of an item's ``miss`` is its chance of
+    sharing no leaf with a partner, somewhat overstated where it has spilled into several cells of one tree.
+    """
+    dense, found = F.col("spread") <= forest.dense_spread, []
     while True:
         n_dense, n_large = large.agg(F.count_if(dense), F.count("*")).first()
         cells = members.join(large, "node", "left_anti")
-        buckets.append(map_groups(cells, ["node"], partial(_search_cell, forest), "item long, bucket long"))
+        found.append(map_groups(cells, ["node"], partial(_search_cell, forest), _SEARCHED))
         if n_dense:
-            buckets.append(members.join(large.where(dense), "node").select("item", F.col("node").alias("bucket")))
+            whole = members.join(large.where(dense), "node")
+            miss = (1 - F.col("chance")).cast("float").alias("miss")
+            found.append(whole.select("item", F.col("node").alias("bucket"), miss))
         if n_dense == n_large:
-            return reduce(DataFrame.unionByName, buckets)
-        to_split = members.join(large.where(~dense), "node")
-        lower = map_batches(to_split, partial(_descend, forest), "node long, path long, item long, code binary")
-        members = work.store(lower.select(F.xxhash64("node", "path").alias("node"), "item", "code"))
+            return reduce(DataFrame.unionByName, found)
+        lower = map_batches(members.join(large.where(~dense), "node"), partial(_descend, forest), _DESCENDED)
+        members = work.store(lower.select(F.xxhash64("node", "path").alias("node"), "item", "code", "chance"))
         crowded = work.store(members.groupBy("node").count().where(F.col("count") > forest.cell_size).drop("count"))
         large = work.store(_describe(members.join(crowded, "node")))
 
@@ -127,24 +145,32 @@ def _centres(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _descend(forest: SpillForest, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for members in itertools.chain.from_iterable(map(_by_node, batches)):
         node, count, centre = (members[name][0].as_py() for name in ("node", "count", "centre"))
-        rows, paths = forest.descend(node, count, np.frombuffer(centre), directions.decode(members["code"])[0])
-        yield np.full(len(rows), node), paths, members["item"].take(rows), members["code"].take(rows)
+        rows, paths, chances = forest.descend(node, count, np.frombuffer(centre), directions.decode(members["code"])[0])
+        chances = (chances * members["chance"].to_numpy()[rows]).astype(np.float32)
+        yield np.full(len(rows), node), paths, members["item"].take(rows), members["code"].take(rows), chances
 
 
 def _search_cell(forest: SpillForest, cell: pa.RecordBatch) -> Columns:
-    """Finish the tree under one node and compare within its leaves. A bucket is named by its lowest item."""
+    """Finish the tree under one node and compare within its leaves. A bucket is named by its lowest item.
+
+    Every item also gets a row without a bucket, which holds its chance of not meeting a partner in this cell.
+    """
     cell = cell.sort_by("item")
     items, (units, turns) = cell["item"].to_numpy(), directions.decode(cell["code"])
-    members, buckets = [], []
-    for leaf in map(np.sort, forest.leaves(cell["node"][0].as_py(), units)):
+    members, buckets, met = [], [], np.zeros(len(cell))
+    for rows, chances in forest.leaves(cell["node"][0].as_py(), units):
+        met[rows] += chances
+        leaf = np.sort(rows)
         if len(leaf) > forest.leaf_size:
             roots = np.zeros(len(leaf), np.int64)
         else:
             roots = local_roots(len(leaf), *directions.may_reach(forest.threshold, units[leaf], turns[leaf]))
         accompanied = np.bincount(roots)[roots] > 1
-        members.append(leaf[accompanied])
-        buckets.append(leaf[roots[accompanied]])
-    return items[np.concatenate(members)], items[np.concatenate(buckets)]
+        members.append(items[leaf[accompanied]])
+        buckets.append(items[leaf[roots[accompanied]]])
+    members, buckets = np.concatenate([items, *members]), np.concatenate(buckets)
+    misses = np.append(1 - met * cell["chance"].to_numpy(), np.ones(len(buckets))).astype(np.float32)
+    return members, pa.concat_arrays([pa.nulls(len(items), pa.int64()), pa.array(buckets)]), misses
 
 
 def _comparison(threshold: float) -> Comparison:

@@ -8,6 +8,8 @@ from statistics import NormalDist
 import numpy as np
 
 _NORMAL = NormalDist()
+_SCORES = np.linspace(-6, 6, 601)
+_CDF = np.array([_NORMAL.cdf(score) for score in _SCORES])
 _LEVELS_PER_PASS = 12
 
 
@@ -20,6 +22,10 @@ class SpillForest:
     across the cluster. There are at least ``min_trees`` trees, and as many as a pair just at the ``threshold``
     needs to share a leaf with probability ``target_recall``, supposing that projections are normal. Each tree
     needs its own copy of the vectors on disk, so only ``trees_at_once`` are grown at a time.
+
+    Splits inside a cluster part far more pairs than the spread of the whole table suggests. So every split also
+    gives each vector's *chance* that a partner just at the threshold goes along with it. A vector needs further
+    trees until its chance of having missed that partner in all of them is down to ``allowed_miss``.
     """
 
     threshold: float = 0.9
@@ -45,6 +51,11 @@ class SpillForest:
         """
         return min(2 * (1 - self.threshold), 0.5)
 
+    @property
+    def allowed_miss(self) -> float:
+        """Half of what ``target_recall`` leaves, since the search for a link stops when either end leaves it."""
+        return (1 - self.target_recall) / 2
+
     def trees_for(self, count: int, spread: float) -> int:
         """The number of trees for that many vectors, with that mean squared distance from their centre."""
         if count <= self.leaf_size or spread <= self.dense_spread:
@@ -56,37 +67,54 @@ class SpillForest:
         together = (1 - parted) ** self._levels(count, self.leaf_size)
         return max(self.min_trees, math.ceil(math.log1p(-self.target_recall) / math.log1p(-min(together, 0.999))))
 
-    def descend(self, node: int, count: int, centre: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pass some vectors of a large node down several levels: their row numbers, and the paths they took.
+    def descend(self, node: int, count: int, centre: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pass some vectors of a large node down several levels: their row numbers, paths and chances.
 
         Hyperplanes go through the node's centre and depend only on its id, so all tasks split the node alike.
         """
         levels = min(self._levels(count, self.cell_size / 2), _LEVELS_PER_PASS)
-        directions = self._random(node).standard_normal((len(centre), levels))
-        heights = (units - centre) @ directions / math.sqrt(1 - centre @ centre)
-        rows, paths = np.arange(len(units)), np.zeros(len(units), np.int64)
+        centred, margin = units - centre, self.spill * math.sqrt(1 - centre @ centre)
+        heights = centred @ self._random(node).standard_normal((len(centre), levels))
+        lower = self._partner_below(heights, np.square(centred).sum(axis=1, keepdims=True), -margin, margin)
+        rows, paths, chances = np.arange(len(units)), np.zeros(len(units), np.int64), np.ones(len(units))
         for level in range(levels):
-            below, above = heights[rows, level] <= self.spill, heights[rows, level] > -self.spill
+            below, above = heights[rows, level] <= margin, heights[rows, level] > -margin
+            chances = np.append((chances * lower[rows, level])[below], (chances * (1 - lower[rows, level]))[above])
             rows, paths = np.append(rows[below], rows[above]), np.append(2 * paths[below], 2 * paths[above] + 1)
-        return rows, paths
+        return rows, paths, chances
 
-    def leaves(self, node: int, units: np.ndarray) -> Iterator[np.ndarray]:
-        """Split all vectors of a node at medians, and give each leaf's row numbers. Only dense leaves are oversized."""
-        random, pending = self._random(node), [np.arange(len(units))]
+    def leaves(self, node: int, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Split a whole node at medians: each leaf's row numbers and chances. Only dense leaves are oversized."""
+        random, pending = self._random(node), [(np.arange(len(units)), np.ones(len(units)))]
         while pending:
-            rows = pending.pop()
-            members = units[rows]
-            if len(rows) <= self.leaf_size or 1 - np.square(members.mean(axis=0)).sum() <= self.dense_spread:
-                yield rows
+            rows, chances = pending.pop()
+            centred = units[rows]
+            centred -= centred.mean(axis=0)
+            spreads = np.einsum("ij,ij->i", centred, centred)
+            if len(rows) <= self.leaf_size or spreads.mean() <= self.dense_spread:
+                yield rows, chances
                 continue
-            heights = members @ random.standard_normal(units.shape[1], np.float32)
+            heights = centred @ random.standard_normal(units.shape[1], np.float32)
             order, middle = heights.argsort(), len(rows) // 2
+            rows, chances, heights = rows[order], chances[order], heights[order]
             margin = self.spill * heights.std()
-            low, high = np.searchsorted(heights[order], heights[order[middle]] + np.array([-margin, margin]))
+            low, high = np.searchsorted(heights, heights[middle] + np.array([-margin, margin]))
             # However many vectors lie near the median, each side sheds a quarter of the node.
             quarter = (len(rows) + 3) // 4
             low, high = min(max(low, quarter), middle), max(min(high, len(rows) - quarter), middle)
-            pending += [rows[order[:high]], rows[order[low:]]]
+            lower = self._partner_below(heights, spreads[order], heights[low - 1], heights[high - 1])
+            pending += [(rows[:high], (chances * lower)[:high]), (rows[low:], (chances * (1 - lower))[low:])]
+
+    def _partner_below(self, heights: np.ndarray, spreads: np.ndarray, low: float, high: float) -> np.ndarray:
+        """Each vector's chance in the child of heights up to ``high``. The rest is that in the child over ``low``.
+
+        ``heights`` and the squared distances ``spreads`` are measured from the node's centre, and the partner is
+        taken to be as far from it. For a vector in both children, a partner counts only on its side of their middle.
+        """
+        gap = 1 - self.threshold
+        correlation = 1 - gap / np.maximum(spreads, gap)
+        border = np.where(heights <= low, high, np.where(heights > high, low, (low + high) / 2))
+        return np.interp((border - correlation * heights) / np.sqrt(gap * (1 + correlation)), _SCORES, _CDF)
 
     def _levels(self, count: int, size: float) -> int:
         return math.ceil(math.log(size / count) / math.log(_NORMAL.cdf(self.spill)))

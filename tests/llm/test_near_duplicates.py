@@ -114,6 +114,28 @@ def test_embedding_dedup_equals_brute_force(spark):
     assert_rows(result, [(*row, row[0] == row[2]) for row in expected])
 
 
+@pytest.mark.parametrize("mean_cosine", [0.6, 0.77])
+def test_links_inside_a_large_loose_cluster_reach_the_target_recall(spark, mean_cosine):
+    rng = np.random.default_rng(0)
+    scattered = rng.standard_normal((6000, 64))
+    axis = scattered[0] / np.linalg.norm(scattered[0])
+    cluster = [turned(rng, axis, math.sqrt(mean_cosine)) for _ in range(1500)]
+    along, across = math.sqrt(mean_cosine) * axis, math.sqrt(1 - mean_cosine)
+    # Partners are turned about the cluster's axis, so that they lie as deep inside it as the others.
+    partners = [
+        along + across * turned(rng, (vector - along) / across, (cosine - mean_cosine) / (1 - mean_cosine))
+        for vector, cosine in zip(cluster, rng.uniform(0.9001, 0.93, len(cluster)))
+    ]
+    vectors = np.array([*cluster, *partners, *scattered[1:]])
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    expected = np.concatenate([(part @ units.T >= 0.9).sum(axis=1) - 1 for part in np.array_split(units, 10)])
+    forest = SpillForest(leaf_size=64, cell_size=1000)
+    result = similar_vectors(table(spark, list(enumerate(vectors.tolist())), EMBEDDINGS), forest)
+    found = np.array([n_links for _, n_links in sorted(rows(result, "vec_id", "n_links"))])
+    assert (found <= expected).all()
+    assert found.sum() >= forest.target_recall * expected.sum()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     cases = [(number, vector, 0, number) for number, vector in enumerate(unusable)]
