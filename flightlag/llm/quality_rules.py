@@ -30,15 +30,14 @@ class Limits:
     three-word windows that it has more than once.
 
     A line of ``min_line_length`` or more is boilerplate on a host if more than ``max_line_documents`` of the host's
-    documents have it, and these are more than ``max_line_share`` of them. A document is depleted if boilerplate
-    makes up more than ``max_boilerplate_share`` of its characters.
+    documents have it, however large the host is. A document is depleted if boilerplate makes up more than
+    ``max_boilerplate_share`` of its characters.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     min_line_length: int = 10
     max_line_documents: int = 5
-    max_line_share: float = 0.01
     max_boilerplate_share: float = 0.5
 
 
@@ -60,7 +59,7 @@ def judge_documents(documents: DataFrame, host: str = "source", limits: Limits =
     depleted = F.coalesce("boilerplate_chars", F.lit(0)) > limits.max_boilerplate_share * F.col("n_chars")
     with workspace(documents.sparkSession, "quality-rules") as work:
         measured = work.store(map_batches(texts, _measure, _MEASURED))
-        verdicts = measured.join(_boilerplate(work, documents, host, measured, limits), ["key", "host"], "left")
+        verdicts = measured.join(_boilerplate(work, documents, host, limits), ["key", "host"], "left")
         outcome = {"base_failed": base_failed, "depleted": depleted, "kept": ~base_failed & ~depleted}
         columns = "key", "host", "key.doc_id", *_MEASURES, "boilerplate_lines", *outcome
         return keep(verdicts.withColumns(outcome).select(*columns), "quality-verdicts")
@@ -79,14 +78,11 @@ def _host_id(host: str) -> Column:
     return F.xxhash64(F.col(host).cast("string")).alias("host")
 
 
-def _boilerplate(work: Workspace, documents: DataFrame, host: str, measured: DataFrame, limits: Limits) -> DataFrame:
+def _boilerplate(work: Workspace, documents: DataFrame, host: str, limits: Limits) -> DataFrame:
     """The positions and total length of the boilerplate lines, by ``key`` and ``host``."""
     lines = work.store(hashed_lines(documents, limits.min_line_length, host=_host_id(host)))
-    holders = F.count_distinct("key.text_hash")
-    common = lines.groupBy("host", "line_hash").agg(holders.alias("holders"))
-    common = work.store(common.where(F.col("holders") > limits.max_line_documents))
-    hosts = work.store(measured.groupBy("host").agg(holders.alias("documents")))
-    over_limit = common.join(hosts, "host").where(F.col("holders") > limits.max_line_share * F.col("documents"))
+    counted = lines.groupBy("host", "line_hash").agg(F.count_distinct("key.text_hash").alias("holders"))
+    over_limit = work.store(counted.where(F.col("holders") > limits.max_line_documents))
     found = lines.join(over_limit, ["host", "line_hash"]).select("key", "host", "position", "length").distinct()
     return work.store(
         found.groupBy("key", "host").agg(

@@ -142,12 +142,9 @@ WITH texts AS MATERIALIZED (
 ), counted AS (
     SELECT *, count(DISTINCT text_hash) OVER (PARTITION BY source, line_key) AS holders
     FROM keyed WHERE length(line_key) >= 10
-), hosts AS (
-    SELECT source, count(DISTINCT body) AS host_texts FROM texts GROUP BY source
 ), boilerplate AS (
     SELECT row_no, count(*) AS removed_lines, sum(length(line_key)) AS removed_chars
-    FROM counted JOIN hosts ON counted.source IS NOT DISTINCT FROM hosts.source
-    WHERE holders > 5 AND holders > 0.01 * host_texts GROUP BY row_no
+    FROM counted WHERE holders > 5 GROUP BY row_no
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,

@@ -46,6 +46,17 @@ def test_boilerplate_is_judged_host_by_host_and_depleted_documents_go(spark):
     assert_rows(result.select("doc_id", "text", "source"), cleaned + untouched)
 
 
+def test_boilerplate_is_found_however_large_the_host(spark):
+    template = prose("template", 90)
+    cases = [(f"{template}\n{prose(number, 20)}", 6, False) for number in range(200)]
+    cases += [(f"{NOTICE}\n{prose(number, 60)}", 1, True) for number in range(200, 206)]
+    cases += [(f"A line that only five pages have\n{prose(number, 60)}", None, True) for number in range(206, 211)]
+    texts = [case[0] for case in cases] + [f"Another page, number {number}" for number in range(30_000)]
+    verdicts = judge_documents(table(spark, [(number, text, "a") for number, text in enumerate(texts)]))
+    found = verdicts.where("NOT base_failed").selectExpr("doc_id", "array_size(boilerplate_lines)", "kept")
+    assert_rows(found, [(number, *case[1:]) for number, case in enumerate(cases)])
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     bags, labels = Bags(rng.standard_normal((9, 5)), np.array([0, 1, 5, 9])), np.array([1.0, 0.0, 1.0])
