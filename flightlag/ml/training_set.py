@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from flightlag.ml.dictionaries import Dictionaries
 from flightlag.ml.features import FEATURES, Feature, arities, category_metadata, feature_vector, with_features
-from flightlag.storage.scratch import temporary_folder
+from flightlag.storage.scratch import store_in_slices, temporary_folder
 
 # Examples that come from only a file or two are spread over this many tasks, cores permitting.
 _MIN_TASKS = 16
 
+# A learner caches over 100 bytes per example, about ten times its size in Parquet, and reads them all in every pass.
+# Tasks are therefore sized by examples and not by file bytes.
+_EXAMPLES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -56,7 +60,6 @@ def prepared(
     encoded = with_features(examples, dictionaries).select("flight_id", "label", "dep_delay", *names)
     label = F.col("label").alias("label", metadata=category_metadata(2))
     with temporary_folder(spark, "examples") as folder:
-        encoded.write.parquet(folder)
-        stored = spark.read.schema(encoded.schema).parquet(folder)
+        stored = store_in_slices(encoded, folder, _EXAMPLES_PER_TASK)
         rows = stored.select("flight_id", label, "dep_delay", feature_vector(dictionaries, features))
         yield TrainingSet(rows, dictionaries, features)

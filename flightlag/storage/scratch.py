@@ -52,6 +52,18 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def store_in_slices(table: DataFrame, folder: str, rows_per_task: int) -> DataFrame:
+    """Write the whole table as Parquet and read it back, at most ``rows_per_task`` rows to a task, with no shuffle."""
+    spark = table.sparkSession
+    table.write.option("maxRecordsPerFile", rows_per_task).parquet(folder)
+    # Spark packs small files into one task unless opening one costs as much as a task may read. That is a
+    # session setting, so it goes on a copy of the session, where it cannot reach queries that run alongside.
+    reading = spark._jsparkSession.cloneSession()
+    reading.conf().set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    reading.conf().unset("spark.sql.files.maxPartitionNum")
+    return DataFrame(reading.read().schema(table._jdf.schema()).parquet(folder), spark)
+
+
 @dataclass(frozen=True)
 class SizedTable:
     """A table with a measured upper bound on its size, so that a plan can safely depend on that."""

@@ -7,10 +7,10 @@ from urllib.parse import urlparse
 import pytest
 
 from flightlag.operators.reports import SUMMARY_SCHEMA, TRAFFIC_SCHEMA, traffic_report
-from flightlag.session import preferring, small_table
+from flightlag.session import overriding, preferring, small_table
 from flightlag.storage.files import publish, publish_once, receipt
 from flightlag.storage.report_history import append_report, read_history
-from flightlag.storage.scratch import SizedTable, shared_folder
+from flightlag.storage.scratch import SizedTable, shared_folder, store_in_slices
 from flightlag.storage.versions import VersionedFolder
 from tests.builders import flight, schedule_frame
 from tests.comparing import assert_rows, file_stamps, rows
@@ -128,6 +128,16 @@ def test_size_counts_the_length_of_text(spark):
     assert SizedTable.measure(spark.range(40_000)).is_small
 
 
+def test_slices_keep_every_row_and_leave_the_session_as_it_is(spark, tmp_path):
+    packing = {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.maxPartitionNum": "2"}
+    with overriding(spark, packing):
+        stored = store_in_slices(spark.range(395, numPartitions=1), f"{tmp_path}/slices", rows_per_task=10)
+        ids, tasks = zip(*stored.selectExpr("id", "spark_partition_id()").collect())
+        assert {key: spark.conf.get(key) for key in packing} == packing
+    assert sorted(ids) == list(range(395))
+    assert sorted(tasks.count(task) for task in set(tasks)) == [5] + [10] * 39
+
+
 def test_preferred_settings_give_way_to_the_session(spark):
     chosen, free = "spark.sql.shuffle.partitions", "spark.sql.maxConcurrentOutputFileWriters"
     with preferring(spark, {chosen: "3", free: "4"}):

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.mllib.regression import LabeledPoint
 from pyspark.mllib.tree import DecisionTree
+from pyspark.sql import functions as F
 
 from flightlag.jobs.prediction import predict_schedule, train_and_save, write_schedule_predictions
 from flightlag.ml.dictionaries import Dictionaries
@@ -172,6 +173,18 @@ def test_examples_are_encoded_once_and_removed_after_the_fits(spark, capsys):
     assert not exists(spark, stored[0])
 
 
+def test_examples_crowded_into_one_part_of_the_input_are_learnt_in_bounded_tasks(spark):
+    count, parts = 1_100_000, spark.sparkContext.defaultParallelism
+    one = flights_frame(spark, [flight()])
+    first_part = spark.range(count * parts, numPartitions=parts).toDF("flight_id").where(f"flight_id < {count}")
+    flights = first_part.crossJoin(one.drop("flight_id").hint("broadcast"))
+    with prepared(examples_of(flights), Dictionaries.build(one)) as training:
+        tasks = training.weighted().where("weight = 1").groupBy(F.spark_partition_id())
+        _, sizes, id_sums = zip(*tasks.agg(F.count("*"), F.sum("flight_id")).collect())
+    assert max(sizes) <= 500_000
+    assert (sum(sizes), sum(id_sums)) == (count, sum(range(count)))
+
+
 def test_bins_must_cover_the_largest_dictionary(spark):
     with pytest.raises(ValueError, match="40 bins do not cover a feature of 41 categories"):
         fit(spark, [flight(origin=f"A{number}") for number in range(41)], max_bins=40)
