@@ -1,9 +1,11 @@
 """One restartable run from CSV extracts through the load, both reports and the classifier."""
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlag.jobs.ingest import REJECTS_SCHEMA, Load, run_arguments, write_load
 from flightlag.jobs.prediction import read_evaluation, write_evaluation
@@ -42,6 +44,7 @@ def run_full_analysis(
 
     Every start of a run takes the next attempt number and skips the outputs that are complete. The
     result lists each output with the number of rows read back from it and the attempt that wrote it.
+    The outputs are read back when that result is used.
     """
     folders = {name: run_folder(f"{output_dir}/{name}", run_id) for name in OUTPUT_NAMES}
     load = Load(spark, folders["flight_csv_ingest"])
@@ -74,11 +77,12 @@ def run_full_analysis(
     for name in wanted:
         publish_once(spark, folders[name], outputs[name].write, arguments, attempt=attempt)
 
-    def listing(name: str) -> tuple[str, int, int]:
-        return name, outputs[name].read(folders[name]).count(), receipt(spark, folders[name])["attempt"]
+    def row_count(name: str) -> DataFrame:
+        return outputs[name].read(folders[name]).agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
 
-    rows = map_concurrently(spark, listing, wanted)
-    return small_table(spark, rows, "output_name string, row_count bigint, attempt int")
+    recorded = map_concurrently(spark, lambda name: (name, receipt(spark, folders[name])["attempt"]), wanted)
+    attempts = small_table(spark, recorded, "output_name string, attempt int")
+    return reduce(DataFrame.unionByName, map(row_count, wanted)).join(F.broadcast(attempts), "output_name")
 
 
 def _record_start(starts: VersionedFolder) -> int:

@@ -13,6 +13,7 @@ from flightlag.functions.measures import (
     is_on_time,
     percent,
 )
+from flightlag.operators.breakdowns import Breakdowns, aggregate_by
 from flightlag.operators.profiles import Profile
 from flightlag.operators.ranking import highest_first, rank_rows, top_k, top_k_per_group
 
@@ -38,13 +39,18 @@ def delay_pct(threshold: float = NOTABLE_DELAY) -> Column:
     return percent(F.count_if(is_delayed(threshold=threshold)), F.count("*"))
 
 
-def delay_hours(flights: DataFrame, key: str = "day_of_week") -> DataFrame:
+def delay_hours(flights: DataFrame | Breakdowns, key: str = "day_of_week") -> DataFrame:
     """Flights, and their mean and total departure delay in hours, for each value of ``key``."""
-    return flights.groupBy(key).agg(
-        F.count("*").alias("flights"),
-        (F.avg("dep_delay") / 60).alias("avg_delay_hours"),
-        (F.sum("dep_delay") / 60).alias("total_delay_hours"),
-    )
+    return aggregate_by(flights, key, delay_hours_aggregates())
+
+
+def delay_hours_aggregates() -> dict[str, Column]:
+    """What ``delay_hours`` needs of each group."""
+    return {
+        "flights": F.count("*"),
+        "avg_delay_hours": F.avg("dep_delay") / 60,
+        "total_delay_hours": F.sum("dep_delay") / 60,
+    }
 
 
 def carriers_by_delay_rate(flights: DataFrame, threshold: float = NOTABLE_DELAY, k: int = 10) -> DataFrame:
@@ -57,10 +63,20 @@ def carriers_by_delay_rate(flights: DataFrame, threshold: float = NOTABLE_DELAY,
     return top_k(rates, highest_first("delay_pct", "carrier"), k)
 
 
-def carriers_by_delay_share(flights: DataFrame, threshold: float = NOTABLE_DELAY, k: int = 10) -> DataFrame:
+def carriers_by_delay_share(
+    flights: DataFrame | Breakdowns, threshold: float = NOTABLE_DELAY, k: int = 10
+) -> DataFrame:
     """The carriers that account for most of all delayed flights. Carriers without any are absent."""
-    delayed = flights.where(is_delayed(threshold=threshold))
-    return rank_delay_shares(delayed.groupBy("carrier").agg(F.count("*").alias("delayed_flights")), k)
+    if isinstance(flights, DataFrame):
+        # A scan that serves nothing else can skip the other flights.
+        flights = flights.where(is_delayed(threshold=threshold))
+    by_carrier = aggregate_by(flights, "carrier", delay_share_aggregates(threshold))
+    return rank_delay_shares(by_carrier.where(F.col("delayed_flights") > 0), k)
+
+
+def delay_share_aggregates(threshold: float = NOTABLE_DELAY) -> dict[str, Column]:
+    """What ``carriers_by_delay_share`` needs of each carrier."""
+    return {"delayed_flights": F.count_if(is_delayed(threshold=threshold))}
 
 
 def rank_delay_shares(by_carrier: DataFrame, k: int = 10) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.functions.measures import ANY_DELAY, is_delayed, is_on_time
+from flightlag.operators.breakdowns import Breakdowns, aggregate_by
 from flightlag.operators.ranking import highest_first, lowest_first, top_k
 from flightlag.storage.scratch import checkpoint
 
@@ -22,17 +23,22 @@ class Profile:
     table: DataFrame
 
     @classmethod
-    def of(cls, flights: DataFrame, key: str, *measures: str) -> "Profile":
+    def of(cls, flights: DataFrame | Breakdowns, key: str, *measures: str) -> "Profile":
         """Profile the flights by ``key``. Null is one group."""
-        aggregates = [F.count("*").alias("flights")]
+        return cls(key, aggregate_by(flights, key, cls.aggregates(*measures)))
+
+    @staticmethod
+    def aggregates(*measures: str) -> dict[str, Column]:
+        """The columns of a profile of these measures."""
+        aggregates = {"flights": F.count("*")}
         for measure in measures:
-            aggregates += [
-                F.sum(measure).alias(f"{measure}_total"),
-                F.avg(measure).alias(f"{measure}_mean"),
-                F.count_if(is_delayed(measure, ANY_DELAY)).alias(f"{measure}_delayed"),
-                F.count_if(is_on_time(measure)).alias(f"{measure}_on_time"),
-            ]
-        return cls(key, flights.groupBy(key).agg(*aggregates))
+            aggregates |= {
+                f"{measure}_total": F.sum(measure),
+                f"{measure}_mean": F.avg(measure),
+                f"{measure}_delayed": F.count_if(is_delayed(measure, ANY_DELAY)),
+                f"{measure}_on_time": F.count_if(is_on_time(measure)),
+            }
+        return aggregates
 
     def stored(self) -> "Profile":
         """The same profile, computed now, so that several rankings share one pass over the flights."""

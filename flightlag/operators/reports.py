@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from flightlag.functions.measures import NOTABLE_DELAY, is_delayed, is_on_time, speed
 from flightlag.functions.moments import pearson
-from flightlag.operators.delays import carriers_by_delay_share, delay_hours, delay_pct
+from flightlag.operators.breakdowns import Breakdowns
+from flightlag.operators.delays import (
+    carriers_by_delay_share,
+    delay_hours,
+    delay_hours_aggregates,
+    delay_pct,
+    delay_share_aggregates,
+)
 from flightlag.operators.profiles import Profile
 from flightlag.operators.ranking import lowest_first, top_k
 from flightlag.operators.speed import speed_by_aircraft
@@ -86,8 +93,11 @@ def traffic_report(flights: DataFrame, airports: int = 5) -> DataFrame:
 def summary_report(flights: DataFrame, airports: int = 5, aircraft: int = 5, carriers: int = 10) -> DataFrame:
     """Traffic, speed, correlation, weekday and carrier results: the ``SUMMARY_SECTIONS``.
 
-    Sections with the same grouping share one aggregation, which scans only its own columns.
+    The flights are read three times, each time only the columns needed: for the overall figures, for
+    the aircraft, and for airports, weekdays and carriers together.
     """
+    keys = ["origin", "dest", "day_of_week", "carrier"]
+    shared = Breakdowns.of(flights, keys, Profile.aggregates() | delay_hours_aggregates() | delay_share_aggregates())
     figures = {
         1: F.count("*"),
         6: pearson("distance", "speed"),
@@ -97,11 +107,11 @@ def summary_report(flights: DataFrame, airports: int = 5, aircraft: int = 5, car
     first_aircraft = top_k(speed_by_aircraft(flights), lowest_first("tail_number"), aircraft)
     return _union(
         _figures(flights.withColumn("speed", speed()), figures),
-        _sections(Profile.of(flights, "origin").busiest(airports), "origin", {2: "flights"}),
-        _sections(Profile.of(flights, "dest").busiest(airports), "dest", {3: "flights"}),
+        _sections(Profile.of(shared, "origin").busiest(airports), "origin", {2: "flights"}),
+        _sections(Profile.of(shared, "dest").busiest(airports), "dest", {3: "flights"}),
         _sections(first_aircraft, "tail_number", {4: "avg_speed", 5: "speed_stddev"}),
-        _sections(first_weekdays(delay_hours(flights)), "day_of_week", {8: "flights", 9: "total_delay_hours"}),
-        _sections(carriers_by_delay_share(flights, k=carriers), "carrier", {11: "share_pct"}),
+        _sections(first_weekdays(delay_hours(shared)), "day_of_week", {8: "flights", 9: "total_delay_hours"}),
+        _sections(carriers_by_delay_share(shared, k=carriers), "carrier", {11: "share_pct"}),
     )
 
 
@@ -111,30 +121,40 @@ def rankings_report(flights: DataFrame, arrival: str = "sched_elapsed", airports
     The departure side is measured by ``dep_delay`` and the arrival side by the column ``arrival``:
     by default the scheduled duration, or ``arr_delay`` for the true arrival delay. In sections 11 to
     14, ``total_flights`` counts all flights of the airport.
+
+    The flights are read twice: for the aircraft, and for the airports, whose counts add up to the overall ones.
     """
-    origins, dests, fleet = map_concurrently(
+    dep_over, arr_over = is_delayed("dep_delay"), is_delayed(arrival)
+    counts = {
+        "flights": F.count("*"),
+        "dep_over": F.count_if(dep_over),
+        "arr_over": F.count_if(arr_over),
+        "both_over": F.count_if(dep_over & arr_over),
+        "punctual": F.count_if(is_on_time("dep_delay") & (F.col(arrival) == punctual_value(arrival))),
+    }
+    shared, fleet = map_concurrently(
         flights.sparkSession,
-        Profile.stored,
+        lambda store: store(),
         [
-            Profile.of(flights, "origin", "dep_delay", arrival),
-            Profile.of(flights, "dest", arrival),
-            Profile.of(flights, "tail_number", "dep_delay", arrival),
+            lambda: Breakdowns.of(flights, ["origin", "dest"], Profile.aggregates("dep_delay", arrival) | counts),
+            Profile.of(flights, "tail_number", "dep_delay", arrival).stored,
         ],
     )
-    dep_over, arr_over = is_delayed("dep_delay"), is_delayed(arrival)
+    origins, dests = Profile.of(shared, "origin", "dep_delay", arrival), Profile.of(shared, "dest", arrival)
+    total = {name: F.coalesce(F.sum(name), F.lit(0)) for name in counts}
     figures = {
-        1: F.count("*"),
-        6: F.count_if(dep_over),
-        7: F.count_if(arr_over),
-        8: F.count_if(dep_over) + F.count_if(arr_over),
-        9: F.count_if(dep_over & arr_over),
-        10: F.count_if(is_on_time("dep_delay") & (F.col(arrival) == punctual_value(arrival))),
+        1: total["flights"],
+        6: total["dep_over"],
+        7: total["arr_over"],
+        8: total["dep_over"] + total["arr_over"],
+        9: total["both_over"],
+        10: total["punctual"],
     }
     every_origin = with_row_index(SizedTable.measure(origins.table), [], lowest_first("origin"), "index")
     every_origin = every_origin.withColumn("position", (F.col("index") + 1).cast("int"))
     worst_origins, worst_dests = origins.largest_total("dep_delay", k), dests.largest_total(arrival, k)
     return _union(
-        _figures(flights, figures),
+        _figures(shared.by("origin", counts), figures),
         _sections(origins.busiest(airports), "origin", {2: "flights"}),
         _sections(dests.busiest(airports), "dest", {3: "flights"}),
         _sections(every_origin, "origin", {4: "dep_delay_mean", 5: f"{arrival}_mean"}),

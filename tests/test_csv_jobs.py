@@ -149,3 +149,11 @@ def test_full_analysis_resumes_after_a_crash(spark, extracts, tmp_path, monkeypa
 
     with pytest.raises(FileExistsError, match="seed"):
         run_full_analysis(spark, extracts, str(tmp_path), "june", seed=7)
+
+
+def test_outputs_are_counted_by_the_listing_itself_and_listed_in_order(spark, tmp_path):
+    clean = write_extracts(tmp_path / "in", {"a.csv": [HEADER, *EIGHT_LINES, *EIGHT_LINES]})
+    listing = run_full_analysis(spark, clean, f"{tmp_path}/out", "june", stop_after="flight_csv_rejects")
+    assert listing.dtypes == [("output_name", "string"), ("row_count", "bigint"), ("attempt", "int")]
+    assert listing.collect() == [("flight_csv_ingest", 16, 1), ("flight_csv_rejects", 0, 1)]
+    assert any("area=flights" in path for path in listing.inputFiles())
