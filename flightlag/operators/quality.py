@@ -1,31 +1,55 @@
 """An audit of the assumptions on which the reports and the model rest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlag.functions.measures import days_in_range, percent
 from flightlag.schema import RECORD_FIELDS
+from flightlag.session import merging_less, small_table
+
+# The chance that any two of a trillion different records share a digest of this length is below 1e-14.
+_DIGEST_BYTES = 16
 
 
 def audit(flights: DataFrame) -> DataFrame:
     """One row per rule, with the number and percentage of flights that break it.
 
-    Equal records are collapsed first, which finds the repeats exactly and lets one pass serve all rules.
+    One pass serves all rules. Those that concern a single row are judged as it is read, so equal records
+    can be brought together by their digest, and none of their fields is shuffled.
     """
-    records = flights.groupBy(*RECORD_FIELDS).agg(F.count("*").alias("copies"))
-    copies = F.col("copies")
-    failures = {
-        "null_field": F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in RECORD_FIELDS)), copies),
-        "day_out_of_range": F.when(~days_in_range(), copies),
-        "no_duration": F.when(F.col("sched_elapsed") <= 0, copies),
-        "negative_delay": F.when(F.least("dep_delay", "arr_delay") < 0, copies),
-        "empty_tail": F.when(F.col("tail_number") == "", copies),
-        "repeated_record": copies - 1,
+    row_rules = {
+        "null_field": F.expr(" OR ".join(f"{name} IS NULL" for name in RECORD_FIELDS)),
+        "day_out_of_range": ~days_in_range(),
+        "no_duration": F.col("sched_elapsed") <= 0,
+        "negative_delay": F.least("dep_delay", "arr_delay") < 0,
+        "empty_tail": F.col("tail_number") == "",
     }
+    judged = flights.withColumns({"digest": _record_digest(flights), **row_rules})
+    records = judged.groupBy("digest", *row_rules).agg(F.count("*").alias("copies"))
+    copies = F.col("copies")
+    failures = {rule: F.when(F.col(rule), copies) for rule in row_rules} | {"repeated_record": copies - 1}
     totals = records.agg(
         F.sum(copies).alias("all_rows"),
         *(F.coalesce(F.sum(failed), F.lit(0)).alias(rule) for rule, failed in failures.items()),
     )
+    # Digests are so short that a partition of the usual bytes would hold several times the usual groups.
+    with merging_less(flights.sparkSession, factor=4):
+        totals = small_table(flights.sparkSession, totals.collect(), totals.schema)
     return totals.unpivot("all_rows", list(failures), "rule", "failed_rows").select(
         "rule", "failed_rows", percent(F.col("failed_rows"), F.col("all_rows")).alias("failed_pct")
     )
+
+
+def _record_digest(flights: DataFrame) -> Column:
+    """The start of the SHA-256 of a text that two records share only if all their fields are equal."""
+    kinds = dict(flights.dtypes)
+
+    def spelt(name: str) -> Column:
+        if kinds[name] == "string":
+            # The length tells a comma within a field from one between fields, and empty text from null.
+            return F.concat(F.octet_length(name).cast("string"), F.lit(":"), name)
+        # Adding 0 turns -0.0 into 0.0, which is the same number.
+        return (F.col(name) + 0).cast("string")
+
+    text = F.concat_ws(",", *(F.coalesce(spelt(name), F.lit("")) for name in RECORD_FIELDS))
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 2 * _DIGEST_BYTES))

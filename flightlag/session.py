@@ -22,6 +22,11 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MERGED_PARTITION_SIZES = (
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
+
 
 def build_session(app_name: str = "flightlag", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's preferred settings; master and sizing come from ``spark-submit``."""
@@ -53,6 +58,13 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractCont
     return overriding(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
 
 
+def merging_less(spark: SparkSession, factor: int) -> AbstractContextManager[None]:
+    """For the length of a block, divide the compressed size up to which Spark merges shuffle partitions."""
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    sizes = {key: in_bytes(spark.conf.get(key)) for key in _MERGED_PARTITION_SIZES}
+    return overriding(spark, {key: str(max(size // factor, 1)) for key, size in sizes.items()})
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows held in memory. Going through Arrow keeps Python off the executors."""
     if isinstance(schema, str):

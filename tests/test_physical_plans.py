@@ -11,6 +11,7 @@ from flightlag.operators.messages import winning_messages
 from flightlag.operators.windows import with_running_totals
 from flightlag.plans.catalog import named_queries
 from flightlag.schema import RECORD_FIELDS
+from flightlag.session import overriding
 from flightlag.sources.tables import read_archived_lines, read_feed
 from flightlag.storage.scratch import SizedTable
 from tests.builders import HEADER
@@ -18,6 +19,8 @@ from tests.builders import HEADER
 # The JVM interprets a method of more bytecodes than this, and never compiles it.
 LONGEST_COMPILED_METHOD = 8000
 
+MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 @pytest.fixture
 def explain(capsys):
@@ -34,6 +37,31 @@ def plan(spark, small_data, explain):
     return lambda name: explain(named_queries()[name](spark, small_data))
 
 
+@pytest.fixture
+def first_action(spark, small_data, explain, monkeypatch):
+    """Runs a query, and gives the plan that it computes first and the size to which partitions are merged then."""
+    frame_type, actions = type(spark.range(0)), []
+
+    def recording(action):
+        def run(frame):
+            actions.append((explain(frame), spark.conf.get(MERGED_SIZE)))
+            return action(frame)
+
+        return run
+
+    def of(name):
+        named_queries()[name](spark, small_data).collect()
+        return actions[0]
+
+    for name in ("collect", "checkpoint"):
+        monkeypatch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+    return of
+
+
+def shuffled_columns(plan_text):
+    return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_text)]
+
+
 def operators(plan_text):
     return re.findall(r"^\(\d+\) (\w+)", plan_text, re.MULTILINE)
 
@@ -66,6 +94,20 @@ def test_legs_are_deduplicated_ordered_and_chained_in_one_shuffle(plan):
     assert operators(plan("delay_chains")).count("Exchange") == 1
 
 
+def test_the_audit_is_one_scan_and_shuffles_no_field_of_a_record(first_action):
+    text, _ = first_action("flight_quality_audit")
+    records, _ = shuffled_columns(text)
+    assert not set(records) & set(RECORD_FIELDS)
+    assert operators(text).count("Scan") == 1 and "BroadcastExchange" not in operators(text)
+
+
+@pytest.mark.parametrize("name", ["flight_quality_audit"])
+def test_narrow_rows_are_merged_into_smaller_partitions_and_the_setting_is_put_back(spark, first_action, name):
+    with overriding(spark, {MERGED_SIZE: "8m"}):
+        _, merged_size = first_action(name)
+        assert (merged_size, spark.conf.get(MERGED_SIZE)) == (str(2 * 2**20), "8m")
+
+
 def test_windows_over_large_tables_work_on_slices(plan, nothing_is_small):
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan("delay_threshold_curve"))
     assert windows and all("_slice" in window for window in windows)
