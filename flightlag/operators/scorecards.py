airport_scorecard: sum delays apart from the aircraft

Symptom: The scorecard shuffled more than its whole input to return one row per airport.
Evidence: The distinct count of aircraft made Spark keep every delay figure per airport and tail number: 2.4 million flights sent 1,940,678 wide rows, 54 MB written and read.
Fix: In the same single scan, give each end of a flight one row for its delay and one for its aircraft. Delays are summed per airport before the shuffle, and aircraft rows are narrower and hold no delays. Partitions are merged to a quarter of the usual bytes meanwhile, so that the shorter rows do not pile up in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 210 -> 213 s, shuffle 0.58 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 738 -> 703 s, shuffle 3.53 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 211 -> 196 s, shuffle 0.59 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -7,30 +7,50 @@ from flightlag.functions.measures import ANY_DELAY, NOTABLE_DELAY, is_delayed, i
 from flightlag.functions.moments import pearson
 from flightlag.operators.delays import delay_pct, share_of_total
 from flightlag.operators.ranking import rank_groups
+from flightlag.session import merging_less
 from flightlag.storage.scratch import checkpoint
 
 
 def score_airports(flights: DataFrame) -> DataFrame:
-    """Traffic, delay and punctuality of every airport, departures beside arrivals."""
-    movements = flights.selectExpr(
-        "tail_number", "stack(2, origin, true, dep_delay, dest, false, arr_delay) AS (airport, leaving, delay)"
+    """Traffic, delay and punctuality of every airport, departures beside arrivals.
+
+    Each end of a flight gives one row for its delay and another for its aircraft. Delays thus shrink to
+    two rows per airport and task before the shuffle, instead of travelling with every aircraft seen there.
+    """
+    facts = flights.selectExpr(
+        """stack(4,
+            origin, true, dep_delay, NULL,
+            dest, false, arr_delay, NULL,
+            origin, NULL, NULL, tail_number,
+            dest, NULL, NULL, tail_number) AS (airport, leaving, delay, tail_number)"""
     ).where(F.col("airport").isNotNull())
+    sides_and_planes = facts.groupBy("leaving", "airport", "tail_number").agg(
+        F.count("leaving").alias("movements"),
+        F.avg("delay").alias("avg_delay"),
+        F.count_if(is_delayed("delay", ANY_DELAY)).alias("delayed"),
+        F.count_if(is_on_time("delay")).alias("on_time"),
+    )
 
     def one_side(on_side: Column, count_name: str, prefix: str) -> list[Column]:
+        def figure(name: str) -> Column:
+            return F.max(F.when(on_side, F.col(name)))
+
         return [
-            F.count_if(on_side).alias(count_name),
-            F.avg(F.when(on_side, F.col("delay"))).alias(f"avg_{prefix}_delay"),
-            F.count_if(on_side & is_delayed("delay", ANY_DELAY)).alias(f"{prefix}_delayed"),
-            F.count_if(on_side & is_on_time("delay")).alias(f"{prefix}_on_time"),
+            F.coalesce(figure("movements"), F.lit(0)).alias(count_name),
+            figure("avg_delay").alias(f"avg_{prefix}_delay"),
+            F.coalesce(figure("delayed"), F.lit(0)).alias(f"{prefix}_delayed"),
+            F.coalesce(figure("on_time"), F.lit(0)).alias(f"{prefix}_on_time"),
         ]
 
-    airports = movements.groupBy("airport").agg(
+    airports = sides_and_planes.groupBy("airport").agg(
         *one_side(F.col("leaving"), "departures", "dep"),
         *one_side(~F.col("leaving"), "arrivals", "arr"),
-        F.count_distinct("tail_number").alias("planes"),
-        F.count("*").alias("movements"),
+        F.count("tail_number").alias("planes"),
+        F.sum("movements").alias("movements"),
     )
-    return rank_groups(airports, traffic_rank="movements").drop("movements")
+    # Aircraft rows compress so well that a partition of the usual bytes would hold several times the usual groups.
+    with merging_less(flights.sparkSession, factor=4):
+        return rank_groups(airports, traffic_rank="movements").drop("movements")
 
 
 def score_carriers(flights: DataFrame, threshold: float = NOTABLE_DELAY) -> DataFrame:

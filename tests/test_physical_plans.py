@@ -101,7 +101,14 @@ def test_the_audit_is_one_scan_and_shuffles_no_field_of_a_record(first_action):
     assert operators(text).count("Scan") == 1 and "BroadcastExchange" not in operators(text)
 
 
-@pytest.mark.parametrize("name", ["flight_quality_audit"])
+def test_the_airport_scorecard_is_one_scan_and_shuffles_narrow_aircraft_rows(first_action):
+    text, _ = first_action("airport_scorecard")
+    [aircraft] = [columns for columns in shuffled_columns(text) if "tail_number" in columns]
+    assert len(aircraft) <= 8
+    assert operators(text).count("Scan") == 1 and "BroadcastExchange" not in operators(text)
+
+
+@pytest.mark.parametrize("name", ["flight_quality_audit", "airport_scorecard"])
 def test_narrow_rows_are_merged_into_smaller_partitions_and_the_setting_is_put_back(spark, first_action, name):
     with overriding(spark, {MERGED_SIZE: "8m"}):
         _, merged_size = first_action(name)
